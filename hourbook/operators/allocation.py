@@ -7,16 +7,19 @@ from pyspark.sql import functions as F
 
 from hourbook.functions.columns import ColumnLike, as_column
 from hourbook.functions.exact import MONEY, divide_half_even
-from hourbook.operators.joins import with_group_totals
+from hourbook.operators.joins import lookup, with_group_totals
 from hourbook.operators.ordered import repeat_rows
 
 
-def prorate(rows: DataFrame, name: str, amount: str, weight: str, by: Sequence[str]) -> DataFrame:
-    """Add each row's share of its group's ``amount``, half-even to cents, and ``total_weight``.
+def prorate(
+    rows: DataFrame, name: str, pots: DataFrame, amount: str, weight: str, by: Sequence[str]
+) -> DataFrame:
+    """Share each group's ``amount`` from ``pots`` among its rows by weight, half-even to cents.
 
-    The share is null where the weights total zero.
+    Also adds the pot's columns and ``total_weight``. The share is null where that is zero.
     """
-    weighed = with_group_totals(rows, by, total_weight=F.sum(weight))
+    weights = rows.groupBy(*by).agg(F.sum(weight).alias("total_weight"))
+    weighed = lookup(rows, pots.join(weights, list(by)), by)
     return weighed.withColumn(name, divide_half_even(F.col(amount) * F.col(weight), "total_weight"))
 
 

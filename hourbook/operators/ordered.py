@@ -8,7 +8,7 @@ few rows share, such as ``id_block`` of a unique id. Without one, the rows are r
 and stored once, which balances any order and pins the sampled boundaries against task retries.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -65,9 +65,20 @@ def total_before(
     block: Column | None = None,
 ) -> DataFrame:
     """Add the sum of ``value`` over the earlier rows of the group, 0 for the first."""
-    scanned = _scan(rows, F.sum, value, order, by, block)
-    total = F.expr("coalesce(_carried, 0) + coalesce(_within, 0)")
-    return scanned.select(*rows.columns, total.alias(name))
+    return totals_before(rows, {name: value}, order, by, block)
+
+
+def totals_before(
+    rows: DataFrame,
+    values: Mapping[str, ColumnLike],
+    order: Sequence[ColumnLike],
+    by: Sequence[str] = (),
+    block: Column | None = None,
+) -> DataFrame:
+    """Like ``total_before`` for several values at once, each under its own name."""
+    scanned = _scan(rows, F.sum, values, order, by, block)
+    totals = (f"coalesce(_carried.{n}, 0) + coalesce(_within.{n}, 0) as {n}" for n in values)
+    return scanned.select(*rows.columns, *map(F.expr, totals))
 
 
 def max_before(
@@ -79,8 +90,9 @@ def max_before(
     block: Column | None = None,
 ) -> DataFrame:
     """Add the largest ``value`` among the earlier rows of the group, null for the first."""
-    scanned = _scan(rows, F.max, value, order, by, block)
-    return scanned.select(*rows.columns, F.greatest("_carried", "_within").alias(name))
+    scanned = _scan(rows, F.max, {name: value}, order, by, block)
+    largest = F.greatest(f"_carried.{name}", f"_within.{name}")
+    return scanned.select(*rows.columns, largest.alias(name))
 
 
 def number_shuffled(
@@ -120,24 +132,26 @@ def repeat_rows(rows: DataFrame, name: str, count: ColumnLike) -> DataFrame:
 def _scan(
     rows: DataFrame,
     aggregate: Aggregate,
-    value: ColumnLike,
+    values: Mapping[str, ColumnLike],
     order: Sequence[ColumnLike],
     by: Sequence[str],
     block: Column | None,
 ) -> DataFrame:
-    """Add the aggregate of the earlier blocks and that of the earlier rows in the row's own."""
+    """Add the aggregates ``_carried`` from earlier blocks and those ``_within`` the row's own."""
     blocked = _sorted_slices(rows, order, by) if block is None else rows.withColumn("_block", block)
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
     earlier_blocks = earlier.partitionBy(*by).orderBy("_block")
-    earlier_rows = earlier.partitionBy(*by, "_block").orderBy(*order)
-    carried = (
+    earlier_rows = earlier.partitionBy("_cell").orderBy(*order)
+    carried = F.struct(*(aggregate(name).over(earlier_blocks).alias(name) for name in values))
+    within = F.struct(*(aggregate(v).over(earlier_rows).alias(name) for name, v in values.items()))
+    # Most groups fit into one block, which has nothing carried into it.
+    carries = (
         blocked.groupBy(*by, "_block")
-        .agg(aggregate(value).alias("_subtotal"))
-        .select(*by, "_block", aggregate("_subtotal").over(earlier_blocks).alias("_carried"))
-        .where("_carried is not null")
+        .agg(*(aggregate(value).alias(name) for name, value in values.items()))
+        .withColumns({"_carried": carried, "_earlier": F.count("*").over(earlier_blocks)})
+        .where("_earlier > 0")
     )
-    within = blocked.withColumn("_within", aggregate(value).over(earlier_rows))
-    return _join_blocks(within, carried, by)
+    return _join_blocks(blocked, carries, by).withColumn("_within", within)
 
 
 def _sorted_slices(rows: DataFrame, order: Sequence[ColumnLike], by: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hourbook import policy
 from hourbook.functions.columns import ColumnLike, as_column, at_least, holds, mapped, present
 from hourbook.operators.components import connected_components
-from hourbook.operators.joins import lookup, stack, with_group_totals
+from hourbook.operators.joins import lookup, with_group_totals
 from hourbook.operators.ordered import id_block, number_rows
 from hourbook.operators.temporal import first_per_key
 from hourbook.plans.staffing.workload import members_on

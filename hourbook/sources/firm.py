@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from hourbook.sources.schemas import SCHEMAS, primary_key
+from hourbook.sources.schemas import SCHEMAS, primary_key, working_schema
 from hourbook.sources.storage import Folder, scratch_folder
 from hourbook.sources.tables import KeyedTable, conform, write_table
 
@@ -44,18 +44,19 @@ class Firm:
     def read(self, name: str) -> DataFrame:
         """One of the firm's tables, with the changes that were made to it in the output folder."""
         if self._output or name in self._copies:
-            return self.working_copy(name).read()
+            return self.working_copy(name).read().select(*SCHEMAS[name].names)
         return self._original(name)
 
     def working_copy(self, name: str) -> KeyedTable:
-        """One of the firm's tables, for changing it."""
+        """One of the firm's tables, with its derived columns, for changing it."""
         if name not in self._copies:
+            schema = working_schema(name)
             self._copies[name] = KeyedTable(
                 self.spark,
                 self.path(f"{name}.parquet"),
-                SCHEMAS[name],
+                schema,
                 [primary_key(name)],
-                initial=self._original(name),
+                initial=conform(self._original(name), schema),
             )
         return self._copies[name]
 
@@ -69,9 +70,11 @@ class Firm:
         """A table of the job's own that it keeps up to date from run to run."""
         return KeyedTable(self.spark, self.path(f"{name}.parquet"), schema, keys, partition_by)
 
-    def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Replace a result table and return its stored rows."""
-        return write_table(rows, self.path(f"{name}.parquet"), partition_by)
+    def write(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, keep_others: bool = False
+    ) -> DataFrame:
+        """Replace a result table, or some of its partitions, and return all that it then holds."""
+        return write_table(rows, self.path(f"{name}.parquet"), partition_by, keep_others)
 
     def path(self, name: str) -> str:
         return f"{self.output}/{name}"

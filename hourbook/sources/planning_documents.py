@@ -54,10 +54,14 @@ def planned_members(parsed: DataFrame) -> DataFrame:
 
 
 def planned_expenses(parsed: DataFrame, amount_type: str) -> DataFrame:
-    """One row per planned expense, numbered from 1. Missing and mistyped values are null."""
-    entries = parsed.select("project_id", F.posexplode("predefined_expenses").alias("at", "entry"))
+    """One row per planned expense, numbered from 1. Missing and mistyped values are null.
+
+    A document without any gets a single row with a null ``entry_no``.
+    """
+    entries = parsed.select("*", F.posexplode_outer("predefined_expenses").alias("at", "entry"))
     return entries.select(
         "project_id",
+        "parse_status",
         (F.col("at") + 1).alias("entry_no"),
         json_integer("entry.DeliverableID").alias("deliverable_id"),
         parse_iso_date(json_text("entry.Date")).alias("expense_date"),
@@ -65,7 +69,7 @@ def planned_expenses(parsed: DataFrame, amount_type: str) -> DataFrame:
         json_text("entry.Description").alias("description"),
         json_text("entry.Category").alias("category"),
         json_boolean("entry.IsBillable").alias("is_billable"),
-        "entry",
+        F.to_json("entry").alias("entry_text"),
     )
 
 

@@ -120,6 +120,16 @@ SCHEMAS = {
     ),
 }
 
+# Columns that the jobs work out. Working copies carry them; sources need not.
+_DERIVED = {
+    "project": _table(actual_hours=_HOURS, progress=_INT),
+    "deliverable": _table(deliverable_status=_TEXT, progress=_INT, deliverable_price=_MONEY),
+}
+
+
+def working_schema(table: str) -> StructType:
+    return StructType([*SCHEMAS[table], *_DERIVED.get(table, [])])
+
 
 def primary_key(table: str) -> str:
     """The name of a table's key. The two feeds may repeat a key, as an exact copy of the row."""

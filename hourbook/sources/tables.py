@@ -11,16 +11,15 @@ from hourbook.sources.storage import Folder
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
-    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(1).select(*columns).limit(0)
+    return conform(spark.range(1).drop("id"), schema).limit(0)
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give the rows exactly the schema's columns, order and types. Missing columns are null."""
-    known = set(rows.columns)
-    return rows.select(
+    values = {name: f"`{name}`" for name in rows.columns}
+    return rows.selectExpr(
         *(
-            (F.col(f.name) if f.name in known else F.lit(None)).cast(f.dataType).alias(f.name)
+            f"cast({values.get(f.name, 'null')} as {f.dataType.simpleString()}) as `{f.name}`"
             for f in schema
         )
     )
@@ -98,6 +97,13 @@ class KeyedTable:
             kept = self.read_near(changes).join(changes, self._keys, "left_anti")
             self._apply(kept.unionByName(changes.select(*self.schema.names)), batch)
 
+    def update(self, changes: DataFrame) -> None:
+        """Set the columns that ``changes`` has, on the rows with its keys; leave all else."""
+        names = [name for name in changes.columns if name not in self._keys]
+        new = changes.select(*self._keys, F.struct(*names).alias("_new"))
+        values = {name: F.expr(f"if(_new is null, {name}, _new.{name})") for name in names}
+        self.rewrite(self.read_near(changes).join(new, self._keys, "left").withColumns(values))
+
     def accumulate(self, changes: DataFrame, totals: Sequence[Column], batch: int) -> None:
         """Combine ``changes`` with the stored rows of the same keys by the aggregates ``totals``."""
         if not self.has_applied(batch):
