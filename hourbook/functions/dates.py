@@ -12,6 +12,10 @@ Day = ColumnLike | date
 _A_MONDAY = date(2001, 1, 1)
 
 
+def first_of_next_month(day: date) -> date:
+    return date(day.year + day.month // 12, day.month % 12 + 1, 1)
+
+
 def month_of(day: Day) -> Column:
     """The first day of the month."""
     return F.trunc(as_column(day), "month")

@@ -1,13 +1,14 @@
 """Setting hours against the plan: those already worked, and those of next month."""
 
 import calendar
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourbook import policy
 from hourbook.functions.columns import at_least, clamp, present
+from hourbook.functions.dates import first_of_next_month
 from hourbook.functions.exact import divide_down, hours, truncate
 from hourbook.operators.allocation import pour
 from hourbook.operators.joins import lookup, stack, with_group_totals
@@ -79,7 +80,7 @@ def timesheet_plan(
     the order of their ids. The lines are written to ``planned_timesheet``.
     """
     firm = Firm(spark, source, output)
-    first_day = (as_of.replace(day=1) + timedelta(days=31)).replace(day=1)
+    first_day = first_of_next_month(as_of)
     days = _weekdays_of_month(first_day)
     running = firm.read("project").where(F.col("project_status") == policy.IN_PROGRESS)
     members = lookup(

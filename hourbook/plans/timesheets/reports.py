@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbook import policy
-from hourbook.functions.columns import at_least, mapped, present
+from hourbook.functions.columns import ColumnLike, at_least, mapped, present
 from hourbook.functions.dates import month_of, months_spanning, weekdays_between, year_month
 from hourbook.functions.exact import hours
 from hourbook.operators.intervals import clip, covered_runs
@@ -149,7 +149,7 @@ def daily_hours(timesheet: DataFrame) -> DataFrame:
     )
 
 
-def non_billable_hours(project_hours: str, hours_per_month: int) -> Column:
+def non_billable_hours(project_hours: ColumnLike, hours_per_month: int) -> Column:
     return hours(at_least(hours_per_month - hours(project_hours)))
 
 

@@ -7,13 +7,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourbook import policy
-from hourbook.functions.columns import at_least, at_most, each_of, holds, mapped
-from hourbook.functions.dates import whole_range
+from hourbook.functions.columns import each_of, holds, mapped
 from hourbook.functions.draws import Draws
 from hourbook.functions.exact import truncate
 from hourbook.operators.joins import stack
 from hourbook.operators.ordered import number_rows, ticket_block
-from hourbook.plans.workforce.staff import has_known_title, is_exit, repaired_unit, title_timeline
+from hourbook.plans.workforce.staff import (
+    at_year_ends,
+    has_known_title,
+    is_exit,
+    repaired_unit,
+    title_timeline,
+)
 from hourbook.policy import AS_OF, FOUNDING_YEAR, SEED
 from hourbook.sources.firm import Firm, Source
 
@@ -45,7 +50,7 @@ def workforce_summary(
         .agg(*(F.bool_or(holds(test)).alias(name) for name, test in happenings.items()))
     )
     employed = (
-        year_end_rows(history, first_year, as_of.year)
+        at_year_ends(title_timeline(history), first_year, as_of.year)
         .where(~is_exit())
         .selectExpr("consultant_id", "year", "title_level", "true as headcount")
     )
@@ -74,7 +79,7 @@ def workforce_projection(
     states = F.lit([_LEFT, *policy.TITLES])
     # The last year has no next one: its rows, with a null destination, are today's staff.
     moves = (
-        year_end_rows(history, first_year, as_of.year)
+        at_year_ends(title_timeline(history), first_year, as_of.year)
         .withColumn("origin", F.when(is_exit(), _LEFT).otherwise(F.col("title_level")))
         .withColumn("destination", F.lead("origin").over(career))
         .where(F.col("origin") != _LEFT)
@@ -166,14 +171,6 @@ def staff_sample(
     )
 
 
-def year_end_rows(history: DataFrame, first_year: int, last_year: int) -> DataFrame:
-    """For each person and ``year``, their latest history row starting by 31 December."""
-    years = whole_range(
-        at_least(F.year("start_date"), first_year), at_most(F.year("superseded_on") - 1, last_year)
-    )
-    return title_timeline(history).withColumn("year", F.explode(years))
-
-
 def _opening_calendar(consultants: DataFrame, years: range) -> DataFrame:
     """Per ``hire_year``: the hires so far, the unit that opens, and all ``units`` then open."""
     tallies = F.array(

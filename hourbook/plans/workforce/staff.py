@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourbook import policy
-from hourbook.functions.columns import ColumnLike, as_column, holds, present
+from hourbook.functions.columns import ColumnLike, as_column, at_least, at_most, holds, present
+from hourbook.functions.dates import whole_range
 from hourbook.operators.temporal import as_of_join, latest_per_key, timeline
 
 # The years in which most work is dated. Look-ups outside them are as exact, only less selective.
@@ -66,6 +67,14 @@ def title_timeline(history: DataFrame) -> DataFrame:
     return timeline(history, "consultant_id", "start_date", "history_id")
 
 
+def at_year_ends(versions: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    """From a ``title_timeline``, each person's latest row at the end of every ``year``."""
+    years = whole_range(
+        at_least(F.year("start_date"), first_year), at_most(F.year("superseded_on") - 1, last_year)
+    )
+    return versions.withColumn("year", F.explode(years))
+
+
 def with_title_on(rows: DataFrame, history: DataFrame, day: str, *columns: str) -> DataFrame:
     """Add ``columns`` of the person's latest history row starting by the row's own ``day``."""
     versions = title_timeline(history).select(

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourbook import policy
-from hourbook.functions.columns import each_record, mapped
+from hourbook.functions.columns import mapped
 from hourbook.functions.dates import new_year
 from hourbook.functions.draws import Draws
 from hourbook.operators.joins import stack
@@ -19,6 +19,7 @@ from hourbook.plans.workforce.staff import is_exit, staff_with_role_start
 from hourbook.policy import AS_OF, PLANNED_GROWTH, SEED
 from hourbook.sources.firm import Firm, Source
 from hourbook.sources.storage import materialize, materialize_counted
+from hourbook.sources.tables import fixed_rows
 
 GROWTH_PLAN = (PLANNED_GROWTH, Decimal("-0.06"))
 
@@ -141,11 +142,10 @@ def _hire(
 ) -> DataFrame:
     """A Hire row for every vacancy, under the staff numbers after ``last_number``."""
     offsets = accumulate(vacancies.values(), initial=last_number)
-    per_title = spark.range(1).select(
-        each_record(
-            zip(vacancies, vacancies.values(), offsets),
-            "title_level int, vacancies bigint, offset bigint",
-        )
+    per_title = fixed_rows(
+        spark,
+        zip(vacancies, vacancies.values(), offsets),
+        "title_level int, vacancies bigint, offset bigint",
     )
     people = repeat_rows(per_title, "vacancy_no", "vacancies").selectExpr(
         "format_string('C%04d', offset + vacancy_no) as consultant_id", "title_level"

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from hourbook.sources.schemas import SCHEMAS, primary_key, working_schema
 from hourbook.sources.storage import Folder, scratch_folder
-from hourbook.sources.tables import KeyedTable, conform, write_table
+from hourbook.sources.tables import BatchLog, KeyedTable, conform, write_table
 
 Source = str | Mapping[str, DataFrame]
 
@@ -70,6 +70,12 @@ class Firm:
         """A table of the job's own that it keeps up to date from run to run."""
         return KeyedTable(self.spark, self.path(f"{name}.parquet"), schema, keys, partition_by)
 
+    def batch_log(
+        self, name: str, schema: StructType | str, partition_by: str | None = None
+    ) -> BatchLog:
+        """A table of the job's own to which every batch adds rows."""
+        return BatchLog(self.spark, self.path(f"{name}.parquet"), schema, partition_by)
+
     def write(
         self, name: str, rows: DataFrame, partition_by: str | None = None, keep_others: bool = False
     ) -> DataFrame:

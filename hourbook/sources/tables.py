@@ -1,11 +1,12 @@
 """Parquet tables that can be replaced, or updated by key exactly once per batch."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
+from hourbook.functions.columns import each_record
 from hourbook.sources.storage import Folder
 
 
@@ -14,6 +15,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return conform(spark.range(1).drop("id"), schema).limit(0)
 
 
+def fixed_rows(spark: SparkSession, records: Iterable[tuple], fields: str) -> DataFrame:
+    """A few given records as a frame that is part of the plan and needs no Python worker."""
+    return spark.range(1, numPartitions=1).select(each_record(records, fields))
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give the rows exactly the schema's columns, order and types. Missing columns are null."""
     values = {name: f"`{name}`" for name in rows.columns}
@@ -25,21 +31,68 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def with_changes(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Set the columns that ``changes`` has, on the rows with its keys; leave all else."""
+    names = [name for name in changes.columns if name not in keys]
+    new = changes.select(*keys, F.struct(*names).alias("_new"))
+    values = {name: F.expr(f"if(_new is null, {name}, _new.{name})") for name in names}
+    return rows.join(new, list(keys), "left").withColumns(values).drop("_new")
+
+
 def write_table(
     rows: DataFrame, path: str, partition_by: str | None = None, keep_others: bool = False
 ) -> DataFrame:
     """Replace a table and return what it then holds.
 
-    With ``keep_others``, only the partitions that occur in ``rows`` are replaced. Rebalancing
-    gathers a small partition into one file and spreads a large one over many tasks.
+    With ``keep_others``, only the partitions that occur in ``rows`` are replaced.
     """
+    _overwrite(rows, path, partition_by, keep_others)
+    return read_table(rows.sparkSession, path, rows.schema)
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a table in the schema's column order, wherever its partition column belongs."""
+    return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
+
+
+def _overwrite(rows: DataFrame, path: str, partition_by: str | None, keep_others: bool) -> None:
+    """Rebalancing gathers a small partition into one file and spreads a large one over tasks."""
     if partition_by:
         writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
     else:
         writer = rows.write
     scope = "dynamic" if keep_others else "static"
     writer.option("partitionOverwriteMode", scope).parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+class BatchLog:
+    """A Parquet table that only grows, by one folder per numbered batch.
+
+    A batch that is written again replaces its own folder, so replays add nothing twice.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        partition_by: str | None = None,
+    ):
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._spark = spark
+        self._path = path
+        self._partition_by = partition_by
+
+    def write(self, rows: DataFrame, batch: int) -> None:
+        folder = f"{self._path}/batch_id={batch}"
+        _overwrite(conform(rows, self.schema), folder, self._partition_by, keep_others=False)
+
+    def read(self) -> DataFrame:
+        """All rows, each with the ``batch_id`` that brought it."""
+        schema = StructType([*self.schema, StructField("batch_id", LongType())])
+        if Folder(self._spark, self._path).exists():
+            return read_table(self._spark, self._path, schema)
+        return no_rows(self._spark, schema)
 
 
 class KeyedTable:
@@ -80,8 +133,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         if self.last_batch is not None:
-            stored = self._spark.read.schema(self.schema).parquet(self._path)
-            return stored.select(*self.schema.names)
+            return read_table(self._spark, self._path, self.schema)
         return no_rows(self._spark, self.schema) if self._initial is None else self._initial
 
     def read_near(self, rows: DataFrame) -> DataFrame:
@@ -95,19 +147,23 @@ class KeyedTable:
         """Replace the rows that have the keys of ``changes``, and insert the other changes."""
         if batch is None or not self.has_applied(batch):
             kept = self.read_near(changes).join(changes, self._keys, "left_anti")
-            self._apply(kept.unionByName(changes.select(*self.schema.names)), batch)
+            self._apply(kept.unionByName(conform(changes, self.schema)), batch)
+
+    def upsert_partition(self, changes: DataFrame, value: object) -> None:
+        """Upsert changes that all fall into one partition. A new one is simply written."""
+        if Folder(self._spark, self._path).has(f"{self._partition_by}={value}"):
+            self.upsert(changes)
+        else:
+            self._publish(conform(changes, self.schema), self._next_batch())
 
     def update(self, changes: DataFrame) -> None:
         """Set the columns that ``changes`` has, on the rows with its keys; leave all else."""
-        names = [name for name in changes.columns if name not in self._keys]
-        new = changes.select(*self._keys, F.struct(*names).alias("_new"))
-        values = {name: F.expr(f"if(_new is null, {name}, _new.{name})") for name in names}
-        self.rewrite(self.read_near(changes).join(new, self._keys, "left").withColumns(values))
+        self.rewrite(with_changes(self.read_near(changes), changes, self._keys))
 
     def accumulate(self, changes: DataFrame, totals: Sequence[Column], batch: int) -> None:
-        """Combine ``changes`` with the stored rows of the same keys by the aggregates ``totals``."""
+        """Combine ``changes`` with the stored rows of their keys by the aggregates ``totals``."""
         if not self.has_applied(batch):
-            both = self.read_near(changes).unionByName(changes)
+            both = self.read_near(changes).unionByName(conform(changes, self.schema))
             keys = dict.fromkeys(filter(None, [*self._keys, self._partition_by]))
             self._apply(both.groupBy(*keys).agg(*totals), batch)
 
@@ -115,7 +171,7 @@ class KeyedTable:
         """Add rows with new keys, without rewriting those already stored."""
         rows = conform(rows, self.schema)
         if self.last_batch is None:
-            self._apply(self.read().unionByName(rows), None)
+            self.rewrite(self.read().unionByName(rows))
         else:
             rows.write.parquet(self._path, mode="append", partitionBy=self._partition_by)
 
@@ -123,9 +179,11 @@ class KeyedTable:
         """Replace the partitions into which ``rows`` fall. The rows may derive from the table."""
         self._apply(rows, None)
 
+    def _next_batch(self) -> int:
+        return 0 if self.last_batch is None else self.last_batch + 1
+
     def _apply(self, rows: DataFrame, batch: int | None) -> None:
-        if batch is None:
-            batch = 0 if self.last_batch is None else self.last_batch + 1
+        batch = self._next_batch() if batch is None else batch
         rows = conform(rows, self.schema)
         if Folder(self._spark, self._path).exists():
             rows = write_table(rows, self._saved)
@@ -133,6 +191,6 @@ class KeyedTable:
         self._publish(rows, batch)
 
     def _publish(self, rows: DataFrame, batch: int) -> None:
-        write_table(rows, self._path, self._partition_by, keep_others=self.last_batch is not None)
+        _overwrite(rows, self._path, self._partition_by, keep_others=self.last_batch is not None)
         self._log.mark(f"done-{batch}")
         self.last_batch = batch
