@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from hourbook.functions.columns import present
 
@@ -21,16 +22,20 @@ def lookup(
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle and
     nothing after the join relies on its partitioning. A plain join to an aggregate, or one that
     is followed by a grouping on the key, meets neither condition and leaves the hot key in one
-    task. A null-safe comparison is hashed differently from its bare columns, so it gets shuffles
-    of its own on both sides. Null keys still match nothing, since ``table`` loses them first.
+    task. So the first key is compared in a roundabout way that hashes differently from the bare
+    column, which gives the join shuffles of its own. Null keys match nothing, as usual.
 
     There is no broadcast hint: Spark broadcasts ``table`` when it finds it small enough.
     """
-    keys = [keys] if isinstance(keys, str) else keys
+    first, *others = keys = [keys] if isinstance(keys, str) else keys
     twins = {key: f"_table_{key}" for key in keys}
-    same_keys = F.expr(" and ".join(f"`{key}` <=> `{twin}`" for key, twin in twins.items()))
-    condition = same_keys if where is None else same_keys & where
     keyed = table.where(present(*keys)).withColumnsRenamed(twins)
+    # Inverted integers stay integers, for which Spark has a much faster hash table.
+    is_integer = isinstance(table.schema[first].dataType, IntegralType)
+    roundabout = "~{} = ~{}" if is_integer else "{} <=> {}"
+    tests = [roundabout.format(first, twins[first]), *(f"{key} = {twins[key]}" for key in others)]
+    same_keys = F.expr(" and ".join(tests))
+    condition = same_keys if where is None else same_keys & where
     return rows.join(keyed, condition, how).drop(*twins.values())
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hourbook import policy
 from hourbook.functions.columns import mapped, present
 from hourbook.functions.draws import Draws
-from hourbook.functions.exact import divide_half_up, hours, money, truncate
+from hourbook.functions.exact import divide_half_up, hours, money, sum_hours, truncate
 from hourbook.operators.joins import lookup, stack
 from hourbook.operators.ordered import number_rows, ticket_block, total_before
 from hourbook.plans.clients.feedback import survey_score, surveys
@@ -76,7 +76,7 @@ def client_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     worked = (
         firm.read("timesheet")
         .groupBy("deliverable_id")
-        .agg(F.sum("hours_worked").alias("worked"))
+        .agg(sum_hours("hours_worked").alias("worked"))
         .join(firm.read("deliverable"), "deliverable_id")
         .select("project_id", "worked")
     )

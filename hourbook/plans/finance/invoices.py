@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hourbook import policy
 from hourbook.functions.columns import present
 from hourbook.functions.dates import month_of
-from hourbook.functions.exact import MONEY, divide_half_up, hours, money
+from hourbook.functions.exact import MONEY, divide_half_up, hours, money, sum_hours
 from hourbook.operators.allocation import balance, prorate
 from hourbook.operators.joins import lookup, stack
 from hourbook.plans.workforce.staff import with_title_on
@@ -124,7 +124,7 @@ def rated_work(firm: Firm, timesheet: DataFrame) -> DataFrame:
         with_title_on(lines, firm.read("title_history"), "work_date", "title_level", "salary")
         .groupBy("deliverable_id", "title_level", month_of("work_date").alias("month_start"))
         .agg(
-            hours(F.sum("hours_worked")).alias("worked"),
+            sum_hours("hours_worked").alias("worked"),
             F.expr("sum(hours_worked * salary) as salary_hours"),
             F.expr("sum(if(salary is null, hours_worked, null)) as uncosted"),
         )

@@ -10,7 +10,7 @@ from hourbook import policy
 from hourbook.functions.columns import at_least, at_most, first_that_applies, present
 from hourbook.functions.dates import month_of, months_spanning, step_months, whole_range
 from hourbook.functions.draws import Draws
-from hourbook.functions.exact import divide_half_even, divide_half_up, hours, money
+from hourbook.functions.exact import divide_half_even, divide_half_up, hours, money, sum_hours
 from hourbook.operators.intervals import clip
 from hourbook.operators.joins import lookup, stack
 from hourbook.operators.ordered import number_rows
@@ -112,7 +112,7 @@ def payroll_cost_allocation(
     efforts = (
         complete_lines(firm.read("timesheet"))
         .groupBy("deliverable_id", "consultant_id", month_of("work_date").alias("month_start"))
-        .agg(F.sum("hours_worked").alias("worked"))
+        .agg(sum_hours("hours_worked").alias("worked"))
     )
     on_projects = materialize(
         lookup(efforts, firm.read("deliverable").where(present("project_id")), "deliverable_id")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hourbook import policy
 from hourbook.functions.columns import clamp, holds, present
-from hourbook.functions.exact import hours
+from hourbook.functions.exact import hours, sum_hours
 from hourbook.plans.projects.planning import planned_days
 from hourbook.policy import AS_OF
 from hourbook.sources.firm import Firm, Source
@@ -59,7 +59,7 @@ def project_effort_model(
 
 
 def _completed_projects(firm: Firm) -> DataFrame:
-    worked = firm.read("timesheet").groupBy("deliverable_id").agg(F.expr("sum(hours_worked) as worked"))
+    worked = firm.read("timesheet").groupBy("deliverable_id").agg(sum_hours("hours_worked").alias("worked"))
     work = (
         firm.read("deliverable")
         .join(worked, "deliverable_id", "left")

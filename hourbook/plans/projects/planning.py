@@ -1,7 +1,5 @@
 """Planning a project: its length, team size and hours, and the deliverables that fill them."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from hourbook import policy
 from hourbook.functions.columns import at_least, at_most, clamp, present
 from hourbook.functions.dates import add_weekdays
 from hourbook.functions.draws import Draws
-from hourbook.functions.exact import divide_down, divide_up, hours
+from hourbook.functions.exact import divide_down, divide_up, from_tenths, hours
 from hourbook.operators.joins import lookup
 from hourbook.operators.ordered import id_block, totals_before
 from hourbook.policy import SEED
@@ -153,7 +151,7 @@ def drawn_deliverables(draws: Draws) -> Column:
         due = at_most(F.date_add(done["day"], days), "planned_end_date")
         item = F.struct(
             F.format_string("Deliverable %d", number).alias("item_name"),
-            hours(tenths * Decimal("0.1")).alias("item_hours"),
+            from_tenths(tenths).alias("item_hours"),
             done["day"].alias("start_date"),
             due.alias("due_date"),
         )

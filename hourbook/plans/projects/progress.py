@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hourbook import policy
 from hourbook.functions.columns import at_least, at_most, holds, present
-from hourbook.functions.exact import divide_down, divide_half_even, divide_half_up, hours
+from hourbook.functions.exact import divide_down, divide_half_even, divide_half_up, hours, sum_hours
 from hourbook.policy import AS_OF, CANCELLED, COMPLETED, IN_PROGRESS, NOT_STARTED
 from hourbook.sources.firm import Firm, Source
 from hourbook.sources.storage import materialize
@@ -83,7 +83,7 @@ def project_progress_measures(spark: SparkSession, source: Source) -> DataFrame:
         firm.read("timesheet")
         .groupBy("deliverable_id")
         .agg(
-            F.sum("hours_worked").alias("worked"),
+            sum_hours("hours_worked").alias("worked"),
             F.expr("min(if(hours_worked > 0, work_date, null)) as first_work_date"),
         )
     )
@@ -123,7 +123,7 @@ def project_statuses(firm: Firm, as_of: date) -> DataFrame:
         firm.read("timesheet")
         .where(F.col("work_date") <= as_of)
         .groupBy("deliverable_id")
-        .agg(F.sum("hours_worked").alias("worked"))
+        .agg(sum_hours("hours_worked").alias("worked"))
     )
     rolled_up = (
         firm.read("deliverable")
@@ -163,7 +163,7 @@ def hours_by_day(timesheet: DataFrame) -> DataFrame:
     return (
         timesheet.where(present("deliverable_id", "work_date", "hours_worked"))
         .groupBy("deliverable_id", "work_date")
-        .agg(hours(F.sum("hours_worked")).alias("day_hours"))
+        .agg(sum_hours("hours_worked").alias("day_hours"))
     )
 
 
@@ -178,7 +178,7 @@ def deliverable_states(deliverables: DataFrame, days: DataFrame, how: str) -> Da
         deliverables.join(running_hours(days), "deliverable_id", how)
         .groupBy("deliverable_id", "planned_hours", "submission_date")
         .agg(
-            hours(F.sum("day_hours")).alias("actual_hours"),
+            sum_hours("day_hours").alias("actual_hours"),
             F.min("work_date").alias("actual_start_date"),
             day_reached().alias("reached_date"),
         )

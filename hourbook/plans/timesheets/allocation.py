@@ -3,13 +3,13 @@
 import calendar
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourbook import policy
 from hourbook.functions.columns import at_least, clamp, present
 from hourbook.functions.dates import first_of_next_month
-from hourbook.functions.exact import divide_down, hours, truncate
+from hourbook.functions.exact import divide_down, from_tenths, hours, sum_hours, tenths
 from hourbook.operators.allocation import pour
 from hourbook.operators.joins import lookup, stack, with_group_totals
 from hourbook.operators.ordered import id_block, total_before
@@ -43,7 +43,7 @@ def planned_hours_waterfall(spark: SparkSession, source: Source) -> DataFrame:
             F.expr("coalesce(work_date > overrun_on, false) as is_after"),
         )
         .agg(
-            F.sum("hours_worked").alias("worked"),
+            sum_hours("hours_worked").alias("worked"),
             F.min("work_date").alias("first_day"),
             F.max("left_that_day").alias("left_that_day"),
         )
@@ -117,7 +117,7 @@ def timesheet_plan(
         "consultant_id",
         "deliverable_id",
         "work_date",
-        hours(F.expr("amount * 0.1")).alias("allocated_hours"),
+        from_tenths("amount").alias("allocated_hours"),
     )
     return firm.write("planned_timesheet", plan)
 
@@ -127,7 +127,7 @@ def _day_of_overrun(lines: DataFrame, deliverables: DataFrame) -> DataFrame:
     so_far = F.sum("day_hours").over(Window.partitionBy("deliverable_id").orderBy("work_date"))
     crossings = (
         lines.groupBy("deliverable_id", "work_date")
-        .agg(F.sum("hours_worked").alias("day_hours"))
+        .agg(sum_hours("hours_worked").alias("day_hours"))
         .withColumn("so_far", so_far)
         .join(deliverables, "deliverable_id")
         .withColumn("morning", at_least("planned_hours") - F.col("so_far") + F.col("day_hours"))
@@ -142,7 +142,7 @@ def _day_of_overrun(lines: DataFrame, deliverables: DataFrame) -> DataFrame:
 def _daily_shares(members: DataFrame, titles: DataFrame) -> DataFrame:
     """The ``share``, in tenths of an hour, that each member gives each project every day."""
     loaded = with_group_totals(members, ["consultant_id"], projects=F.count("*"))
-    share = divide_down(_tenths(daily_cap()), "projects")
+    share = divide_down(tenths(daily_cap()), "projects")
     return lookup(loaded, titles, "consultant_id", "left").select(
         "project_id", "consultant_id", share.alias("share")
     )
@@ -150,8 +150,8 @@ def _daily_shares(members: DataFrame, titles: DataFrame) -> DataFrame:
 
 def _remaining_work(deliverables: DataFrame, timesheet: DataFrame, first_day: date) -> DataFrame:
     """The ``need``, in tenths of an hour, of the unfinished deliverables that may be worked on."""
-    worked = timesheet.groupBy("deliverable_id").agg(F.sum("hours_worked").alias("worked"))
-    need = _tenths(F.col("planned_hours") - hours("worked"))
+    worked = timesheet.groupBy("deliverable_id").agg(sum_hours("hours_worked").alias("worked"))
+    need = tenths(F.col("planned_hours") - hours("worked"))
     return (
         deliverables.where(F.col("planned_start_date") <= first_day)
         .join(worked, "deliverable_id", "left")
@@ -160,10 +160,6 @@ def _remaining_work(deliverables: DataFrame, timesheet: DataFrame, first_day: da
     )
 
 
-def _tenths(amount: Column) -> Column:
-    return truncate(amount * 10)
-
-
 def _weekdays_of_month(first_day: date) -> list[date]:
     days = calendar.Calendar().itermonthdates(first_day.year, first_day.month)
     return [day for day in days if day.month == first_day.month and day.weekday() < 5]

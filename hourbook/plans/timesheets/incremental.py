@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbook.functions.dates import month_of
-from hourbook.functions.exact import hours
+from hourbook.functions.exact import sum_hours
 from hourbook.plans.timesheets.reports import complete_lines
 from hourbook.sources.firm import Firm, Source
 from hourbook.sources.storage import materialize
@@ -58,9 +58,9 @@ def summarize(lines: DataFrame, batch: Column) -> DataFrame:
         complete_lines(lines)
         .groupBy("consultant_id", month_of("work_date").alias("month_start"), batch.alias("last_batch"))
         .agg(
-            hours(F.sum("hours_worked")).alias("total_hours"),
+            sum_hours("hours_worked").alias("total_hours"),
             F.count("*").alias("line_count"),
-            hours(F.sum(F.when(is_late, F.col("hours_worked")))).alias("late_hours"),
+            sum_hours(F.when(is_late, F.col("hours_worked"))).alias("late_hours"),
         )
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hourbook import policy
 from hourbook.functions.columns import ColumnLike, at_least, mapped, present
 from hourbook.functions.dates import month_of, months_spanning, weekdays_between, year_month
-from hourbook.functions.exact import hours
+from hourbook.functions.exact import hours, sum_hours
 from hourbook.operators.intervals import clip, covered_runs
 from hourbook.operators.joins import lookup
 from hourbook.operators.temporal import period_join
@@ -117,7 +117,7 @@ def unassigned_time(spark: SparkSession, source: Source) -> DataFrame:
         uncovered.groupBy(*pair)
         .agg(
             F.count("*").alias("line_count"),
-            hours(F.sum("hours_worked")).alias("unassigned_hours"),
+            sum_hours("hours_worked").alias("unassigned_hours"),
             F.min("work_date").alias("first_date"),
             F.max("work_date").alias("last_date"),
         )
@@ -136,7 +136,7 @@ def monthly_hours(timesheet: DataFrame) -> DataFrame:
     return (
         complete_lines(timesheet)
         .groupBy("consultant_id", month_of("work_date").alias("month_start"))
-        .agg(F.sum("hours_worked").alias("hours"))
+        .agg(sum_hours("hours_worked").alias("hours"))
     )
 
 
@@ -145,7 +145,7 @@ def daily_hours(timesheet: DataFrame) -> DataFrame:
     return (
         complete_lines(timesheet)
         .groupBy("consultant_id", "work_date")
-        .agg(hours(F.sum("hours_worked")).alias("total_hours"), F.count("*").alias("line_count"))
+        .agg(sum_hours("hours_worked").alias("total_hours"), F.count("*").alias("line_count"))
     )
 
 

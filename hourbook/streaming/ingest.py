@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hourbook.functions.columns import present
 from hourbook.functions.dates import month_of, year_month
-from hourbook.functions.exact import hours
+from hourbook.functions.exact import sum_hours
 from hourbook.operators.joins import stack
 from hourbook.plans.quality.validation import LINE_CONTENT, with_unusable_reason
 from hourbook.sources.firm import Firm
@@ -59,7 +59,7 @@ def stream_timesheet_ingest(
         .agg(
             year_month("month_start", "undated").alias("work_month"),
             stored.alias("stored_lines"),
-            hours(F.sum("hours_worked")).alias("stored_hours"),
+            sum_hours("hours_worked").alias("stored_hours"),
             quarantined.alias("quarantined_lines"),
             (F.sum("received") - stored - quarantined).alias("dropped_lines"),
         )

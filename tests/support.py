@@ -1,20 +1,26 @@
 """Helpers for building small tables and comparing results."""
 
 import inspect
+import io
+import json
 import math
 from collections.abc import Callable
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hourbook.sources.schemas import SCHEMAS
+from hourbook.sources.storage import Folder
 
 _PARSERS = {"date": date.fromisoformat, "timestamp_ntz": datetime.fromisoformat, "decimal": Decimal}
 
@@ -60,12 +66,45 @@ def stored(spark: SparkSession, output: Path | str, name: str) -> DataFrame:
     return spark.read.parquet(f"{output}/{name}.parquet")
 
 
+def json_lines(folder: Path) -> list[dict]:
+    lines = (line for file in folder.glob("*.json") for line in file.read_bytes().splitlines())
+    return list(map(json.loads, lines))
+
+
 def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows as plain tuples, sorted with nulls first."""
     chosen = rows.select(*columns) if columns else rows
     return sorted(map(_plain, chosen.collect()), key=_sort_key)
 
 
+@contextmanager
+def crash_before_marking(monkeypatch: pytest.MonkeyPatch, marker: str, occurrence: int = 1):
+    """Expect the block to die, as if killed, just before a table records the given step."""
+    mark, seen = Folder.mark, []
+
+    def mark_or_die(folder: Folder, name: str) -> None:
+        seen.append(name)
+        if name == marker and seen.count(marker) == occurrence:
+            raise OSError("made-up crash")
+        mark(folder, name)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up crash"):
+        patch.setattr(Folder, "mark", mark_or_die)
+        yield
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan; after an action, as adaptive execution left it."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
+def records(source: str, table: str) -> list[SimpleNamespace]:
+    """A source table as plain objects, for working out by brute force what a job should give."""
+    return [SimpleNamespace(**row) for row in pq.read_table(f"{source}/{table}.parquet").to_pylist()]
+
+
 def sql_file(job: Callable) -> Path:
     return Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
 
