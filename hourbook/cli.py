@@ -11,6 +11,7 @@ from types import UnionType
 
 from hourbook import jobs
 from hourbook.session import build_session
+from hourbook.sources.sqlite import sqlite_source
 from hourbook.streaming.runner import Pace
 
 _FROM_TEXT = {date: date.fromisoformat, Decimal: Decimal, float: float, int: int, str: str}
@@ -25,7 +26,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("hourbook").setLevel(logging.INFO)
 
-    result = job(build_session(master), **options)
+    spark = build_session(master)
+    if options["source"].endswith((".db", ".sqlite")):
+        options["source"] = sqlite_source(spark, options["source"])
+    result = job(spark, **options)
     if save_to:
         result.write.parquet(save_to)
     else:
@@ -42,7 +46,7 @@ def _parser() -> argparse.ArgumentParser:
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
-        command.add_argument("source", help="the folder with the firm's tables")
+        command.add_argument("source", help="the folder, or SQLite file, with the firm's tables")
         command.add_argument("--master", help="where Spark runs, such as local[8]")
         command.add_argument("--save-to", help="a new folder for the result, instead of a preview")
         _add_parameters(command, job)

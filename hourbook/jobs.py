@@ -108,6 +108,7 @@ from hourbook.plans.workforce.year_step import workforce_year_step
 from hourbook.streaming.hours import stream_burn_up, stream_daily_hours, stream_monthly_non_billable
 from hourbook.streaming.ingest import stream_timesheet_ingest
 from hourbook.streaming.satisfaction import stream_survey_scores
+from hourbook.streaming.settled import stream_settled_hours
 from hourbook.streaming.staff import stream_staff_changes
 
 __all__ = [
@@ -188,6 +189,7 @@ __all__ = [
     "stream_burn_up",
     "stream_daily_hours",
     "stream_monthly_non_billable",
+    "stream_settled_hours",
     "stream_staff_changes",
     "stream_survey_scores",
     "stream_timesheet_ingest",

@@ -22,19 +22,20 @@ def lookup(
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle and
     nothing after the join relies on its partitioning. A plain join to an aggregate, or one that
     is followed by a grouping on the key, meets neither condition and leaves the hot key in one
-    task. So the first key is compared in a roundabout way that hashes differently from the bare
+    task. So one of the keys is compared in a roundabout way that hashes differently from the bare
     column, which gives the join shuffles of its own. Null keys match nothing, as usual.
 
     There is no broadcast hint: Spark broadcasts ``table`` when it finds it small enough.
     """
-    first, *others = keys = [keys] if isinstance(keys, str) else keys
+    keys = [keys] if isinstance(keys, str) else keys
     twins = {key: f"_table_{key}" for key in keys}
     keyed = table.where(present(*keys)).withColumnsRenamed(twins)
+    tests = {key: f"{key} = {twin}" for key, twin in twins.items()}
     # Inverted integers stay integers, for which Spark has a much faster hash table.
-    is_integer = isinstance(table.schema[first].dataType, IntegralType)
-    roundabout = "~{} = ~{}" if is_integer else "{} <=> {}"
-    tests = [roundabout.format(first, twins[first]), *(f"{key} = {twins[key]}" for key in others)]
-    same_keys = F.expr(" and ".join(tests))
+    integers = [key for key in keys if isinstance(table.schema[key].dataType, IntegralType)]
+    key, roundabout = (integers[0], "~{} = ~{}") if integers else (keys[0], "{} <=> {}")
+    tests[key] = roundabout.format(key, twins[key])
+    same_keys = F.expr(" and ".join(tests.values()))
     condition = same_keys if where is None else same_keys & where
     return rows.join(keyed, condition, how).drop(*twins.values())
 

@@ -44,13 +44,10 @@ def as_of_join(
     day: str,
     start: str,
     busy_years: tuple[int, int],
-    how: str = "left",
 ) -> DataFrame:
     """Add to each row the version from a ``timeline`` that was the latest on its ``day``."""
-    ended = versions.withColumn("_last_day", F.date_sub("superseded_on", 1)).drop("superseded_on")
-    return period_join(rows, ended, [key], day, start, "_last_day", busy_years, how).drop(
-        "_last_day"
-    )
+    ended = versions.withColumn("_until", F.date_sub("superseded_on", 1)).drop("superseded_on")
+    return period_join(rows, ended, [key], day, start, "_until", busy_years).drop("_until")
 
 
 def period_join(
@@ -61,9 +58,8 @@ def period_join(
     first: str,
     last: str,
     busy_years: tuple[int, int],
-    how: str = "left",
 ) -> DataFrame:
-    """Join each row to the period of its key that includes its ``day``; a null end is open.
+    """Add to each row the period of its key that includes its ``day``, if any; a null end is open.
 
     The periods of a key must not overlap. They are repeated for each year they touch and joined
     on key and year, so a row is compared with the periods of one year rather than with all of its
@@ -76,4 +72,4 @@ def period_join(
     yearly = periods.withColumn("_year", F.explode(F.sequence(year_of(first), year_of(last))))
     within = F.expr(f"`{first}` <= `{day}` and (`{last}` is null or `{day}` <= `{last}`)")
     dated = rows.withColumn("_year", year_of(day))
-    return lookup(dated, yearly, [*keys, "_year"], how, within).drop("_year")
+    return lookup(dated, yearly, [*keys, "_year"], "left", within).drop("_year")

@@ -48,11 +48,17 @@ def expense_posting(
             "bad_date": F.isnull("expense_date"),
         }
     )
-    entries = materialize(planned_expenses(parse_documents(documents), MONEY))
-    flawed = entries.select("project_id", "entry_no", "entry_text", problem.alias("problem"))
-    unplanned = flawed.where("entry_no is null").select("project_id", "problem")
+    entries = materialize(
+        planned_expenses(parse_documents(documents), MONEY)
+        .withColumn("problem", problem)
+        .withColumn("entry", F.when(present("problem"), F.to_json("entry")))
+    )
+    unplanned = entries.where("entry_no is null").select("project_id", "problem")
+    invalid = entries.where(present("entry_no", "problem")).select(
+        "project_id", "entry_no", "entry", "problem"
+    )
     firm.write("projects_without_expense_plan", unplanned)
-    firm.write("invalid_expense_entries", flawed.where(present("entry_no", "problem")))
+    firm.write("invalid_expense_entries", invalid)
 
     ledger = firm.working_copy("project_expense")
     identity = ["project_id", "deliverable_id", "expense_date", "amount"]

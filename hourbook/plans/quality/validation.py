@@ -11,6 +11,7 @@ from hourbook.operators.checks import IntegrityError
 from hourbook.operators.joins import lookup
 from hourbook.policy import AS_OF
 from hourbook.sources.firm import Firm, Source
+from hourbook.sources.storage import materialize
 
 # Two lines that agree in these are the same entry made twice.
 LINE_CONTENT = ["consultant_id", "deliverable_id", "work_date", "hours_worked"]
@@ -100,11 +101,17 @@ def project_conform(
 
 
 def with_unusable_reason(firm: Firm, lines: DataFrame) -> DataFrame:
-    """Add a ``reject_reason`` to lines that lack a value or name an unknown person or package."""
-    rules = {"missing_value": any_null(LINE_CONTENT)}
-    checked = lines
-    for table in ("consultant", "deliverable"):
-        known = firm.read(table).selectExpr(f"{table}_id", f"true as has_{table}")
-        checked = lookup(checked, known, f"{table}_id", "left")
-        rules[f"unknown_{table}"] = F.isnull(f"has_{table}")
-    return checked.select(*lines.columns, first_that_applies(rules).alias("reject_reason"))
+    """Add a ``reject_reason`` to lines that lack a value or name an unknown person or deliverable.
+
+    Only the distinct pairs of the two are looked up. The lines then meet the few that failed in
+    one join, instead of being shuffled once for each of the large tables.
+    """
+    parties = ["consultant_id", "deliverable_id"]
+    pairs, rules = lines.where(present(*parties)).select(*parties).distinct(), {}
+    for table, key in zip(["consultant", "deliverable"], parties):
+        pairs = lookup(pairs, firm.read(table).selectExpr(key, f"true as {table}"), key, "left")
+        rules[f"unknown_{table}"] = F.isnull(table)
+    judged = pairs.select(*parties, first_that_applies(rules).alias("reject_reason"))
+    unknown = materialize(judged.where(present("reject_reason")))
+    reason = F.when(any_null(LINE_CONTENT), "missing_value").otherwise(F.col("reject_reason"))
+    return lookup(lines, unknown, parties, "left").withColumn("reject_reason", reason)

@@ -16,6 +16,7 @@ from hourbook.plans.workforce.staff import BUSY_YEARS, with_title_on
 from hourbook.policy import AS_OF, HOURS_PER_MONTH, REPORTING_START
 from hourbook.sources.files import write_csv
 from hourbook.sources.firm import Firm, Source
+from hourbook.sources.storage import materialize
 
 _PERSON_MONTH = ["consultant_id", "month_start"]
 
@@ -98,20 +99,30 @@ def daily_hours_over_cap(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def unassigned_time(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the hours that people booked on projects to which they were not assigned on that day."""
+    """Find the hours that people booked on projects to which they were not assigned that day.
+
+    Nearly all of a person's work on a deliverable lies within one assignment, which its first and
+    last day are enough to show. Only the lines of the other cases are checked day by day.
+    """
     firm = Firm(spark, source)
-    pair = ["project_id", "consultant_id"]
-    team = firm.read("project_team")
-    lines = lookup(
-        complete_lines(firm.read("timesheet")),
-        firm.read("deliverable").where(present("project_id")),
-        "deliverable_id",
-    )
-    # Merging repeated and overlapping assignments leaves at most one for a line to match.
+    pair, effort = ["project_id", "consultant_id"], ["deliverable_id", "consultant_id"]
+    team, lines = firm.read("project_team"), complete_lines(firm.read("timesheet"))
+    # Merging repeated and overlapping assignments leaves at most one for a day to match.
     stints = covered_runs(team, pair)
-    uncovered = period_join(
-        lines, stints, pair, "work_date", "start_date", "end_date", BUSY_YEARS, "left_anti"
+
+    def with_stint_on(rows: DataFrame, day: str) -> DataFrame:
+        return period_join(rows, stints, pair, day, "start_date", "end_date", BUSY_YEARS)
+
+    spans = lines.groupBy(*effort).agg(
+        F.min("work_date").alias("first_day"), F.max("work_date").alias("last_day")
+    )
+    owned = lookup(spans, firm.read("deliverable").where(present("project_id")), "deliverable_id")
+    doubtful = materialize(
+        with_stint_on(owned, "first_day")
+        .where("start_date is null or end_date < last_day")
+        .select(*effort, "project_id")
     )
+    uncovered = with_stint_on(lookup(lines, doubtful, effort), "work_date").where("start_date is null")
     ever_assigned = team.select(*pair).distinct().withColumn("ever_assigned", F.lit(True))
     return (
         uncovered.groupBy(*pair)

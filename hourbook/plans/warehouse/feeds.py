@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from hourbook.operators.joins import stack
 from hourbook.sources.firm import Firm, Source
-from hourbook.sources.storage import Folder, scratch_folder
-from hourbook.sources.tables import fixed_rows, write_table
+from hourbook.sources.schemas import REDELIVERED
+from hourbook.sources.storage import Folder
+from hourbook.sources.tables import fixed_rows
 from hourbook.sources.warehouse import to_warehouse_form, warehouse_name
 
 FEEDS = ("timesheet", "staff_event", "survey_answer")
@@ -75,28 +76,27 @@ def _load_feed(firm: Firm, feed: str, after_write: BatchHook | None) -> DataFram
     table = firm.keyed_table(f"feeds/{warehouse_name(feed)}", rows.schema, [key], "BATCH_START")
     log = Folder(firm.spark, firm.path(f"feeds/finished/{feed}"))
 
-    # One entry per quarter.
-    received = dict(rows.groupBy("BATCH_START").count().collect())
-    entries = {start: f"{start}.{count}" for start, count in received.items()}
+    # One row per quarter.
+    batches = sorted(_batch_figures(rows, key).collect())
     finished = set(log.names())
-    pending = sorted(start for start, entry in entries.items() if entry not in finished)
-    if pending:
-        # Sorting the pending rows into folders once spares each batch a scan of the whole feed.
-        arrivals = rows.where(F.col("BATCH_START").isin(pending)).distinct()
-        landed = write_table(arrivals, scratch_folder(firm.spark, "landing"), "BATCH_START")
-        for start in pending:
-            table.upsert_partition(landed.where(F.col("BATCH_START") == start), start)
-            if after_write:
-                after_write(feed, start)
-            log.mark(entries[start])
-
-    stored = table.read().groupBy(F.col("BATCH_START").alias("batch_start"))
-    batches = fixed_rows(
+    for start, count, lowest, highest in batches:
+        if f"{start}.{count}" in finished:
+            continue
+        # Ids roughly follow arrival, so their range lets the scan skip most of the other batches.
+        batch = rows.where((F.col("BATCH_START") == start) & F.col(key).between(lowest, highest))
+        table.upsert_partition(batch.distinct() if feed in REDELIVERED else batch, start)
+        if after_write:
+            after_write(feed, start)
+        log.mark(f"{start}.{count}")
+
+    received = fixed_rows(
         firm.spark,
-        [(feed, str(start), count) for start, count in received.items()],
+        [(feed, str(start), count) for start, count, *_ in batches],
         "source_table string, batch_start date, rows_received bigint",
     )
-    figures = [F.count("*").alias("rows_stored"), F.min(key).alias("min_id"), F.max(key).alias("max_id")]
-    return batches.join(stored.agg(*figures), "batch_start", "left").select(
-        *batches.columns, "rows_stored", "min_id", "max_id"
-    )
+    stored = _batch_figures(table.read(), key).toDF("batch_start", "rows_stored", "min_id", "max_id")
+    return received.join(stored, "batch_start", "left").select(*received.columns, *stored.columns[1:])
+
+
+def _batch_figures(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy("BATCH_START").agg(F.count("*"), F.min(key), F.max(key))

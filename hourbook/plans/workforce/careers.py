@@ -68,14 +68,14 @@ def layoff_selection(
     growth_percents: Sequence[int] = (-6, -30),
 ) -> DataFrame:
     """Choose who is laid off under each scenario: a quota per title, newest in the role first."""
-    staff = staff_with_role_start(Firm(spark, source).read("title_history"), as_of)
+    history = Firm(spark, source).read("title_history")
     queue = number_rows(
-        staff.select("consultant_id", "title_level", "role_start"),
+        staff_with_role_start(history, as_of).select("consultant_id", "title_level", "role_start"),
         "pick_no",
         order=[F.desc("role_start"), "consultant_id"],
         by=["title_level"],
     )
-    staff_count = queue.agg(F.count("*")).scalar()
+    staff_count = staff_on(history, as_of).agg(F.count("*")).scalar()
     growth = F.col("growth_percent") * Decimal("0.01")
     return (
         queue.withColumn("growth_percent", each_of(growth_percents))

@@ -69,7 +69,7 @@ def planned_expenses(parsed: DataFrame, amount_type: str) -> DataFrame:
         json_text("entry.Description").alias("description"),
         json_text("entry.Category").alias("category"),
         json_boolean("entry.IsBillable").alias("is_billable"),
-        F.to_json("entry").alias("entry_text"),
+        "entry",
     )
 
 

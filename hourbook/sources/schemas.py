@@ -120,6 +120,9 @@ SCHEMAS = {
     ),
 }
 
+# The feeds that may send a row again, as an exact copy. In all other tables a key occurs once.
+REDELIVERED = ("staff_event", "survey_answer")
+
 # Columns that the jobs work out. Working copies carry them; sources need not.
 _DERIVED = {
     "project": _table(actual_hours=_HOURS, progress=_INT),
@@ -132,5 +135,4 @@ def working_schema(table: str) -> StructType:
 
 
 def primary_key(table: str) -> str:
-    """The name of a table's key. The two feeds may repeat a key, as an exact copy of the row."""
     return SCHEMAS[table].names[0]

@@ -151,10 +151,13 @@ class KeyedTable:
 
     def upsert_partition(self, changes: DataFrame, value: object) -> None:
         """Upsert changes that all fall into one partition. A new one is simply written."""
-        if Folder(self._spark, self._path).has(f"{self._partition_by}={value}"):
+        partition = f"{self._partition_by}={value}"
+        if Folder(self._spark, self._path).has(partition):
             self.upsert(changes)
         else:
-            self._publish(conform(changes, self.schema), self._next_batch())
+            rows = conform(changes, self.schema).drop(self._partition_by)
+            rows.write.parquet(f"{self._path}/{partition}")
+            self._finish(self._next_batch())
 
     def update(self, changes: DataFrame) -> None:
         """Set the columns that ``changes`` has, on the rows with its keys; leave all else."""
@@ -192,5 +195,8 @@ class KeyedTable:
 
     def _publish(self, rows: DataFrame, batch: int) -> None:
         _overwrite(rows, self._path, self._partition_by, keep_others=self.last_batch is not None)
+        self._finish(batch)
+
+    def _finish(self, batch: int) -> None:
         self._log.mark(f"done-{batch}")
         self.last_batch = batch

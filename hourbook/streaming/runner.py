@@ -29,11 +29,15 @@ def read_stream(spark: SparkSession, source: str, table: str, pace: Pace) -> Dat
 
 
 def start(
-    stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str, pace: Pace
+    stream: DataFrame,
+    process: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    pace: Pace,
+    output_mode: str = "update",
 ) -> StreamingQuery:
     """Hand each batch's new or changed rows to ``process``, which must tolerate a replay."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(process).trigger(**trigger)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(process).trigger(**trigger)
     return writer.start(checkpointLocation=checkpoint)
 
 

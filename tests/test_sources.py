@@ -1,6 +1,8 @@
 """Tables, files and documents: what is written comes back, whenever a run is cut off."""
 
 import shutil
+import sqlite3
+from contextlib import closing
 from types import SimpleNamespace
 
 import pytest
@@ -8,11 +10,13 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from hourbook import jobs
 from hourbook.sources import files, storage
 from hourbook.sources.firm import Firm
 from hourbook.sources.planning_documents import parse_documents
+from hourbook.sources.sqlite import sqlite_source
 from hourbook.sources.tables import BatchLog, KeyedTable
-from tests.support import crash_before_marking, deliver, frame, rows_of
+from tests.support import crash_before_marking, day, deliver, frame, rows_of
 
 COUNTS = "k int, part int, n bigint"
 TRICKY = ["", " ", None, "\\N", "\\\\N", '"', '""', "a\r\nb", "\r", "\n", "#x", "\0", "﻿x", "\\"]
@@ -120,3 +124,28 @@ def test_a_document_must_be_exactly_one_json_object(spark):
     }
     documents = frame(spark, "project_id bigint, custom_data string", list(enumerate(statuses)))
     assert dict(rows_of(parse_documents(documents), "custom_data", "parse_status")) == statuses
+
+
+def test_a_sqlite_file_is_read_in_ranges_and_serves_as_a_source(spark, tmp_path):
+    with closing(sqlite3.connect(tmp_path / "firm.db")) as database, database:
+        database.executescript(
+            """
+            CREATE TABLE Consultant (ConsultantID TEXT PRIMARY KEY, FirstName TEXT, Email TEXT);
+            CREATE TABLE Payroll (PayRollID INTEGER PRIMARY KEY, ConsultantID, EffectiveDate);
+            CREATE TABLE Consultant_Deliverable (ID INTEGER PRIMARY KEY, ConsultantID, Date, Hours);
+            CREATE TABLE ProjectExpense (ProjectExpenseID INTEGER PRIMARY KEY, IsBillable);
+            INSERT INTO Consultant VALUES ('C0001', 'Zoë', NULL);
+            INSERT INTO Payroll VALUES (1, 'C0001', '2024-03-25');
+            """
+        )
+        lines = [(n**3, "C0001", "2024-03-01", [8, 0.1, None][n % 3]) for n in range(30)]
+        database.executemany("INSERT INTO Consultant_Deliverable VALUES (?, ?, ?, ?)", lines)
+
+    source = sqlite_source(spark, tmp_path / "firm.db", rows_per_task=10)
+    assert set(source) == {"consultant", "payroll", "timesheet", "project_expense"}
+    assert source["project_expense"].isEmpty()
+    assert source["timesheet"].select(F.spark_partition_id()).distinct().count() == 4
+    assert source["timesheet"].where("recorded_at = work_date").count() == 30
+    assert rows_of(jobs.non_billable_time_report(spark, source)) == [
+        (1, "C0001", day("2024-03-25"), "2024-03", 81, 79, "Zoë", None)
+    ]

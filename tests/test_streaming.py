@@ -1,5 +1,6 @@
 """Streams must end where a batch query does, however their rows arrive and wherever they stop."""
 
+import os
 import random
 from pathlib import Path
 
@@ -87,3 +88,13 @@ def test_unusable_rows_are_set_aside_with_their_reason(spark, awkward, tmp_path)
     jobs.stream_timesheet_ingest(spark, awkward, tmp_path)
     assert reasons("unusable_staff_events") == {"missing_consultant", "missing_date", "unknown_event_type"}
     assert reasons("quarantined_timesheet") == {"missing_value", "unknown_consultant", "unknown_deliverable"}
+
+
+def test_a_day_is_settled_once_and_later_lines_for_it_are_reported(spark, tmp_path, caplog):
+    source = tmp_path / "source"
+    for key, work_date in enumerate(["01-01", "01-31", "01-01", "02-01", "02-02", "01-01"]):
+        deliver(source, "timesheet", [(key, "C0001", 1, f"2024-{work_date}", 4, "2024-06-01")])
+        os.utime(source / f"timesheet.parquet/part-{key}.parquet", (key + 1, key + 1))
+    settled = jobs.stream_settled_hours(spark, source, tmp_path, pace=FILE_BY_FILE)
+    assert rows_of(settled) == [("C0001", day("2024-01-01"), 8, 2)]
+    assert "already settled" in caplog.text
