@@ -3,5 +3,3 @@
 ``hourbook.jobs`` lists every job. ``operators`` and ``functions`` hold the reusable parts that
 the jobs are made of, and ``sources`` reads and writes the tables.
 """
-
-__version__ = "0.1.0"

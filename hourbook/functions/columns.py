@@ -16,6 +16,11 @@ def as_column(value: object) -> Column:
     return F.col(value) if isinstance(value, str) else F.lit(value)
 
 
+def literal(value: object) -> Column:
+    """A constant, where a tuple or a range becomes an array."""
+    return F.lit(list(value) if isinstance(value, tuple | range) else value)
+
+
 def holds(condition: Column) -> Column:
     """Whether the condition is true, with unknown counting as false."""
     return F.coalesce(condition, F.lit(False))
@@ -48,7 +53,7 @@ def clamp(value: ColumnLike, floor: object, ceiling: object) -> Column:
 
 def mapped(key: ColumnLike, mapping: Mapping, default: object = None) -> Column:
     """Look a key up in a small dictionary. Unknown and null keys get the default."""
-    pairs = [F.lit(list(x) if isinstance(x, tuple) else x) for pair in mapping.items() for x in pair]
+    pairs = [literal(part) for pair in mapping.items() for part in pair]
     found = F.try_element_at(F.create_map(*pairs), key)
     return found if default is None else F.coalesce(found, F.lit(default))
 

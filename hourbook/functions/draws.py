@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hourbook.functions.columns import ColumnLike, as_column
+from hourbook.functions.columns import ColumnLike, as_column, literal
 
 
 class Draws:
@@ -57,5 +57,5 @@ class Draws:
         """A key of ``weights``, as likely as its share of them. Tuples come back as arrays."""
         limits = list(accumulate(as_column(weight) for weight in weights.values()))
         point = self.uniform(purpose) * limits[-1]
-        choices = [F.lit(list(key) if isinstance(key, tuple) else key) for key in weights]
-        return F.coalesce(*(F.when(point < limit, c) for limit, c in zip(limits, choices)))
+        stretches = zip(limits, map(literal, weights))
+        return F.coalesce(*(F.when(point < limit, choice) for limit, choice in stretches))

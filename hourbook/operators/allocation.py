@@ -23,11 +23,13 @@ def prorate(
     return weighed.withColumn(name, divide_half_even(F.col(amount) * F.col(weight), "total_weight"))
 
 
-def balance(rows: DataFrame, name: str, amount: str, share: str, by: Sequence[str], last: str) -> DataFrame:
+def balance(
+    rows: DataFrame, name: str, amount: str, share: str, by: Sequence[str], last: str
+) -> DataFrame:
     """Add shares that sum to ``amount``: the row with the highest ``last`` takes the difference."""
     summed = with_group_totals(rows, by, _shared=F.sum(share), _last=F.max(last))
-    difference = F.when(F.col(last) == F.col("_last"), F.col(amount) - F.col("_shared")).otherwise(0)
-    return summed.select(*rows.columns, (F.col(share) + difference).cast(MONEY).alias(name))
+    balanced = F.expr(f"{share} + if({last} = _last, {amount} - _shared, 0)")
+    return summed.select(*rows.columns, balanced.cast(MONEY).alias(name))
 
 
 def instalments(amount: ColumnLike, fractions: Column) -> Column:
@@ -73,8 +75,9 @@ def pour(offers: DataFrame, needs: DataFrame, by: Sequence[str], cell_size: int)
         needs.where("need_from < need_to"), "_cell", cell("need_to - 1") - cell("need_from") + 1
     ).withColumn("_cell", cell("need_from") + F.col("_cell") - 1)
     overlap_from = "greatest(offer_from, need_from)"
+    # Spark's size estimate overlooks the repetition, so it must not decide on a broadcast.
     return (
-        offer_cells.join(need_cells, [*by, "_cell"])
+        offer_cells.join(need_cells.hint("merge"), [*by, "_cell"])
         .withColumn("amount", F.expr(f"least(offer_to, need_to) - {overlap_from}"))
         .where((F.col("amount") > 0) & (F.col("_cell") == cell(overlap_from)))
         .drop("_cell", "offer_from", "offer_to", "need_from", "need_to")

@@ -12,7 +12,8 @@ from hourbook.operators.joins import stack
 
 def well_formed(intervals: DataFrame) -> DataFrame:
     """The rows whose ``start_date`` and ``end_date`` cover at least a day; a null end is open."""
-    return intervals.where("start_date is not null and (end_date is null or end_date >= start_date)")
+    started = intervals.where(present("start_date"))
+    return started.where("end_date is null or end_date >= start_date")
 
 
 def clip(intervals: DataFrame, first: date, last: date) -> DataFrame:
@@ -34,11 +35,8 @@ def covered_runs(
     Intervals become steps up and down that are summed per day before the shuffle, so the windows
     see at most one row per key and calendar day. A run that never ends has a null ``end_date``.
     """
-    steps = [_steps(intervals, keys, "_covering")]
-    if without is None:
-        steps[0] = steps[0].withColumn("_blocking", F.lit(0))
-    else:
-        steps.append(_steps(without, keys, "_blocking"))
+    blocking = intervals.limit(0) if without is None else without
+    steps = [_steps(intervals, keys, "_covering"), _steps(blocking, keys, "_blocking")]
     by_day = Window.partitionBy(*keys).orderBy("_day")
     depth = {name: F.sum(name).over(by_day) for name in ("_covering", "_blocking")}
     return (

@@ -23,7 +23,10 @@ _ROWS_PER_CHUNK = 10_000
 
 
 def id_block(unique_id: ColumnLike) -> Column:
-    """Blocks of at most 16,384 rows, for an order by a unique integer."""
+    """Blocks of at most 16,384 rows, for an order by a unique integer.
+
+    Any ids give the right result, but only ids that are handed out in sequence share blocks.
+    """
     return F.shiftright(unique_id, 14)
 
 

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from hourbook import policy
 from hourbook.functions.columns import mapped, present
 from hourbook.functions.draws import Draws
-from hourbook.functions.exact import divide_half_up, hours, money, sum_hours, truncate
+from hourbook.functions.exact import divide_half_up, hours, money, truncate
 from hourbook.operators.joins import lookup, stack
 from hourbook.operators.ordered import number_rows, ticket_block, total_before
 from hourbook.plans.clients.feedback import survey_score, surveys
+from hourbook.plans.timesheets.reports import with_hours_worked
 from hourbook.policy import SEED
 from hourbook.sources.firm import Firm, Source
 
@@ -73,20 +74,18 @@ def client_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     """Summarize each client: projects, punctuality, contract value, hours and satisfaction."""
     firm = Firm(spark, source)
     projects = firm.read("project").where(present("client_id"))
-    worked = (
-        firm.read("timesheet")
-        .groupBy("deliverable_id")
-        .agg(sum_hours("hours_worked").alias("worked"))
-        .join(firm.read("deliverable"), "deliverable_id")
-        .select("project_id", "worked")
-    )
+    worked = with_hours_worked(firm.read("deliverable"), firm.read("timesheet"))
     scores = surveys(firm.read("survey_answer"), "Q1", "Q2").select(
         "project_id", survey_score().alias("score")
     )
     activity = (
         stack([worked, scores])
         .groupBy("project_id")
-        .agg(*map(F.expr, ["sum(worked) as worked", "sum(score) as score", "count(score) as scored"]))
+        .agg(
+            F.sum("worked").alias("worked"),
+            F.sum("score").alias("score"),
+            F.count("score").alias("scored"),
+        )
     )
     is_completed = F.col("project_status") == policy.COMPLETED
     is_on_time = is_completed & F.expr("actual_end_date <= planned_end_date")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbook import policy
-from hourbook.functions.columns import clamp, each_record, present
+from hourbook.functions.columns import clamp, each_record, literal, present
 from hourbook.functions.draws import Draws
 from hourbook.functions.exact import divide_half_up, money
 from hourbook.operators.allocation import instalments
@@ -80,7 +80,7 @@ def plan_entries(budgets: DataFrame, seed: int) -> DataFrame:
     draws = Draws(seed, "deliverable_id", "category")
     splits = draws.integer("splits", 0, _MOST_ENTRIES - 1)
     fractions = F.transform(
-        F.slice(F.lit(list(range(_MOST_ENTRIES))), 1, splits),
+        F.slice(literal(range(_MOST_ENTRIES)), 1, splits),
         lambda at: draws.at(at).uniform("fraction", *_ENTRY_FRACTION).cast("decimal(5,4)"),
     )
     day = F.date_add("planned_start_date", draws.at("entry_no").integer("day", 0, planned_days()))

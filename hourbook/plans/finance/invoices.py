@@ -53,7 +53,9 @@ def time_and_material_invoices(
     """
     firm = Firm(spark, source, output)
     invoices = time_billing(firm, month)
-    return firm.write("invoices", invoices, "month_start", keep_others=month is not None)
+    if month:
+        return firm.write_partition("invoices", invoices, "month_start", month.replace(day=1))
+    return firm.write("invoices", invoices, partition_by="month_start")
 
 
 def deliverable_prices(projects: DataFrame, deliverables: DataFrame) -> DataFrame:

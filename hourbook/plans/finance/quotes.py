@@ -70,25 +70,29 @@ def cost_plus_quote(
     )
 
 
-def labor_estimates(firm: Firm, projects: DataFrame, team: DataFrame) -> DataFrame:
+def labor_estimates(
+    firm: Firm, projects: DataFrame, team: DataFrame, use_latest_salary: bool = False
+) -> DataFrame:
     """Per project, the ``labor_cost`` and the members' ``summed_rates``; they share the hours.
 
     A title's rate follows the experience of its first member on the project. A member's cost
-    follows their mean salary of the starting year, and is nothing where there is none.
+    follows their mean salary of the starting year. Without one they cost nothing or, with
+    ``use_latest_salary``, what they last earned, as a project in a year yet to come needs.
     """
     history, consultants = firm.read("title_history"), firm.read("consultant")
     planned = projects.where(present("planned_hours", "planned_start_date")).select(
         "project_id", "project_type", "planned_hours", "planned_start_date"
     )
     salaries = history.groupBy("consultant_id", F.year("start_date").alias("year")).agg(
-        F.avg("salary").alias("salary")
+        F.avg("salary").alias("mean_salary")
     )
     pairs = team.groupBy("project_id", "consultant_id").agg(F.min("assignment_id").alias("joined"))
     members = lookup(pairs, planned, "project_id").withColumn("year", F.year("planned_start_date"))
     members = lookup(members, consultants.where(present("hire_year")), "consultant_id")
-    members = with_title_on(members, history, "planned_start_date", "title_level")
+    members = with_title_on(members, history, "planned_start_date", "title_level", "salary")
     members = lookup(members.where(has_known_title()), salaries, ["consultant_id", "year"], "left")
 
+    salary = F.coalesce("mean_salary", "salary") if use_latest_salary else F.col("mean_salary")
     experience = at_most(F.expr("min_by(bigint(year) - hire_year, joined)"), YEARS_TO_TOP_RATE)
     seniority = 1 + experience * (1 / Decimal(YEARS_TO_TOP_RATE))
     discount = F.when(is_fixed(), policy.FIXED_PRICE_DISCOUNT).otherwise(Decimal(0))
@@ -98,8 +102,8 @@ def labor_estimates(firm: Firm, projects: DataFrame, team: DataFrame) -> DataFra
         members.groupBy(*planned.columns, "title_level")
         .agg(
             F.count("*").alias("people"),
-            F.count("salary").alias("costed"),
-            F.zeroifnull(F.sum("salary")).alias("salaries"),
+            F.count(salary).alias("costed"),
+            F.zeroifnull(F.sum(salary)).alias("salaries"),
             money(base_rate() * seniority * (1 - discount)).alias("rate"),
         )
         .groupBy(*planned.columns)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from hourbook import policy
 from hourbook.functions.columns import clamp, holds, present
-from hourbook.functions.exact import hours, sum_hours
+from hourbook.functions.exact import hours
 from hourbook.plans.projects.planning import planned_days
+from hourbook.plans.timesheets.reports import with_hours_worked
 from hourbook.policy import AS_OF
 from hourbook.sources.firm import Firm, Source
 from hourbook.sources.storage import materialize
@@ -59,10 +60,8 @@ def project_effort_model(
 
 
 def _completed_projects(firm: Firm) -> DataFrame:
-    worked = firm.read("timesheet").groupBy("deliverable_id").agg(sum_hours("hours_worked").alias("worked"))
     work = (
-        firm.read("deliverable")
-        .join(worked, "deliverable_id", "left")
+        with_hours_worked(firm.read("deliverable"), firm.read("timesheet"))
         .groupBy("project_id")
         .agg(F.count("*").alias("deliverables"), hours(F.sum("worked")).alias("actual_hours"))
     )

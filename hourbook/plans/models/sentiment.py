@@ -66,7 +66,8 @@ def feedback_score_model(
 def _commonest_words(cases: DataFrame, size: int) -> list[str]:
     """Words used in several surveys. Ties go by spelling, so that every run picks the same."""
     usage = cases.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    return [row.word for row in usage.where("count > 1").orderBy(F.desc("count"), "word").take(size)]
+    ranked = usage.where("count > 1").orderBy(F.desc("count"), "word")
+    return [row.word for row in ranked.take(size)]
 
 
 def _as_vectors(cases: DataFrame, vocabulary: list[str]) -> DataFrame:

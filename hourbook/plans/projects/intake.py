@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourbook import policy
-from hourbook.functions.columns import present
-from hourbook.functions.dates import first_of_next_month, month_of, whole_range
+from hourbook.functions.columns import at_least, present
+from hourbook.functions.dates import first_of_next_month, month_of
 from hourbook.functions.draws import Draws
 from hourbook.functions.exact import money
 from hourbook.operators.joins import lookup, stack
@@ -25,7 +25,7 @@ from hourbook.plans.projects.portfolio import STAFF_PER_NEW_PROJECT
 from hourbook.plans.staffing.managers import can_manage
 from hourbook.plans.staffing.seats import fill_seats, seats_by_title
 from hourbook.plans.staffing.teams import role_of_seat
-from hourbook.plans.staffing.workload import staff_with_load
+from hourbook.plans.staffing.workload import free_slots, staff_with_load
 from hourbook.plans.workforce.staff import repaired_unit
 from hourbook.policy import AS_OF, SEED
 from hourbook.sources.firm import Firm, Source
@@ -61,9 +61,10 @@ def project_intake(
     projects = materialize(_open_projects(firm, staff, month, seed))
     team = materialize(_teams(firm, projects, staff))
     deliverables = materialize(_deliverables(firm, projects, seed))
-    labor = materialize(labor_estimates(firm, projects, team))
-    costed = projects.join(labor.select("project_id", money("labor_cost").alias("base")), "project_id")
-    expenses = materialize(plan_entries(category_budgets(deliverables, costed), seed))
+    labor = materialize(labor_estimates(firm, projects, team, use_latest_salary=True))
+    costs = labor.select("project_id", money("labor_cost").alias("base"))
+    budgets = category_budgets(deliverables, projects.join(costs, "project_id"))
+    expenses = materialize(plan_entries(budgets, seed))
     rates = materialize(rate_cards(firm, projects, seed))
 
     quoted = projects.join(quote(labor, expenses), "project_id")
@@ -89,22 +90,22 @@ def _open_projects(firm: Firm, staff: DataFrame, month: date, seed: int) -> Data
     existing = firm.read("project")
     units = _unit_figures(staff, existing, month)
     count = _projects_to_open(units, random.Random(f"{seed}:{month}"))
-    slots = staff.where(can_manage()).select(
-        F.col("consultant_id").alias("manager_id"),
-        F.col("title_level").alias("manager_title"),
+    slots = free_slots(staff.where(can_manage())).selectExpr(
+        "consultant_id as manager_id",
+        "title_level as manager_title",
+        "struct(at_load, -title_level) as merit",
         "ticket",
-        F.explode(whole_range("load", F.expr("load + spare - 1"))).alias("at_load"),
     )
-    merit = F.expr("struct(at_load, -manager_title)")
-    taken = number_rows(
-        slots, "number", [merit, "ticket", "manager_id"], block=F.struct(merit, ticket_block("ticket"))
-    ).where(F.col("number") <= count)
+    block = F.struct("merit", ticket_block("ticket"))
+    queue = number_rows(slots, "number", ["merit", "ticket", "manager_id"], block=block)
 
     draws = Draws(seed, "project_id")
-    months, band = draws.weighted("length", policy.DURATION_SHARES), planning.team_size_band("months")
+    months = draws.weighted("length", policy.DURATION_SHARES)
+    band = planning.team_size_band("months")
     last_id = max((unit.last_id for unit in units if unit.last_id is not None), default=0)
     drawn = (
-        taken.withColumn("project_id", F.col("number") + last_id)
+        queue.where(F.col("number") <= count)
+        .withColumn("project_id", F.col("number") + last_id)
         .withColumns(
             {
                 "unit_code": _unit_of(F.col("number"), units, count),
@@ -125,7 +126,7 @@ def _open_projects(firm: Firm, staff: DataFrame, month: date, seed: int) -> Data
         )
         .withColumn("planned_hours", planning.team_hours("planned_end_date", "target_team_size"))
         .withColumn("target_hours", planning.likely_hours("planned_hours", draws))
-        .drop("ticket", "at_load", "number", "months")
+        .drop("ticket", "merit", "number", "months")
     )
     return stack([existing.limit(0), _with_clients(drawn, existing, draws)])
 
@@ -137,7 +138,7 @@ def _unit_figures(staff: DataFrame, projects: DataFrame, month: date) -> list[Ro
         .groupBy("unit_code")
         .agg(
             F.count("consultant_id").alias("staff"),
-            F.sum(F.when(can_manage() & (F.col("spare") > 0), F.col("spare")).otherwise(0)).alias("room"),
+            F.sum(F.when(can_manage(), at_least("spare")).otherwise(0)).alias("room"),
             F.count_if(F.year("planned_start_date") == month.year).alias("this_year"),
             F.count_if(month_of(F.to_date("created_at")) == month).alias("this_month"),
             F.max("project_id").alias("last_id"),
@@ -168,7 +169,8 @@ def _with_clients(projects: DataFrame, existing: DataFrame, draws: Draws) -> Dat
     clients = existing.select("client_id").where(present("client_id")).distinct()
     count = clients.agg(F.expr("greatest(count(*), 1)")).scalar()
     picked = projects.withColumn("pick", F.pmod(draws.ticket("client"), count) + 1)
-    return lookup(picked, number_shuffled(clients, "pick", ["client_id"]), "pick", "left").drop("pick")
+    numbered = number_shuffled(clients, "pick", ["client_id"])
+    return lookup(picked, numbered, "pick", "left").drop("pick")
 
 
 def _teams(firm: Firm, projects: DataFrame, staff: DataFrame) -> DataFrame:

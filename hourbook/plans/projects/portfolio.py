@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourbook import policy
-from hourbook.functions.columns import at_least, each_of, present
+from hourbook.functions.columns import at_least, each_of, literal, present
 from hourbook.functions.dates import month_of, months_spanning
 from hourbook.functions.draws import Draws
 from hourbook.functions.exact import divide_down, divide_up, truncate
@@ -77,7 +77,7 @@ def project_targets(
     units = spark.range(1).select(each_of(policy.UNITS).alias("unit_code"))
     draws = Draws(seed, "unit_code", "plan_year")
     extras = F.filter(
-        F.slice(F.lit(list(range(11))), 1, (F.col("year_target") % 12).cast("int")),
+        F.slice(literal(range(12)), 1, (F.col("year_target") % 12).cast("int")),
         lambda extra: draws.at(extra).integer("month", *policy.BUSY_MONTHS) == F.col("month_no"),
     )
     cautious = truncate(divide_down("staff_target", _CAUTIOUS_STAFF_PER_PROJECT) * _CAUTIOUS_GROWTH)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hourbook import policy
 from hourbook.functions.columns import at_least, at_most, holds, present
 from hourbook.functions.exact import divide_down, divide_half_even, divide_half_up, hours, sum_hours
+from hourbook.plans.timesheets.reports import with_hours_worked
 from hourbook.policy import AS_OF, CANCELLED, COMPLETED, IN_PROGRESS, NOT_STARTED
 from hourbook.sources.firm import Firm, Source
 from hourbook.sources.storage import materialize
@@ -119,16 +120,9 @@ def project_progress_measures(spark: SparkSession, source: Source) -> DataFrame:
 
 def project_statuses(firm: Firm, as_of: date) -> DataFrame:
     """The new status, hours, progress and end of the projects that are running or due to start."""
-    worked = (
-        firm.read("timesheet")
-        .where(F.col("work_date") <= as_of)
-        .groupBy("deliverable_id")
-        .agg(sum_hours("hours_worked").alias("worked"))
-    )
+    lines = firm.read("timesheet").where(F.col("work_date") <= as_of)
     rolled_up = (
-        firm.read("deliverable")
-        .join(worked, "deliverable_id", "left")
-        .withColumn("worked", hours("worked"))
+        with_hours_worked(firm.read("deliverable"), lines)
         .groupBy("project_id")
         .agg(
             F.sum("worked").alias("total"),

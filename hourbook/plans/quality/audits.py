@@ -97,11 +97,10 @@ def audit_foreign_keys(spark: SparkSession, source: Source, output: str | None =
     orphans = lookup(values, tallies, [*_LINK, "value"])
     firm.write("orphan_rows", orphans.select("child_table", "row_id", "child_column", "value"))
 
-    every_link = fixed_rows(
-        spark, [(*link, 0) for link in links], "child_table string, child_column string, count bigint"
-    )
+    every_link = fixed_rows(spark, links, "child_table string, child_column string")
     return (
         stack([every_link, tallies])
+        .fillna({"count": 0})
         .groupBy(*_LINK)
         .agg(
             F.sum("count").alias("row_count"),
@@ -113,12 +112,14 @@ def audit_foreign_keys(spark: SparkSession, source: Source, output: str | None =
 
 
 def _labelled(table: str, column: str) -> list[str]:
-    return [f"'{table}' as child_table", f"'{column}' as child_column", f"string({column}) as value"]
+    names = [f"'{table}' as child_table", f"'{column}' as child_column"]
+    return [*names, f"string({column}) as value"]
 
 
 def _parent_keys(firm: Firm) -> DataFrame:
     """Every value that a foreign key may have, as text."""
-    parents = {primary_key(name): firm.read(name) for name in ("consultant", "project", "deliverable")}
+    tables = ["consultant", "project", "deliverable"]
+    parents = {primary_key(table): firm.read(table) for table in tables}
     for column, codes in {"title_level": policy.TITLES, "unit_code": policy.UNITS}.items():
         parents[column] = firm.spark.range(1).select(each_of(codes).alias(column))
     return stack(

@@ -16,7 +16,7 @@ from hourbook.plans.staffing.top_up import team_top_up
 from hourbook.plans.timesheets.reports import non_billable_time_report
 from hourbook.plans.warehouse.load import warehouse_load, warehouse_setup
 from hourbook.policy import AS_OF, SEED
-from hourbook.sources.firm import Firm, Source
+from hourbook.sources.firm import Firm, Source, output_folder
 from hourbook.sources.schemas import working_schema
 from hourbook.sources.storage import materialize_counted
 from hourbook.sources.tables import conform, fixed_rows, with_changes
@@ -36,8 +36,8 @@ def full_refresh(
     The later stages work on the new payroll and statuses. Every run starts from the source and
     replaces what the last one wrote. Returns each stage's status and number of rows.
     """
+    output = output_folder(spark, output)
     original, results = Firm(spark, source), Firm(spark, source, output)
-    output = results.output
     refreshed: dict[str, DataFrame] = {}
 
     def tables() -> Source:
@@ -87,7 +87,7 @@ def month_end_close(
     changed, and so does next month's run. Teams are topped up last, when the people of finished
     projects are free again. Returns each stage's status and number of rows.
     """
-    where = (spark, source, Firm(spark, source, output).output)
+    where = (spark, source, output_folder(spark, output))
     stages = {
         "project_kickoff": lambda: project_kickoff(*where, as_of).count(),
         "expense_posting": lambda: expense_posting(*where, as_of).count(),

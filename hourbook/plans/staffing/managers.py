@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourbook import policy
-from hourbook.functions.columns import ColumnLike, at_least, at_most, present
+from hourbook.functions.columns import at_least, at_most, present
 from hourbook.functions.dates import month_of, months_spanning
 from hourbook.operators.joins import stack
 from hourbook.plans.staffing.workload import spare_capacity, staff_with_load
@@ -22,7 +22,7 @@ def manager_capacity(
     firm = Firm(spark, source)
     first_month = since.replace(day=1)
 
-    def first_days(start: str, end: ColumnLike) -> Column:
+    def first_days(start: str, end: str) -> Column:
         earliest = F.date_add(F.last_day(F.date_sub(start, 1)), 1)
         days = months_spanning(at_least(earliest, first_month), at_most(end, as_of))
         return F.explode(days).alias("month_start")
@@ -37,7 +37,8 @@ def manager_capacity(
     managers = (
         title_timeline(firm.read("title_history"))
         .where(can_manage() & ~is_exit())
-        .select("consultant_id", "title_level", first_days("start_date", F.date_sub("superseded_on", 1)))
+        .withColumn("last_day", F.date_sub("superseded_on", 1))
+        .select("consultant_id", "title_level", first_days("start_date", "last_day"))
         .join(loads, ["consultant_id", "month_start"], "left")
         .fillna({"load": 0})
     )
@@ -66,12 +67,13 @@ def manager_shortlist(
     staff = staff_with_load(firm.read("title_history"), firm.read("project_team"), as_of).join(
         firm.read("consultant").select("consultant_id", repaired_unit()), "consultant_id"
     )
+    unit = Window.partitionBy("unit_code")
     # Counting up the ladder gives everyone's juniors without pairing managers with staff.
-    up_the_ladder = Window.partitionBy("unit_code").orderBy("title_level")
+    up_the_ladder = unit.orderBy("title_level")
     reach = staff.groupBy("unit_code", "title_level").agg(
         (F.sum(F.count("*")).over(up_the_ladder) - 1).alias("eligible_staff")
     )
-    by_merit = Window.partitionBy("unit_code").orderBy("load", F.desc("title_level"), "consultant_id")
+    by_merit = unit.orderBy("load", F.desc("title_level"), "consultant_id")
     return (
         staff.where(can_manage() & (F.col("spare") > 0))
         .withColumn("shortlist_no", F.row_number().over(by_merit))

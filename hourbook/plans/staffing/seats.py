@@ -47,7 +47,8 @@ def project_staffing(
         "seats", fill_seats(seats_by_title(sized), candidates, ["load", "consultant_id"])
     )
     is_open = F.isnull("consultant_id")
-    firm.write("open_seats", seats.groupBy("project_id").agg(F.count_if(is_open).alias("open_seats")))
+    shortages = seats.groupBy("project_id").agg(F.count_if(is_open).alias("open_seats"))
+    firm.write("open_seats", shortages)
     add_assignments(firm, as_team_members(seats.where(~is_open), as_of))
     return seats
 

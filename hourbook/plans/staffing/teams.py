@@ -50,11 +50,12 @@ def team_composition(spark: SparkSession, source: Source, as_of: date = AS_OF) -
     firm = Firm(spark, source)
     titles = titles_on(firm.read("title_history"), as_of).where(has_known_title())
     mix = title_mix(members_on(firm.read("project_team"), as_of), titles)
+    minimum = mapped("title_level", policy.TEAM_MINIMUMS)
     return (
         mix.select("project_id", F.explode("mix").alias("title_level", "member_count"), "team_size")
         .withColumn("target_count", share_of_team("team_size", "title_level"))
         .withColumn("shortfall", at_least(F.col("target_count") - F.col("member_count")))
-        .withColumn("below_minimum", mapped("title_level", policy.TEAM_MINIMUMS) > F.col("member_count"))
+        .withColumn("below_minimum", F.col("member_count") < minimum)
     )
 
 
@@ -105,7 +106,7 @@ def team_ready_date(spark: SparkSession, source: Source) -> DataFrame:
         )
         .withColumn("ready_date", F.greatest("free_date", "titles_date"))
         .withColumn("delay_days", F.datediff("ready_date", "planned_start_date"))
-        .select("project_id", "member_count", "free_date", "titles_date", "ready_date", "delay_days")
+        .drop("planned_start_date", "year", "busy_until", "titled_on")
     )
 
 
@@ -116,7 +117,8 @@ def staffing_groups(spark: SparkSession, source: Source, as_of: date = AS_OF) ->
     projects as all their pairs would, with one link per assignment.
     """
     members = members_on(Firm(spark, source).read("project_team"), as_of)
-    anchored = materialize(with_group_totals(members, ["consultant_id"], anchor=F.min("project_id")))
+    lowest_project = F.min("project_id")
+    anchored = materialize(with_group_totals(members, ["consultant_id"], anchor=lowest_project))
     roots = connected_components(anchored, "project_id", "anchor").toDF("project_id", "root")
     # Everyone has one anchor, so counting people at their anchors counts each of them once.
     projects = (

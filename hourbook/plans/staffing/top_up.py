@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from hourbook import policy
 from hourbook.functions.columns import at_least, each_of
-from hourbook.functions.dates import whole_range
 from hourbook.functions.draws import Draws
 from hourbook.operators.joins import lookup, stack
 from hourbook.operators.ordered import (
@@ -32,7 +31,7 @@ from hourbook.operators.ordered import (
 )
 from hourbook.plans.staffing.seats import add_assignments, as_team_members
 from hourbook.plans.staffing.teams import share_of_team, title_mix
-from hourbook.plans.staffing.workload import members_on, staff_with_load
+from hourbook.plans.staffing.workload import free_slots, members_on, staff_with_load
 from hourbook.plans.workforce.staff import titles_on
 from hourbook.policy import AS_OF, SEED
 from hourbook.sources.firm import Firm, Source
@@ -65,7 +64,7 @@ def team_top_up(
     members = members_on(team, as_of)
     needs = materialize(_needs(sized, title_mix(members, titles_on(history, as_of))))
     candidates = materialize(staff_with_load(history, team, as_of).where("spare > 0"))
-    added = match_people(needs, candidates, members, seed)
+    added = _match(needs, candidates, members, seed)
 
     # A list is no longer than the number wanted, which the project's own document sets.
     lists = added.groupBy(*_NEED).agg(F.sort_array(F.collect_list("consultant_id")).alias("ids"))
@@ -81,7 +80,7 @@ def team_top_up(
     return result
 
 
-def match_people(needs: DataFrame, candidates: DataFrame, members: DataFrame, seed: int) -> DataFrame:
+def _match(needs: DataFrame, candidates: DataFrame, members: DataFrame, seed: int) -> DataFrame:
     """A maximal set of (project_id, title_level, consultant_id) additions; see the module text."""
     added = stack([needs, candidates]).select(*_NEED, "consultant_id").limit(0)
     for attempt in count():
@@ -158,13 +157,7 @@ def _requests(
 
 def _ring(free: DataFrame, seed: int) -> DataFrame:
     """A numbered ``slot`` for each project that a person could still take, lowest loads first."""
-    slots = free.select(
-        "consultant_id",
-        "title_level",
-        "spare",
-        Draws(seed, "consultant_id").ticket("queue").alias("ticket"),
-        F.explode(whole_range("load", F.expr("load + spare - 1"))).alias("at_load"),
-    )
+    slots = free_slots(free).withColumn("ticket", Draws(seed, "consultant_id").ticket("queue"))
     order = ["at_load", "ticket", "consultant_id"]
     block = F.struct("at_load", ticket_block("ticket"))
     return number_rows(slots, "slot", order, ["title_level"], block)
@@ -176,11 +169,12 @@ def _proposals(requests: DataFrame, ring: DataFrame, seated: DataFrame, widen: b
     stretches = total_before(
         requests, "offset", length, ["project_id"], ["title_level"], id_block("project_id")
     )
+    # Spark's size estimate overlooks the repetition, so it must not decide on a broadcast.
     reached = (
         repeat_rows(stretches, "step", length)
         .withColumn("turn", F.expr("offset + step - 1"))
         .withColumn("slot", F.expr("turn % ring_size + 1"))
-        .join(ring, ["title_level", "slot"])
+        .join(ring.hint("merge"), ["title_level", "slot"])
         .join(seated, _PAIR, "left_anti")
         .groupBy(*_NEED, "consultant_id", "request", "spare")
         .agg(F.min("turn").alias("turn"))

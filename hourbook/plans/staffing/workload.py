@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hourbook import policy
 from hourbook.functions.columns import mapped, present
-from hourbook.functions.dates import covers, weekdays_between
+from hourbook.functions.dates import covers, weekdays_between, whole_range
 from hourbook.operators.intervals import clip, covered_runs, well_formed
 from hourbook.operators.ordered import number_rows
 from hourbook.plans.workforce.staff import is_exit, staff_on, started_by, titles_on
@@ -61,7 +61,8 @@ def concurrent_load(spark: SparkSession, source: Source) -> DataFrame:
     over_time = Window.partitionBy("consultant_id").orderBy("change_date")
     return (
         team.selectExpr(
-            "consultant_id", "stack(2, start_date, true, end_date, false) as (change_date, is_start)"
+            "consultant_id",
+            "stack(2, start_date, true, end_date, false) as (change_date, is_start)",
         )
         .where(present("change_date"))
         .groupBy("consultant_id", "change_date")
@@ -109,6 +110,11 @@ def staff_with_load(history: DataFrame, team: DataFrame, day: date) -> DataFrame
     )
 
 
+def free_slots(staff: DataFrame) -> DataFrame:
+    """A row for each project that a person could still take, and the load ``at_load`` before it."""
+    return staff.withColumn("at_load", F.explode(whole_range("load", F.expr("load + spare - 1"))))
+
+
 def spare_capacity() -> Column:
     """How many more projects the person's title allows; negative if they are overloaded."""
     return mapped("title_level", policy.PROJECT_CAPS) - F.col("load")

@@ -14,7 +14,7 @@ from hourbook.operators.allocation import pour
 from hourbook.operators.joins import lookup, stack, with_group_totals
 from hourbook.operators.ordered import id_block, total_before
 from hourbook.plans.staffing.workload import members_on
-from hourbook.plans.timesheets.reports import complete_lines, daily_cap
+from hourbook.plans.timesheets.reports import complete_lines, daily_cap, with_hours_worked
 from hourbook.plans.workforce.staff import titles_on
 from hourbook.policy import AS_OF
 from hourbook.sources.firm import Firm, Source
@@ -86,33 +86,11 @@ def timesheet_plan(
     members = lookup(
         members_on(firm.read("project_team"), as_of), running.select("project_id"), "project_id"
     )
-    shares = _daily_shares(members, titles_on(firm.read("title_history"), as_of))
-    lined_up = total_before(shares, "earlier", "share", ["consultant_id"], ["project_id"])
-    daily_totals = shares.groupBy("project_id").agg(F.sum("share").alias("daily_total"))
-
-    offers = (
-        lookup(lined_up, daily_totals, "project_id")
-        .select("*", F.posexplode(F.lit(days)).alias("day_no", "work_date"))
-        .withColumn("offer_from", F.expr("day_no * daily_total + earlier"))
-        .selectExpr(
-            "project_id", "consultant_id", "work_date", "offer_from", "offer_from + share as offer_to"
-        )
-    )
-    remaining = materialize(
-        lookup(
-            _remaining_work(firm.read("deliverable"), firm.read("timesheet"), first_day),
-            daily_totals,
-            "project_id",
-        )
-    )
-    needs = total_before(
-        remaining, "need_from", "need", ["deliverable_id"], ["project_id"], id_block("deliverable_id")
-    ).selectExpr(
-        "project_id",
-        "deliverable_id",
-        "need_from",
-        f"least(need_from + need, daily_total * {len(days)}) as need_to",
-    )
+    shares = materialize(_daily_shares(members, titles_on(firm.read("title_history"), as_of)))
+    supply = shares.groupBy("project_id").agg(F.sum("share").alias("daily_total"))
+    begun = firm.read("deliverable").where(F.col("planned_start_date") <= first_day)
+    offers = _offers(shares, supply, days)
+    needs = _needs(with_hours_worked(begun, firm.read("timesheet")), supply, len(days))
     plan = pour(offers, needs, ["project_id"], _CELL_SIZE).select(
         "consultant_id",
         "deliverable_id",
@@ -148,16 +126,32 @@ def _daily_shares(members: DataFrame, titles: DataFrame) -> DataFrame:
     )
 
 
-def _remaining_work(deliverables: DataFrame, timesheet: DataFrame, first_day: date) -> DataFrame:
-    """The ``need``, in tenths of an hour, of the unfinished deliverables that may be worked on."""
-    worked = timesheet.groupBy("deliverable_id").agg(sum_hours("hours_worked").alias("worked"))
-    need = tenths(F.col("planned_hours") - hours("worked"))
+def _offers(shares: DataFrame, supply: DataFrame, days: list[date]) -> DataFrame:
+    """Every day repeats the same line-up, so the members are put in order only once."""
+    lined_up = total_before(shares, "earlier", "share", ["consultant_id"], ["project_id"])
     return (
-        deliverables.where(F.col("planned_start_date") <= first_day)
-        .join(worked, "deliverable_id", "left")
-        .select("project_id", "deliverable_id", need.alias("need"))
-        .where("need > 0")
+        lookup(lined_up, supply, "project_id")
+        .select("*", F.posexplode(F.lit(days)).alias("day_no", "work_date"))
+        .withColumn("offer_from", F.expr("day_no * daily_total + earlier"))
+        .withColumn("offer_to", F.expr("offer_from + share"))
+        .select("project_id", "consultant_id", "work_date", "offer_from", "offer_to")
+    )
+
+
+def _needs(deliverables: DataFrame, supply: DataFrame, day_count: int) -> DataFrame:
+    """The tenths of an hour that each deliverable lacks, as far as the month's offers reach."""
+    need = tenths(F.col("planned_hours") - F.col("worked")).alias("need")
+    unfinished = deliverables.select("project_id", "deliverable_id", need).where("need > 0")
+    queued = total_before(
+        materialize(lookup(unfinished, supply, "project_id")),
+        "need_from",
+        "need",
+        order=["deliverable_id"],
+        by=["project_id"],
+        block=id_block("deliverable_id"),
     )
+    need_to = F.expr(f"least(need_from + need, daily_total * {day_count})")
+    return queued.select("project_id", "deliverable_id", "need_from", need_to.alias("need_to"))
 
 
 def _weekdays_of_month(first_day: date) -> list[date]:

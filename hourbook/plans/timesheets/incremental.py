@@ -56,7 +56,8 @@ def summarize(lines: DataFrame, batch: Column) -> DataFrame:
     is_late = F.to_date("recorded_at") > F.last_day("work_date")
     return (
         complete_lines(lines)
-        .groupBy("consultant_id", month_of("work_date").alias("month_start"), batch.alias("last_batch"))
+        .withColumns({"month_start": month_of("work_date"), "last_batch": batch})
+        .groupBy("consultant_id", "month_start", "last_batch")
         .agg(
             sum_hours("hours_worked").alias("total_hours"),
             F.count("*").alias("line_count"),

@@ -122,10 +122,11 @@ def unassigned_time(spark: SparkSession, source: Source) -> DataFrame:
         .where("start_date is null or end_date < last_day")
         .select(*effort, "project_id")
     )
-    uncovered = with_stint_on(lookup(lines, doubtful, effort), "work_date").where("start_date is null")
+    checked = with_stint_on(lookup(lines, doubtful, effort), "work_date")
     ever_assigned = team.select(*pair).distinct().withColumn("ever_assigned", F.lit(True))
     return (
-        uncovered.groupBy(*pair)
+        checked.where("start_date is null")
+        .groupBy(*pair)
         .agg(
             F.count("*").alias("line_count"),
             sum_hours("hours_worked").alias("unassigned_hours"),
@@ -160,6 +161,12 @@ def daily_hours(timesheet: DataFrame) -> DataFrame:
     )
 
 
+def with_hours_worked(deliverables: DataFrame, timesheet: DataFrame) -> DataFrame:
+    """Add the hours ``worked`` on each deliverable, 0 where there are none."""
+    totals = timesheet.groupBy("deliverable_id").agg(sum_hours("hours_worked").alias("worked"))
+    return deliverables.join(totals, "deliverable_id", "left").withColumn("worked", hours("worked"))
+
+
 def non_billable_hours(project_hours: ColumnLike, hours_per_month: int) -> Column:
     return hours(at_least(hours_per_month - hours(project_hours)))
 

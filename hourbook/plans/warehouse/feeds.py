@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbook.operators.joins import stack
-from hourbook.sources.firm import Firm, Source
+from hourbook.sources.firm import Firm, Source, output_folder
 from hourbook.sources.schemas import REDELIVERED
 from hourbook.sources.storage import Folder
 from hourbook.sources.tables import fixed_rows
@@ -33,7 +33,7 @@ def warehouse_load_resume(
     The stop comes when the timesheet's batch number ``stop_after`` is written but not yet logged.
     The result must be that of ``load_feeds`` left undisturbed.
     """
-    output = Firm(spark, source, output).output
+    output = output_folder(spark, output)
     written = []
 
     def stop_midway(feed: str, batch_start: date) -> None:
@@ -59,7 +59,7 @@ def load_feeds(
     grown since, are loaded, oldest first; upserting by id makes it harmless to redo one. The
     feeds load side by side. ``after_write`` is called between writing a batch and logging it.
     """
-    firm = Firm(spark, source, Firm(spark, source, output).output)
+    firm = Firm(spark, source, output_folder(spark, output))
 
     @inheritable_thread_target(spark)
     def load(feed: str) -> DataFrame:
@@ -94,8 +94,9 @@ def _load_feed(firm: Firm, feed: str, after_write: BatchHook | None) -> DataFram
         [(feed, str(start), count) for start, count, *_ in batches],
         "source_table string, batch_start date, rows_received bigint",
     )
-    stored = _batch_figures(table.read(), key).toDF("batch_start", "rows_stored", "min_id", "max_id")
-    return received.join(stored, "batch_start", "left").select(*received.columns, *stored.columns[1:])
+    figures = ["rows_stored", "min_id", "max_id"]
+    stored = _batch_figures(table.read(), key).toDF("batch_start", *figures)
+    return received.join(stored, "batch_start", "left").select(*received.columns, *figures)
 
 
 def _batch_figures(rows: DataFrame, key: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The yearly career decisions: who moves up, who has to go, whom to hire and what to pay."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -138,7 +138,7 @@ def with_promotion_score(staff: DataFrame, day: date) -> DataFrame:
         + at_most(0.1 * waited, 0.4)
         + at_most(0.02 * F.col("tenure_years"), 0.2)
     )
-    tenure = F.zeroifnull(day.year - F.col("hire_year"))
+    tenure = F.zeroifnull(F.try_subtract(F.lit(day.year), "hire_year"))
     measured = staff.withColumns({"years_in_role": _years_in_role(day), "tenure_years": tenure})
     return measured.withColumn("promotion_score", F.when(holds(waited >= 0), score).otherwise(0.0))
 
@@ -155,18 +155,18 @@ def slot_plan(staff: DataFrame, target_size: Column) -> DataFrame:
     too narrow for the one below it, and add room for promotions.
     """
 
-    def upward(slots: Column, adjust) -> Column:
+    def upward(adjust: Callable[[Column, Column], Column]) -> Column:
         return F.aggregate(
-            F.slice(slots, 2, len(policy.TITLES)),
-            F.slice(slots, 1, 1),
+            F.slice("slots", 2, len(policy.TITLES)),
+            F.slice("slots", 1, 1),
             lambda done, own: F.array_append(done, adjust(own, F.element_at(done, -1))),
         )
 
     counts = F.array(*(F.count_if(F.col("title_level") == title) for title in policy.TITLES))
     shares = F.lit(list(policy.TITLE_SHARES.values()))
     by_share = F.transform(shares, lambda share: at_least(truncate(F.col("size") * share), 1))
-    widened = upward(F.col("slots"), lambda own, below: at_least(own, truncate(below * _PYRAMID_FLOOR)))
-    with_room = upward(F.col("slots"), lambda own, below: own + truncate(below * _ROOM_TO_RISE))
+    widened = upward(lambda own, below: at_least(own, truncate(below * _PYRAMID_FLOOR)))
+    with_room = upward(lambda own, below: own + truncate(below * _ROOM_TO_RISE))
     return (
         staff.agg(counts.alias("headcount"), target_size.alias("size"))
         .withColumns({"title_level": F.lit(list(policy.TITLES)), "slots": by_share})

@@ -1,5 +1,6 @@
 """The staff as a whole: how it grew, where it is heading and how it spreads over the units."""
 
+from collections.abc import Callable
 from datetime import date
 from decimal import Decimal
 
@@ -88,7 +89,7 @@ def workforce_projection(
         .agg(F.collect_list(F.struct("origin", "destination", "count")).alias("moves"))
     )
 
-    def people(origin: Column, is_wanted) -> Column:
+    def people(origin: Column, is_wanted: Callable[[Column], Column]) -> Column:
         found = F.filter("moves", lambda m: (m["origin"] == origin) & is_wanted(m["destination"]))
         return F.aggregate(found, F.lit(0.0), lambda total, move: total + move["count"])
 

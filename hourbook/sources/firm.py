@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hourbook.sources.schemas import SCHEMAS, primary_key, working_schema
@@ -13,6 +14,11 @@ from hourbook.sources.tables import BatchLog, KeyedTable, conform, write_table
 Source = str | Mapping[str, DataFrame]
 
 
+def output_folder(spark: SparkSession, output: str | None) -> str:
+    """The given folder, or else a new one under ``spark.checkpoint.dir``."""
+    return output or scratch_folder(spark, "output")
+
+
 class Firm:
     """The tables of a source, and an output folder for all that is written.
 
@@ -30,7 +36,7 @@ class Firm:
 
     @cached_property
     def output(self) -> str:
-        return self._output or scratch_folder(self.spark, "output")
+        return output_folder(self.spark, self._output)
 
     def table_names(self) -> list[str]:
         """Those of the firm's tables that the source holds."""
@@ -43,7 +49,8 @@ class Firm:
 
     def read(self, name: str) -> DataFrame:
         """One of the firm's tables, with the changes that were made to it in the output folder."""
-        if self._output or name in self._copies:
+        may_be_changed = self._output or name in self._copies
+        if may_be_changed and self.working_copy(name).last_batch is not None:
             return self.working_copy(name).read().select(*SCHEMAS[name].names)
         return self._original(name)
 
@@ -76,11 +83,14 @@ class Firm:
         """A table of the job's own to which every batch adds rows."""
         return BatchLog(self.spark, self.path(f"{name}.parquet"), schema, partition_by)
 
-    def write(
-        self, name: str, rows: DataFrame, partition_by: str | None = None, keep_others: bool = False
-    ) -> DataFrame:
-        """Replace a result table, or some of its partitions, and return all that it then holds."""
-        return write_table(rows, self.path(f"{name}.parquet"), partition_by, keep_others)
+    def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Replace a result table and return its stored rows."""
+        return write_table(rows, self.path(f"{name}.parquet"), partition_by)
+
+    def write_partition(self, name: str, rows: DataFrame, column: str, value: object) -> DataFrame:
+        """Replace one partition of a result table, even by nothing, and return its stored rows."""
+        stored = write_table(rows.drop(column), self.path(f"{name}.parquet/{column}={value}"))
+        return stored.withColumn(column, F.lit(value)).select(*rows.columns)
 
     def path(self, name: str) -> str:
         return f"{self.output}/{name}"

@@ -39,14 +39,9 @@ def with_changes(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> Da
     return rows.join(new, list(keys), "left").withColumns(values).drop("_new")
 
 
-def write_table(
-    rows: DataFrame, path: str, partition_by: str | None = None, keep_others: bool = False
-) -> DataFrame:
-    """Replace a table and return what it then holds.
-
-    With ``keep_others``, only the partitions that occur in ``rows`` are replaced.
-    """
-    _overwrite(rows, path, partition_by, keep_others)
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Replace a table and return its stored rows."""
+    _overwrite(rows, path, partition_by, keep_others=False)
     return read_table(rows.sparkSession, path, rows.schema)
 
 

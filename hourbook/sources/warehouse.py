@@ -3,7 +3,7 @@
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StructType
 
 from hourbook.sources.schemas import SCHEMAS
 from hourbook.sources.tables import conform
@@ -22,12 +22,11 @@ def warehouse_name(table: str) -> str:
 
 def warehouse_schema(table: str) -> StructType:
     """The table's columns under upper-case names, with integers in place of booleans."""
-    return StructType(
-        [
-            StructField(f.name.upper(), IntegerType() if f.dataType == BooleanType() else f.dataType)
-            for f in SCHEMAS[table]
-        ]
-    )
+    schema = StructType()
+    for field in SCHEMAS[table]:
+        is_boolean = field.dataType == BooleanType()
+        schema.add(field.name.upper(), IntegerType() if is_boolean else field.dataType)
+    return schema
 
 
 def to_warehouse_form(rows: DataFrame, table: str) -> DataFrame:

@@ -107,7 +107,8 @@ def stream_monthly_non_billable(
     lines = read_stream(spark, source, "timesheet", pace).selectExpr(
         "consultant_id", "work_date as day", "hours_worked as project_hours"
     )
-    stream = stack([payments, lines]).where(present("day")).withColumn("month_start", month_of("day"))
+    dated = stack([payments, lines]).where(present("day"))
+    stream = dated.withColumn("month_start", month_of("day"))
     finish(start(stream, process, firm.path("checkpoints/monthly_non_billable"), pace))
     return report.read().where("payment_count > 0")
 

@@ -36,7 +36,7 @@ def stream_timesheet_ingest(
         receipts.write(lines.groupBy("month_start").agg(F.count("*").alias("received")), batch)
         this_batch = receipts.read().where(F.col("batch_id") == batch)
         months = this_batch.agg(F.collect_set("month_start")).first()[0]
-        earlier = table.read().where((F.col("batch_id") < batch) & F.col("month_start").isin(months))
+        earlier = table.read().where(f"batch_id < {batch}").where(F.col("month_start").isin(months))
 
         checked = with_unusable_reason(firm, lines)
         quarantine.write(checked.where(present("reject_reason")), batch)

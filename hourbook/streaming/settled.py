@@ -24,10 +24,11 @@ def stream_settled_hours(
 ) -> DataFrame:
     """Append each person's day to ``settled_hours`` once, when it can no longer change.
 
-    A day is settled when work more than ``grace_days`` after it has been seen. That watermark
-    bounds the state to the open days. Lines for a settled day are left out, with a warning, so
-    unlike ``stream_daily_hours`` the result depends on the order of arrival. Lines booked further
-    ahead than the grace period are ignored, as one mistyped year would settle every open day.
+    A day is settled when work more than ``grace_days`` after it has been seen; days before 1970
+    are so from the start. That watermark bounds the state to the open days. Lines for a settled
+    day are left out, with a warning, so unlike ``stream_daily_hours`` the result depends on the
+    order of arrival. Lines booked further ahead than the grace period are ignored, as one mistyped
+    year would settle every open day.
     """
     firm = Firm(spark, source, output)
     # Counting from the epoch keeps days whole in any session time zone.

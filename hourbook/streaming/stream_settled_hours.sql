@@ -3,5 +3,6 @@ SELECT consultant_id, work_date, sum(hours_worked)::DECIMAL(18, 1) AS total_hour
        count(*) AS line_count
 FROM timesheet
 WHERE consultant_id IS NOT NULL AND hours_worked IS NOT NULL AND work_date - recorded_at::DATE <= 30
+  AND work_date >= DATE '1970-01-01'
 GROUP BY consultant_id, work_date
 QUALIFY max(work_date) OVER () - work_date > 30

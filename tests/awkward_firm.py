@@ -31,7 +31,20 @@ HOURS = [Decimal(x) for x in "-8 -0.5 0 0.1 1 2.5 4 5 5.5 6 7 8 8 8 8.1 24 24.1
 TARGETS = [Decimal(x) for x in "-8 0 0.1 8 8 16 24 40 100 333.3 1000".split()]
 AMOUNTS = [Decimal(x) for x in "-250.5 0 0.01 0.02 0.05 1.01 99.99 100 4750 5250 12345.67".split()]
 PRICES = [Decimal(x) for x in "-10.05 0 0.05 100.01 25000 99999999.99 100000000 7777.77".split()]
-NAMES = ["", " ", "Ann", " Mary  Jo ", "Zoë", "Zoë", "de la\tCruz", "Łukasz", "李", "한국", "Йо", "𠮷田"]
+NAMES = [
+    "",
+    " ",
+    "Ann",
+    " Mary  Jo ",
+    "Zoë",
+    "Zoë",
+    "de la\tCruz",
+    "Łukasz",
+    "李",
+    "한국",
+    "Йо",
+    "𠮷田",
+]
 TEXTS = ["", " pad ", 'a,"b"', "two\nlines", "dos\r\nline", "back\\slash\\", "\\N", "😀", '""x\\""']
 CATEGORIES = ["Travel", "travel", "", " ", "Equipment", "Training", "Uncategorized"]
 EVENTS = [*policy.EVENT_TYPES, *[policy.CONTINUATION] * 4, policy.HIRE, "promotion"]
@@ -90,7 +103,9 @@ class _Maker:
         """Rows under distinct ids, one in eight being a copy of an earlier one."""
         rows = []
         for _ in range(count):
-            rows.append(self.random.choice(rows) if rows and self.random.random() < 0.125 else make())
+            rows.append(
+                self.random.choice(rows) if rows and self.random.random() < 0.125 else make()
+            )
         return [(key, *row) for key, row in zip(self.ids(count), rows)]
 
     def redelivered(self, rows):
@@ -166,16 +181,22 @@ class _Maker:
         if self.random.random() < 0.25:
             return self.pick(UNREADABLE, nulls=0.15)
         own = [str(row[0]) for row in deliverables if row[1] == project][1:] + ["007"]
-        posted = [row for row in ledger if row[1] == project and None not in row][:2]
+        posted = [
+            {"DeliverableID": row[2], "Date": str(row[3]), "Amount": float(row[4])}
+            for row in ledger
+            if row[1] == project and None not in row
+        ]
         fields = {
             "team": [self.pick([self.person(), self.person(), 5]) for _ in range(5)],
             "deliverables": {
-                key: self.pick([{"target_hours": self.pick([8, 7.95, 8.05, "8"])}, 3]) for key in own
+                key: self.pick(
+                    [{"target_hours": self.pick([8, 7.95, 8.05, "8"])}, 3]
+                ) for key in own
             },
             "target_hours": self.pick([100, 99.5]),
             "target_team_size": self.pick([-1, 0, 1, 2, 6, 7, 11, 16, 26, 51, 9.5]),
             "predefined_expenses": [
-                *({"DeliverableID": r[2], "Date": str(r[3]), "Amount": float(r[4])} for r in posted),
+                *posted[:2],
                 *(self.planned_expense() for _ in range(self.random.randrange(8))),
             ],
         }

@@ -26,7 +26,7 @@ def staff_titles(history: list, day: date = AS_OF) -> dict[str, int]:
 def loads_and_teams(source: str) -> tuple[Counter, dict[int, set]]:
     loads, teams = Counter(), defaultdict(set)
     for row in records(source, "project_team"):
-        if row.consultant_id and row.start_date and row.start_date <= AS_OF <= (row.end_date or AS_OF):
+        if row.consultant_id and (row.start_date or date.max) <= AS_OF <= (row.end_date or AS_OF):
             loads[row.consultant_id] += 1
             teams[row.project_id].add(row.consultant_id)
     return loads, teams

@@ -30,7 +30,7 @@ def day(text: str) -> date:
 
 
 def arrow_table(schema: StructType, rows: list) -> pa.Table:
-    """Rows are tuples or dicts. Missing values are null; dates and decimals may be given as text."""
+    """Rows are tuples or dicts. Missing values are null; dates and decimals may be text."""
 
     def typed(field, value):
         parse = _PARSERS.get(field.dataType.typeName())
@@ -102,7 +102,9 @@ def plan_of(rows: DataFrame) -> str:
 
 def records(source: str, table: str) -> list[SimpleNamespace]:
     """A source table as plain objects, for working out by brute force what a job should give."""
-    return [SimpleNamespace(**row) for row in pq.read_table(f"{source}/{table}.parquet").to_pylist()]
+    return [
+        SimpleNamespace(**row) for row in pq.read_table(f"{source}/{table}.parquet").to_pylist()
+    ]
 
 
 def sql_file(job: Callable) -> Path:

@@ -1,4 +1,4 @@
-"""Every job that has a SQL statement beside it must agree with it, and plan no product of tables."""
+"""A job must agree with the SQL statement beside it, and plan no product of tables."""
 
 import pytest
 

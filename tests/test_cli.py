@@ -10,7 +10,9 @@ from tests.support import rows_of, stored
 
 def test_options_reach_the_job_and_the_result_is_saved(spark, medium, tmp_path):
     options = ["--as-of", "2022-12-31", "--growth-percents", "-10", "-15"]
-    assert cli.main(["layoff_selection", medium, *options, "--save-to", f"{tmp_path}/x.parquet"]) == 0
+    assert cli.main(
+        ["layoff_selection", medium, *options, "--save-to", f"{tmp_path}/x.parquet"]
+    ) == 0
     expected = jobs.layoff_selection(spark, medium, date(2022, 12, 31), [-10, -15])
     assert rows_of(stored(spark, tmp_path, "x")) == rows_of(expected) != []
 

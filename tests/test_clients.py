@@ -14,10 +14,13 @@ def test_each_survey_becomes_one_document_with_ordered_answers(spark, awkward, t
     documents = json_lines(tmp_path / "feedback_documents")
     assert len(documents) == len(surveys)
     for document in documents:
-        survey, responses = surveys[document["project_id"], document["response_id"]], document["responses"]
+        survey = surveys[document["project_id"], document["response_id"]]
+        responses = document["responses"]
         kinds = [(response["question_id"], response["response_type"]) for response in responses]
         assert kinds == [("Q1", "scale"), ("Q2", "scale"), ("Q3", "text"), ("Q4", "text")]
-        assert responses[0]["response_value"] == (survey.outcome_score and str(survey.outcome_score))
+        assert responses[0]["response_value"] == (
+            survey.outcome_score and str(survey.outcome_score)
+        )
         assert responses[2]["response_value"] == survey.liked_best
 
 
@@ -46,7 +49,9 @@ def surveyed_projects(spark):
 
 def test_the_built_in_model_writes_as_clients_with_that_score_do(spark):
     source = surveyed_projects(spark)
-    pleased, angry, silent = written = sorted(jobs.feedback_text_generation(spark, source).collect())
+    pleased, angry, silent = written = sorted(
+        jobs.feedback_text_generation(spark, source).collect()
+    )
     assert (pleased.outcome_score, pleased.communication_score) == (5, 4)
     assert pleased.liked_best == f"{TONES[pleased.tone]} All of it was superb."
     assert angry.to_improve == f"{TONES[angry.tone]} Start over."
@@ -61,4 +66,5 @@ def test_any_model_can_answer_the_prompts(spark):
     written = jobs.feedback_text_generation(spark, surveyed_projects(spark), load_model=load_parrot)
     pleased = min(written.collect())
     assert pleased.to_improve.startswith("You speak for a company")
-    assert f"outcome 5 of 5 and the communication 4 of 5. Tone: {pleased.tone}." in pleased.liked_best
+    assert "outcome 5 of 5 and the communication 4 of 5" in pleased.liked_best
+    assert f"Tone: {pleased.tone}." in pleased.liked_best

@@ -16,7 +16,9 @@ from tests.support import records, rows_of, stored, tables
 
 def test_payments_vary_by_five_percent_and_a_rerun_replaces_them(spark, medium, tmp_path):
     first = rows_of(jobs.payroll_run(spark, medium, tmp_path))
-    reshuffled = {t: stored(spark, medium, t).repartition(5) for t in ("consultant", "title_history")}
+    reshuffled = {
+        t: stored(spark, medium, t).repartition(5) for t in ("consultant", "title_history")
+    }
     jobs.payroll_run(spark, reshuffled, tmp_path)
     assert rows_of(stored(spark, tmp_path, "generated_payroll")) == first
     factors = [float(amount / base) for *_, base, amount in first if base]
@@ -82,7 +84,9 @@ def test_planned_entries_spend_each_budget_within_the_project(spark, awkward):
         entries[entry.deliverable_id, entry.category].append(entry.amount)
         p = projects[entry.project_id]
         ended = p.actual_end_date or date.max
-        assert min(p.planned_start_date, ended) <= entry.expense_date <= min(p.planned_end_date, ended)
+        assert min(p.planned_start_date, ended) <= entry.expense_date <= min(
+            p.planned_end_date, ended
+        )
     assert all(sum(amounts) == budgets[key] for key, amounts in entries.items())
     assert set(map(len, entries.values())) == {1, 2, 3, 4, 5}
 
@@ -96,7 +100,9 @@ def test_expenses_are_posted_once_and_flaws_are_reported(spark, tmp_path):
         project_document=[(1, json.dumps({"predefined_expenses": plan})), (2, "{}")],
         project_expense=[(50,)],
     )
-    assert rows_of(jobs.expense_posting(spark, source, tmp_path, catch_up=False), "entry_no") == [(3,)]
+    assert rows_of(
+        jobs.expense_posting(spark, source, tmp_path, catch_up=False), "entry_no"
+    ) == [(3,)]
     assert rows_of(jobs.expense_posting(spark, source, tmp_path), "entry_no") == [(1,), (2,)]
     assert jobs.expense_posting(spark, source, tmp_path).isEmpty()
     ledger = rows_of(stored(spark, tmp_path, "project_expense"), "expense_id", "amount")

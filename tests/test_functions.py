@@ -53,7 +53,9 @@ def test_hours_sum_exactly_up_to_the_size_of_their_type(spark):
 
 
 def test_weekday_arithmetic_equals_counting_day_by_day(spark):
-    starts = [base + timedelta(n) for base in (date(1969, 12, 25), date(2024, 2, 22)) for n in range(9)]
+    starts = [
+        base + timedelta(n) for base in (date(1969, 12, 25), date(2024, 2, 22)) for n in range(9)
+    ]
     cases = frame(spark, "start date, n int", [(start, n) for start in starts for n in range(45)])
     result = cases.select(
         "*",
@@ -116,7 +118,9 @@ def test_draws_follow_their_distributions_independently(spark):
 
 def test_draws_depend_on_the_seed_but_not_on_the_layout(spark):
     def drawn(seed, partitions):
-        return rows_of(spark.range(200).repartition(partitions).select("id", Draws(seed, "id").uniform("u")))
+        return rows_of(
+            spark.range(200).repartition(partitions).select("id", Draws(seed, "id").uniform("u"))
+        )
 
     assert drawn(1, 1) == drawn(1, 7) != drawn(2, 7)
 
@@ -128,14 +132,18 @@ def test_answers_lose_backslashes_before_outer_quotes(spark):
 
 
 def test_dates_become_text_at_any_depth(spark):
-    rows = spark.sql("select 1 as n, map('k', array(named_struct('on', date'2024-02-29', 'n', 2))) m")
+    rows = spark.sql(
+        "select 1 as n, map('k', array(named_struct('on', date'2024-02-29', 'n', 2))) m"
+    )
     converted = nested.dates_as_text(rows)
     assert converted.columns == ["n", "m"]
     assert tuple(converted.first().m["k"][0]) == ("2024-02-29", 2)
 
 
 def test_json_values_must_have_the_asked_type(spark):
-    values = spark.sql("""select explode(cast(parse_json('[3, 3.5, "3", true]') as array<variant>)) v""")
+    values = spark.sql(
+        """select explode(cast(parse_json('[3, 3.5, "3", true]') as array<variant>)) v"""
+    )
     typed = values.select(
         nested.json_integer("v"),
         nested.json_number("v", "double"),

@@ -74,6 +74,13 @@ def test_the_updated_tables_agree_with_each_other(spark, opened, output):
         assert {e["DeliverableID"] for e in spending} == {d.deliverable_id for d in p.deliverables}
 
 
+def test_labor_is_costed_though_the_new_year_has_no_salaries_yet(opened):
+    cheapest_hour = policy.SALARY_BANDS[1][0] / policy.HOURS_PER_YEAR
+    for p in opened:
+        expenses = sum(e["Amount"] for e in json.loads(p.custom_data)["predefined_expenses"])
+        assert float(p.estimated_cost) - expenses > p.planned_hours * cheapest_hour
+
+
 def test_a_second_run_opens_nothing(spark, opened, large, output):
     assert jobs.project_intake(spark, large, output).isEmpty()
     assert stored(spark, output, "project").count() == len(records(large, "project")) + len(opened)

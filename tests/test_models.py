@@ -20,7 +20,9 @@ def with_altered(spark, source, table, **columns):
 
 def test_attrition_risk_ranks_leavers_first_without_seeing_their_exits(spark, large, tmp_path):
     scored = rows_of(jobs.attrition_risk_model(spark, large, tmp_path))
-    left, stayed = ([risk for _, gone, risk in scored if gone == wanted] for wanted in (True, False))
+    left, stayed = (
+        [risk for _, gone, risk in scored if gone == wanted] for wanted in (True, False)
+    )
     area = mean((a > b) + (a == b) / 2 for a in left for b in stayed)
     assert area > 0.65
     assert 0.5 < sum(left + stayed) / len(left) < 2
@@ -48,10 +50,16 @@ def test_effort_beats_the_plan_without_seeing_held_out_hours(spark, large, tmp_p
     assert tuple(reported) == pytest.approx((len(predicted), model_error, plan_error))
 
     held_out = {row[0] for row in predicted}
-    theirs = tuple(d.deliverable_id for d in records(large, "deliverable") if d.project_id in held_out)
+    theirs = tuple(
+        d.deliverable_id for d in records(large, "deliverable") if d.project_id in held_out
+    )
     doubled = f"if(deliverable_id in {theirs}, 2, 1) * hours_worked"
-    again = jobs.project_effort_model(spark, with_altered(spark, large, "timesheet", hours_worked=doubled))
-    assert rows_of(again, "project_id", "predicted_hours") == [(row[0], row[3]) for row in predicted]
+    again = jobs.project_effort_model(
+        spark, with_altered(spark, large, "timesheet", hours_worked=doubled)
+    )
+    assert rows_of(again, "project_id", "predicted_hours") == [
+        (row[0], row[3]) for row in predicted
+    ]
 
 
 def test_texts_beat_the_mean_without_seeing_held_out_scores(spark, large, tmp_path):
@@ -74,4 +82,6 @@ def test_without_training_rows_the_models_fall_back(spark, small):
     assert efforts and all(row.predicted_hours == row.planned_hours for row in efforts)
     scores = jobs.feedback_score_model(spark, small, held_out_from=long_ago).collect()
     assert {row.predicted_score for row in scores} == {3}
-    assert {row.risk for row in jobs.attrition_risk_model(spark, small, first_year=2024).collect()} == {0.5}
+    assert {
+        row.risk for row in jobs.attrition_risk_model(spark, small, first_year=2024).collect()
+    } == {0.5}

@@ -41,7 +41,11 @@ def test_ordered_scans_equal_a_single_sorted_pass(spark, skewed_rows, by, has_bl
     for team, n, value in sorted(skewed_rows, key=lambda row: row[1]):
         seen = earlier[team if by else None]
         known = [v for v in seen if v is not None]
-        assert (place[n], total[n], peak[n]) == (len(seen) + 1, sum(known), max(known, default=None))
+        assert (place[n], total[n], peak[n]) == (
+            len(seen) + 1,
+            sum(known),
+            max(known, default=None),
+        )
         seen.append(value)
 
 
@@ -57,7 +61,9 @@ def test_new_ids_continue_after_the_highest_without_gaps(spark):
 
 
 def test_one_row_is_repeated_by_many_tasks(spark):
-    rows = frame(spark, "name string, n int", [("big", 95_001), ("none", 0), ("bad", -2), ("x", None)])
+    rows = frame(
+        spark, "name string, n int", [("big", 95_001), ("none", 0), ("bad", -2), ("x", None)]
+    )
     repeated = ordered.repeat_rows(rows, "copy", "n")
     summary = repeated.withColumn("task", F.spark_partition_id()).selectExpr(
         "count(*)", "count(distinct copy)", "min(copy)", "max(copy)", "count(distinct task)"
@@ -71,7 +77,11 @@ def test_lookup_matches_no_null_keys(spark):
     rows = frame(spark, "k string, n int", [("a", 1), (None, None), ("z", 2)])
     table = frame(spark, "k string, n int, v int", [("a", 1, 10), (None, None, 20)])
     for key, other in ("kn", "nk"):
-        assert rows_of(lookup(rows, table.drop(other), key, "left"), "v") == [(None,), (None,), (10,)]
+        assert rows_of(lookup(rows, table.drop(other), key, "left"), "v") == [
+            (None,),
+            (None,),
+            (10,),
+        ]
 
 
 @pytest.mark.parametrize("key_type", ["bigint", "string"])
@@ -88,7 +98,9 @@ def test_a_hot_key_is_split_even_between_two_aggregations(spark, configured, key
     rows = spark.range(60_000, numPartitions=8).selectExpr(
         f"cast(if(id % 3 = 0, 0, id) as {key_type}) as k", "xxhash64(id) as v"
     )
-    result = with_group_totals(rows, ["k"], top=F.max("v")).groupBy("k").agg(F.expr("count_if(v = top) n"))
+    result = with_group_totals(rows, ["k"], top=F.max("v")).groupBy("k").agg(
+        F.expr("count_if(v = top) n")
+    )
     assert {row.n for row in result.collect()} == {1}
     assert "SortMergeJoin(skew=true)" in plan_of(result)
 
@@ -107,13 +119,16 @@ def test_as_of_join_is_exact_whatever_the_busy_years(spark, busy_years):
     keys = ["a", "a", "b", "c", None]
     history = [(n, dice.choice(keys), dice.choice(days)) for n in range(60)]
     probes = [(n, dice.choice([*keys, "z"]), dice.choice(days)) for n in range(300)]
-    versions = temporal.timeline(frame(spark, "v int, k string, since date", history), "k", "since", "v")
+    versions = temporal.timeline(
+        frame(spark, "v int, k string, since date", history), "k", "since", "v"
+    )
     joined = temporal.as_of_join(
         frame(spark, "n int, k string, d date", probes), versions, "k", "d", "since", busy_years
     )
 
     def in_force(key, on):
-        begun = [(since, v) for v, k, since in history if key and on and since and k == key and since <= on]
+        own = [(since, v) for v, k, since in history if key and since and k == key]
+        begun = [(since, v) for since, v in own if on and since <= on]
         return max(begun, default=(None, None))[1]
 
     assert rows_of(joined, "n", "v") == [(n, in_force(key, on)) for n, key, on in probes]
@@ -143,7 +158,9 @@ def test_covered_runs_are_the_longest_runs_of_the_remaining_days(spark):
 
 def test_adjacent_intervals_merge_into_an_open_run(spark):
     rows = [(1, "2024-01-01", "2024-01-31"), (1, "2024-02-01", None), (1, None, "2020-01-01")]
-    runs = intervals.covered_runs(frame(spark, "k int, start_date date, end_date date", rows), ["k"])
+    runs = intervals.covered_runs(
+        frame(spark, "k int, start_date date, end_date date", rows), ["k"]
+    )
     assert rows_of(runs) == [(1, date(2024, 1, 1), None)]
 
 
@@ -162,15 +179,21 @@ def test_pouring_equals_handing_out_one_unit_at_a_time(spark):
     needs = [dice.choice([1, 2, 7, 150]) for _ in range(15)]
 
     def laid_out(sizes, name):
-        rows = [(1, n, end - size, end) for n, (size, end) in enumerate(zip(sizes, accumulate(sizes)))]
+        rows = [
+            (1, n, end - size, end) for n, (size, end) in enumerate(zip(sizes, accumulate(sizes)))
+        ]
         return frame(spark, f"g int, {name} int, {name}_from long, {name}_to long", rows)
 
     def units(sizes):
         return [n for n, size in enumerate(sizes) for _ in range(size)]
 
-    poured = allocation.pour(laid_out(offers, "offer"), laid_out(needs, "need"), ["g"], cell_size=16)
+    poured = allocation.pour(
+        laid_out(offers, "offer"), laid_out(needs, "need"), ["g"], cell_size=16
+    )
     expected = Counter(zip(units(offers), units(needs)))
-    assert rows_of(poured, "offer", "need", "amount") == [(*pair, n) for pair, n in expected.items()]
+    assert rows_of(poured, "offer", "need", "amount") == [
+        (*pair, n) for pair, n in expected.items()
+    ]
 
 
 def test_balanced_shares_add_up_to_the_cent(spark):
@@ -179,7 +202,12 @@ def test_balanced_shares_add_up_to_the_cent(spark):
     shares = allocation.prorate(rows, "share", pots, "pot", "w", ["g"])
     balanced = allocation.balance(shares, "final", "pot", "share", ["g"], "n")
     third = Decimal("33.33")
-    assert rows_of(balanced, "n", "final") == [(1, third), (2, third), (3, Decimal("33.34")), (4, None)]
+    assert rows_of(balanced, "n", "final") == [
+        (1, third),
+        (2, third),
+        (3, Decimal("33.34")),
+        (4, None),
+    ]
 
 
 def test_carry_over_equals_the_recurrence_on_a_long_series(spark):

@@ -30,8 +30,12 @@ def test_breakdown_items_follow_one_another_and_use_all_hours(spark, large):
 
 def test_most_projects_overrun_a_little_and_few_save(spark, large):
     hours = rows_of(jobs.project_calendar_plan(spark, large), "plan_hours", "target_hours")
-    assert all(0.05 * plan - 0.5 <= abs(target - plan) <= 0.1 * plan + 0.5 for plan, target in hours)
-    assert sum(target < plan for plan, target in hours) / len(hours) == pytest.approx(0.05, abs=0.02)
+    assert all(
+        0.05 * plan - 0.5 <= abs(target - plan) <= 0.1 * plan + 0.5 for plan, target in hours
+    )
+    assert sum(
+        target < plan for plan, target in hours
+    ) / len(hours) == pytest.approx(0.05, abs=0.02)
 
 
 def test_monthly_targets_add_up_with_extras_in_the_busy_season(spark, medium):
@@ -55,12 +59,16 @@ def test_status_refresh_on_its_boundaries(spark, tmp_path):
             project(4, "In Progress", "2024-01-01"),
             project(5, "Not Started", "2025-01-01"),
         ],
-        deliverable=[{"deliverable_id": n, "project_id": n, "planned_hours": 100} for n in range(6)],
+        deliverable=[
+            {"deliverable_id": n, "project_id": n, "planned_hours": 100} for n in range(6)
+        ],
         timesheet=[(1, "C0001", 3, "2024-05-01", 99), (2, "C0001", 4, "2024-05-01", "98.9")],
     )
     for _ in range(2):
         jobs.project_status_refresh(spark, source, tmp_path)
-        assert rows_of(stored(spark, tmp_path, "project"), "project_id", "project_status", "progress") == [
+        assert rows_of(
+            stored(spark, tmp_path, "project"), "project_id", "project_status", "progress"
+        ) == [
             (1, "Cancelled", 0),
             (2, "In Progress", 0),
             (3, "Completed", 100),
@@ -94,14 +102,18 @@ def test_closeout_fills_only_missing_dates_and_only_once(spark, medium, tmp_path
     after = {row.deliverable_id: row for row in stored(spark, tmp_path, "deliverable").collect()}
     for old in records(medium, "deliverable"):
         new, end = after[old.deliverable_id], ends.get(old.project_id)
-        assert (new.deliverable_status, new.progress) == (("Completed", 100) if end else (None, None))
+        assert (new.deliverable_status, new.progress) == (
+            ("Completed", 100) if end else (None, None)
+        )
         assert new.submission_date == (old.submission_date or end)
         if new.invoiced_date != old.invoiced_date:
             assert old.invoiced_date is None and 1 <= (new.invoiced_date - end).days <= 7
 
 
 def test_invalid_documents_are_quarantined_unchanged(spark, awkward, tmp_path):
-    invalid = jobs.project_document_parse(spark, awkward, tmp_path).where("parse_status = 'invalid'")
+    invalid = jobs.project_document_parse(spark, awkward, tmp_path).where(
+        "parse_status = 'invalid'"
+    )
     originals = stored(spark, awkward, "project_document").join(invalid, "project_id", "left_semi")
     assert rows_of(stored(spark, tmp_path, "invalid_documents")) == rows_of(originals) != []
 

@@ -90,7 +90,9 @@ def test_a_cluster_must_name_its_shared_folder():
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
         return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": folder})
 
-    assert storage.scratch_folder(session("yarn", "hdfs:/shared/"), "x").startswith("hdfs:/shared/x-")
+    assert storage.scratch_folder(
+        session("yarn", "hdfs:/shared/"), "x"
+    ).startswith("hdfs:/shared/x-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.scratch_folder(session("yarn", None), "x")
 

@@ -27,7 +27,9 @@ def crowded(tmp_path_factory) -> str:
     sizes = [json.dumps({"target_team_size": dice.choice([3, 12, 400])}) for _ in projects]
     deliver(folder, "project", [running | {"project_id": key} for key in projects])
     deliver(folder, "project_document", list(zip(projects, sizes)))
-    deliver(folder, "project_team", [(n, *pair, None, "2024-01-01") for n, pair in enumerate(pairs)])
+    deliver(
+        folder, "project_team", [(n, *pair, None, "2024-01-01") for n, pair in enumerate(pairs)]
+    )
     deliver(folder, "title_history", [(n, *p, "2020-01-01") for n, p in enumerate(people.items())])
     return str(folder)
 
@@ -39,9 +41,12 @@ def test_seats_are_filled_as_if_one_by_one(spark, request, tmp_path, firm):
     titles, (loads, _) = staff_titles(records(source, "title_history")), loads_and_teams(source)
     waiting = sorted((p for p in titles if loads[p] < titles[p]), key=lambda p: (loads[p], p))
     queues = {title: iter([p for p in waiting if titles[p] == title]) for title in TEAM_SHARES}
-    unstarted = {p.project_id for p in records(source, "project") if p.project_status == "Not Started"}
+    unstarted = {
+        p.project_id for p in records(source, "project") if p.project_status == "Not Started"
+    }
+    staffed = {row.project_id for row in team if row.team_role != "Project Manager"}
     expected = []
-    for project in sorted(unstarted - {r.project_id for r in team if r.team_role != "Project Manager"}):
+    for project in sorted(unstarted - staffed):
         seats = [max(1, round((sizes[project] - 1) * share)) for share in TEAM_SHARES.values()]
         for _ in range(sum(seats) - max(sizes[project] - 1, len(seats))):
             seats[seats.index(max(seats))] -= 1
@@ -60,7 +65,9 @@ def test_top_up_keeps_every_limit_and_leaves_nothing_to_add(spark, request, tmp_
     source = request.getfixturevalue(firm)
     history, sizes = records(source, "title_history"), target_sizes(source)
     titles, (loads, teams) = staff_titles(history), loads_and_teams(source)
-    held = {p: row.title_level for p, row in latest_rows(history).items() if row.title_level is not None}
+    held = {
+        p: row.title_level for p, row in latest_rows(history).items() if row.title_level is not None
+    }
     needs = []
     for p in records(source, "project"):
         team, dates = teams[p.project_id], (p.planned_start_date, p.planned_end_date)
@@ -87,7 +94,9 @@ def test_top_up_keeps_every_limit_and_leaves_nothing_to_add(spark, request, tmp_
         assert len(added) == wanted or room[project] == 0 or not free
 
     assert dict(rows_of(stored(spark, tmp_path, "remaining_slots"))) == room
-    appended = stored(spark, tmp_path, "project_team").count() - len(records(source, "project_team"))
+    appended = stored(spark, tmp_path, "project_team").count() - len(
+        records(source, "project_team")
+    )
     assert appended == sum(len(row[-1]) for row in result) > 0
 
 
@@ -97,7 +106,9 @@ def test_top_up_takes_the_least_loaded_outsider(spark):
         spark,
         project=[(1, 1, 1, "p", "Fixed", "In Progress", since, "2025-06-01")],
         project_document=[(1, '{"target_team_size": 21}')],
-        title_history=[(n, person, 4, since) for n, person in enumerate(["member", "calm", "busy"])],
+        title_history=[
+            (n, person, 4, since) for n, person in enumerate(["member", "calm", "busy"])
+        ],
         project_team=[
             (n, 1 if person == "member" else 2, person, None, since)
             for n, person in enumerate(["member"] + ["calm"] * 2 + ["busy"] * 3)

@@ -75,8 +75,12 @@ def test_status_changes_are_announced_once_despite_a_crash(spark, tmp_path, monk
 
 def test_lines_are_late_only_after_thirty_days(spark, tmp_path):
     line = ("C0001", 1, "2024-03-01", 8)
-    deliver(tmp_path / "in", "timesheet", [(1, *line, "2024-03-31 23:59"), (2, *line, "2024-04-01")])
-    assert rows_of(jobs.stream_daily_hours(spark, tmp_path / "in", tmp_path), "line_count") == [(1,)]
+    deliver(
+        tmp_path / "in", "timesheet", [(1, *line, "2024-03-31 23:59"), (2, *line, "2024-04-01")]
+    )
+    assert rows_of(
+        jobs.stream_daily_hours(spark, tmp_path / "in", tmp_path), "line_count"
+    ) == [(1,)]
     assert rows_of(stored(spark, tmp_path, "late_lines"), "timesheet_id") == [(2,)]
 
 
@@ -86,8 +90,16 @@ def test_unusable_rows_are_set_aside_with_their_reason(spark, awkward, tmp_path)
 
     jobs.stream_staff_changes(spark, awkward, tmp_path)
     jobs.stream_timesheet_ingest(spark, awkward, tmp_path)
-    assert reasons("unusable_staff_events") == {"missing_consultant", "missing_date", "unknown_event_type"}
-    assert reasons("quarantined_timesheet") == {"missing_value", "unknown_consultant", "unknown_deliverable"}
+    assert reasons("unusable_staff_events") == {
+        "missing_consultant",
+        "missing_date",
+        "unknown_event_type",
+    }
+    assert reasons("quarantined_timesheet") == {
+        "missing_value",
+        "unknown_consultant",
+        "unknown_deliverable",
+    }
 
 
 def test_a_day_is_settled_once_and_later_lines_for_it_are_reported(spark, tmp_path, caplog):

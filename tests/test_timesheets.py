@@ -10,12 +10,17 @@ from tests.support import day, rows_of, run_sql, stored, tables
 
 
 def test_a_batch_restates_only_its_months_and_counts_once(spark, tmp_path):
-    early = [(1, "C0001", 1, "2024-01-15", 8, "2024-01-31 23:59"), (2, "C0001", 1, "2024-02-15", 4, "2024-02-15")]
+    early = [
+        (1, "C0001", 1, "2024-01-15", 8, "2024-01-31 23:59"),
+        (2, "C0001", 1, "2024-02-15", 4, "2024-02-15"),
+    ]
     jobs.monthly_hours_incremental(spark, tables(spark, timesheet=early), tmp_path, batch_starts=[])
     february = tmp_path / "monthly_hours.parquet/month_start=2024-02-01"
     files = set(february.iterdir())
 
-    firm = Firm(spark, tables(spark, timesheet=[(3, "C0001", 1, "2024-01-16", 2, "2024-02-01")]), tmp_path)
+    firm = Firm(
+        spark, tables(spark, timesheet=[(3, "C0001", 1, "2024-01-16", 2, "2024-02-01")]), tmp_path
+    )
     for _ in range(2):
         summary = incremental.summarize(firm.read("timesheet"), F.lit(1))
         incremental.merge_batch(incremental.summary_table(firm), summary, batch=1)
@@ -83,8 +88,12 @@ def test_every_orphan_row_is_quarantined(spark, awkward, tmp_path):
 
 def test_projects_are_stored_strictly_or_rejected_unchanged(spark, awkward, tmp_path):
     verdicts = jobs.project_conform(spark, awkward, tmp_path)
-    strict, rejected = (stored(spark, tmp_path, f"{name}_project") for name in ("strict", "rejected"))
-    assert rows_of(strict, "project_id") == rows_of(verdicts.where("reject_reason is null"), "project_id")
+    strict, rejected = (
+        stored(spark, tmp_path, f"{name}_project") for name in ("strict", "rejected")
+    )
+    assert rows_of(strict, "project_id") == rows_of(
+        verdicts.where("reject_reason is null"), "project_id"
+    )
     assert dict(strict.dtypes)["price"] == "decimal(10,2)"
     others = stored(spark, awkward, "project").join(strict, "project_id", "left_anti")
     assert rows_of(rejected.drop("reject_reason")) == rows_of(others)

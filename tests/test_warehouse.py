@@ -97,11 +97,14 @@ def test_a_full_refresh_feeds_its_results_forward_and_doubles_nothing(spark, awk
 
 def test_a_refresh_stops_at_the_stage_that_fails(spark):
     stages = jobs.full_refresh(spark, tables(spark, consultant=[], title_history=[]))
-    assert [row[2:] for row in rows_of(stages)] == [("done", 0), ("failed", None)] + [("not_run", None)] * 4
+    outcomes = [("done", 0), ("failed", None)] + [("not_run", None)] * 4
+    assert [row[2:] for row in rows_of(stages)] == outcomes
 
 
 def test_the_month_end_closes_the_projects_that_it_found_complete(spark, awkward, tmp_path):
-    assert set(rows_of(jobs.month_end_close(spark, awkward, tmp_path), "stage_status")) == {("done",)}
+    assert set(
+        rows_of(jobs.month_end_close(spark, awkward, tmp_path), "stage_status")
+    ) == {("done",)}
     completed = stored(spark, tmp_path, "project").where("progress = 100")
     assignments = stored(spark, tmp_path, "project_team").join(completed, "project_id", "left_semi")
     assert not assignments.isEmpty() and assignments.where("end_date is null").isEmpty()

@@ -21,9 +21,12 @@ def test_onboarding_equals_plain_python(spark, awkward, tmp_path):
         return bool(re.fullmatch(r"[A-Za-z\s]+", plain(name or ""), re.ASCII))
 
     def address(person):
-        first, last = (n if is_latin(n) else plain(n or "") for n in (person.first_name, person.last_name))
+        first, last = (
+            n if is_latin(n) else plain(n or "") for n in (person.first_name, person.last_name)
+        )
         initials = "".join(word[0] for word in re.findall(r"\S+", first, re.ASCII))
-        return f"{(initials + last.replace(' ', '')).lower()}{person.consultant_id[-4:]}@firm.example"
+        name = initials + last.replace(" ", "")
+        return f"{name.lower()}{person.consultant_id[-4:]}@firm.example"
 
     people = records(awkward, "consultant")
     clashes = Counter(map(address, people))
@@ -47,7 +50,9 @@ def test_onboarding_equals_plain_python(spark, awkward, tmp_path):
 
 
 def test_ids_that_end_alike_clash_in_their_addresses(spark):
-    source = tables(spark, consultant=[("C0042", 1, "Mary Jo", "de la Cruz"), ("C10042", 1, "M J", "Delacruz")])
+    source = tables(
+        spark, consultant=[("C0042", 1, "Mary Jo", "de la Cruz"), ("C10042", 1, "M J", "Delacruz")]
+    )
     result = jobs.consultant_onboarding(spark, source)
     assert rows_of(result, "email", "email_count") == [("mjdelacruz0042@firm.example", 2)] * 2
 

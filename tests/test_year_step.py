@@ -56,7 +56,9 @@ def test_each_person_moves_on_once_from_the_year_before(rolled, year):
 
 
 def test_hires_are_new_people_paid_within_their_band(spark, rolled, medium, output):
-    known = {row.consultant_id for t in ("consultant", "title_history") for row in records(medium, t)}
+    known = {
+        row.consultant_id for t in ("consultant", "title_history") for row in records(medium, t)
+    }
     hires = [r for r in rolled if r.event_type == "Hire" and r.consultant_id not in known]
     listed = rows_of(stored(spark, output, "planned_hires"), "consultant_id")
     assert sorted({(row.consultant_id,) for row in hires}) == listed != []
