@@ -11,13 +11,14 @@ from hourbook.functions.exact import sum_hours
 from hourbook.plans.timesheets.reports import complete_lines
 from hourbook.sources.firm import Firm, Source
 from hourbook.sources.storage import materialize
-from hourbook.sources.tables import KeyedTable
 
-SUMMARY_SCHEMA = """
+BATCH_STARTS = (date(2024, 11, 1), date(2024, 12, 1), date(2025, 1, 1))
+
+_KEY = ["consultant_id", "month_start"]
+_SUMMARY = """
     consultant_id string, month_start date, total_hours decimal(18,1), line_count bigint,
     late_hours decimal(18,1), last_batch int
 """
-BATCH_STARTS = (date(2024, 11, 1), date(2024, 12, 1), date(2025, 1, 1))
 
 
 def monthly_hours_incremental(
@@ -29,44 +30,41 @@ def monthly_hours_incremental(
     """Build ``monthly_hours`` from the lines that arrived first, then merge in each later batch.
 
     Batch 0 holds what was recorded before the first of ``batch_starts``, and each of those days
-    opens the next batch. Late lines restate their month; other months are not rewritten. Batches
-    that the table already holds are skipped.
+    opens the next batch. Late lines restate their month; other months are not rewritten.
+
+    The table logs every merge under the arrival time of its newest line. A run takes only the
+    lines that came after that, so it counts none twice and can go on with a batch still open.
     """
     firm = Firm(spark, source, output)
-    table = summary_table(firm)
-    pending = [batch for batch in range(len(batch_starts) + 1) if not table.has_applied(batch)]
-    if pending:
-        arrived = F.to_date("recorded_at")
-        batch_of_line = sum(((arrived >= start).cast("int") for start in batch_starts), F.lit(0))
-        # One pass over the timesheet summarizes all pending batches.
-        lines = firm.read("timesheet").where(batch_of_line >= pending[0])
-        summaries = materialize(summarize(lines, batch_of_line))
-        for batch in pending:
-            merge_batch(table, summaries.where(F.col("last_batch") == batch), batch)
+    table = firm.keyed_table("monthly_hours", _SUMMARY, _KEY, partition_by="month_start")
+    lines = complete_lines(firm.read("timesheet"))
+    if table.last_batch is not None:
+        lines = lines.where(_as_number(F.col("recorded_at")) > table.last_batch)
+    # One pass over the timesheet summarizes all pending batches.
+    summaries = materialize(_summarize(lines, batch_starts))
+    sums = [F.sum(name).alias(name) for name in ("total_hours", "line_count", "late_hours")]
+    for batch, newest in sorted(summaries.groupBy("last_batch").max("newest").collect()):
+        summary = summaries.where(F.col("last_batch") == batch)
+        table.accumulate(summary, [*sums, F.max("last_batch").alias("last_batch")], newest)
     return table.read()
 
 
-def summary_table(firm: Firm) -> KeyedTable:
-    keys = ["consultant_id", "month_start"]
-    return firm.keyed_table("monthly_hours", SUMMARY_SCHEMA, keys, partition_by="month_start")
-
-
-def summarize(lines: DataFrame, batch: Column) -> DataFrame:
+def _summarize(lines: DataFrame, batch_starts: Sequence[date]) -> DataFrame:
     """Sum lines per person, month and batch. A line is late if it arrived after its month."""
-    is_late = F.to_date("recorded_at") > F.last_day("work_date")
+    arrived = F.to_date("recorded_at")
+    batch = sum(((arrived >= start).cast("int") for start in batch_starts), F.lit(0))
+    late_hours = F.when(arrived > F.last_day("work_date"), F.col("hours_worked"))
     return (
-        complete_lines(lines)
-        .withColumns({"month_start": month_of("work_date"), "last_batch": batch})
-        .groupBy("consultant_id", "month_start", "last_batch")
+        lines.withColumns({"month_start": month_of("work_date"), "last_batch": batch})
+        .groupBy(*_KEY, "last_batch")
         .agg(
             sum_hours("hours_worked").alias("total_hours"),
             F.count("*").alias("line_count"),
-            sum_hours(F.when(is_late, F.col("hours_worked"))).alias("late_hours"),
+            sum_hours(late_hours).alias("late_hours"),
+            _as_number(F.max("recorded_at")).alias("newest"),
         )
     )
 
 
-def merge_batch(table: KeyedTable, summary: DataFrame, batch: int) -> None:
-    """Add one batch's summary to the table, unless that batch is in it already."""
-    sums = [F.sum(name).alias(name) for name in ("total_hours", "line_count", "late_hours")]
-    table.accumulate(summary, [*sums, F.max("last_batch").alias("last_batch")], batch)
+def _as_number(arrival: Column) -> Column:
+    return F.timestamp_diff("microsecond", F.expr("timestamp_ntz'0001-01-01'"), arrival)

@@ -29,6 +29,8 @@ class Firm:
     """
 
     def __init__(self, spark: SparkSession, source: Source, output: str | None = None):
+        if output and str(output).rstrip("/") == str(source).rstrip("/"):
+            raise ValueError("The output folder must not be the source folder.")
         self.spark = spark
         self._source = source
         self._output = output

@@ -29,6 +29,7 @@ def stream_survey_scores(
     by_project = firm.keyed_table("project_scores", _PROJECT_SCORES, ["project_id"], "id_range")
 
     def process(changes: DataFrame, batch: int) -> None:
+        # Stored first, because the stream's state must be advanced exactly once per batch.
         changed = materialize(changes)
         by_survey.upsert(changed, batch)
         touched = changed.select("project_id").distinct()

@@ -38,12 +38,13 @@ def stream_staff_changes(
             "cast(null as bigint) as event_id",
         )
     ).select("*", shard)
-    table = firm.keyed_table("current_staff", beginning.schema, ["consultant_id"], "shard")
-    table.upsert(beginning, batch=0)
-    latest = [F.max(name).alias(name) for name in ("event", "title", "pay", "event_count")]
+    schema = beginning.groupBy("consultant_id", "shard").agg(*_current_state()).schema
+    table = firm.keyed_table("current_staff", schema, ["consultant_id"], "shard")
+    table.accumulate(beginning, _current_state(), batch=0)
 
     def apply_changes(people: DataFrame, batch: int) -> None:
-        table.accumulate(materialize(people.select("*", shard)), latest, batch + 1)
+        # Stored first, because the stream's state must be advanced exactly once per batch.
+        table.accumulate(materialize(people.select("*", shard)), _current_state(), batch + 1)
 
     events = read_stream(spark, source, "staff_event", pace)
     events = events.withColumn("reject_reason", event_problem())
@@ -54,15 +55,20 @@ def stream_staff_changes(
         start(changes, apply_changes, firm.path("checkpoints/staff_changes"), pace),
         start(rejects, unusable.write, firm.path("checkpoints/unusable_staff_events"), pace),
     )
-    return table.read().select(
-        "consultant_id",
-        F.col("event.value").alias("last_event_type"),
-        F.col("event.effective_date").alias("last_date"),
-        F.col("title.value").alias("title_level"),
-        F.col("pay.value").alias("salary"),
-        (~is_exit("event.value")).alias("is_employed"),
-        "event_count",
-    )
+    return table.read().drop("event", "title", "pay")
+
+
+def _current_state() -> list[Column]:
+    """Aggregates that merge ``_latest_values``. The stream's event counts only ever grow."""
+    event, title, pay = map(F.max, ["event", "title", "pay"])
+    return [
+        event["value"].alias("last_event_type"),
+        event["effective_date"].alias("last_date"),
+        title["value"].alias("title_level"),
+        pay["value"].alias("salary"),
+        (~is_exit(event["value"])).alias("is_employed"),
+        *(F.max(name).alias(name) for name in ("event_count", "event", "title", "pay")),
+    ]
 
 
 def _latest_values(events: DataFrame) -> DataFrame:

@@ -83,6 +83,8 @@ def test_working_copies_shadow_the_source_and_leave_it_alone(spark, tmp_path):
         copy.append(frame(spark, "payroll_id bigint", [(key,)]))
     assert rows_of(Firm(spark, source, output).read("payroll"), "payroll_id") == [(1,), (2,), (3,)]
     assert Firm(spark, source).read("payroll").count() == 1
+    with pytest.raises(ValueError, match="must not be the source"):
+        Firm(spark, source, f"{source}/")
 
 
 def test_a_cluster_must_name_its_shared_folder():

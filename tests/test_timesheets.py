@@ -1,33 +1,28 @@
 """Timesheet jobs and quality checks: their estimates and the tables they keep."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from hourbook import jobs
-from hourbook.plans.timesheets import incremental
-from hourbook.sources.firm import Firm
-from tests.support import day, rows_of, run_sql, stored, tables
+from tests.support import day, deliver, rows_of, run_sql, stored, tables
 
 
-def test_a_batch_restates_only_its_months_and_counts_once(spark, tmp_path):
-    early = [
-        (1, "C0001", 1, "2024-01-15", 8, "2024-01-31 23:59"),
-        (2, "C0001", 1, "2024-02-15", 4, "2024-02-15"),
-    ]
-    jobs.monthly_hours_incremental(spark, tables(spark, timesheet=early), tmp_path, batch_starts=[])
-    february = tmp_path / "monthly_hours.parquet/month_start=2024-02-01"
-    files = set(february.iterdir())
+def test_new_lines_restate_only_their_months_and_count_once(spark, tmp_path):
+    source, output = tmp_path / "source", tmp_path / "output"
 
-    firm = Firm(
-        spark, tables(spark, timesheet=[(3, "C0001", 1, "2024-01-16", 2, "2024-02-01")]), tmp_path
-    )
-    for _ in range(2):
-        summary = incremental.summarize(firm.read("timesheet"), F.lit(1))
-        incremental.merge_batch(incremental.summary_table(firm), summary, batch=1)
-    assert rows_of(incremental.summary_table(firm).read()) == [
-        ("C0001", day("2024-01-01"), 10, 2, 2, 1),
+    def run(*lines):
+        deliver(source, "timesheet", [(key, "C0001", 1, *line) for key, *line in lines])
+        return rows_of(jobs.monthly_hours_incremental(spark, source, output, [day("2024-03-01")]))
+
+    run((1, "2024-01-15", 8, "2024-01-31 23:59"), (2, "2024-02-15", 4, "2024-02-15"))
+    february = output / "monthly_hours.parquet/month_start=2024-02-01"
+    files = set(february.iterdir())
+    run((3, "2024-01-16", 2, "2024-03-01"))
+    grown_batch = run((4, "2024-01-17", 1, "2024-03-01 00:00:00.000001"))
+    assert grown_batch == [
+        ("C0001", day("2024-01-01"), 11, 3, 3, 1),
         ("C0001", day("2024-02-01"), 4, 1, 0, 0),
     ]
+    assert run() == grown_batch
     assert set(february.iterdir()) == files
 
 
