@@ -128,22 +128,22 @@ def payroll_cost_allocation(
         .agg(F.sum("amount").alias("pay"), basis.alias("basis"))
         .where(present("pay"))
     )
-    charges = lookup(on_projects, months, _PERSON_MONTH).select(
-        *_PERSON_MONTH,
-        F.col("project_id").cast("string").alias("cost_center"),
-        F.col("worked").alias("charged_hours"),
-        divide_half_even(F.col("pay") * F.col("worked"), "basis").alias("charged_amount"),
-    )
-    rests = (
-        stack([months, charges])
-        .groupBy(*_PERSON_MONTH)
-        .agg(
-            F.lit("non_billable").alias("cost_center"),
-            hours(F.max("basis") - hours(F.sum("charged_hours"))).alias("charged_hours"),
-            money(F.max("pay") - money(F.sum("charged_amount"))).alias("charged_amount"),
-        )
+    # Double entry: the whole month is booked as idle, and each charge moves its part from there.
+    charge = divide_half_even(F.col("pay") * F.col("worked"), "basis")
+    moves = "stack(2, string(project_id), worked, charge, 'non_billable', -worked, -charge)"
+    bookings = [
+        months.selectExpr(
+            *_PERSON_MONTH, "'non_billable' as cost_center", "basis as time", "pay as cost"
+        ),
+        lookup(on_projects, months, _PERSON_MONTH)
+        .withColumn("charge", charge)
+        .selectExpr(*_PERSON_MONTH, f"{moves} as (cost_center, time, cost)"),
+    ]
+    return (
+        stack(bookings)
+        .groupBy(*_PERSON_MONTH, "cost_center")
+        .agg(sum_hours("time").alias("charged_hours"), money(F.sum("cost")).alias("charged_amount"))
     )
-    return charges.unionByName(rests)
 
 
 def hourly_cost(spark: SparkSession, source: Source) -> DataFrame:

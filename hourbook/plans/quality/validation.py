@@ -12,6 +12,7 @@ from hourbook.operators.joins import lookup
 from hourbook.policy import AS_OF
 from hourbook.sources.firm import Firm, Source
 from hourbook.sources.storage import materialize
+from hourbook.sources.tables import write_split
 
 # Two lines that agree in these are the same entry made twice.
 LINE_CONTENT = ["consultant_id", "deliverable_id", "work_date", "hours_worked"]
@@ -53,7 +54,7 @@ def timesheet_validation(
             "if(reject_reason is null, 'accepted', 'quarantine') as `table`",
         )
     )
-    written = firm.write("validated_timesheet", judged, "table")
+    written = write_split(judged, firm.path("validated_timesheet.parquet"), "table")
     if written.count() != timesheet.count():
         raise IntegrityError("Accepted and rejected lines do not add up to the timesheet.")
     return written.where("`table` = 'quarantine'").select(

@@ -27,7 +27,7 @@ def write_csv(rows: DataFrame, path: str, partition_by: str | None = None) -> Da
         writer = guarded.hint("rebalance", partition_by).write.partitionBy(partition_by)
     else:
         writer = guarded.write
-    writer.options(**_CSV).csv(path, mode="overwrite")
+    writer.options(**_CSV, partitionOverwriteMode="static").csv(path, mode="overwrite")
     return read_csv(rows.sparkSession, path, rows.schema)
 
 

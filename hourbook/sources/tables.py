@@ -45,6 +45,13 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
     return read_table(rows.sparkSession, path, rows.schema)
 
 
+def write_split(rows: DataFrame, path: str, column: str) -> DataFrame:
+    """Replace a few tables in one pass and without a shuffle: a folder per value of ``column``."""
+    writer = rows.write.partitionBy(column).option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite")
+    return read_table(rows.sparkSession, path, rows.schema)
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table in the schema's column order, wherever its partition column belongs."""
     return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)

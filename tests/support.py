@@ -1,11 +1,10 @@
 """Helpers for building small tables and comparing results."""
 
 import inspect
-import io
 import json
 import math
 from collections.abc import Callable
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -95,9 +94,7 @@ def crash_before_marking(monkeypatch: pytest.MonkeyPatch, marker: str, occurrenc
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan; after an action, as adaptive execution left it."""
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain()
-    return text.getvalue()
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def records(source: str, table: str) -> list[SimpleNamespace]:

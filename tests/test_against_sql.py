@@ -1,5 +1,7 @@
 """A job must agree with the SQL statement beside it, and plan no product of tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from hourbook import jobs
@@ -8,13 +10,28 @@ from tests.support import assert_matches_sql, plan_of, sql_file
 STATED = [name for name in jobs.__all__ if sql_file(getattr(jobs, name)).exists()]
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Run the selected cases side by side: on tables this small, one job keeps one core busy."""
+
+    def compare(job, source):
+        result = job(spark, source)
+        return assert_matches_sql(result, job, source), plan_of(result)
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["name"], item.callspec.params["firm"]) for item in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (name, firm): pool.submit(compare, getattr(jobs, name), request.getfixturevalue(firm))
+        for name, firm in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("firm", ["awkward", "small"])
 @pytest.mark.parametrize("name", STATED)
-def test_job_agrees_with_its_sql(spark, request, name, firm):
-    job, source = getattr(jobs, name), request.getfixturevalue(firm)
-    result = job(spark, source)
-    row_count = assert_matches_sql(result, job, source)
+def test_job_agrees_with_its_sql(comparisons, name, firm):
+    row_count, plan = comparisons[name, firm].result()
     assert row_count > 0 or firm == "small"
-    plan = plan_of(result)
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan
