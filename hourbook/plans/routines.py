@@ -81,7 +81,7 @@ def month_end_close(
     seed: int = SEED,
     as_of: date = AS_OF,
 ) -> DataFrame:
-    """Close a month: start due projects, post expenses, judge and close projects, top up teams.
+    """Close a month: start due projects, post expenses, close finished projects, top up teams.
 
     The stages share the working copies in the output folder, so each sees what the earlier ones
     changed, and so does next month's run. Teams are topped up last, when the people of finished

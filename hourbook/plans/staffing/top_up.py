@@ -27,7 +27,7 @@ from hourbook.operators.ordered import (
     number_rows,
     repeat_rows,
     ticket_block,
-    total_before,
+    totals_before,
 )
 from hourbook.plans.staffing.seats import add_assignments, as_team_members
 from hourbook.plans.staffing.teams import share_of_team, title_mix
@@ -164,11 +164,19 @@ def _ring(free: DataFrame, seed: int) -> DataFrame:
 
 
 def _proposals(requests: DataFrame, ring: DataFrame, seated: DataFrame, widen: bool) -> DataFrame:
-    """Up to ``request`` distinct outsiders per request, from its stretch of the ring."""
+    """Up to ``request`` distinct outsiders per request, from its stretch of the ring.
+
+    Once twice the free slots are requested, further requests wait for the next pass. That keeps
+    the proposals in proportion to the staff, however much the projects want.
+    """
     length = F.expr("least(request + own_slots, ring_size)") if widen else F.col("request")
-    stretches = total_before(
-        requests, "offset", length, ["project_id"], ["title_level"], id_block("project_id")
-    )
+    stretches = totals_before(
+        requests,
+        {"offset": length, "requested": "request"},
+        order=["project_id"],
+        by=["title_level"],
+        block=id_block("project_id"),
+    ).where("requested < 2 * ring_size")
     # Spark's size estimate overlooks the repetition, so it must not decide on a broadcast.
     reached = (
         repeat_rows(stretches, "step", length)

@@ -23,10 +23,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into shared storage, and go on from there.
 
     Unlike a cache, the files outlive any executor. They also give the optimizer the true size of
-    the result, so that it broadcasts the result only if it really is small.
+    the result, so that it broadcasts the result only if it really is small. The folder is a new
+    one of this call's own, and goes when the application ends.
     """
     path = scratch_folder(rows.sparkSession, "step")
     rows.write.parquet(path)
+    Folder(rows.sparkSession, path).remove_at_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -60,3 +62,7 @@ class Folder:
     def mark(self, name: str) -> None:
         """Create an empty file. It has no content that a crash could leave half written."""
         self._files.createNewFile(self._path_of(self._path, name))
+
+    def remove_at_exit(self) -> None:
+        """Only for a folder that this application has just made for itself."""
+        self._files.deleteOnExit(self._path)
