@@ -18,7 +18,7 @@ def as_column(value: object) -> Column:
 
 def literal(value: object) -> Column:
     """A constant, where a tuple or a range becomes an array."""
-    return F.lit(list(value) if isinstance(value, tuple | range) else value)
+    return F.array(*map(literal, value)) if isinstance(value, tuple | range) else F.lit(value)
 
 
 def holds(condition: Column) -> Column:

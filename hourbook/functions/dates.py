@@ -13,6 +13,7 @@ _A_MONDAY = date(2001, 1, 1)
 
 
 def first_of_next_month(day: date) -> date:
+    """The first day of the month after that of a plain date."""
     return date(day.year + day.month // 12, day.month % 12 + 1, 1)
 
 

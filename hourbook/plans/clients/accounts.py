@@ -16,55 +16,55 @@ from hourbook.plans.timesheets.reports import with_hours_worked
 from hourbook.policy import SEED
 from hourbook.sources.firm import Firm, Source
 
-# The places that each business unit serves, as "city, state or country".
+# The places that each business unit serves, as (state or country, city).
 LOCATIONS = {
     1: (
-        "Los Angeles, California",
-        "New York City, New York",
-        "Chicago, Illinois",
-        "Houston, Texas",
-        "Philadelphia, Pennsylvania",
-        "Phoenix, Arizona",
-        "San Antonio, Texas",
-        "San Diego, California",
-        "Dallas, Texas",
-        "San Jose, California",
+        ("California", "Los Angeles"),
+        ("New York", "New York City"),
+        ("Illinois", "Chicago"),
+        ("Texas", "Houston"),
+        ("Pennsylvania", "Philadelphia"),
+        ("Arizona", "Phoenix"),
+        ("Texas", "San Antonio"),
+        ("California", "San Diego"),
+        ("Texas", "Dallas"),
+        ("California", "San Jose"),
     ),
     2: (
-        "São Paulo, Brazil",
-        "Mexico City, Mexico",
-        "Buenos Aires, Argentina",
-        "Bogotá, Colombia",
-        "Lima, Peru",
-        "Caracas, Venezuela",
-        "Santiago, Chile",
-        "Quito, Ecuador",
-        "Guatemala City, Guatemala",
-        "Havana, Cuba",
+        ("Brazil", "São Paulo"),
+        ("Mexico", "Mexico City"),
+        ("Argentina", "Buenos Aires"),
+        ("Colombia", "Bogotá"),
+        ("Peru", "Lima"),
+        ("Venezuela", "Caracas"),
+        ("Chile", "Santiago"),
+        ("Ecuador", "Quito"),
+        ("Guatemala", "Guatemala City"),
+        ("Cuba", "Havana"),
     ),
     3: (
-        "London, England",
-        "Paris, France",
-        "Berlin, Germany",
-        "Madrid, Spain",
-        "Rome, Italy",
-        "Amsterdam, Netherlands",
-        "Moscow, Russia",
-        "Stockholm, Sweden",
-        "Warsaw, Poland",
-        "Vienna, Austria",
+        ("England", "London"),
+        ("France", "Paris"),
+        ("Germany", "Berlin"),
+        ("Spain", "Madrid"),
+        ("Italy", "Rome"),
+        ("Netherlands", "Amsterdam"),
+        ("Russia", "Moscow"),
+        ("Sweden", "Stockholm"),
+        ("Poland", "Warsaw"),
+        ("Austria", "Vienna"),
     ),
     4: (
-        "Shanghai, China",
-        "Tokyo, Japan",
-        "Mumbai, India",
-        "Seoul, South Korea",
-        "Sydney, Australia",
-        "Jakarta, Indonesia",
-        "Manila, Philippines",
-        "Bangkok, Thailand",
-        "Kuala Lumpur, Malaysia",
-        "Ho Chi Minh City, Vietnam",
+        ("China", "Shanghai"),
+        ("Japan", "Tokyo"),
+        ("India", "Mumbai"),
+        ("South Korea", "Seoul"),
+        ("Australia", "Sydney"),
+        ("Indonesia", "Jakarta"),
+        ("Philippines", "Manila"),
+        ("Thailand", "Bangkok"),
+        ("Malaysia", "Kuala Lumpur"),
+        ("Vietnam", "Ho Chi Minh City"),
     ),
 }
 _LEGAL_FORMS = ("Inc", "LLC", "Ltd", "PLC", "Group")
@@ -132,7 +132,7 @@ def client_directory(spark: SparkSession, source: Source, seed: int = SEED) -> D
     name = F.concat_ws(
         " ", F.initcap(F.coalesce(word, F.lit("client"))), draws.one_of("form", _LEGAL_FORMS)
     )
-    location = F.split(draws.one_of("location", mapped("unit_code", LOCATIONS)), ", ")
+    location = draws.one_of("location", mapped("unit_code", LOCATIONS))
     return (
         number_rows(clients, "place", ["ticket", "client_id"], block=ticket_block("ticket"))
         .withColumn("total", total)
@@ -142,7 +142,7 @@ def client_directory(spark: SparkSession, source: Source, seed: int = SEED) -> D
             name.alias("client_name"),
             "unit_code",
             mapped("unit_code", policy.UNITS).alias("region"),
-            location[1].alias("state"),
-            location[0].alias("city"),
+            location[0].alias("state"),
+            location[1].alias("city"),
         )
     )

@@ -175,6 +175,7 @@ def hourly_cost(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def cost_per_hour(yearly_pay: Column) -> Column:
+    """What an hour of somebody with this yearly pay costs, overhead included."""
     return yearly_pay / policy.HOURS_PER_YEAR * float(1 + policy.OVERHEAD)
 
 

@@ -142,6 +142,7 @@ def booked_quote() -> list[Column]:
 
 
 def is_fixed() -> Column:
+    """Whether the project has a fixed price. Unknown and null types do not."""
     return holds(F.col("project_type") == policy.FIXED)
 
 

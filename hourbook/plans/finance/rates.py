@@ -79,6 +79,7 @@ def rate_cards(firm: Firm, projects: DataFrame, seed: int) -> DataFrame:
 
 
 def base_rate() -> Column:
+    """The hourly rate of a newcomer to the ``title_level``."""
     return mapped("title_level", policy.BASE_RATES)
 
 

@@ -29,12 +29,22 @@ from hourbook.plans.staffing.workload import free_slots, staff_with_load
 from hourbook.plans.workforce.staff import repaired_unit
 from hourbook.policy import AS_OF, SEED
 from hourbook.sources.firm import Firm, Source
-from hourbook.sources.schemas import SCHEMAS
-from hourbook.sources.storage import materialize
+from hourbook.sources.schemas import SCHEMAS, primary_key
+from hourbook.sources.storage import Folder, materialize
+from hourbook.sources.tables import write_table
 
 # Demand varies around the month's target by this share of it.
 _DEMAND_DEVIATION = 0.2
 
+# The part of a month's plan from which each table gets its new rows.
+_PLAN_PARTS = {
+    "project": "projects",
+    "project_team": "team",
+    "deliverable": "deliverables",
+    "billing_rate": "rates",
+    "project_document": "projects",
+}
+
 
 def project_intake(
     spark: SparkSession,
@@ -46,12 +56,27 @@ def project_intake(
     """Open the projects of the month after ``as_of``, as many as demand and the managers allow.
 
     Each gets a client, a unit, dates, a manager and a team, deliverables, planned expenses, a
-    quote, rates if it is billed by time, and a planning document. All of it is appended to the
-    working copies of the firm's tables. Projects already created in that month count against its
-    demand, so a second run opens none. Returns one row per new project.
+    quote, rates if it is billed by time, and a planning document. Projects already created in
+    that month count against its demand. Returns one row per new project.
+
+    The month is planned once, under ``intake``, and then appended to the working copies of the
+    firm's tables. A second run only adds what a first one that was cut off left out.
     """
     firm = Firm(spark, source, output)
     month = first_of_next_month(as_of)
+    path = firm.path(f"intake/{month}")
+    if not Folder(spark, path).has("planned"):
+        for part, rows in _plan_month(firm, month, as_of, seed).items():
+            write_table(rows, f"{path}/{part}")
+        Folder(spark, path).mark("planned")
+    for table, part in _PLAN_PARTS.items():
+        copy, planned = firm.working_copy(table), spark.read.parquet(f"{path}/{part}")
+        copy.append(planned.join(copy.read(), primary_key(table), "left_anti"))
+    return spark.read.parquet(f"{path}/projects")
+
+
+def _plan_month(firm: Firm, month: date, as_of: date, seed: int) -> dict[str, DataFrame]:
+    """Each step is stored, since several of the later ones build on it."""
     staff = materialize(
         staff_with_load(firm.read("title_history"), firm.read("project_team"), as_of)
         .join(firm.read("consultant").where(F.col("hire_year") <= month.year), "consultant_id")
@@ -69,20 +94,14 @@ def project_intake(
 
     quoted = projects.join(quote(labor, expenses), "project_id")
     quoted = quoted.select(*quoted.drop("price", "estimated_budget").columns, *booked_quote())
-    opened = firm.write("new_projects", _assemble(quoted, team, deliverables, expenses, rates))
-
-    prices = deliverable_prices(opened, deliverables).select("deliverable_id", "deliverable_price")
+    prices = deliverable_prices(quoted, deliverables).select("deliverable_id", "deliverable_price")
     rate_key = ["project_id", "title_level"]
-    additions = {
-        "project": opened,
-        "project_team": team,
-        "deliverable": deliverables.join(prices, "deliverable_id", "left"),
-        "billing_rate": with_new_ids(rates, "billing_rate_id", firm.read("billing_rate"), rate_key),
-        "project_document": opened,
+    return {
+        "projects": _assemble(quoted, team, deliverables, expenses, rates),
+        "team": team,
+        "deliverables": deliverables.join(prices, "deliverable_id", "left"),
+        "rates": with_new_ids(rates, "billing_rate_id", firm.read("billing_rate"), rate_key),
     }
-    for table, rows in additions.items():
-        firm.working_copy(table).append(rows)
-    return opened
 
 
 def _open_projects(firm: Firm, staff: DataFrame, month: date, seed: int) -> DataFrame:

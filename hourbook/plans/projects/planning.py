@@ -103,6 +103,7 @@ def deliverable_schedule(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def planned_days() -> Column:
+    """The calendar days from a project's planned start to its planned end."""
     return F.datediff("planned_end_date", "planned_start_date")
 
 

@@ -162,6 +162,7 @@ def hours_by_day(timesheet: DataFrame) -> DataFrame:
 
 
 def running_hours(days: DataFrame) -> DataFrame:
+    """Add to ``hours_by_day`` the ``running_hours`` through each day."""
     so_far = Window.partitionBy("deliverable_id").orderBy("work_date")
     return days.withColumn("running_hours", hours(F.sum("day_hours").over(so_far)))
 
@@ -181,6 +182,7 @@ def deliverable_states(deliverables: DataFrame, days: DataFrame, how: str) -> Da
 
 
 def is_due_to_start(day: date) -> Column:
+    """Whether an unstarted project's agreed start has come by the day."""
     return (F.col("project_status") == NOT_STARTED) & (F.col("actual_start_date") <= day)
 
 
@@ -195,6 +197,7 @@ def day_reached() -> Column:
 
 
 def status_of(worked: str) -> Column:
+    """A deliverable's status, given the column with its hours."""
     return (
         F.when(F.col(worked) >= target(), COMPLETED)
         .when(F.col(worked) > 0, IN_PROGRESS)

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from hourbook import policy
 from hourbook.functions.columns import each_of
 from hourbook.operators.checks import duplicate_keys, missing_values
+from hourbook.operators.frames import fixed_rows
 from hourbook.operators.joins import lookup, stack
 from hourbook.sources.firm import Firm, Source
 from hourbook.sources.schemas import SCHEMAS, primary_key
 from hourbook.sources.storage import materialize
-from hourbook.sources.tables import fixed_rows
 
 NATURAL_KEYS = {
     "title_history": ["consultant_id", "start_date"],

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourbook.operators.frames import conform, fixed_rows, with_changes
 from hourbook.plans.finance.ledger import expense_posting
 from hourbook.plans.finance.overhead import indirect_cost_report
 from hourbook.plans.finance.payroll import payroll_run
@@ -19,7 +20,6 @@ from hourbook.policy import AS_OF, SEED
 from hourbook.sources.firm import Firm, Source, output_folder
 from hourbook.sources.schemas import working_schema
 from hourbook.sources.storage import materialize_counted
-from hourbook.sources.tables import conform, fixed_rows, with_changes
 
 logger = logging.getLogger(__name__)
 

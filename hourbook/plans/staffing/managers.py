@@ -91,4 +91,5 @@ def manager_shortlist(
 
 
 def can_manage() -> Column:
+    """Whether the ``title_level`` is high enough to manage a project."""
     return F.col("title_level").between(policy.LOWEST_MANAGER_TITLE, max(policy.TITLES))

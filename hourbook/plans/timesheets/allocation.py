@@ -32,7 +32,7 @@ def planned_hours_waterfall(spark: SparkSession, source: Source) -> DataFrame:
     """
     firm = Firm(spark, source)
     lines = complete_lines(firm.read("timesheet")).where("hours_worked > 0")
-    limits = _day_of_overrun(lines, firm.read("deliverable"))
+    limits = materialize(_day_of_overrun(lines, firm.read("deliverable")))
     is_on_the_day = F.col("work_date") == F.col("overrun_on")
     portions = materialize(
         lookup(lines, limits, "deliverable_id")

@@ -168,6 +168,7 @@ def with_hours_worked(deliverables: DataFrame, timesheet: DataFrame) -> DataFram
 
 
 def non_billable_hours(project_hours: ColumnLike, hours_per_month: int) -> Column:
+    """What the project hours leave of a full month, never less than nothing."""
     return hours(at_least(hours_per_month - hours(project_hours)))
 
 

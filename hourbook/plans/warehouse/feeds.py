@@ -9,11 +9,11 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourbook.operators.frames import fixed_rows
 from hourbook.operators.joins import stack
 from hourbook.sources.firm import Firm, Source, output_folder
 from hourbook.sources.schemas import REDELIVERED
 from hourbook.sources.storage import Folder
-from hourbook.sources.tables import fixed_rows
 from hourbook.sources.warehouse import to_warehouse_form, warehouse_name
 
 FEEDS = ("timesheet", "staff_event", "survey_answer")

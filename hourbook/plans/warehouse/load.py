@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbook import policy
+from hourbook.operators.frames import fixed_rows
 from hourbook.operators.joins import stack
 from hourbook.sources.firm import Firm, Source
-from hourbook.sources.tables import fixed_rows
 from hourbook.sources.warehouse import (
     Warehouse,
     to_warehouse_form,

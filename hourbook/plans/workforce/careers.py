@@ -200,6 +200,7 @@ def salary_after_promotion(offer: Column) -> Column:
 
 
 def yearly_raise(draws: Draws) -> Column:
+    """A drawn raise, as an exact decimal share of the salary."""
     return draws.uniform("raise", *map(float, policy.YEARLY_RAISE)).cast("decimal(9,8)")
 
 

@@ -20,10 +20,12 @@ def is_exit(event_type: ColumnLike = "event_type") -> Column:
 
 
 def has_known_title() -> Column:
+    """Whether the ``title_level`` is on the career ladder."""
     return F.col("title_level").between(min(policy.TITLES), max(policy.TITLES))
 
 
 def has_known_unit() -> Column:
+    """Whether the ``unit_code`` names one of the business units."""
     return F.col("unit_code").isin(*policy.UNITS)
 
 

@@ -12,6 +12,7 @@ from hourbook import policy
 from hourbook.functions.columns import mapped
 from hourbook.functions.dates import new_year
 from hourbook.functions.draws import Draws
+from hourbook.operators.frames import fixed_rows
 from hourbook.operators.joins import stack
 from hourbook.operators.ordered import number_rows, repeat_rows, ticket_block, with_new_ids
 from hourbook.plans.workforce import careers
@@ -19,7 +20,6 @@ from hourbook.plans.workforce.staff import is_exit, staff_with_role_start
 from hourbook.policy import AS_OF, PLANNED_GROWTH, SEED
 from hourbook.sources.firm import Firm, Source
 from hourbook.sources.storage import materialize, materialize_counted
-from hourbook.sources.tables import fixed_rows
 
 GROWTH_PLAN = (PLANNED_GROWTH, Decimal("-0.06"))
 

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hourbook.operators.frames import conform
 from hourbook.sources.schemas import SCHEMAS, primary_key, working_schema
 from hourbook.sources.storage import Folder, scratch_folder
-from hourbook.sources.tables import BatchLog, KeyedTable, conform, write_table
+from hourbook.sources.tables import BatchLog, KeyedTable, write_table
 
 Source = str | Mapping[str, DataFrame]
 
@@ -95,6 +96,7 @@ class Firm:
         return stored.withColumn(column, F.lit(value)).select(*rows.columns)
 
     def path(self, name: str) -> str:
+        """Where something of the given name belongs in the output folder."""
         return f"{self.output}/{name}"
 
     def _original(self, name: str) -> DataFrame:

@@ -131,8 +131,10 @@ _DERIVED = {
 
 
 def working_schema(table: str) -> StructType:
+    """A table's own columns, followed by those that the jobs derive."""
     return StructType([*SCHEMAS[table], *_DERIVED.get(table, [])])
 
 
 def primary_key(table: str) -> str:
+    """The name of a table's key."""
     return SCHEMAS[table].names[0]

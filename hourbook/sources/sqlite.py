@@ -12,8 +12,8 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from hourbook.operators.frames import conform
 from hourbook.sources.schemas import SCHEMAS
-from hourbook.sources.tables import conform
 
 _TABLE_NAMES = {
     "title_history": "Consultant_Title_History",

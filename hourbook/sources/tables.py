@@ -1,44 +1,15 @@
 """Parquet tables that can be replaced, or updated by key exactly once per batch."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from hourbook.functions.columns import each_record
+from hourbook.operators.frames import conform, no_rows, with_changes
 from hourbook.sources.storage import Folder
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty frame that the optimizer knows to be empty."""
-    return conform(spark.range(1).drop("id"), schema).limit(0)
-
-
-def fixed_rows(spark: SparkSession, records: Iterable[tuple], fields: str) -> DataFrame:
-    """A few given records as a frame that is part of the plan and needs no Python worker."""
-    return spark.range(1, numPartitions=1).select(each_record(records, fields))
-
-
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Give the rows exactly the schema's columns, order and types. Missing columns are null."""
-    values = {name: f"`{name}`" for name in rows.columns}
-    return rows.selectExpr(
-        *(
-            f"cast({values.get(f.name, 'null')} as {f.dataType.simpleString()}) as `{f.name}`"
-            for f in schema
-        )
-    )
-
-
-def with_changes(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Set the columns that ``changes`` has, on the rows with its keys; leave all else."""
-    names = [name for name in changes.columns if name not in keys]
-    new = changes.select(*keys, F.struct(*names).alias("_new"))
-    values = {name: F.expr(f"if(_new is null, {name}, _new.{name})") for name in names}
-    return rows.join(new, list(keys), "left").withColumns(values).drop("_new")
-
-
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace a table and return its stored rows."""
     _overwrite(rows, path, partition_by, keep_others=False)
@@ -127,10 +98,12 @@ class KeyedTable:
         markers = [name.split("-") for name in self._log.names() if "-" in name]
         self.last_batch = max((int(n) for kind, n in markers if kind == "done"), default=None)
         begun = max((int(n) for kind, n in markers if kind == "saved"), default=None)
+        # The table may be half overwritten until a batch that was cut off is finished.
         if begun is not None and not self.has_applied(begun):
-            self._publish(spark.read.schema(self.schema).parquet(self._saved), begun)
+            self._publish(read_table(spark, self._saved, self.schema), begun)
 
     def has_applied(self, batch: int) -> bool:
+        """Whether the batch is in the table. Batch numbers only ever rise."""
         return self.last_batch is not None and batch <= self.last_batch
 
     def read(self) -> DataFrame:

@@ -5,8 +5,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, IntegerType, StructType
 
+from hourbook.operators.frames import conform
 from hourbook.sources.schemas import SCHEMAS
-from hourbook.sources.tables import conform
 
 # Tables whose warehouse name is not simply their own in upper case.
 _RENAMED = {
@@ -17,6 +17,7 @@ _RENAMED = {
 
 
 def warehouse_name(table: str) -> str:
+    """The name under which the warehouse knows one of the firm's tables."""
     return _RENAMED.get(table, table.upper())
 
 
@@ -30,6 +31,7 @@ def warehouse_schema(table: str) -> StructType:
 
 
 def to_warehouse_form(rows: DataFrame, table: str) -> DataFrame:
+    """A table's rows under the names and types of its ``warehouse_schema``."""
     return conform(rows.toDF(*map(str.upper, rows.columns)), warehouse_schema(table))
 
 
@@ -59,6 +61,7 @@ class Warehouse:
         return self._spark.table(self._full_name(name))
 
     def insert(self, name: str, rows: DataFrame, replace: bool = False) -> None:
+        """Append the rows to a table or, with ``replace``, put them in place of its own."""
         rows.write.insertInto(self._full_name(name), overwrite=replace)
 
     def _full_name(self, name: str) -> str:

@@ -29,7 +29,7 @@ def test_the_directory_spreads_all_clients_by_regional_share(spark):
     clients = jobs.client_directory(spark, tables(spark, project=projects)).collect()
     assert sorted(client.client_id for client in clients) == list(range(358))
     assert Counter(client.unit_code for client in clients) == {1: 214 + 3, 2: 35, 3: 71, 4: 35}
-    assert all(f"{c.city}, {c.state}" in LOCATIONS[c.unit_code] for c in clients)
+    assert all((c.state, c.city) in LOCATIONS[c.unit_code] for c in clients)
     assert {client.client_name.split()[0] for client in clients} == {"Ölfeld", "Client"}
 
 

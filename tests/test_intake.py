@@ -9,7 +9,7 @@ import pytest
 from hourbook import jobs, policy
 from hourbook.sources.schemas import primary_key
 from tests.brute_force import loads_and_teams, staff_titles
-from tests.support import records, rows_of, stored
+from tests.support import crash_before_marking, records, rows_of, stored
 
 
 @pytest.fixture(scope="module")
@@ -81,6 +81,16 @@ def test_labor_is_costed_though_the_new_year_has_no_salaries_yet(opened):
         assert float(p.estimated_cost) - expenses > p.planned_hours * cheapest_hour
 
 
-def test_a_second_run_opens_nothing(spark, opened, large, output):
-    assert jobs.project_intake(spark, large, output).isEmpty()
+def test_a_second_run_opens_nothing_more(spark, opened, large, output):
+    assert sorted(jobs.project_intake(spark, large, output).collect()) == sorted(opened)
     assert stored(spark, output, "project").count() == len(records(large, "project")) + len(opened)
+
+
+def test_an_intake_that_was_cut_off_is_completed(spark, medium, tmp_path, monkeypatch):
+    with crash_before_marking(monkeypatch, "done-0", occurrence=3):
+        jobs.project_intake(spark, medium, tmp_path)
+    opened = jobs.project_intake(spark, medium, tmp_path).collect()
+    parts = {"project_team": "team", "deliverable": "deliverables", "billing_rate": "rates"}
+    for table, part in parts.items():
+        added = stored(spark, tmp_path, table).count() - len(records(medium, table))
+        assert added == sum(len(project[part]) for project in opened) > 0
