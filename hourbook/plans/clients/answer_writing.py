@@ -76,8 +76,9 @@ def feedback_text_generation(
     def answer_to(question: str) -> Column:
         return F.max(F.when(F.col("question_id") == question, clean_answer("answer")))
 
+    # Prompts are small but slow to answer, so they are spread evenly whatever their size.
     written = (
-        prompts.repartition(spark.sparkContext.defaultParallelism, "project_id")
+        prompts.repartition(spark.sparkContext.defaultParallelism)
         .mapInPandas(infer, prompts.withColumn("answer", F.lit(None).cast("string")).schema)
         .groupBy("project_id", *_SCORES.values(), "tone")
         .agg(*(answer_to(question).alias(name) for question, name in _ANSWERS.items()))
@@ -137,19 +138,21 @@ def train_trigram_model(answers: DataFrame, size: int = 200_000) -> ModelLoader:
         .groupBy(*context, "word")
         .count()
     )
-    followers = defaultdict(dict)
+    followers = defaultdict(lambda: ([], []))
     for *before, word, count in trigrams.orderBy(F.desc("count"), *context, "word").take(size):
-        followers[tuple(before)][word] = count
+        choices, running_counts = followers[tuple(before)]
+        choices.append(word)
+        running_counts.append(count + (running_counts[-1] if running_counts else 0))
     model = answers.sparkSession.sparkContext.broadcast(dict(followers))
 
     # Nested, so that the functions travel to the executors by value.
     def sample(prompt) -> str:
         dice, words = random.Random(prompt.sampling_seed), ["", ""]
         for _ in range(_LONGEST_ANSWER_WORDS):
-            choices = model.value.get((prompt.question_id, prompt.outcome_score, *words[-2:]))
-            if not choices:
+            known = model.value.get((prompt.question_id, prompt.outcome_score, *words[-2:]))
+            if not known:
                 break
-            words += dice.choices(list(choices), list(choices.values()))
+            words += dice.choices(known[0], cum_weights=known[1])
         return " ".join(filter(None, [TONES[prompt.tone], *words]))
 
     return lambda: lambda batch: map(sample, batch.itertuples())

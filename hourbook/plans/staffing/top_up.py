@@ -40,6 +40,7 @@ from hourbook.sources.storage import materialize, materialize_counted
 
 _NEED = ["project_id", "title_level"]
 _PAIR = ["project_id", "consultant_id"]
+_SEAT = [*_NEED, "consultant_id"]
 
 
 def team_top_up(
@@ -82,10 +83,11 @@ def team_top_up(
 
 def _match(needs: DataFrame, candidates: DataFrame, members: DataFrame, seed: int) -> DataFrame:
     """A maximal set of (project_id, title_level, consultant_id) additions; see the module text."""
-    added = stack([needs, candidates]).select(*_NEED, "consultant_id").limit(0)
+    # Only members who could be chosen again stand in the way of a proposal.
+    insiders = materialize(lookup(members, candidates, "consultant_id").select(*_SEAT))
+    needs, added = needs.where("wanted > 0"), insiders.limit(0)
     for attempt in count():
-        free = _still_free(candidates, added)
-        seated = members.unionByName(added.select(*_PAIR))
+        free, seated = _still_free(candidates, added), insiders.unionByName(added).select(*_PAIR)
         requests, waiting = materialize_counted(_requests(needs, free, seated, added, seed))
         if not waiting:
             break
@@ -184,7 +186,7 @@ def _proposals(requests: DataFrame, ring: DataFrame, seated: DataFrame, widen: b
         .withColumn("slot", F.expr("turn % ring_size + 1"))
         .join(ring.hint("merge"), ["title_level", "slot"])
         .join(seated, _PAIR, "left_anti")
-        .groupBy(*_NEED, "consultant_id", "request", "spare")
+        .groupBy(*_SEAT, "request", "spare")
         .agg(F.min("turn").alias("turn"))
     )
     if not widen:
@@ -199,5 +201,5 @@ def _accept(proposals: DataFrame) -> DataFrame:
     return (
         proposals.withColumn("arrival", arrival)
         .where(f"arrival <= {max(policy.PROJECT_CAPS.values())} and arrival <= spare")
-        .select(*_NEED, "consultant_id")
+        .select(*_SEAT)
     )

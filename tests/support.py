@@ -58,7 +58,10 @@ def deliver(source: Path, name: str, rows: list | pa.Table) -> None:
     folder = source / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     table = rows if isinstance(rows, pa.Table) else arrow_table(SCHEMAS[name], rows)
-    pq.write_table(table, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    file = folder / f"part-{len(list(folder.iterdir()))}.parquet"
+    # A running stream must never see half a file, and Spark skips names that start with "_".
+    pq.write_table(table, folder / "_arriving")
+    (folder / "_arriving").rename(file)
 
 
 def stored(spark: SparkSession, output: Path | str, name: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -110,3 +112,27 @@ def test_a_day_is_settled_once_and_later_lines_for_it_are_reported(spark, tmp_pa
     settled = jobs.stream_settled_hours(spark, source, tmp_path, pace=FILE_BY_FILE)
     assert rows_of(settled) == [("C0001", day("2024-01-01"), 8, 2)]
     assert "already settled" in caplog.text
+
+
+def test_a_stream_with_an_interval_keeps_taking_files_until_it_is_stopped(spark, tmp_path):
+    def arrive(batch):
+        deliver(tmp_path / "in", "timesheet", [(batch, "C0001", 1, "2024-03-01", 4, "2024-03-01")])
+
+    def wait_for(batch):
+        deadline = time.monotonic() + 120
+        while not (tmp_path / f"checkpoints/daily_hours/commits/{batch}").exists():
+            assert time.monotonic() < deadline and not run.done()
+            time.sleep(0.1)
+
+    arrive(0)
+    with ThreadPoolExecutor(1) as pool:
+        pace = Pace(every="1 second")
+        run = pool.submit(jobs.stream_daily_hours, spark, tmp_path / "in", tmp_path, pace=pace)
+        try:
+            wait_for(0)
+            arrive(1)
+            wait_for(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(run.result(), "total_hours", "line_count") == [(8, 2)]
