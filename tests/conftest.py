@@ -30,7 +30,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.driver.memory": "8g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms4g -XX:MetaspaceSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms4g -Xmn1g",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
