@@ -55,7 +55,7 @@ def stream_staff_changes(
         start(changes, apply_changes, firm.path("checkpoints/staff_changes"), pace),
         start(rejects, unusable.write, firm.path("checkpoints/unusable_staff_events"), pace),
     )
-    return table.read().drop("event", "title", "pay")
+    return table.read().drop("shard", "event", "title", "pay")
 
 
 def _current_state() -> list[Column]:

@@ -125,9 +125,14 @@ def run_sql(source: str, statement: str) -> tuple[list[str], list[tuple]]:
 
 
 def assert_matches_sql(result: DataFrame, job: Callable, source: str) -> int:
-    """Compare the columns that the job's SQL states, and return the number of rows."""
-    names, expected = run_sql(source, sql_file(job).read_text())
-    assert [name for name in result.columns if name in names] == names
+    """Compare a result with its job's SQL, and return the number of rows.
+
+    A statement may leave out drawn or estimated columns only if it opens with "-- Without".
+    """
+    statement = sql_file(job).read_text(encoding="utf-8")
+    names, expected = run_sql(source, statement)
+    is_partial = statement.startswith("-- Without")
+    assert [name for name in result.columns if name in names or not is_partial] == names
     assert_same(rows_of(result, *names), expected)
     return len(expected)
 
