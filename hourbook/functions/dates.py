@@ -27,6 +27,11 @@ def new_year(year: object) -> Column:
     return F.make_date(as_column(year), F.lit(1), F.lit(1))
 
 
+def in_months(day: str, first: date, last: date) -> Column:
+    """Whether a day lies from the month of ``first`` through that of ``last``. Reaches the scan."""
+    return F.col(day).between(month_of(first), F.last_day(F.lit(last)))
+
+
 def year_month(day: ColumnLike, undated: str | None = None) -> Column:
     """The month as text like 2024-03, or ``undated`` for null."""
     return F.coalesce(F.date_format(day, "yyyy-MM"), F.lit(undated))

@@ -1,7 +1,9 @@
 """Joins in which one key may hold a large share of the rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +11,9 @@ from pyspark.sql.types import IntegralType
 
 from hourbook.functions.columns import present
 
+_BROADCAST_KEYS = 2_000_000
+_PUSHED_RANGES = 8
+
 
 def lookup(
     rows: DataFrame,
@@ -40,6 +45,27 @@ def lookup(
     return rows.join(keyed, condition, how).drop(*twins.values())
 
 
+def narrowing_to(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A filter that keeps all rows with a wanted integer key and few others, without a shuffle.
+
+    It goes before an expensive step whose result is joined to ``wanted`` anyway. A few ranges
+    around the keys always reach the scan, where they skip files; ids follow arrival, so recent ones
+    lie close together. If the keys are counted to be few, they are also broadcast, which is exact.
+    """
+    keys = wanted.select(key).where(present(key))
+    # Four classes for each power of two make about 500 rows at most.
+    magnitude = F.floor(4 * F.log2(F.abs(F.col(key).cast("double")) + 1)) * F.signum(key)
+    classes = keys.groupBy(magnitude).agg(F.min(key), F.max(key), F.count("*")).collect()
+    spans = sorted(row[1:] for row in classes)
+    by_gap = sorted(range(1, len(spans)), key=lambda at: spans[at - 1][1] - spans[at][0])
+    cuts = sorted({0, *by_gap[: _PUSHED_RANGES - 1], len(spans)})
+    ranges = (F.col(key).between(spans[a][0], spans[b - 1][1]) for a, b in pairwise(cuts))
+    is_near = reduce(or_, ranges, F.lit(False))
+    if sum(count for *_, count in spans) > _BROADCAST_KEYS:
+        return lambda rows: rows.where(is_near)
+    return lambda rows: rows.where(is_near).join(F.broadcast(keys), key, "left_semi")
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregates of each row's group. A window would pull the whole group into one task."""
     summary = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))

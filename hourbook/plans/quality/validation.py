@@ -17,6 +17,8 @@ from hourbook.sources.tables import write_split
 # Two lines that agree in these are the same entry made twice.
 LINE_CONTENT = ["consultant_id", "deliverable_id", "work_date", "hours_worked"]
 
+_PARTIES = ["consultant_id", "deliverable_id"]
+
 # The sizes of the strict project schema.
 _STRICT_NUMBER = "decimal(10,2)"
 _STRICT_LENGTHS = {"project_name": 255, "project_type": 100, "project_status": 100}
@@ -107,12 +109,20 @@ def with_unusable_reason(firm: Firm, lines: DataFrame) -> DataFrame:
     Only the distinct pairs of the two are looked up. The lines then meet the few that failed in
     one join, instead of being shuffled once for each of the large tables.
     """
-    parties = ["consultant_id", "deliverable_id"]
-    pairs, rules = lines.where(present(*parties)).select(*parties).distinct(), {}
-    for table, key in zip(["consultant", "deliverable"], parties):
+    return with_reasons(lines, materialize(unknown_parties(firm, lines)))
+
+
+def unknown_parties(firm: Firm, lines: DataFrame) -> DataFrame:
+    """The pairs of person and deliverable in the lines that fail, with a ``reject_reason``."""
+    pairs, rules = lines.where(present(*_PARTIES)).select(*_PARTIES).distinct(), {}
+    for table, key in zip(["consultant", "deliverable"], _PARTIES):
         pairs = lookup(pairs, firm.read(table).selectExpr(key, f"true as {table}"), key, "left")
         rules[f"unknown_{table}"] = F.isnull(table)
-    judged = pairs.select(*parties, first_that_applies(rules).alias("reject_reason"))
-    unknown = materialize(judged.where(present("reject_reason")))
+    judged = pairs.select(*_PARTIES, first_that_applies(rules).alias("reject_reason"))
+    return judged.where(present("reject_reason"))
+
+
+def with_reasons(lines: DataFrame, unknown: DataFrame) -> DataFrame:
+    """Add the ``reject_reason`` of lines that lack a value or are among ``unknown_parties``."""
     reason = F.when(any_null(LINE_CONTENT), "missing_value").otherwise(F.col("reject_reason"))
-    return lookup(lines, unknown, parties, "left").withColumn("reject_reason", reason)
+    return lookup(lines, unknown, _PARTIES, "left").withColumn("reject_reason", reason)

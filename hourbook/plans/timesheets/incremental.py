@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourbook.functions.dates import month_of
+from hourbook.functions.dates import in_months, month_of
 from hourbook.functions.exact import sum_hours
 from hourbook.plans.timesheets.reports import complete_lines
 from hourbook.sources.firm import Firm, Source
@@ -32,39 +32,57 @@ def monthly_hours_incremental(
     Batch 0 holds what was recorded before the first of ``batch_starts``, and each of those days
     opens the next batch. Late lines restate their month; other months are not rewritten.
 
-    The table logs every merge under the arrival time of its newest line. A run takes only the
-    lines that came after that, so it counts none twice and can go on with a batch still open.
+    What a run has to do follows from counting the source's lines against the table's, month by
+    month. A month that only lacks later batches gets those merged in. One whose merged batches have
+    grown, as by a line delivered with an old stamp, is summed anew. So no line is lost or doubled.
     """
     firm = Firm(spark, source, output)
     table = firm.keyed_table("monthly_hours", _SUMMARY, _KEY, partition_by="month_start")
-    lines = complete_lines(firm.read("timesheet"))
-    if table.last_batch is not None:
-        lines = lines.where(_as_number(F.col("recorded_at")) > table.last_batch)
-    # One pass over the timesheet summarizes all pending batches.
-    summaries = materialize(_summarize(lines, batch_starts))
-    sums = [F.sum(name).alias(name) for name in ("total_hours", "line_count", "late_hours")]
-    for batch, newest in sorted(summaries.groupBy("last_batch").max("newest").collect()):
-        summary = summaries.where(F.col("last_batch") == batch)
-        table.accumulate(summary, [*sums, F.max("last_batch").alias("last_batch")], newest)
+    arrived = F.to_date("recorded_at")
+    batch = sum(((arrived >= start).cast("int") for start in batch_starts), F.lit(0))
+    lines = complete_lines(firm.read("timesheet")).withColumns(
+        {"month_start": month_of("work_date"), "last_batch": batch}
+    )
+    behind = materialize(_months_behind(lines, table.read()))
+    first, last = behind.agg(F.min("month_start"), F.max("month_start")).first()
+    if first is None:
+        return table.read()
+
+    # One row per month is broadcast, and one pass summarizes all that is pending.
+    pending = lines.where(in_months("work_date", first, last)).join(F.broadcast(behind), _KEY[1])
+    summaries = materialize(_summarize(pending.where("is_stale or last_batch > merged_through")))
+    totals = [F.sum(name).alias(name) for name in ("total_hours", "line_count", "late_hours")]
+    totals.append(F.max("last_batch").alias("last_batch"))
+    restated, later = summaries.where("is_stale"), summaries.where("not is_stale")
+    if not restated.isEmpty():
+        table.rewrite(restated.groupBy(*_KEY).agg(*totals))
+    for (number,) in sorted(later.select("last_batch").distinct().collect()):
+        table.accumulate(later.where(F.col("last_batch") == number), totals)
     return table.read()
 
 
-def _summarize(lines: DataFrame, batch_starts: Sequence[date]) -> DataFrame:
-    """Sum lines per person, month and batch. A line is late if it arrived after its month."""
-    arrived = F.to_date("recorded_at")
-    batch = sum(((arrived >= start).cast("int") for start in batch_starts), F.lit(0))
-    late_hours = F.when(arrived > F.last_day("work_date"), F.col("hours_worked"))
+def _months_behind(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """The months that lack lines, their last merged batch, and whether those batches have grown."""
+    merged = stored.groupBy("month_start").agg(
+        F.sum("line_count").alias("merged_lines"), F.max("last_batch").alias("merged_through")
+    )
+    due_by_then = F.expr("sum(if(last_batch <= merged_through, count, 0))")
     return (
-        lines.withColumns({"month_start": month_of("work_date"), "last_batch": batch})
-        .groupBy(*_KEY, "last_batch")
-        .agg(
-            sum_hours("hours_worked").alias("total_hours"),
-            F.count("*").alias("line_count"),
-            sum_hours(late_hours).alias("late_hours"),
-            _as_number(F.max("recorded_at")).alias("newest"),
-        )
+        lines.groupBy("month_start", "last_batch")
+        .count()
+        .join(merged, "month_start", "left")
+        .fillna({"merged_lines": 0, "merged_through": -1})
+        .groupBy("month_start", "merged_lines", "merged_through")
+        .agg(F.sum("count").alias("due"), (due_by_then != F.col("merged_lines")).alias("is_stale"))
+        .where("due != merged_lines or is_stale")
     )
 
 
-def _as_number(arrival: Column) -> Column:
-    return F.timestamp_diff("microsecond", F.expr("timestamp_ntz'0001-01-01'"), arrival)
+def _summarize(lines: DataFrame) -> DataFrame:
+    """Sum lines per person, month and batch. A line is late if it arrived after its month."""
+    late_hours = F.when(F.to_date("recorded_at") > F.last_day("work_date"), F.col("hours_worked"))
+    return lines.groupBy(*_KEY, "last_batch", "is_stale").agg(
+        sum_hours("hours_worked").alias("total_hours"),
+        F.count("*").alias("line_count"),
+        sum_hours(late_hours).alias("late_hours"),
+    )

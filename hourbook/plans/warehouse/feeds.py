@@ -6,7 +6,7 @@ from contextlib import suppress
 from datetime import date
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbook.operators.frames import fixed_rows
@@ -14,7 +14,7 @@ from hourbook.operators.joins import stack
 from hourbook.sources.firm import Firm, Source, output_folder
 from hourbook.sources.schemas import REDELIVERED
 from hourbook.sources.storage import Folder
-from hourbook.sources.warehouse import to_warehouse_form, warehouse_name
+from hourbook.sources.warehouse import Warehouse, to_warehouse_form, warehouse_name
 
 FEEDS = ("timesheet", "staff_event", "survey_answer")
 
@@ -26,7 +26,11 @@ class LoadStopped(Exception):
 
 
 def warehouse_load_resume(
-    spark: SparkSession, source: Source, output: str | None = None, stop_after: int = 3
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    stop_after: int = 3,
+    database: str | None = None,
 ) -> DataFrame:
     """A restart drill: stop a load of the feeds at the worst moment, and let a second finish it.
 
@@ -43,8 +47,8 @@ def warehouse_load_resume(
                 raise LoadStopped(f"Stopped in the batch of {batch_start}.")
 
     with suppress(LoadStopped):
-        load_feeds(spark, source, output, after_write=stop_midway)
-    return load_feeds(spark, source, output)
+        load_feeds(spark, source, output, stop_midway, database)
+    return load_feeds(spark, source, output, database=database)
 
 
 def load_feeds(
@@ -52,29 +56,32 @@ def load_feeds(
     source: Source,
     output: str | None = None,
     after_write: BatchHook | None = None,
+    database: str | None = None,
 ) -> DataFrame:
-    """Upsert each feed into its table under ``feeds``, one quarter of arrivals at a time.
+    """Upsert each feed into its warehouse table, one quarter of arrivals at a time.
 
     A log records each finished batch with its number of rows. Batches that it lacks, or that have
     grown since, are loaded, oldest first; upserting by id makes it harmless to redo one. The
     feeds load side by side. ``after_write`` is called between writing a batch and logging it.
     """
     firm = Firm(spark, source, output_folder(spark, output))
+    warehouse = Warehouse.of(firm, database, FEEDS)
 
     @inheritable_thread_target(spark)
     def load(feed: str) -> DataFrame:
-        return _load_feed(firm, feed, after_write)
+        return _load_feed(firm, warehouse, feed, after_write)
 
     with ThreadPoolExecutor(len(FEEDS)) as pool:
         return stack(pool.map(load, FEEDS))
 
 
-def _load_feed(firm: Firm, feed: str, after_write: BatchHook | None) -> DataFrame:
-    rows = to_warehouse_form(firm.read(feed), feed)
-    key = rows.columns[0]
-    rows = rows.withColumn("BATCH_START", F.trunc(F.to_date("RECORDED_AT"), "quarter"))
-    table = firm.keyed_table(f"feeds/{warehouse_name(feed)}", rows.schema, [key], "BATCH_START")
-    log = Folder(firm.spark, firm.path(f"feeds/finished/{feed}"))
+def _load_feed(
+    firm: Firm, warehouse: Warehouse, feed: str, after_write: BatchHook | None
+) -> DataFrame:
+    rows, target = to_warehouse_form(firm.read(feed), feed), warehouse_name(feed)
+    key, log = rows.columns[0], Folder(firm.spark, firm.path(f"finished_batches/{feed}"))
+    # A feed's batches share no id, so only what was stored before this run can be met again.
+    highest_before = warehouse.keyed_table(target).read().agg(F.max(key)).first()[0]
 
     # One row per quarter.
     batches = sorted(_batch_figures(rows, key).collect())
@@ -83,8 +90,13 @@ def _load_feed(firm: Firm, feed: str, after_write: BatchHook | None) -> DataFram
         if f"{start}.{count}" in finished:
             continue
         # Ids roughly follow arrival, so their range lets the scan skip most of the other batches.
-        batch = rows.where((F.col("BATCH_START") == start) & F.col(key).between(lowest, highest))
-        table.upsert_partition(batch.distinct() if feed in REDELIVERED else batch, start)
+        in_range = F.col(key).between(lowest, highest)
+        batch = rows.where(in_range & (_batch_start() == start))
+        batch = batch.distinct() if feed in REDELIVERED else batch
+        if highest_before is None or lowest > highest_before:
+            warehouse.keyed_table(target).append(batch)
+        else:
+            warehouse.upsert(target, batch, in_range)
         if after_write:
             after_write(feed, start)
         log.mark(f"{start}.{count}")
@@ -95,9 +107,13 @@ def _load_feed(firm: Firm, feed: str, after_write: BatchHook | None) -> DataFram
         "source_table string, batch_start date, rows_received bigint",
     )
     figures = ["rows_stored", "min_id", "max_id"]
-    stored = _batch_figures(table.read(), key).toDF("batch_start", *figures)
+    stored = _batch_figures(warehouse.read(target), key).toDF("batch_start", *figures)
     return received.join(stored, "batch_start", "left").select(*received.columns, *figures)
 
 
+def _batch_start() -> Column:
+    return F.trunc(F.to_date("RECORDED_AT"), "quarter")
+
+
 def _batch_figures(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy("BATCH_START").agg(F.count("*"), F.min(key), F.max(key))
+    return rows.groupBy(_batch_start()).agg(F.count("*"), F.min(key), F.max(key))

@@ -3,19 +3,14 @@
 import logging
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hourbook import policy
 from hourbook.operators.frames import fixed_rows
 from hourbook.operators.joins import stack
 from hourbook.sources.firm import Firm, Source
-from hourbook.sources.warehouse import (
-    Warehouse,
-    to_warehouse_form,
-    warehouse_name,
-    warehouse_schema,
-)
+from hourbook.sources.warehouse import Warehouse, to_warehouse_form, warehouse_name
 
 logger = logging.getLogger(__name__)
 
@@ -26,6 +21,10 @@ _LOOKUPS = {
     "TITLE": ("TITLE_LEVEL int, TITLE_NAME string", policy.TITLES),
     "BUSINESS_UNIT": ("UNIT_CODE int, UNIT_NAME string", policy.UNITS),
 }
+_AUDIT = (
+    "source_table string, target_table string, load_status string, rows_loaded bigint,"
+    " distinct_keys bigint, null_cells bigint"
+)
 
 
 def source_inventory(
@@ -51,14 +50,15 @@ def warehouse_setup(
     """Create whatever is missing of the warehouse, and list its columns as it reports them.
 
     Existing tables keep their rows, and the title and unit lookups get only the rows they lack.
+    Nothing is created if a source table lacks a declared column or stores it as another type.
     """
     firm = Firm(spark, source, output)
     tables = _tables_to_load(firm, exclude)
-    warehouse = _with_tables(firm, database, tables)
+    for table in tables:
+        firm.check_schema(table)
+    warehouse = Warehouse.of(firm, database, tables)
     for name, (fields, labels) in _LOOKUPS.items():
-        rows = fixed_rows(spark, labels.items(), fields)
-        warehouse.create_table(name, rows.schema)
-        warehouse.insert(name, rows.join(warehouse.read(name), rows.columns[0], "left_anti"))
+        warehouse.seed(name, fixed_rows(spark, labels.items(), fields))
     columns = [
         (name, column.upper(), number, data_type)
         for name in [*map(warehouse_name, tables), *_LOOKUPS]
@@ -82,19 +82,21 @@ def warehouse_load(
     Tables load one after another, and the first failure stops the load. Empty ones are skipped
     with a warning. With ``replace``, each target is overwritten instead of appended to.
     """
-    firm = Firm(spark, source, output)
-    inventory = source_inventory(spark, source, exclude).collect()
-    warehouse = _with_tables(firm, database, [entry.source_table for entry in inventory])
+    original = Firm(spark, source)
+    tables = _tables_to_load(original, exclude)
+    warehouse = Warehouse.of(Firm(spark, source, output), database, tables)
     audits = []
-    for table, target, row_count, is_empty in inventory:
-        if is_empty:
+    for table in tables:
+        rows, target = to_warehouse_form(original.read(table), table), warehouse_name(table)
+        if is_empty := rows.isEmpty():
             logger.warning("Skipping %s: it has no rows.", table)
         if replace or not is_empty:
-            rows = to_warehouse_form(Firm(spark, source).read(table), table)
-            warehouse.insert(target, rows, replace)
-            logger.info("Loaded %d rows into %s.", row_count, target)
+            written = Observation()
+            warehouse.insert(target, rows.observe(written, F.count("*").alias("rows")), replace)
+            logger.info("Loaded %d rows into %s.", written.get.get("rows", 0), target)
         audits.append(_audit(warehouse.read(target), table, "skipped" if is_empty else "loaded"))
-    return stack(audits)
+    # One row per table is kept, so that using the result does not scan the warehouse again.
+    return fixed_rows(spark, stack(audits).collect(), _AUDIT)
 
 
 def _tables_to_load(firm: Firm, exclude: Collection[str]) -> list[str]:
@@ -104,14 +106,6 @@ def _tables_to_load(firm: Firm, exclude: Collection[str]) -> list[str]:
     return tables
 
 
-def _with_tables(firm: Firm, database: str | None, tables: list[str]) -> Warehouse:
-    warehouse = Warehouse(firm.spark, firm.path("warehouse"), database)
-    warehouse.create_database()
-    for table in tables:
-        warehouse.create_table(warehouse_name(table), warehouse_schema(table))
-    return warehouse
-
-
 def _labels(table: str) -> list[str]:
     return [f"'{table}' as source_table", f"'{warehouse_name(table)}' as target_table"]
 

@@ -57,6 +57,7 @@ GROWTH_RATES = {
     2024: D("-0.06"),
 }
 PLANNED_GROWTH = D("0.25")
+LATER_PROJECT_GROWTH = D("0.05")
 UNIT_SHARES = {1: D("0.6"), 2: D("0.1"), 3: D("0.2"), 4: D("0.1")}
 UNIT_OPENING_HIRES = {3: 400, 4: 800, 2: 200}
 
@@ -83,9 +84,11 @@ FALL = (9, 10, 11)
 OFF_SEASON = (1, 2, 6, 7, 8, 12)
 SEASON_SHARES = {SPRING: 0.4, FALL: 0.4, OFF_SEASON: 0.2}
 
-# Workload: projects at a time and hours per day by title, and the standard hours.
+# Workload by title: projects at a time, the most hours in a day, and the least that a day on a
+# project should bring; and the standard hours.
 PROJECT_CAPS = {1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: 6}
 DAILY_HOUR_CAPS = {1: D("8"), 2: D("8"), 3: D("7"), 4: D("6"), 5: D("5.5"), 6: D("5")}
+LEAST_PROJECT_HOURS = {1: D("4"), 2: D("4"), 3: D("3"), 4: D("2.5"), 5: D("2"), 6: D("2")}
 HOURS_PER_DAY = 8
 HOURS_PER_MONTH = 160
 HOURS_PER_YEAR = 2080

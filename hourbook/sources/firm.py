@@ -1,16 +1,16 @@
 """Where a job finds the firm's tables and keeps its results."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hourbook.operators.frames import conform
-from hourbook.sources.schemas import SCHEMAS, primary_key, working_schema
+from hourbook.operators.frames import conform, no_rows
+from hourbook.sources.schemas import ALL_SCHEMAS, SCHEMAS, primary_key, working_schema
 from hourbook.sources.storage import Folder, scratch_folder
-from hourbook.sources.tables import BatchLog, KeyedTable, write_table
+from hourbook.sources.tables import BatchLog, KeyedTable, LayeredTable, write_table
 
 Source = str | Mapping[str, DataFrame]
 
@@ -26,15 +26,23 @@ class Firm:
     The source is a folder of ``<table>.parquet`` files or folders, or a mapping from table names
     to DataFrames. It is never changed: a job that updates one of its tables writes a working copy
     to the output folder, and later jobs with the same output folder read that copy. Without an
-    output folder, results go to a new one under ``spark.checkpoint.dir``.
+    output folder, results go to a new one under ``spark.checkpoint.dir``. The ``optional`` tables
+    count as empty if the source lacks them.
     """
 
-    def __init__(self, spark: SparkSession, source: Source, output: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: Source,
+        output: str | None = None,
+        optional: Collection[str] = (),
+    ):
         if output and str(output).rstrip("/") == str(source).rstrip("/"):
             raise ValueError("The output folder must not be the source folder.")
         self.spark = spark
         self._source = source
         self._output = output
+        self._optional = optional
         self._copies: dict[str, KeyedTable] = {}
 
     @cached_property
@@ -54,8 +62,24 @@ class Firm:
         """One of the firm's tables, with the changes that were made to it in the output folder."""
         may_be_changed = self._output or name in self._copies
         if may_be_changed and self.working_copy(name).last_batch is not None:
-            return self.working_copy(name).read().select(*SCHEMAS[name].names)
-        return self._original(name)
+            return self.working_copy(name).read().select(*ALL_SCHEMAS[name].names)
+        return self.original(name)
+
+    def check_schema(self, name: str) -> None:
+        """Fail if a source table lacks a declared column, or stores one as another type."""
+        if isinstance(self._source, Mapping):
+            stored = self._source[name]
+        else:
+            stored = self.spark.read.parquet(f"{self._source}/{name}.parquet")
+        found = {column.lower(): kind for column, kind in stored.dtypes}
+        declared = {field.name: field.dataType.simpleString() for field in ALL_SCHEMAS[name]}
+        faults = [
+            f"{column} is {found.get(column, 'missing')} instead of {kind}"
+            for column, kind in declared.items()
+            if found.get(column) != kind
+        ]
+        if faults:
+            raise ValueError(f"The source table {name} is not as declared: {'; '.join(faults)}.")
 
     def working_copy(self, name: str) -> KeyedTable:
         """One of the firm's tables, with its derived columns, for changing it."""
@@ -66,7 +90,7 @@ class Firm:
                 self.path(f"{name}.parquet"),
                 schema,
                 [primary_key(name)],
-                initial=conform(self._original(name), schema),
+                initial=conform(self.original(name), schema),
             )
         return self._copies[name]
 
@@ -80,11 +104,15 @@ class Firm:
         """A table of the job's own that it keeps up to date from run to run."""
         return KeyedTable(self.spark, self.path(f"{name}.parquet"), schema, keys, partition_by)
 
-    def batch_log(
-        self, name: str, schema: StructType | str, partition_by: str | None = None
-    ) -> BatchLog:
+    def layered_table(
+        self, name: str, schema: StructType | str, keys: Sequence[str], totals: Sequence[Column]
+    ) -> LayeredTable:
+        """A table of a stream's own, in which ``totals`` combine what the batches say of a key."""
+        return LayeredTable(self.spark, self.path(name), schema, keys, totals)
+
+    def batch_log(self, name: str, schema: StructType | str) -> BatchLog:
         """A table of the job's own to which every batch adds rows."""
-        return BatchLog(self.spark, self.path(f"{name}.parquet"), schema, partition_by)
+        return BatchLog(self.spark, self.path(f"{name}.parquet"), schema)
 
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace a result table and return its stored rows."""
@@ -99,7 +127,11 @@ class Firm:
         """Where something of the given name belongs in the output folder."""
         return f"{self.output}/{name}"
 
-    def _original(self, name: str) -> DataFrame:
+    def original(self, name: str) -> DataFrame:
+        """One of the firm's tables as the source holds it, whatever was changed since."""
+        schema = ALL_SCHEMAS[name]
+        if name in self._optional and name not in self.table_names():
+            return no_rows(self.spark, schema)
         if isinstance(self._source, Mapping):
-            return conform(self._source[name], SCHEMAS[name])
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self._source}/{name}.parquet")
+            return conform(self._source[name], schema)
+        return self.spark.read.schema(schema).parquet(f"{self._source}/{name}.parquet")

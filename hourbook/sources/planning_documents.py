@@ -18,18 +18,26 @@ DOCUMENT_SCHEMA = """struct<
         Category: variant, IsBillable: variant, Date: variant>>
 >"""
 
+# A variant holds 128 MB at most, which shorter texts than this cannot reach.
+LARGE_DOCUMENT_BYTES = 16 << 20
+
 
 def parse_documents(documents: DataFrame) -> DataFrame:
     """Add ``parse_status`` (ok, invalid or missing) and the fields of ``DOCUMENT_SCHEMA``.
 
     Spark's JSON readers stop after the first value and overlook whatever follows it. So the text
     is parsed inside an array, followed by its own hash: only if it is exactly one value does the
-    hash turn up as the second element.
+    hash turn up as the second element. A document that is JSON but too large to parse fails the
+    job, since calling it invalid would silently lose its team and expenses.
     """
     # JSON allows an object to repeat a name, and the last one counts.
     documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64("custom_data")
     sealed = F.try_parse_json(F.concat(F.lit("["), "custom_data", F.lit(","), seal, F.lit("]")))
+    is_large = F.octet_length("custom_data") > LARGE_DOCUMENT_BYTES
+    is_json = F.json_object_keys("custom_data").isNotNull()
+    complaint = F.format_string("The document of project %d is too large to parse.", "project_id")
+    sealed = F.coalesce(sealed, F.when(is_large & is_json, F.raise_error(complaint)))
     is_object = F.col("custom_data").rlike(r"\A\s*\{") & (
         F.try_variant_get("sealed", "$[1]", "bigint") == seal
     )

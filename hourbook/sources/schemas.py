@@ -120,6 +120,11 @@ SCHEMAS = {
     ),
 }
 
+# Clients are kept apart from the books: general loads and audits leave them out.
+ALL_SCHEMAS = SCHEMAS | {
+    "client": _table(client_id=_ID, client_name=_TEXT, location_code=_INT, phone=_TEXT, email=_TEXT)
+}
+
 # The feeds that may send a row again, as an exact copy. In all other tables a key occurs once.
 REDELIVERED = ("staff_event", "survey_answer")
 
@@ -132,9 +137,9 @@ _DERIVED = {
 
 def working_schema(table: str) -> StructType:
     """A table's own columns, followed by those that the jobs derive."""
-    return StructType([*SCHEMAS[table], *_DERIVED.get(table, [])])
+    return StructType([*ALL_SCHEMAS[table], *_DERIVED.get(table, [])])
 
 
 def primary_key(table: str) -> str:
     """The name of a table's key."""
-    return SCHEMAS[table].names[0]
+    return ALL_SCHEMAS[table].names[0]

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +41,17 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, written.get.get("rows", 0)
 
 
+@contextmanager
+def held(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but only for the block, so that an endless stream piles nothing up."""
+    path = scratch_folder(rows.sparkSession, "step")
+    try:
+        rows.write.parquet(path)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(path)
+    finally:
+        Folder(rows.sparkSession, path).remove_own()
+
+
 class Folder:
     """A folder on any file system that Spark can read."""
 
@@ -63,6 +76,20 @@ class Folder:
         """Create an empty file. It has no content that a crash could leave half written."""
         self._files.createNewFile(self._path_of(self._path, name))
 
+    def create(self) -> None:
+        self._files.mkdirs(self._path)
+
+    def take_parts_from(self, staging: "Folder") -> None:
+        """Move in the data files of a staging folder. Called again, it moves those still left."""
+        for name in staging.names():
+            places = self._path_of(staging._path, name), self._path_of(self._path, name)
+            if name.startswith("part-") and not self._files.rename(*places):
+                raise OSError(f"Could not move {name} into {self._path.toString()}.")
+
+    def remove_own(self) -> None:
+        """Only for a folder that the caller has just made for itself."""
+        self._files.delete(self._path, True)
+
     def remove_at_exit(self) -> None:
         """Only for a folder that this application has just made for itself."""
         self._files.deleteOnExit(self._path)

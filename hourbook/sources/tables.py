@@ -1,6 +1,6 @@
 """Parquet tables that can be replaced, or updated by key exactly once per batch."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from hourbook.operators.frames import conform, no_rows, with_changes
 from hourbook.sources.storage import Folder
 
+_LAYERS_PER_MERGE = 16
+
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace a table and return its stored rows."""
@@ -44,21 +46,14 @@ class BatchLog:
     A batch that is written again replaces its own folder, so replays add nothing twice.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        partition_by: str | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._spark = spark
         self._path = path
-        self._partition_by = partition_by
 
-    def write(self, rows: DataFrame, batch: int) -> None:
-        folder = f"{self._path}/batch_id={batch}"
-        _overwrite(conform(rows, self.schema), folder, self._partition_by, keep_others=False)
+    def write(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Write a batch and return its stored rows."""
+        return write_table(conform(rows, self.schema), f"{self._path}/batch_id={batch}")
 
     def read(self) -> DataFrame:
         """All rows, each with the ``batch_id`` that brought it."""
@@ -68,6 +63,75 @@ class BatchLog:
         return no_rows(self._spark, schema)
 
 
+class LayeredTable:
+    """A table with one row per key, to which a stream adds at the cost of each batch alone.
+
+    A batch is written as a layer, and reading combines the layers by the aggregates ``totals``.
+    Every 16th layer of a size absorbs the 15 before it, so few are ever live, and a row is
+    rewritten only each time that the number of batches grows sixteenfold.
+
+    Which folders are live follows from that number, like its digits. A batch only overwrites a
+    folder that is not live, and then counts itself by one marker, so a crash leaves no half of it.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        totals: Sequence[Column],
+    ):
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._spark = spark
+        self._path = path
+        self._keys = list(keys)
+        self._totals = totals
+        self._log = Folder(spark, f"{path}.log")
+        self._batches = sum(name.startswith("done-") for name in self._log.names())
+
+    def has_applied(self, batch: int) -> bool:
+        return batch < self._batches
+
+    def add(self, changes: DataFrame, batch: int) -> None:
+        """Add a batch unless it is in the table. Batches count from 0, without gaps."""
+        if self.has_applied(batch):
+            return
+        if batch > self._batches:
+            raise ValueError(f"{self._path} lacks batch {self._batches}; its checkpoint is ahead.")
+        live = _live_layers(batch + 1)
+        absorbed = self._rows([layer for layer in _live_layers(batch) if layer not in live])
+        merged = self._combine(conform(changes, self.schema).unionByName(absorbed))
+        # Sorted files let a reader skip the keys that it does not want.
+        write_table(merged.sortWithinPartitions(*self._keys), f"{self._path}/{live[-1]}")
+        self._log.mark(f"done-{batch}")
+        self._batches += 1
+
+    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows. ``narrow`` may leave out keys before the layers are combined."""
+        layers = _live_layers(self._batches)
+        rows = narrow(self._rows(layers)) if narrow else self._rows(layers)
+        return self._combine(rows) if len(layers) > 1 else rows
+
+    def _rows(self, layers: list[str]) -> DataFrame:
+        if not layers:
+            return no_rows(self._spark, self.schema)
+        reader = self._spark.read.schema(self.schema)
+        return reader.parquet(*(f"{self._path}/{layer}" for layer in layers))
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        return conform(rows.groupBy(*self._keys).agg(*self._totals), self.schema)
+
+
+def _live_layers(batches: int) -> list[str]:
+    """The folders that hold the first so many batches, oldest first."""
+    layers, level = [], 0
+    while batches:
+        batches, digit = divmod(batches, _LAYERS_PER_MERGE)
+        layers, level = [f"layer-{level}-{slot}" for slot in range(digit)] + layers, level + 1
+    return layers
+
+
 class KeyedTable:
     """A plain Parquet table with one row per key, changed in numbered batches by one writer.
 
@@ -75,7 +139,8 @@ class KeyedTable:
     the table is overwritten, and a marker records that it is done. So a batch that comes again
     is skipped, and one that was cut off halfway is finished from the saved result.
 
-    Until its first batch the table reads as ``initial``, or as empty.
+    Until its first batch the table reads as ``initial``, or as empty. If it is ``shared`` with
+    loads that append to its folder by themselves, it always reads as what the folder holds.
     """
 
     def __init__(
@@ -86,6 +151,7 @@ class KeyedTable:
         keys: Sequence[str],
         partition_by: str | None = None,
         initial: DataFrame | None = None,
+        shared: bool = False,
     ):
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._spark = spark
@@ -97,13 +163,18 @@ class KeyedTable:
         self._saved = f"{path}.log/saved"
         markers = [name.split("-") for name in self._log.names() if "-" in name]
         self.last_batch = max((int(n) for kind, n in markers if kind == "done"), default=None)
-        begun = max((int(n) for kind, n in markers if kind == "saved"), default=None)
-        # The table may be half overwritten until a batch that was cut off is finished.
-        if begun is not None and not self.has_applied(begun):
+        if shared and self.last_batch is None:
+            Folder(spark, path).create()
+            self.last_batch = -1
+        # The table may be half changed until a batch that was cut off is finished.
+        begun = self._next_batch()
+        if ["saved", str(begun)] in markers:
             self._publish(read_table(spark, self._saved, self.schema), begun)
+        elif ["staged", str(begun)] in markers:
+            self.append_staged()
 
     def has_applied(self, batch: int) -> bool:
-        """Whether the batch is in the table. Batch numbers only ever rise."""
+        """Whether the batch is in the table. Batches count from 0, without gaps."""
         return self.last_batch is not None and batch <= self.last_batch
 
     def read(self) -> DataFrame:
@@ -118,56 +189,54 @@ class KeyedTable:
         touched = rows.agg(F.collect_set(self._partition_by)).first()[0]
         return self.read().where(F.col(self._partition_by).isin(touched))
 
-    def upsert(self, changes: DataFrame, batch: int | None = None) -> None:
+    def upsert(self, changes: DataFrame) -> None:
         """Replace the rows that have the keys of ``changes``, and insert the other changes."""
-        if batch is None or not self.has_applied(batch):
-            kept = self.read_near(changes).join(changes, self._keys, "left_anti")
-            self._apply(kept.unionByName(conform(changes, self.schema)), batch)
-
-    def upsert_partition(self, changes: DataFrame, value: object) -> None:
-        """Upsert changes that all fall into one partition. A new one is simply written."""
-        partition = f"{self._partition_by}={value}"
-        if Folder(self._spark, self._path).has(partition):
-            self.upsert(changes)
-        else:
-            rows = conform(changes, self.schema).drop(self._partition_by)
-            rows.write.parquet(f"{self._path}/{partition}")
-            self._finish(self._next_batch())
+        kept = self.read_near(changes).join(changes, self._keys, "left_anti")
+        self.rewrite(kept.unionByName(conform(changes, self.schema)))
 
     def update(self, changes: DataFrame) -> None:
         """Set the columns that ``changes`` has, on the rows with its keys; leave all else."""
         self.rewrite(with_changes(self.read_near(changes), changes, self._keys))
 
-    def accumulate(self, changes: DataFrame, totals: Sequence[Column], batch: int) -> None:
+    def accumulate(
+        self, changes: DataFrame, totals: Sequence[Column], batch: int | None = None
+    ) -> None:
         """Combine ``changes`` with the stored rows of their keys by the aggregates ``totals``."""
-        if not self.has_applied(batch):
+        if batch is None or not self.has_applied(batch):
             both = self.read_near(changes).unionByName(conform(changes, self.schema))
             keys = dict.fromkeys(filter(None, [*self._keys, self._partition_by]))
-            self._apply(both.groupBy(*keys).agg(*totals), batch)
+            self.rewrite(both.groupBy(*keys).agg(*totals))
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows with new keys, without rewriting those already stored."""
-        rows = conform(rows, self.schema)
-        if self.last_batch is None:
-            self.rewrite(self.read().unionByName(rows))
+        """Add rows with new keys, all or none. A stored, unpartitioned table is not rewritten."""
+        if self.last_batch is None or self._partition_by:
+            self.rewrite(self.read_near(rows).unionByName(conform(rows, self.schema)))
         else:
-            rows.write.parquet(self._path, mode="append", partitionBy=self._partition_by)
+            self.stage(rows)
+            self.append_staged()
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """The first half of an append: write the rows beside the table, and return them."""
+        return write_table(conform(rows, self.schema), self._saved)
+
+    def append_staged(self) -> None:
+        """The second half: move their files in. If cut off, the next opening completes it."""
+        batch = self._next_batch()
+        self._log.mark(f"staged-{batch}")
+        Folder(self._spark, self._path).take_parts_from(Folder(self._spark, self._saved))
+        self._finish(batch)
 
     def rewrite(self, rows: DataFrame) -> None:
         """Replace the partitions into which ``rows`` fall. The rows may derive from the table."""
-        self._apply(rows, None)
-
-    def _next_batch(self) -> int:
-        return 0 if self.last_batch is None else self.last_batch + 1
-
-    def _apply(self, rows: DataFrame, batch: int | None) -> None:
-        batch = self._next_batch() if batch is None else batch
-        rows = conform(rows, self.schema)
+        rows, batch = conform(rows, self.schema), self._next_batch()
         if Folder(self._spark, self._path).exists():
             rows = write_table(rows, self._saved)
             self._log.mark(f"saved-{batch}")
         self._publish(rows, batch)
 
+    def _next_batch(self) -> int:
+        return 0 if self.last_batch is None else self.last_batch + 1
+
     def _publish(self, rows: DataFrame, batch: int) -> None:
         _overwrite(rows, self._path, self._partition_by, keep_others=self.last_batch is not None)
         self._finish(batch)

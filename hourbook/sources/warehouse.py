@@ -1,12 +1,15 @@
 """The warehouse: a database in the session's catalog, and its naming conventions."""
 
 import hashlib
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, IntegerType, StructType
 
 from hourbook.operators.frames import conform
-from hourbook.sources.schemas import SCHEMAS
+from hourbook.sources.firm import Firm
+from hourbook.sources.schemas import ALL_SCHEMAS
+from hourbook.sources.tables import KeyedTable
 
 # Tables whose warehouse name is not simply their own in upper case.
 _RENAMED = {
@@ -24,7 +27,7 @@ def warehouse_name(table: str) -> str:
 def warehouse_schema(table: str) -> StructType:
     """The table's columns under upper-case names, with integers in place of booleans."""
     schema = StructType()
-    for field in SCHEMAS[table]:
+    for field in ALL_SCHEMAS[table]:
         is_boolean = field.dataType == BooleanType()
         schema.add(field.name.upper(), IntegerType() if is_boolean else field.dataType)
     return schema
@@ -47,6 +50,15 @@ class Warehouse:
         self._location = location
         self.database = database or f"hourbook_{hashlib.sha256(location.encode()).hexdigest()[:12]}"
 
+    @classmethod
+    def of(cls, firm: Firm, database: str | None, tables: Iterable[str]) -> "Warehouse":
+        """The one warehouse of an output folder, with at least the given tables of the firm."""
+        warehouse = cls(firm.spark, firm.path("warehouse"), database)
+        warehouse.create_database()
+        for table in tables:
+            warehouse.create_table(warehouse_name(table), warehouse_schema(table))
+        return warehouse
+
     def create_database(self) -> None:
         location = self._location.replace("\\", "\\\\").replace("'", "\\'")
         self._spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{location}'")
@@ -57,9 +69,38 @@ class Warehouse:
             path = f"{self._location}/{name}"
             self._spark.catalog.createTable(self._full_name(name), path, "parquet", schema)
 
+    def seed(self, name: str, rows: DataFrame) -> None:
+        """Create a lookup unless it exists, and add the rows whose first column it lacks."""
+        self.create_table(name, rows.schema)
+        self.insert(name, rows.join(self.read(name), rows.columns[0], "left_anti"))
+
     def read(self, name: str) -> DataFrame:
+        self.refresh(name)
         return self._spark.table(self._full_name(name))
 
+    def refresh(self, name: str) -> None:
+        """Let the catalog see what was changed through ``keyed_table``."""
+        self._spark.catalog.refreshTable(self._full_name(name))
+
+    def keyed_table(self, name: str) -> KeyedTable:
+        """A table's files, for changes by its first column that a crash cannot leave half done."""
+        schema, path = self.read(name).schema, f"{self._location}/{name}"
+        return KeyedTable(self._spark, path, schema, schema.names[:1], shared=True)
+
+    def upsert(self, name: str, rows: DataFrame, within: Column | None = None) -> None:
+        """Make a table hold exactly the given row for each of their keys, and keep its others.
+
+        New rows are appended; the table is rewritten only if a stored row has to change. ``within``
+        is a condition that all the keys meet, by which the comparison can skip most files.
+        """
+        table, key = self.keyed_table(name), rows.columns[0]
+        stored = table.read() if within is None else table.read().where(within)
+        if stored.join(rows, key, "left_semi").exceptAll(rows).isEmpty():
+            table.append(rows.join(stored, key, "left_anti"))
+        else:
+            table.upsert(rows)
+        self.refresh(name)
+
     def insert(self, name: str, rows: DataFrame, replace: bool = False) -> None:
         """Append the rows to a table or, with ``replace``, put them in place of its own."""
         rows.write.insertInto(self._full_name(name), overwrite=replace)

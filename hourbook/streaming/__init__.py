@@ -1,8 +1,7 @@
 """Structured Streaming jobs that keep tables current as new files arrive in a source folder.
 
-Each job picks up from its checkpoint in the output folder. But for ``stream_settled_hours``, a
-result does not depend on how the rows were cut into batches or in which order they came. That
-rules out watermarks, which drop rows by order of arrival. Sums that grow with the timesheet
-therefore live in the output tables, partitioned so that a batch rewrites little, and not in a
-state store that could never be trimmed.
+Each job picks up from its checkpoint in the output folder. A result does not depend on how the
+rows were cut into batches. That rules out Spark's watermarks, which drop rows by order of arrival.
+Sums that grow with the data therefore live in layered output tables, to which a batch adds only
+its own rows, and not in a state store that could never be trimmed.
 """

@@ -1,33 +1,33 @@
 """Hours per day, per month and per deliverable, kept current from the timesheet stream."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbook import policy
 from hourbook.functions.columns import present
 from hourbook.functions.dates import month_of
-from hourbook.functions.exact import hours
-from hourbook.operators.joins import stack
+from hourbook.functions.exact import sum_hours
+from hourbook.operators.joins import narrowing_to, stack
 from hourbook.plans.projects.progress import deliverable_states, hours_by_day
 from hourbook.plans.timesheets.reports import complete_lines, non_billable_hours
 from hourbook.policy import HOURS_PER_MONTH
 from hourbook.sources.firm import Firm
 from hourbook.sources.schemas import SCHEMAS
-from hourbook.sources.storage import materialize
-from hourbook.streaming.runner import CATCH_UP, Pace, finish, id_range, read_stream, start
+from hourbook.sources.storage import held
+from hourbook.sources.tables import LayeredTable
+from hourbook.streaming.runner import CATCH_UP, Pace, finish, latest, read_stream, start
 
 _DAILY_HOURS = """
     consultant_id string, work_date date, total_hours decimal(18,1), line_count bigint,
-    last_recorded_at timestamp_ntz, month_start date
+    last_recorded_at timestamp_ntz
 """
 _MONTHLY_REPORT = """
-    consultant_id string, month_start date, payment_count bigint, project_hours decimal(18,1),
-    non_billable_hours decimal(18,1)
+    consultant_id string, month_start date, payment_count bigint, project_hours decimal(18,1)
 """
-_DELIVERABLE_DAYS = "deliverable_id bigint, work_date date, day_hours decimal(18,1), id_range int"
+_DELIVERABLE_DAYS = "deliverable_id bigint, work_date date, day_hours decimal(18,1)"
 _DELIVERABLE_STATE = """
     deliverable_id bigint, actual_hours decimal(18,1), deliverable_status string,
-    actual_start_date date, reached_date date, id_range int
+    actual_start_date date, reached_date date, batch_id bigint
 """
 _STATUS_CHANGES = """
     deliverable_id bigint, previous_status string, deliverable_status string,
@@ -45,34 +45,18 @@ def stream_daily_hours(
     """Keep ``daily_hours`` per consultant current.
 
     A line recorded more than ``grace_days`` after its work date goes to ``late_lines`` instead.
-    That also means that a batch of fresh arrivals touches only the last months of the table.
     """
     firm = Firm(spark, source, output)
-    totals = firm.keyed_table(
-        "daily_hours", _DAILY_HOURS, ["consultant_id", "work_date"], "month_start"
-    )
+    totals = daily_totals(firm, "daily_hours")
     late_lines = firm.batch_log("late_lines", SCHEMAS["timesheet"])
-    is_late = F.datediff(F.to_date("recorded_at"), "work_date") > grace_days
-    sums = [
-        F.sum("total_hours").alias("total_hours"),
-        F.sum("line_count").alias("line_count"),
-        F.max("last_recorded_at").alias("last_recorded_at"),
-    ]
 
     def process(lines: DataFrame, batch: int) -> None:
-        late_lines.write(lines.where(is_late), batch)
-        counted = lines.where(~is_late).selectExpr(
-            "consultant_id",
-            "work_date",
-            "hours_worked as total_hours",
-            "1 as line_count",
-            "recorded_at as last_recorded_at",
-        )
-        totals.accumulate(counted.withColumn("month_start", month_of("work_date")), sums, batch)
+        late_lines.write(lines.where(is_too_late(grace_days)), batch)
+        totals.add(as_daily_totals(lines.where(~is_too_late(grace_days))), batch)
 
     stream = complete_lines(read_stream(spark, source, "timesheet", pace))
     finish(start(stream, process, firm.path("checkpoints/daily_hours"), pace))
-    return totals.read().drop("month_start")
+    return totals.read()
 
 
 def stream_monthly_non_billable(
@@ -89,17 +73,16 @@ def stream_monthly_non_billable(
     """
     firm = Firm(spark, source, output)
     key = ["consultant_id", "month_start"]
-    report = firm.keyed_table("monthly_non_billable", _MONTHLY_REPORT, key, "month_start")
     sums = [
         F.zeroifnull(F.sum("payment_count")).alias("payment_count"),
-        hours(F.sum("project_hours")).alias("project_hours"),
-        non_billable_hours(F.sum("project_hours"), hours_per_month).alias("non_billable_hours"),
+        sum_hours("project_hours").alias("project_hours"),
     ]
+    report = firm.layered_table("monthly_non_billable", _MONTHLY_REPORT, key, sums)
 
     def process(entries: DataFrame, batch: int) -> None:
         months = entries.groupBy(*key).agg(*sums)
         known = months.join(firm.read("consultant").select("consultant_id"), "consultant_id")
-        report.accumulate(known, sums, batch)
+        report.add(known, batch)
 
     payments = read_stream(spark, source, "payroll", pace).selectExpr(
         "consultant_id", "effective_date as day", "1 as payment_count"
@@ -110,7 +93,8 @@ def stream_monthly_non_billable(
     dated = stack([payments, lines]).where(present("day"))
     stream = dated.withColumn("month_start", month_of("day"))
     finish(start(stream, process, firm.path("checkpoints/monthly_non_billable"), pace))
-    return report.read().where("payment_count > 0")
+    idle = non_billable_hours("project_hours", hours_per_month)
+    return report.read().where("payment_count > 0").withColumn("non_billable_hours", idle)
 
 
 def stream_burn_up(
@@ -124,27 +108,48 @@ def stream_burn_up(
     """
     firm = Firm(spark, source, output)
     key = ["deliverable_id"]
-    days = firm.keyed_table("deliverable_days", _DELIVERABLE_DAYS, [*key, "work_date"], "id_range")
-    states = firm.keyed_table("burn_up", _DELIVERABLE_STATE, key, "id_range")
+    day_hours = [sum_hours("day_hours").alias("day_hours")]
+    days = firm.layered_table("deliverable_days", _DELIVERABLE_DAYS, [*key, "work_date"], day_hours)
+    state = latest("actual_hours", "deliverable_status", "actual_start_date", "reached_date")
+    states = firm.layered_table("burn_up", _DELIVERABLE_STATE, key, state)
     announcements = firm.batch_log("status_changes", _STATUS_CHANGES)
-    partition = id_range("deliverable_id").alias("id_range")
 
     def process(lines: DataFrame, batch: int) -> None:
         # The states change last, so a replay compares with the same ones and announces the same.
         if states.has_applied(batch):
             return
-        new_days = hours_by_day(lines).select("*", partition)
-        days.accumulate(new_days, [F.sum("day_hours").alias("day_hours")], batch)
-        touched = lines.select(*key, partition).distinct()
-        their_days = days.read_near(touched).join(touched, key, "left_semi")
-        current = materialize(
-            deliverable_states(firm.read("deliverable"), their_days, "inner").select("*", partition)
-        )
-        before = states.read_near(current).selectExpr(*key, "deliverable_status as previous_status")
-        compared = current.join(before, key, "left").fillna({"previous_status": policy.NOT_STARTED})
-        announcements.write(compared.where("previous_status != deliverable_status"), batch)
-        states.upsert(current, batch)
+        days.add(hours_by_day(lines), batch)
+        touched = lines.select(*key).distinct()
+        narrow = narrowing_to(touched, *key)
+        deliverables = narrow(firm.read("deliverable")).join(touched, key, "left_semi")
+        before = states.read(narrow).selectExpr(*key, "deliverable_status as previous_status")
+        judged = deliverable_states(deliverables, days.read(narrow), "inner")
+        compared = judged.join(before, key, "left").fillna({"previous_status": policy.NOT_STARTED})
+        with held(compared.withColumn("batch_id", F.lit(batch))) as current:
+            announcements.write(current.where("previous_status != deliverable_status"), batch)
+            states.add(current, batch)
 
     stream = read_stream(spark, source, "timesheet", pace).select(*key, "work_date", "hours_worked")
     finish(start(stream, process, firm.path("checkpoints/burn_up"), pace))
-    return states.read().drop("id_range")
+    return states.read().drop("batch_id")
+
+
+def daily_totals(firm: Firm, name: str) -> LayeredTable:
+    """A table of hours per person and day, which takes rows of ``as_daily_totals``."""
+    sums = [
+        sum_hours("total_hours").alias("total_hours"),
+        F.sum("line_count").alias("line_count"),
+        F.max("last_recorded_at").alias("last_recorded_at"),
+    ]
+    return firm.layered_table(name, _DAILY_HOURS, ["work_date", "consultant_id"], sums)
+
+
+def as_daily_totals(lines: DataFrame) -> DataFrame:
+    """Each line as a total of its own."""
+    names = {"hours_worked": "total_hours", "recorded_at": "last_recorded_at"}
+    return lines.withColumnsRenamed(names).withColumn("line_count", F.lit(1))
+
+
+def is_too_late(grace_days: int) -> Column:
+    """Whether a line was recorded more than so many days after its work date."""
+    return F.datediff(F.to_date("recorded_at"), "work_date") > grace_days

@@ -1,67 +1,86 @@
-"""Taking arriving timesheet files into a clean table, exactly once."""
+"""Taking arriving timesheet files into the warehouse, exactly once."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbook.functions.columns import present
-from hourbook.functions.dates import month_of, year_month
+from hourbook.functions.dates import year_month
 from hourbook.functions.exact import sum_hours
-from hourbook.operators.joins import stack
-from hourbook.plans.quality.validation import LINE_CONTENT, with_unusable_reason
+from hourbook.operators.joins import lookup, stack
+from hourbook.plans.quality.validation import LINE_CONTENT, unknown_parties, with_reasons
 from hourbook.sources.firm import Firm
 from hourbook.sources.schemas import SCHEMAS
+from hourbook.sources.storage import held
+from hourbook.sources.warehouse import Warehouse, to_warehouse_form, warehouse_name
 from hourbook.streaming.runner import CATCH_UP, Pace, finish, read_stream, start
 
+_RECEIPTS = """
+    work_month string, received_lines bigint, stored_lines bigint, stored_hours decimal(18,1),
+    quarantined_lines bigint
+"""
+
 
 def stream_timesheet_ingest(
-    spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    pace: Pace = CATCH_UP,
+    database: str | None = None,
 ) -> DataFrame:
-    """Append good lines to ``ingested_timesheet``, once each, and bad ones to a quarantine.
+    """Append good lines to the warehouse's timesheet, once each, and bad ones to a quarantine.
 
-    A double entry may come any time after the first, but always has the same work date. So each
-    batch is checked against just those months of the table that it has lines for. Bad lines go to
-    ``quarantined_timesheet`` with a reason. Returns what became of each work month's lines.
+    A good line is dropped if the table holds an equal one, whichever load brought it and however
+    long ago. Bad lines go to ``quarantined_timesheet`` with a reason. Returns what became of each
+    work month's lines, the stored ones counted in the very files that went into the table.
     """
     firm = Firm(spark, source, output)
-    line = f"{SCHEMAS['timesheet'].toDDL()}, month_start date"
-    table = firm.batch_log("ingested_timesheet", line, "month_start")
-    quarantine = firm.batch_log("quarantined_timesheet", f"{line}, reject_reason string")
-    receipts = firm.batch_log("received_lines", "month_start date, received bigint")
-    first_entry = [
-        F.min("timesheet_id").alias("timesheet_id"),
-        F.min_by("recorded_at", "timesheet_id").alias("recorded_at"),
-    ]
+    line, target = SCHEMAS["timesheet"], warehouse_name("timesheet")
+    warehouse = Warehouse.of(firm, database, ["timesheet"])
+    table = warehouse.keyed_table(target)
+    quarantine = firm.batch_log("quarantined_timesheet", f"{line.toDDL()}, reject_reason string")
+    counts = ("received_lines", "stored_lines", "quarantined_lines")
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in counts]
+    sums.append(sum_hours("stored_hours").alias("stored_hours"))
+    receipts = firm.layered_table("ingest_receipts", _RECEIPTS, ["work_month"], sums)
 
     def process(lines: DataFrame, batch: int) -> None:
-        receipts.write(lines.groupBy("month_start").agg(F.count("*").alias("received")), batch)
-        this_batch = receipts.read().where(F.col("batch_id") == batch)
-        months = this_batch.agg(F.collect_set("month_start")).first()[0]
-        earlier = table.read().where(f"batch_id < {batch}").where(F.col("month_start").isin(months))
-
-        checked = with_unusable_reason(firm, lines)
-        quarantine.write(checked.where(present("reject_reason")), batch)
-        good = checked.where("reject_reason is null").groupBy(*LINE_CONTENT, "month_start")
-        table.write(good.agg(*first_entry).join(earlier, LINE_CONTENT, "left_anti"), batch)
+        with held(unknown_parties(firm, lines)) as unknown:
+            checked = with_reasons(lines, unknown)
+            rejected = quarantine.write(checked.where(present("reject_reason")), batch)
+            with held(_first_entries(checked.where("reject_reason is null"))) as good:
+                fresh = _not_yet_stored(good, table.read().toDF(*line.names))
+                staged = table.stage(to_warehouse_form(fresh, "timesheet")).toDF(*line.names)
+        outcomes = [
+            lines.selectExpr("work_date", "1 as received_lines"),
+            staged.selectExpr("work_date", "1 as stored_lines", "hours_worked as stored_hours"),
+            rejected.selectExpr("work_date", "1 as quarantined_lines"),
+        ]
+        # The receipt comes first. A replay keeps it, and finds its lines stored or appends them.
+        month = year_month("work_date", "undated")
+        receipts.add(stack(outcomes).withColumn("work_month", month), batch)
+        table.append_staged()
+        warehouse.refresh(target)
 
     stream = read_stream(spark, source, "timesheet", pace)
-    dated = stream.withColumn("month_start", month_of("work_date"))
-    finish(start(dated, process, firm.path("checkpoints/timesheet_ingest"), pace))
+    finish(start(stream, process, firm.path("checkpoints/timesheet_ingest"), pace))
+    dropped = F.expr("received_lines - stored_lines - quarantined_lines")
+    return receipts.read().withColumn("dropped_lines", dropped).drop("received_lines")
+
 
-    outcomes = [
-        receipts.read().select("month_start", "received"),
-        table.read().select("month_start", "hours_worked"),
-        quarantine.read().select("month_start", "reject_reason"),
-    ]
-    stored, quarantined = F.count("hours_worked"), F.count("reject_reason")
-    return (
-        stack(outcomes)
-        .groupBy("month_start")
-        .agg(
-            year_month("month_start", "undated").alias("work_month"),
-            stored.alias("stored_lines"),
-            sum_hours("hours_worked").alias("stored_hours"),
-            quarantined.alias("quarantined_lines"),
-            (F.sum("received") - stored - quarantined).alias("dropped_lines"),
-        )
-        .drop("month_start")
+def _first_entries(lines: DataFrame) -> DataFrame:
+    return lines.groupBy(*LINE_CONTENT).agg(
+        F.min("timesheet_id").alias("timesheet_id"),
+        F.min_by("recorded_at", "timesheet_id").alias("recorded_at"),
     )
+
+
+def _not_yet_stored(good: DataFrame, stored: DataFrame) -> DataFrame:
+    """The lines that the table lacks, sorted by day so that later batches can skip most of them.
+
+    Only the batch's own days are read. Their lines are matched against the batch first, which Spark
+    broadcasts if it is small, so that the stored side is not shuffled.
+    """
+    days = good.agg(F.collect_set("work_date")).first()[0]
+    same_days = stored.where(F.col("work_date").isin(days)).select(*LINE_CONTENT)
+    repeated = lookup(same_days, good.select(*LINE_CONTENT), LINE_CONTENT, "left_semi")
+    return good.join(repeated, LINE_CONTENT, "left_anti").sortWithinPartitions("work_date")

@@ -12,9 +12,12 @@ from hourbook.sources.schemas import SCHEMAS
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream runs: until it has caught up or, given ``every``, for good at that interval."""
+    """How a stream runs: until it has caught up or, given ``every``, for good at that interval.
 
-    files_per_batch: int = 2000
+    Without ``files_per_batch``, a batch takes all the files that are waiting.
+    """
+
+    files_per_batch: int | None = 2000
     every: str | None = None
 
 
@@ -23,34 +26,31 @@ CATCH_UP = Pace()
 
 def read_stream(spark: SparkSession, source: str, table: str, pace: Pace) -> DataFrame:
     """The files of a source table as they arrive, with the table's declared schema."""
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if pace.files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     # The braces make the path a pattern, which matches a single file as well as a folder.
-    reader = spark.readStream.option("maxFilesPerTrigger", pace.files_per_batch)
-    return reader.schema(SCHEMAS[table]).parquet(f"{source}/{{{table}.parquet}}")
+    return reader.parquet(f"{source}/{{{table}.parquet}}")
 
 
 def start(
-    stream: DataFrame,
-    process: Callable[[DataFrame, int], None],
-    checkpoint: str,
-    pace: Pace,
-    output_mode: str = "update",
+    stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str, pace: Pace
 ) -> StreamingQuery:
-    """Hand each batch's new or changed rows to ``process``, which must tolerate a replay."""
+    """Hand each batch's rows to ``process``, which must tolerate a replay."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(process).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(process).trigger(**trigger)
     return writer.start(checkpointLocation=checkpoint)
 
 
-def finish(*queries: StreamingQuery) -> None:
-    """Wait for the queries to end. If one fails, or the wait is interrupted, stop them all."""
+def finish(query: StreamingQuery) -> None:
+    """Wait for the query to end, and stop it if the wait is interrupted."""
     try:
-        while not all([query.awaitTermination(1) for query in queries]):
+        while not query.awaitTermination(1):
             pass
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()
 
 
-def id_range(unique_id: str) -> Column:
-    """One of at most 1,024 partitions. Recent ids, which most batches are about, share a few."""
-    return F.pmod(F.shiftright(unique_id, 20), F.lit(1024)).cast("int")
+def latest(*columns: str) -> list[Column]:
+    """Totals by which a layered table's row of the highest ``batch_id`` replaces the others."""
+    return [F.max_by(name, "batch_id").alias(name) for name in (*columns, "batch_id")]

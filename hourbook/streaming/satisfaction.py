@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourbook.operators.joins import lookup
+from hourbook.operators.joins import narrowing_to
 from hourbook.plans.clients.feedback import SURVEY, survey_score, surveys
 from hourbook.sources.firm import Firm
-from hourbook.sources.storage import materialize
-from hourbook.streaming.runner import CATCH_UP, Pace, finish, id_range, read_stream, start
+from hourbook.streaming.runner import CATCH_UP, Pace, finish, latest, read_stream, start
 
-_SURVEY_SCORES = "project_id bigint, response_id string, score decimal(2,1), id_range int"
+_SCALES = ("Q1", "Q2")
 _PROJECT_SCORES = """
     project_id bigint, survey_count bigint, mean_score double, lowest_score decimal(2,1),
-    id_range int
+    batch_id bigint
 """
 
 
@@ -21,31 +20,33 @@ def stream_survey_scores(
 ) -> DataFrame:
     """Pair each survey's two scale answers as they arrive, and keep ``project_scores`` current.
 
-    The stream's state holds the latest two answers of each survey. A revision can lower a score
-    or take it away, so the projects of changed surveys are summed again from ``survey_scores``.
+    ``scale_answers`` holds the latest two answers of each survey. A revision can lower a score or
+    take it away, so the projects of changed surveys are summed again from there.
     """
     firm = Firm(spark, source, output)
-    by_survey = firm.keyed_table("survey_scores", _SURVEY_SCORES, SURVEY, "id_range")
-    by_project = firm.keyed_table("project_scores", _PROJECT_SCORES, ["project_id"], "id_range")
-
-    def process(changes: DataFrame, batch: int) -> None:
-        # Stored first, because the stream's state must be advanced exactly once per batch.
-        changed = materialize(changes)
-        by_survey.upsert(changed, batch)
-        touched = changed.select("project_id").distinct()
+    stream = read_stream(spark, source, "survey_answer", pace)
+    newest = [F.max(question).alias(question) for question in _SCALES]
+    paired = surveys(stream, *_SCALES).schema
+    by_survey = firm.layered_table("scale_answers", paired, SURVEY, newest)
+    figures = {
+        "survey_count": F.count("score"),
+        "mean_score": F.avg(F.col("score").cast("double")),
+        "lowest_score": F.min("score"),
+    }
+    key = ["project_id"]
+    by_project = firm.layered_table("project_scores", _PROJECT_SCORES, key, latest(*figures))
+
+    def process(answers: DataFrame, batch: int) -> None:
+        by_survey.add(surveys(answers, *_SCALES), batch)
+        touched = answers.where(F.col("question_id").isin(*_SCALES)).select(*key).distinct()
         projects = (
-            lookup(by_survey.read_near(changed), touched, "project_id")
-            .groupBy("project_id", "id_range")
-            .agg(
-                F.count("score").alias("survey_count"),
-                F.avg(F.col("score").cast("double")).alias("mean_score"),
-                F.min("score").alias("lowest_score"),
-            )
+            by_survey.read(narrowing_to(touched, *key))
+            .withColumn("score", survey_score())
+            .groupBy(*key)
+            .agg(*(figure.alias(name) for name, figure in figures.items()))
+            .join(touched, key, "left_semi")
         )
-        by_project.upsert(projects, batch)
+        by_project.add(projects.withColumn("batch_id", F.lit(batch)), batch)
 
-    stream = surveys(read_stream(spark, source, "survey_answer", pace), "Q1", "Q2").select(
-        *SURVEY, survey_score().alias("score"), id_range("project_id").alias("id_range")
-    )
     finish(start(stream, process, firm.path("checkpoints/survey_scores"), pace))
-    return by_project.read().where("survey_count > 0").drop("id_range")
+    return by_project.read().where("survey_count > 0").drop("batch_id")

@@ -1,18 +1,23 @@
 """Daily hours as an append-only feed, for consumers that cannot take corrections."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourbook.functions.columns import any_null, first_that_applies, present
 from hourbook.functions.exact import sum_hours
-from hourbook.plans.timesheets.reports import complete_lines
+from hourbook.operators.joins import stack
 from hourbook.sources.firm import Firm
+from hourbook.sources.schemas import SCHEMAS
+from hourbook.sources.storage import Folder
+from hourbook.sources.tables import LayeredTable
+from hourbook.streaming.hours import as_daily_totals, daily_totals, is_too_late
 from hourbook.streaming.runner import CATCH_UP, Pace, finish, read_stream, start
 
-logger = logging.getLogger(__name__)
+_DAY = ["consultant_id", "work_date"]
+_SETTLED = "consultant_id string, work_date date, total_hours decimal(18,1), line_count bigint"
 
-_SECONDS_PER_DAY = 86_400
+# Days are counted from 1970 in 32 bits, so this one is before any other.
+_BEFORE_ALL_DAYS = -(2**31)
 
 
 def stream_settled_hours(
@@ -24,29 +29,94 @@ def stream_settled_hours(
 ) -> DataFrame:
     """Append each person's day to ``settled_hours`` once, when it can no longer change.
 
-    A day is settled when work more than ``grace_days`` after it has been seen; days before 1970
-    are so from the start. That watermark bounds the state to the open days. Lines for a settled
-    day are left out, with a warning, so unlike ``stream_daily_hours`` the result depends on the
-    order of arrival. Lines booked further ahead than the grace period are ignored, as one mistyped
-    year would settle every open day.
+    A day is settled when a counted line was recorded more than ``grace_days`` after it. That is
+    judged only when the stream has caught up, so a backlog settles the same days however it is cut
+    into batches. Lines that are incomplete, recorded too late, or delivered after their day was
+    settled go to ``set_aside_lines`` with a reason.
+
+    Returns the hours per person, day and ``day_status``: settled, open or set_aside. Its line
+    counts add up to the input.
     """
     firm = Firm(spark, source, output)
-    # Counting from the epoch keeps days whole in any session time zone.
-    midnight = F.timestamp_seconds(F.unix_date("work_date").cast("bigint") * _SECONDS_PER_DAY)
-    day = F.date_from_unix_date((F.unix_seconds("window.start") / _SECONDS_PER_DAY).cast("int"))
-    days = (
-        complete_lines(read_stream(spark, source, "timesheet", pace))
-        .where(F.datediff("work_date", F.to_date("recorded_at")) <= grace_days)
-        .withColumn("midnight", midnight)
-        .withWatermark("midnight", f"{grace_days} days")
-        .groupBy("consultant_id", F.window("midnight", "1 day"))
-        .agg(sum_hours("hours_worked").alias("total_hours"), F.count("*").alias("line_count"))
-        .select("consultant_id", day.alias("work_date"), "total_hours", "line_count")
+    days = daily_totals(firm, "counted_hours")
+    feed = _SettledFeed(firm, days, grace_days)
+    line = f"{SCHEMAS['timesheet'].toDDL()}, reject_reason string"
+    set_aside = firm.batch_log("set_aside_lines", line)
+
+    def count(lines: DataFrame, batch: int) -> None:
+        reasons = {
+            "missing_value": any_null([*_DAY, "hours_worked"]),
+            "too_late": is_too_late(grace_days),
+            "day_settled": F.unix_date("work_date") <= feed.horizon,
+        }
+        judged = lines.withColumn("reject_reason", first_that_applies(reasons))
+        # A replay must not judge by a horizon that has moved on since.
+        if not days.has_applied(batch):
+            set_aside.write(judged.where(present("reject_reason")), batch)
+            days.add(as_daily_totals(judged.where("reject_reason is null")), batch)
+
+    def count_and_settle(lines: DataFrame, batch: int) -> None:
+        count(lines, batch)
+        feed.advance()
+
+    def follow(process, pace: Pace) -> None:
+        stream = read_stream(spark, source, "timesheet", pace)
+        finish(start(stream, process, firm.path("checkpoints/settled_hours"), pace))
+
+    follow(count, Pace(pace.files_per_batch))
+    feed.advance()
+    if pace.every:
+        follow(count_and_settle, Pace(files_per_batch=None, every=pace.every))
+
+    left_out = [sum_hours("hours_worked").alias("total_hours"), F.count("*").alias("line_count")]
+    parts = {
+        "settled": feed.log.read(),
+        "open": feed.days_after(feed.horizon),
+        "set_aside": set_aside.read().groupBy(*_DAY).agg(*left_out),
+    }
+    return stack(
+        rows.select(*_DAY, F.lit(status).alias("day_status"), "total_hours", "line_count")
+        for status, rows in parts.items()
     )
-    settled = firm.batch_log("settled_hours", days.schema)
-    query = start(days, settled.write, firm.path("checkpoints/settled_hours"), pace, "append")
-    finish(query)
-    states = [state for progress in query.recentProgress for state in progress.stateOperators]
-    if any(state.numRowsDroppedByWatermark for state in states):
-        logger.warning("Lines came for days that were already settled, and were left out.")
-    return settled.read().drop("batch_id")
+
+
+class _SettledFeed:
+    """The published days, and the ``horizon`` through which they are settled.
+
+    A horizon is recorded before its days are published. They cannot change from then on, so
+    publishing them again after a crash writes the same rows.
+    """
+
+    def __init__(self, firm: Firm, days: LayeredTable, grace_days: int):
+        self.log = firm.batch_log("settled_hours", _SETTLED)
+        self._days = days
+        self._grace_days = grace_days
+        self._marks = Folder(firm.spark, firm.path("settled_hours.log"))
+        recorded = (name.removeprefix("through_") for name in self._marks.names())
+        self._horizons = sorted([_BEFORE_ALL_DAYS, *(int(n) for n in recorded if "_" not in n)])
+        self._publish()
+
+    @property
+    def horizon(self) -> int:
+        return self._horizons[-1]
+
+    def days_after(self, horizon: int) -> DataFrame:
+        if horizon == _BEFORE_ALL_DAYS:
+            return self._days.read()
+        is_later = F.col("work_date") > F.date_from_unix_date(F.lit(horizon))
+        return self._days.read(lambda rows: rows.where(is_later))
+
+    def advance(self) -> None:
+        recorded = F.unix_date(F.to_date(F.max("last_recorded_at")))
+        due = self.days_after(self.horizon).agg(recorded - self._grace_days - 1).first()[0]
+        if due is not None and due > self.horizon:
+            self._marks.mark(f"through_{due}")
+            self._horizons.append(due)
+            self._publish()
+
+    def _publish(self) -> None:
+        issue = len(self._horizons) - 2
+        if issue >= 0 and not self._marks.has(f"published_{issue}"):
+            newly = self.days_after(self._horizons[-2])
+            self.log.write(newly.where(F.unix_date("work_date") <= self.horizon), issue)
+            self._marks.mark(f"published_{issue}")

@@ -4,29 +4,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbook.functions.columns import present
+from hourbook.operators.joins import narrowing_to
 from hourbook.operators.temporal import latest_per_key
 from hourbook.plans.workforce.history_merge import event_problem
 from hourbook.plans.workforce.staff import is_exit
 from hourbook.sources.firm import Firm
-from hourbook.sources.storage import materialize
-from hourbook.streaming.runner import CATCH_UP, Pace, finish, read_stream, start
+from hourbook.sources.storage import held
+from hourbook.streaming.runner import CATCH_UP, Pace, finish, latest, read_stream, start
+
+_APPLIED = "event_id bigint, batch_id bigint"
 
 
 def stream_staff_changes(
-    spark: SparkSession,
-    source: str,
-    output: str | None = None,
-    shards: int = 8,
-    pace: Pace = CATCH_UP,
+    spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Start ``current_staff`` from the title history, then apply the staff events to it.
 
     Events count by their effective date, not by their arrival, so each stored value carries its
-    place in that order and only a later one replaces it. Redelivered events count once. Unusable
-    ones go to ``unusable_staff_events``. The number of ``shards`` is fixed by the first run.
+    place in that order and only a later one replaces it. Redelivered events are known from
+    ``applied_staff_events`` and count once. Unusable ones go to ``unusable_staff_events``.
     """
     firm = Firm(spark, source, output)
-    shard = F.pmod(F.hash("consultant_id"), F.lit(shards)).alias("shard")
     history = firm.read("title_history").where(present("consultant_id", "start_date"))
     starting_rows = latest_per_key(history, ["consultant_id"], ["start_date", "history_id"])
     # Without an arrival time, a starting row sorts before the events of its day.
@@ -37,38 +35,35 @@ def stream_staff_changes(
             "cast(null as timestamp_ntz) as recorded_at",
             "cast(null as bigint) as event_id",
         )
-    ).select("*", shard)
-    schema = beginning.groupBy("consultant_id", "shard").agg(*_current_state()).schema
-    table = firm.keyed_table("current_staff", schema, ["consultant_id"], "shard")
-    table.accumulate(beginning, _current_state(), batch=0)
-
-    def apply_changes(people: DataFrame, batch: int) -> None:
-        # Stored first, because the stream's state must be advanced exactly once per batch.
-        table.accumulate(materialize(people.select("*", shard)), _current_state(), batch + 1)
-
-    events = read_stream(spark, source, "staff_event", pace)
-    events = events.withColumn("reject_reason", event_problem())
-    unusable = firm.batch_log("unusable_staff_events", events.schema)
-    changes = _latest_values(events.where("reject_reason is null").dropDuplicates(["event_id"]))
-    rejects = events.where(present("reject_reason"))
-    finish(
-        start(changes, apply_changes, firm.path("checkpoints/staff_changes"), pace),
-        start(rejects, unusable.write, firm.path("checkpoints/unusable_staff_events"), pace),
     )
-    return table.read().drop("shard", "event", "title", "pay")
+    totals = [F.max(name).alias(name) for name in ("event", "title", "pay")]
+    totals.append(F.sum("event_count").alias("event_count"))
+    table = firm.layered_table("current_staff", beginning.schema, ["consultant_id"], totals)
+    table.add(beginning, batch=0)
+    applied = firm.layered_table("applied_staff_events", _APPLIED, ["event_id"], latest())
+    stream = read_stream(spark, source, "staff_event", pace)
+    stream = stream.withColumn("reject_reason", event_problem())
+    unusable = firm.batch_log("unusable_staff_events", stream.schema)
 
+    def process(events: DataFrame, batch: int) -> None:
+        unusable.write(events.where(present("reject_reason")), batch)
+        usable = events.where("reject_reason is null")
+        known = applied.read(narrowing_to(usable, "event_id"))
+        # The ids are recorded last, so a replay takes the same events for new.
+        with held(usable.distinct().join(known, "event_id", "left_anti")) as new:
+            table.add(_latest_values(new), batch + 1)
+            applied.add(new.withColumn("batch_id", F.lit(batch)), batch)
 
-def _current_state() -> list[Column]:
-    """Aggregates that merge ``_latest_values``. The stream's event counts only ever grow."""
-    event, title, pay = map(F.max, ["event", "title", "pay"])
-    return [
-        event["value"].alias("last_event_type"),
-        event["effective_date"].alias("last_date"),
-        title["value"].alias("title_level"),
-        pay["value"].alias("salary"),
-        (~is_exit(event["value"])).alias("is_employed"),
-        *(F.max(name).alias(name) for name in ("event_count", "event", "title", "pay")),
-    ]
+    finish(start(stream, process, firm.path("checkpoints/staff_changes"), pace))
+    return table.read().select(
+        "consultant_id",
+        F.col("event.value").alias("last_event_type"),
+        F.col("event.effective_date").alias("last_date"),
+        F.col("title.value").alias("title_level"),
+        F.col("pay.value").alias("salary"),
+        (~is_exit("event.value")).alias("is_employed"),
+        "event_count",
+    )
 
 
 def _latest_values(events: DataFrame) -> DataFrame:

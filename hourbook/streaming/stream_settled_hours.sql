@@ -1,8 +1,16 @@
--- What is settled when all lines arrive together.
-SELECT consultant_id, work_date, sum(hours_worked)::DECIMAL(18, 1) AS total_hours,
-       count(*) AS line_count
-FROM timesheet
-WHERE consultant_id IS NOT NULL AND hours_worked IS NOT NULL AND work_date - recorded_at::DATE <= 30
-  AND work_date >= DATE '1970-01-01'
-GROUP BY consultant_id, work_date
-QUALIFY max(work_date) OVER () - work_date > 30
+-- What becomes of the lines when all of them are waiting at the start.
+WITH judged AS (
+    SELECT *, consultant_id IS NOT NULL AND hours_worked IS NOT NULL
+              AND coalesce(recorded_at::DATE - work_date <= 30, false) AS is_counted
+    FROM timesheet
+), placed AS (
+    SELECT *, CASE WHEN NOT is_counted THEN 'set_aside'
+                   WHEN max(if(is_counted, recorded_at::DATE, NULL)) OVER () - work_date > 30
+                       THEN 'settled'
+                   ELSE 'open' END AS day_status
+    FROM judged
+)
+SELECT consultant_id, work_date, day_status,
+       coalesce(sum(hours_worked), 0)::DECIMAL(18, 1) AS total_hours, count(*) AS line_count
+FROM placed
+GROUP BY ALL

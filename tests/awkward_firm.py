@@ -16,7 +16,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from hourbook import policy
-from hourbook.sources.schemas import SCHEMAS
+from hourbook.sources.schemas import ALL_SCHEMAS
 
 DAYS = [
     date.fromisoformat(text)
@@ -54,8 +54,10 @@ UNREADABLE = ["", "null", "[]", "17", '{"team": ["C0001"', '{"team": []} x', "{'
 
 def write_awkward_firm(folder: Path, seed: int) -> str:
     """Write every table as a Parquet file and return the folder."""
-    for name, rows in _Maker(seed).tables().items():
-        schema = to_arrow_schema(SCHEMAS[name])
+    places = [None, 10, 41, 11, 0, 21, 40]
+    clients = [(key, TEXTS[key], place, None, "n/a") for key, place in enumerate(places, start=2)]
+    for name, rows in (_Maker(seed).tables() | {"client": clients}).items():
+        schema = to_arrow_schema(ALL_SCHEMAS[name])
         records = [dict(zip(schema.names, row, strict=True)) for row in rows]
         pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
     return str(folder)

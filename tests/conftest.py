@@ -45,12 +45,15 @@ def configured(spark):
 
     def configure(changes: dict[str, object]) -> None:
         for name, value in changes.items():
-            before.setdefault(name, spark.conf.get(name))
+            before.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, str(value))
 
     yield configure
     for name, value in before.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hourbook.sources.schemas import SCHEMAS
+from hourbook.sources.schemas import ALL_SCHEMAS
 from hourbook.sources.storage import Folder
 
 _PARSERS = {"date": date.fromisoformat, "timestamp_ntz": datetime.fromisoformat, "decimal": Decimal}
@@ -50,14 +50,14 @@ def frame(spark: SparkSession, schema: str | StructType, rows: list) -> DataFram
 
 def tables(spark: SparkSession, **given: list) -> dict[str, DataFrame]:
     """A source made of the given rows."""
-    return {name: frame(spark, SCHEMAS[name], rows) for name, rows in given.items()}
+    return {name: frame(spark, ALL_SCHEMAS[name], rows) for name, rows in given.items()}
 
 
 def deliver(source: Path, name: str, rows: list | pa.Table) -> None:
     """Add one more file to a table of a source folder."""
     folder = source / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    table = rows if isinstance(rows, pa.Table) else arrow_table(SCHEMAS[name], rows)
+    table = rows if isinstance(rows, pa.Table) else arrow_table(ALL_SCHEMAS[name], rows)
     file = folder / f"part-{len(list(folder.iterdir()))}.parquet"
     # A running stream must never see half a file, and Spark skips names that start with "_".
     pq.write_table(table, folder / "_arriving")
@@ -114,11 +114,9 @@ def sql_file(job: Callable) -> Path:
 def run_sql(source: str, statement: str) -> tuple[list[str], list[tuple]]:
     """Column names and sorted rows of a DuckDB statement over the tables of a source folder."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(source, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for path in Path(source).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         result = database.execute(statement)
         names = [column[0] for column in result.description]
         return names, sorted(map(_plain, result.fetchall()), key=_sort_key)

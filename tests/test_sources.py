@@ -11,11 +11,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hourbook import jobs
-from hourbook.sources import files, storage
+from hourbook.sources import files, planning_documents, storage
 from hourbook.sources.firm import Firm
 from hourbook.sources.planning_documents import parse_documents
 from hourbook.sources.sqlite import sqlite_source
-from hourbook.sources.tables import BatchLog, KeyedTable
+from hourbook.sources.tables import BatchLog, KeyedTable, LayeredTable
 from tests.support import crash_before_marking, day, deliver, frame, rows_of
 
 COUNTS = "k int, part int, n bigint"
@@ -59,6 +59,50 @@ def test_a_partition_lost_in_mid_swap_is_restored(spark, tmp_path, monkeypatch):
     assert rows_of(open_counts(spark, tmp_path).read()) == [(1, 1, 6), (2, 1, 7)]
 
 
+@pytest.mark.parametrize(("marker", "count"), [("staged-1", 1), ("done-1", 5)])
+def test_a_cut_off_append_brings_all_rows_or_none(spark, tmp_path, monkeypatch, marker, count):
+    def opened():
+        return KeyedTable(spark, str(tmp_path / "t"), "id bigint", ["id"])
+
+    opened().append(spark.range(1))
+    before = set((tmp_path / "t").glob("part-*"))
+    with crash_before_marking(monkeypatch, marker):
+        opened().append(spark.range(1, 5, numPartitions=4))
+    for not_yet_moved in list(set((tmp_path / "t").glob("part-*")) - before)[:2]:
+        not_yet_moved.rename(tmp_path / "t.log/saved" / not_yet_moved.name)
+    assert opened().read().count() == count
+
+
+def test_layers_are_merged_now_and_then_and_survive_a_crash(spark, tmp_path, monkeypatch):
+    def add_one(batch):
+        sums = [F.sum("n").alias("n")]
+        table = LayeredTable(spark, str(tmp_path / "t"), "k int, n bigint", ["k"], sums)
+        table.add(frame(spark, table.schema, [(batch % 2, 1)]), batch)
+        return table.read()
+
+    for batch in range(15):
+        add_one(batch)
+    with crash_before_marking(monkeypatch, "done-15"):
+        add_one(15)
+    assert rows_of(add_one(14)) == [(0, 8), (1, 7)]
+    add_one(15)
+    current = add_one(16)
+    assert rows_of(current) == [(0, 9), (1, 8)] and len(current.inputFiles()) == 2
+    with pytest.raises(ValueError, match="lacks batch 17"):
+        add_one(18)
+
+
+def test_a_large_document_that_cannot_be_held_fails_the_job(spark, monkeypatch):
+    # Single quotes stand in for a huge text: like it, they suit only the more lenient parser.
+    monkeypatch.setattr(planning_documents, "LARGE_DOCUMENT_BYTES", 5)
+    rows = [(1, '{"team": []}'), (2, '{"team": ['), (3, "{'team': []}")]
+    documents = frame(spark, "project_id bigint, custom_data string", rows)
+    readable = parse_documents(documents.where("project_id < 3"))
+    assert rows_of(readable, "parse_status") == [("invalid",), ("ok",)]
+    with pytest.raises(Exception, match="project 3 is too large"):
+        parse_documents(documents).select("team").collect()
+
+
 def test_upsert_replaces_rows_and_update_sets_columns(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "t"), "k int, a int, b int", ["k"])
     table.upsert(frame(spark, table.schema, [(1, 1, 1), (2, 2, 2)]))

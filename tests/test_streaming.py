@@ -1,6 +1,5 @@
 """Streams must end where a batch query does, however their rows arrive and wherever they stop."""
 
-import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -11,11 +10,20 @@ import pytest
 
 from hourbook import jobs
 from hourbook.sources.schemas import SCHEMAS
+from hourbook.sources.storage import scratch_folder
 from hourbook.streaming.runner import Pace
 from tests.support import assert_matches_sql, crash_before_marking, day, deliver, rows_of, stored
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 STREAMED = ["timesheet", "payroll", "staff_event", "survey_answer"]
+REVISING = [
+    jobs.stream_burn_up,
+    jobs.stream_daily_hours,
+    jobs.stream_monthly_non_billable,
+    jobs.stream_staff_changes,
+    jobs.stream_survey_scores,
+    jobs.stream_timesheet_ingest,
+]
 
 
 def deliver_third(firm: str, source: Path, third: int) -> None:
@@ -29,17 +37,7 @@ def deliver_third(firm: str, source: Path, third: int) -> None:
             deliver(source, name, table)
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        jobs.stream_burn_up,
-        jobs.stream_daily_hours,
-        jobs.stream_monthly_non_billable,
-        jobs.stream_staff_changes,
-        jobs.stream_survey_scores,
-        jobs.stream_timesheet_ingest,
-    ],
-)
+@pytest.mark.parametrize("job", REVISING)
 def test_a_replayed_batch_and_later_files_give_the_batch_result(spark, awkward, tmp_path, job):
     source, output = tmp_path / "source", tmp_path / "output"
     deliver_third(awkward, source, 0)
@@ -54,6 +52,38 @@ def test_a_replayed_batch_and_later_files_give_the_batch_result(spark, awkward,
     assert_matches_sql(job(spark, source, output, pace=FILE_BY_FILE), job, awkward)
 
 
+@pytest.mark.parametrize("job", REVISING)
+def test_a_small_batch_writes_little_and_leaves_nothing_behind(spark, small, tmp_path, job):
+    def data_files():
+        return {file for file in output.rglob("part-*.parquet") if ".log" not in str(file)}
+
+    source, output = tmp_path / "source", tmp_path / "output"
+    scratch = Path(scratch_folder(spark, "probe").removeprefix("file:")).parent
+    steps = set(scratch.glob("step-*"))
+    deliver_third(small, source, 0)
+    before = rows_of(job(spark, source, output))
+    files = data_files()
+
+    key, now = 10**9, "2025-02-03"
+    deliver(source, "timesheet", [(key, "C0001", 1, now, 1, now)])
+    deliver(source, "payroll", [(key, "C0001", 1, now)])
+    deliver(source, "staff_event", [(key, "C0001", "Promotion", now, 2, 1, now)])
+    deliver(source, "survey_answer", [(key + n, 1, "00000", f"Q{n}", "5", now) for n in (1, 2)])
+    assert rows_of(job(spark, source, output)) != before
+    assert files < data_files()
+    assert sum(pq.read_metadata(file).num_rows for file in data_files() - files) <= 3
+    assert set(scratch.glob("step-*")) == steps
+
+
+def test_a_backlog_settles_the_same_days_file_by_file(spark, awkward, tmp_path):
+    for third in range(3):
+        deliver_third(awkward, tmp_path, third)
+    days = jobs.stream_settled_hours(spark, tmp_path, pace=FILE_BY_FILE)
+    assert_matches_sql(days, jobs.stream_settled_hours, awkward)
+    lines = stored(spark, awkward, "timesheet").count()
+    assert sum(row.line_count for row in days.collect()) == lines
+
+
 def test_status_changes_are_announced_once_despite_a_crash(spark, tmp_path, monkeypatch):
     source, output = tmp_path / "source", tmp_path / "output"
     deliver(source, "deliverable", [{"deliverable_id": 1, "planned_hours": 10}])
@@ -63,7 +93,7 @@ def test_status_changes_are_announced_once_despite_a_crash(spark, tmp_path, monk
         return jobs.stream_burn_up(spark, source, output).first()
 
     arrive(1, "2024-03-05", 6)
-    with crash_before_marking(monkeypatch, "saved-1", occurrence=2):
+    with crash_before_marking(monkeypatch, "done-1", occurrence=2):
         arrive(2, "2024-03-09", 6)
     assert arrive(3, "2024-03-01", 4).reached_date == day("2024-03-05")
     assert arrive(4, "2024-03-10", -7).actual_hours == 9
@@ -104,14 +134,29 @@ def test_unusable_rows_are_set_aside_with_their_reason(spark, awkward, tmp_path)
     }
 
 
-def test_a_day_is_settled_once_and_later_lines_for_it_are_reported(spark, tmp_path, caplog):
-    source = tmp_path / "source"
-    for key, work_date in enumerate(["01-01", "01-31", "01-01", "02-01", "02-02", "01-01"]):
-        deliver(source, "timesheet", [(key, "C0001", 1, f"2024-{work_date}", 4, "2024-06-01")])
-        os.utime(source / f"timesheet.parquet/part-{key}.parquet", (key + 1, key + 1))
-    settled = jobs.stream_settled_hours(spark, source, tmp_path, pace=FILE_BY_FILE)
-    assert rows_of(settled) == [("C0001", day("2024-01-01"), 8, 2)]
-    assert "already settled" in caplog.text
+def test_a_day_is_settled_once_and_later_lines_for_it_are_set_aside(spark, tmp_path, monkeypatch):
+    def arrive(*lines):
+        deliver(tmp_path / "in", "timesheet", [(key, "A", 1, on, 4, at) for key, on, at in lines])
+        days = jobs.stream_settled_hours(spark, tmp_path / "in", tmp_path)
+        return rows_of(days, "work_date", "day_status", "line_count")
+
+    first, later = "2024-01-01", "2024-02-01"
+    assert arrive((1, first, first), (2, first, "2024-01-31")) == [(day(first), "open", 2)]
+    with crash_before_marking(monkeypatch, "published_1"):
+        arrive((3, later, later))
+    assert arrive((4, first, first), (5, later, "2024-06-01"), (6, None, later)) == [
+        (None, "set_aside", 1),
+        (day(first), "set_aside", 1),
+        (day(first), "settled", 2),
+        (day(later), "open", 1),
+        (day(later), "set_aside", 1),
+    ]
+    assert rows_of(stored(spark, tmp_path, "settled_hours"), "total_hours") == [(8,)]
+    assert rows_of(stored(spark, tmp_path, "set_aside_lines"), "timesheet_id", "reject_reason") == [
+        (4, "day_settled"),
+        (5, "too_late"),
+        (6, "missing_value"),
+    ]
 
 
 def test_a_stream_with_an_interval_keeps_taking_files_until_it_is_stopped(spark, tmp_path):
