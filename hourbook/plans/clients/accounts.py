@@ -67,6 +67,10 @@ LOCATIONS = {
         ("Vietnam", "Ho Chi Minh City"),
     ),
 }
+# The source numbers the places from 1, region by region in this order.
+PLACES = dict(
+    enumerate(((unit, *place) for unit in (1, 3, 2, 4) for place in LOCATIONS[unit]), start=1)
+)
 _LEGAL_FORMS = ("Inc", "LLC", "Ltd", "PLC", "Group")
 
 
@@ -133,6 +137,7 @@ def client_directory(spark: SparkSession, source: Source, seed: int = SEED) -> D
         " ", F.initcap(F.coalesce(word, F.lit("client"))), draws.one_of("form", _LEGAL_FORMS)
     )
     location = draws.one_of("location", mapped("unit_code", LOCATIONS))
+    codes = {city: code for code, (*_, city) in PLACES.items()}
     return (
         number_rows(clients, "place", ["ticket", "client_id"], block=ticket_block("ticket"))
         .withColumn("total", total)
@@ -140,6 +145,7 @@ def client_directory(spark: SparkSession, source: Source, seed: int = SEED) -> D
         .select(
             "client_id",
             name.alias("client_name"),
+            mapped(location[1], codes).alias("location_code"),
             "unit_code",
             mapped("unit_code", policy.UNITS).alias("region"),
             location[0].alias("state"),
