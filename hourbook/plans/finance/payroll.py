@@ -38,15 +38,24 @@ def payroll_run(
     The payments replace the table ``generated_payroll``.
     """
     firm = Firm(spark, source, output)
+    return firm.write("generated_payroll", payments_due(firm, as_of, seed))
+
+
+def payments_due(firm: Firm, through: date, seed: int, since: date | None = None) -> DataFrame:
+    """The numbered payments that the history calls for, or those from the month of ``since``."""
     salaried = lookup(
         firm.read("title_history").where(present("start_date", "salary")),
         firm.read("consultant").select("consultant_id"),
         "consultant_id",
-    ).withColumn("final_day", at_most("end_date", as_of))
-    months = F.months_between(month_of("final_day"), month_of("start_date")).cast("int")
+    ).withColumn("final_day", at_most("end_date", through))
+
+    def months_until(day: date | str) -> Column:
+        return F.months_between(month_of(day), month_of("start_date")).cast("int")
+
+    steps = whole_range(at_least(months_until(since)) if since else 0, months_until("final_day"))
     order = ["effective_date", "consultant_id", "start_date", "history_id"]
     due = (
-        salaried.withColumn("step", F.explode(whole_range(0, months)))
+        salaried.withColumn("step", F.explode(steps))
         .withColumn("effective_date", step_months("start_date", "step"))
         .where("effective_date <= final_day")
         .select(*order, "salary")
@@ -54,7 +63,7 @@ def payroll_run(
     factor = Draws(seed, "history_id", "effective_date").uniform(
         "pay", float(1 - PAY_VARIATION), float(1 + PAY_VARIATION)
     )
-    payments = number_rows(due, "payroll_id", order).select(
+    return number_rows(due, "payroll_id", order).select(
         "payroll_id",
         "history_id",
         "consultant_id",
@@ -62,7 +71,6 @@ def payroll_run(
         divide_half_up("salary", 12).alias("base_amount"),
         money(F.col("salary") / 12 * factor).alias("amount"),
     )
-    return firm.write("generated_payroll", payments)
 
 
 def payroll_reconciliation(

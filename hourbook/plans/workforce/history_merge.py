@@ -22,40 +22,51 @@ _BOOKKEEPING = ["stated_end", "stated_title", "stated_salary", "recorded_at", "e
 
 
 def history_merge_events(
-    spark: SparkSession, source: Source, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None, overlapping_exits: bool = False
 ) -> DataFrame:
     """Merge hires, promotions, raises and exits into a history whose intervals never overlap.
 
     The first run starts ``merged_history`` from the title history. Every run then merges the
     staff events into it; events that it already holds change nothing. Unusable input goes to
     ``rejected_history`` and ``rejected_staff_events`` with a reason.
+
+    With ``overlapping_exits``, the result shows exit events as the source books them: the exit row
+    runs from 1 January, and the row that it closes runs through the day of the exit.
     """
     firm = Firm(spark, source, output)
-    history = firm.read("title_history").withColumn("reject_reason", _history_problem())
-    events = firm.read("staff_event").withColumn("reject_reason", event_problem())
-    firm.write("rejected_history", history.where("reject_reason is not null"))
-    firm.write("rejected_staff_events", events.where("reject_reason is not null"))
-
+    history, events = usable_entries(firm)
     table = firm.keyed_table("merged_history", HISTORY_SCHEMA, ["consultant_id", "start_date"])
     if table.last_batch is None:
-        table.rewrite(_resolve(_history_entries(history.where("reject_reason is null"))))
-    merge_events(table, events.where("reject_reason is null"))
-    return table.read().drop(*_BOOKKEEPING)
+        table.rewrite(_resolve(_history_entries(history)))
+    merge_events(table, events)
+    merged = _with_overlapping_exits(table.read()) if overlapping_exits else table.read()
+    return merged.drop(*_BOOKKEEPING)
+
+
+def usable_entries(firm: Firm) -> tuple[DataFrame, DataFrame]:
+    """The history rows and the events that can be merged.
+
+    The source's others go to ``rejected_history`` and ``rejected_staff_events``, with a reason.
+    """
+    usable = []
+    for table, rejects, problem in (
+        ("title_history", "rejected_history", _history_problem()),
+        ("staff_event", "rejected_staff_events", event_problem()),
+    ):
+        judged = firm.original(table).withColumn("reject_reason", problem)
+        firm.write(rejects, judged.where("reject_reason is not null"))
+        usable.append(firm.read(table).where(problem.isNull()))
+    return tuple(usable)
+
+
+def merged_entries(history: DataFrame, events: DataFrame) -> DataFrame:
+    """Usable history rows and events as one history, whose intervals never overlap."""
+    return _resolve(stack([_history_entries(history), _event_entries(events)])).drop(*_BOOKKEEPING)
 
 
 def merge_events(table: KeyedTable, events: DataFrame) -> None:
     """Resolve anew the careers of the people whom the events concern, and leave the others."""
-    entries = events.select(
-        "consultant_id",
-        F.col("effective_date").alias("start_date"),
-        "event_type",
-        F.lit("event").alias("origin"),
-        F.when(is_exit(), F.col("effective_date")).alias("stated_end"),
-        F.col("title_level").alias("stated_title"),
-        F.col("salary").alias("stated_salary"),
-        "recorded_at",
-        F.col("event_id").alias("entry_id"),
-    )
+    entries = _event_entries(events)
     people = entries.select("consultant_id").distinct()
     concerned = table.read().join(people, "consultant_id", "left_semi")
     others = table.read().join(people, "consultant_id", "left_anti")
@@ -79,6 +90,32 @@ def _history_problem() -> Column:
     )
 
 
+def _event_entries(events: DataFrame) -> DataFrame:
+    return events.select(
+        "consultant_id",
+        F.col("effective_date").alias("start_date"),
+        "event_type",
+        F.lit("event").alias("origin"),
+        F.when(is_exit(), F.col("effective_date")).alias("stated_end"),
+        F.col("title_level").alias("stated_title"),
+        F.col("salary").alias("stated_salary"),
+        "recorded_at",
+        F.col("event_id").alias("entry_id"),
+    )
+
+
+def _with_overlapping_exits(merged: DataFrame) -> DataFrame:
+    exit_day = F.when(is_exit() & (F.col("origin") == "event"), F.col("start_date"))
+    next_exit = F.lead(exit_day).over(Window.partitionBy("consultant_id").orderBy("start_date"))
+    closed = F.when(next_exit.isNotNull(), F.least("stated_end", next_exit))
+    return merged.withColumns(
+        {
+            "start_date": F.coalesce(F.trunc(exit_day, "year"), "start_date"),
+            "end_date": F.coalesce(closed, "end_date"),
+        }
+    )
+
+
 def _history_entries(history: DataFrame) -> DataFrame:
     return history.selectExpr(
         "consultant_id",
