@@ -79,8 +79,10 @@ from hourbook.plans.timesheets.reports import (
     daily_hours_over_cap,
     monthly_utilization,
     non_billable_time_report,
+    short_project_days,
     unassigned_time,
 )
+from hourbook.plans.warehouse.clients import client_dimension_load
 from hourbook.plans.warehouse.feeds import load_feeds, warehouse_load_resume
 from hourbook.plans.warehouse.load import source_inventory, warehouse_load, warehouse_setup
 from hourbook.plans.workforce.careers import (
@@ -96,6 +98,7 @@ from hourbook.plans.workforce.headcount import (
     workforce_projection,
     workforce_summary,
 )
+from hourbook.plans.workforce.hiring import hire_to_payroll
 from hourbook.plans.workforce.history import (
     history_overlaps,
     latest_title_rows,
@@ -121,6 +124,7 @@ __all__ = [
     "audit_required_columns",
     "bench_periods",
     "billing_rate_cards",
+    "client_dimension_load",
     "client_directory",
     "client_scorecard",
     "concurrent_load",
@@ -148,6 +152,7 @@ __all__ = [
     "fixed_price_invoices",
     "flat_rate_cards",
     "full_refresh",
+    "hire_to_payroll",
     "history_merge_events",
     "history_overlaps",
     "hourly_cost",
@@ -183,6 +188,7 @@ __all__ = [
     "promotion_round",
     "promotion_scores",
     "salary_continuation",
+    "short_project_days",
     "source_inventory",
     "staff_sample",
     "staffing_groups",

@@ -10,8 +10,8 @@ from hourbook.functions.columns import ColumnLike, at_least, mapped, present
 from hourbook.functions.dates import month_of, months_spanning, weekdays_between, year_month
 from hourbook.functions.exact import hours, sum_hours
 from hourbook.operators.intervals import clip, covered_runs
-from hourbook.operators.joins import lookup
-from hourbook.operators.temporal import period_join
+from hourbook.operators.joins import lookup, stack
+from hourbook.operators.temporal import first_per_key, period_join
 from hourbook.plans.workforce.staff import BUSY_YEARS, with_title_on
 from hourbook.policy import AS_OF, HOURS_PER_MONTH, REPORTING_START
 from hourbook.sources.files import write_csv
@@ -26,13 +26,17 @@ def non_billable_time_report(
     source: Source,
     output: str | None = None,
     hours_per_month: int = HOURS_PER_MONTH,
+    dedupe: bool = False,
 ) -> DataFrame:
     """Show, for every payment, the month's project hours and what they leave of a full month.
 
-    The report is written as CSV files to ``non_billable_time``, replacing an earlier one.
+    The report is written as CSV files to ``non_billable_time``, replacing an earlier one. With
+    ``dedupe``, only a person's first payment of a month is shown, so that the hours can be summed.
     """
     firm = Firm(spark, source, output)
     payments = firm.read("payroll").withColumn("month_start", month_of("effective_date"))
+    if dedupe:
+        payments = first_per_key(payments, _PERSON_MONTH, ["effective_date", "payroll_id"])
     named = lookup(payments, firm.read("consultant"), "consultant_id")
     report = lookup(named, monthly_hours(firm.read("timesheet")), _PERSON_MONTH, "left").select(
         "payroll_id",
@@ -98,6 +102,43 @@ def daily_hours_over_cap(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def short_project_days(spark: SparkSession, source: Source) -> DataFrame:
+    """Find who gives a project days of fewer hours than their title's minimum, and how often.
+
+    A day's lines are summed over the project's deliverables, and count as a worked day if the sum
+    is positive. Unknown titles have the lowest minimum.
+    """
+    firm = Firm(spark, source)
+    pair, minimums = ["project_id", "consultant_id"], policy.LEAST_PROJECT_HOURS
+    owners = firm.read("deliverable").select("deliverable_id", "project_id")
+    days = (
+        lookup(complete_lines(firm.read("timesheet")), owners.dropna(), "deliverable_id")
+        .groupBy(*pair, "work_date")
+        .agg(sum_hours("hours_worked").alias("worked"))
+        .where("worked > 0")
+    )
+    # A day that meets the strictest minimum needs no title, which spares it the look-up.
+    doubtful = days.where(F.col("worked") < max(minimums.values()))
+    minimum = mapped("title_level", minimums, min(minimums.values()))
+    short = (
+        with_title_on(doubtful, firm.read("title_history"), "work_date", "title_level")
+        .select(*pair, "work_date", hours(minimum - F.col("worked")).alias("missing"))
+        .where("missing > 0")
+    )
+    return (
+        stack([days.select(*pair, "worked"), short])
+        .groupBy(*pair)
+        .agg(
+            F.count("worked").alias("worked_days"),
+            F.count("missing").alias("short_days"),
+            sum_hours("missing").alias("missing_hours"),
+            F.min("work_date").alias("first_short_date"),
+            F.max("work_date").alias("last_short_date"),
+        )
+        .where("short_days > 0")
+    )
+
+
 def unassigned_time(spark: SparkSession, source: Source) -> DataFrame:
     """Find the hours that people booked on projects to which they were not assigned that day.
 

@@ -26,6 +26,29 @@ def test_new_lines_restate_only_their_months_and_count_once(spark, tmp_path):
     assert set(february.iterdir()) == files
 
 
+def test_lines_delivered_with_tied_or_older_stamps_are_not_lost(spark, tmp_path):
+    source, output = tmp_path / "source", tmp_path / "output"
+    deliver(source, "timesheet", [(1, "A", 1, "2024-11-04", 8, "2024-12-05 12:00")])
+    jobs.monthly_hours_incremental(spark, source, output)
+    stamps = {2: "2024-12-05 12:00", 3: "2024-12-05 11:00", 4: "2024-11-04", 5: "2025-01-01"}
+    later = [(key, "AB"[key % 2], 1, "2024-11-04", key, stamp) for key, stamp in stamps.items()]
+    deliver(source, "timesheet", later)
+    rebuilt = [("A", day("2024-11-01"), 14, 3, 10, 2), ("B", day("2024-11-01"), 8, 2, 8, 3)]
+    for _ in range(2):
+        assert rows_of(jobs.monthly_hours_incremental(spark, source, output)) == rebuilt
+
+
+def test_a_month_with_two_payments_can_be_reported_once(spark):
+    source = tables(
+        spark,
+        consultant=[("A",)],
+        payroll=[(1, "A", 9, "2024-03-25"), (2, "A", 9, "2024-03-05"), (3, "A", 9, "2024-04-25")],
+        timesheet=[(1, "A", 1, "2024-03-01", 60)],
+    )
+    report = jobs.non_billable_time_report(spark, source, dedupe=True)
+    assert rows_of(report, "payroll_id", "non_billable_hours") == [(2, 100), (3, 160)]
+
+
 def test_quantiles_are_real_totals_close_to_their_rank(spark, medium):
     _, totals = run_sql(
         medium,

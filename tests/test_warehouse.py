@@ -5,7 +5,7 @@ import pytest
 from hourbook import jobs, policy
 from hourbook.plans.warehouse.feeds import LoadStopped
 from hourbook.sources.warehouse import Warehouse
-from tests.support import rows_of, run_sql, sql_file, stored, tables
+from tests.support import deliver, rows_of, run_sql, sql_file, stored, tables
 
 EXPENSES = [{"expense_id": 1, "is_billable": True}, {"expense_id": 2, "description": ""}]
 
@@ -74,6 +74,57 @@ def test_a_restart_redoes_only_unfinished_or_grown_batches(spark, tmp_path):
     assert load([*events, event(5, 9)]) == ([7], [*batches[:2], (2, 2, 4, 5)])
 
 
+def test_setup_refuses_a_source_that_is_not_as_declared(spark, tmp_path):
+    spark.range(1).selectExpr("id as payroll_id", "1.5d as amount").write.parquet(
+        f"{tmp_path}/payroll.parquet"
+    )
+    with pytest.raises(ValueError, match="consultant_id is missing.*amount is double"):
+        jobs.warehouse_setup(spark, str(tmp_path))
+
+
+def test_all_loads_meet_in_the_catalog_and_double_nothing(spark, tmp_path):
+    def held(table):
+        return [key for key, *_ in rows_of(spark.table(f"one_warehouse.{table}"))]
+
+    source, where = tmp_path / "source", {"output": tmp_path, "database": "one_warehouse"}
+    line = ("A", 1, "2024-03-01", 8, "2024-03-01")
+    deliver(source, "timesheet", [(1, *line), (2, *line), (3, "unknown", *line[1:])])
+    deliver(source, "staff_event", [{"event_id": 7, "recorded_at": "2024-01-01"}] * 2)
+    for table, rows in {"consultant": [("A",)], "deliverable": [(1,)], "survey_answer": []}.items():
+        deliver(source, table, rows)
+
+    columns = rows_of(jobs.warehouse_setup(spark, source, **where))
+    assert held("CONSULTANT_DELIVERABLE") == held("STAFF_EVENT") == []
+    ingested = jobs.stream_timesheet_ingest(spark, source, **where)
+    assert rows_of(ingested) == [("2024-03", 1, 8, 1, 1)]
+    assert held("CONSULTANT_DELIVERABLE") == [1]
+    jobs.warehouse_load_resume(spark, source, stop_after=1, **where)
+    assert (held("CONSULTANT_DELIVERABLE"), held("STAFF_EVENT")) == ([1, 2, 3], [7])
+    assert rows_of(jobs.warehouse_setup(spark, source, **where)) == columns
+
+
+def test_clients_are_upserted_and_each_broken_link_is_named(spark, tmp_path):
+    def load(clients):
+        source = tables(spark, client=clients, project=list(enumerate([1, 2, 3, 4, None])))
+        return rows_of(jobs.client_dimension_load(spark, source, tmp_path))
+
+    others = [(2, "", None), (3, "Far", 41), (9, "Idle", 1)]
+    load([(1, "Old name", 1), *others])
+    for _ in range(2):
+        assert load([(1, " Å ", 11), *others]) == [
+            (0, 1, " Å ", 11, "EMEA", "ok"),
+            (1, 2, "", None, None, "missing_location"),
+            (2, 3, "Far", 41, None, "unknown_location"),
+            (3, 4, None, None, None, "unknown_client"),
+            (4, None, None, None, None, "missing_client"),
+        ]
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+    sizes = [warehouse.read(name).count() for name in ("CLIENT", "PROJECT", "LOCATION")]
+    assert sizes == [4, 5, 40]
+    assert rows_of(stored(spark, tmp_path, "orphan_clients"), "CLIENT_ID") == [(2,), (3,)]
+    assert rows_of(stored(spark, tmp_path, "orphan_projects"), "PROJECT_ID") == [(3,), (4,)]
+
+
 def test_a_full_refresh_feeds_its_results_forward_and_doubles_nothing(spark, awkward, tmp_path):
     def expected(job):
         return run_sql(awkward, sql_file(job).read_text())[1]
