@@ -1,11 +1,9 @@
 """Synthetic free-text survey answers, written by a language model in batches on the executors.
 
 Any model will do that turns a batch of prompts into as many texts. Without one, the job uses a
-word trigram model that Spark learns from the answers that clients really gave.
+sentence model that Spark learns from the answers that clients really gave.
 """
 
-import random
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
@@ -13,10 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbook import policy
-from hourbook.functions.columns import each_of, mapped, present
+from hourbook.functions.columns import each_of, mapped
 from hourbook.functions.draws import Draws
 from hourbook.functions.text import clean_answer
 from hourbook.plans.clients.feedback import QUESTIONS, score_of, surveys
+from hourbook.plans.clients.sentence_model import draw_sentences, learn_sentences
 from hourbook.policy import SEED
 from hourbook.sources.firm import Firm, Source
 
@@ -48,7 +47,6 @@ _PROMPT = (
     "You speak for a company whose consulting project has just ended. It gave the outcome %d of 5"
     " and the communication %d of 5. Tone: %s. In one or two plain sentences, answer: %s"
 )
-_LONGEST_ANSWER_WORDS = 100
 
 
 def feedback_text_generation(
@@ -65,23 +63,14 @@ def feedback_text_generation(
     """
     firm = Firm(spark, source, output)
     answers = firm.read("survey_answer")
-    load_model = load_model or train_trigram_model(answers)
     prompts = feedback_prompts(firm.read("project"), answers, seed)
-
-    def infer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        write = load_model()
-        for batch in batches:
-            yield batch.assign(answer=list(write(batch)))
+    answered = _infer(prompts, load_model) if load_model else _compose(prompts, answers)
 
     def answer_to(question: str) -> Column:
         return F.max(F.when(F.col("question_id") == question, clean_answer("answer")))
 
-    # Prompts are small but slow to answer, so they are spread evenly whatever their size.
-    written = (
-        prompts.repartition(spark.sparkContext.defaultParallelism)
-        .mapInPandas(infer, prompts.withColumn("answer", F.lit(None).cast("string")).schema)
-        .groupBy("project_id", *_SCORES.values(), "tone")
-        .agg(*(answer_to(question).alias(name) for question, name in _ANSWERS.items()))
+    written = answered.groupBy("project_id", *_SCORES.values(), "tone").agg(
+        *(answer_to(question).alias(name) for question, name in _ANSWERS.items())
     )
     return firm.write("synthetic_feedback", written)
 
@@ -112,47 +101,28 @@ def feedback_prompts(projects: DataFrame, answers: DataFrame, seed: int) -> Data
     )
 
 
-def train_trigram_model(answers: DataFrame, size: int = 200_000) -> ModelLoader:
-    """Learn which word follows which two, for each question and outcome score.
+def _infer(prompts: DataFrame, load_model: ModelLoader) -> DataFrame:
+    """Add the ``answer`` of a model that each task loads once."""
 
-    Spark counts the trigrams of all answers in full. The model is the ``size`` most frequent,
-    which bounds what is broadcast however much text there is.
-    """
-    context = ["question_id", "outcome_score", "first", "second"]
-    texts = (f"'{question}', {question}.response_value" for question in _ANSWERS)
-    # Empty words mark the start and the end of an answer.
-    padded = F.expr("concat(array('', ''), words, array(''))")
-    trigrams = (
-        surveys(answers, "Q1", *_ANSWERS)
-        .withColumn("outcome_score", score_of("Q1.response_value"))
-        .selectExpr("outcome_score", f"explode(map({', '.join(texts)})) as (question_id, text)")
-        .withColumn("words", F.regexp_extract_all("text", F.lit(r'([^\s"\\]+)')))
-        .where(present("outcome_score") & (F.size("words") > 0))
-        .withColumn("words", padded)
-        .selectExpr(
-            "question_id",
-            "outcome_score",
-            "inline(transform(slice(words, 3, size(words)),"
-            " (word, at) -> struct(words[at] as first, words[at + 1] as second, word)))",
-        )
-        .groupBy(*context, "word")
-        .count()
+    def infer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        write = load_model()
+        for batch in batches:
+            yield batch.assign(answer=list(write(batch)))
+
+    # Prompts are small but slow to answer, so they are spread evenly whatever their size.
+    spread = prompts.repartition(prompts.sparkSession.sparkContext.defaultParallelism)
+    return spread.mapInPandas(infer, prompts.withColumn("answer", F.expr("string(null)")).schema)
+
+
+def _compose(prompts: DataFrame, answers: DataFrame) -> DataFrame:
+    """Add an ``answer`` of the tone's phrase and one sentence for each score, unless they agree."""
+    aspects = {question: name.removesuffix("_score") for question, name in _SCORES.items()}
+    scores = F.map_from_arrays(F.lit(list(aspects.values())), F.array(*_SCORES.values()))
+    asked = prompts.drop("prompt")
+    requests = asked.select("*", F.posexplode(scores).alias("place", "aspect", "score"))
+    sentences = F.sort_array(F.collect_list(F.struct("place", "sentence")))["sentence"]
+    return (
+        draw_sentences(requests, learn_sentences(answers, aspects))
+        .groupBy(*asked.columns)
+        .agg(F.concat_ws(" ", mapped("tone", TONES), F.array_distinct(sentences)).alias("answer"))
     )
-    followers = defaultdict(lambda: ([], []))
-    for *before, word, count in trigrams.orderBy(F.desc("count"), *context, "word").take(size):
-        choices, running_counts = followers[tuple(before)]
-        choices.append(word)
-        running_counts.append(count + (running_counts[-1] if running_counts else 0))
-    model = answers.sparkSession.sparkContext.broadcast(dict(followers))
-
-    # Nested, so that the functions travel to the executors by value.
-    def sample(prompt) -> str:
-        dice, words = random.Random(prompt.sampling_seed), ["", ""]
-        for _ in range(_LONGEST_ANSWER_WORDS):
-            known = model.value.get((prompt.question_id, prompt.outcome_score, *words[-2:]))
-            if not known:
-                break
-            words += dice.choices(known[0], cum_weights=known[1])
-        return " ".join(filter(None, [TONES[prompt.tone], *words]))
-
-    return lambda: lambda batch: map(sample, batch.itertuples())

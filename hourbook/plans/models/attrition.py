@@ -94,7 +94,7 @@ def _with_risk(training: DataFrame, held_out: DataFrame) -> DataFrame:
         )
     )
     people, leavers = (total or 0 for total in cells.groupBy().sum("people", "leavers").first())
-    if min(leavers, people - leavers) < len(_FEATURES):
+    if leavers in (0, people):
         return held_out.withColumn("risk", F.lit((leavers + 0.5) / (people + 1)))
     vectors = VectorAssembler(inputCols=_FEATURES, outputCol="features")
     regression = GeneralizedLinearRegression(

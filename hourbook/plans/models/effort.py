@@ -18,8 +18,8 @@ from hourbook.sources.storage import materialize
 
 HELD_OUT_FROM = date(AS_OF.year, 1, 1)
 
-# With fewer projects than this, a regression would mostly fit noise.
-_FEWEST_FOR_REGRESSION = 30
+# The penalty does not grow with the projects, so a few move the slopes little and many decide.
+_PENALTY = 2.0
 
 
 def project_effort_model(
@@ -40,12 +40,11 @@ def project_effort_model(
     is_held_out = F.col("actual_end_date") >= held_out_from
     training, held_out = cases.where(~is_held_out), cases.where(is_held_out)
 
-    count, usual = training.agg(F.count("*"), F.zeroifnull(F.avg(overrun))).first()
-    if count < _FEWEST_FOR_REGRESSION:
-        predicted = held_out.withColumn("prediction", F.lit(usual))
-    else:
-        regression = LinearRegression(solver="normal", regParam=0.01)
+    if count := training.count():
+        regression = LinearRegression(solver="normal", regParam=_PENALTY / count)
         predicted = regression.fit(training.withColumn("label", overrun)).transform(held_out)
+    else:
+        predicted = held_out.withColumn("prediction", F.lit(0.0))
     effort = F.col("planned_hours") * F.exp(clamp("prediction", -1, 1))
     result = predicted.select(
         "project_id", "planned_hours", "actual_hours", F.round(effort, 3).alias("predicted_hours")

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,12 +24,12 @@ def feedback_score_model(
     source: Source,
     output: str | None = None,
     held_out_from: date = HELD_OUT_FROM,
-    vocabulary_size: int = 1000,
+    hash_buckets: int = 1 << 16,
 ) -> DataFrame:
     """Predict the outcome score of the surveys from ``held_out_from`` on, from their texts alone.
 
-    A ridge regression on the most widely used words learns from the earlier surveys. Its error
-    and that of always guessing their mean go to ``score_model_quality``.
+    A ridge regression on all words, each hashed into a bucket, learns from the earlier surveys.
+    Its error and that of always guessing their mean go to ``score_model_quality``.
     """
     firm = Firm(spark, source, output)
     cases = materialize(
@@ -44,15 +44,17 @@ def feedback_score_model(
         .where(present("outcome_score"))
     )
     training, held_out = cases.where("not is_held_out"), cases.where("is_held_out")
-    mean = training.agg(F.avg("outcome_score")).first()[0] or _NEUTRAL_SCORE
-    vocabulary = _commonest_words(training, vocabulary_size)
-    if vocabulary:
-        regression = LinearRegression(labelCol="outcome_score", solver="normal", regParam=0.2)
-        model = regression.fit(_as_vectors(training, vocabulary))
-        predicted = model.transform(_as_vectors(held_out, vocabulary))
+    usual = F.coalesce(F.avg("outcome_score"), F.lit(_NEUTRAL_SCORE))
+    count, mean = training.agg(F.count("*"), usual).first()
+    if count:
+        regression = LinearRegression(
+            labelCol="outcome_score", solver="l-bfgs", regParam=1 / count, standardization=False
+        )
+        model = regression.fit(_as_vectors(training, hash_buckets))
+        predicted = model.transform(_as_vectors(held_out, hash_buckets))
     else:
         predicted = held_out.withColumn("prediction", F.lit(mean))
-    score = F.round(clamp("prediction", 1.0, 5.0), 6)
+    score = F.round(clamp("prediction", 1.0, 5.0), 4)
     result = predicted.select(*SURVEY, "outcome_score", score.alias("predicted_score"))
     quality = result.selectExpr(
         "count(*) as surveys",
@@ -63,14 +65,7 @@ def feedback_score_model(
     return result
 
 
-def _commonest_words(cases: DataFrame, size: int) -> list[str]:
-    """Words used in several surveys. Ties go by spelling, so that every run picks the same."""
-    usage = cases.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    ranked = usage.where("count > 1").orderBy(F.desc("count"), "word")
-    return [row.word for row in ranked.take(size)]
-
-
-def _as_vectors(cases: DataFrame, vocabulary: list[str]) -> DataFrame:
+def _as_vectors(cases: DataFrame, buckets: int) -> DataFrame:
     """Which words occur, scaled to length one so that long answers weigh no more than short."""
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "occurs", binary=True)
-    return Normalizer(inputCol="occurs", outputCol="features").transform(counter.transform(cases))
+    hasher = HashingTF(numFeatures=buckets, binary=True, inputCol="words", outputCol="occurs")
+    return Normalizer(inputCol="occurs", outputCol="features").transform(hasher.transform(cases))

@@ -54,11 +54,29 @@ def test_the_built_in_model_writes_as_clients_with_that_score_do(spark):
     )
     assert (pleased.outcome_score, pleased.communication_score) == (5, 4)
     assert pleased.liked_best == f"{TONES[pleased.tone]} All of it was superb."
-    assert angry.to_improve == f"{TONES[angry.tone]} Start over."
+    assert angry.to_improve.startswith(f"{TONES[angry.tone]} Start over. ")
     assert silent.outcome_score in range(1, 6) and silent.liked_best and silent.to_improve
     assert sorted(jobs.feedback_text_generation(spark, source).collect()) == written
 
 
+def test_both_scores_shape_an_answer_and_long_sentences_stay_whole(spark):
+    def written(said):
+        answers = [
+            (4 * project + n, project, "10001", f"Q{n}", value, "2024-01-01")
+            for project, values in said.items()
+            for n, value in enumerate(values, start=1)
+        ]
+        projects = [{"project_id": 1, "project_status": "Completed"}]
+        source = tables(spark, project=projects, survey_answer=answers)
+        row = jobs.feedback_text_generation(spark, source).first()
+        return [text.removeprefix(f"{TONES[row.tone]} ") for text in row[-2:]]
+
+    long = " ".join(f"word{n}" for n in range(300)) + "."
+    liked, wished = written({1: "51", 2: ["5", "3", long], 3: ["2", "1", "Nobody called."]})
+    assert liked == f"{long} Nobody called."
+    assert "outcome was excellent" in wished and "communication was poor" in wished
+
+
 def test_any_model_can_answer_the_prompts(spark):
     def load_parrot():
         return lambda batch: [f'"\\{prompt}"' for prompt in batch.prompt]

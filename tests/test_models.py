@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hourbook import jobs
 from hourbook.sources.schemas import SCHEMAS
-from tests.support import records, rows_of, stored
+from tests.support import records, rows_of, stored, tables
 
 
 def with_altered(spark, source, table, **columns):
@@ -76,6 +76,28 @@ def test_texts_beat_the_mean_without_seeing_held_out_scores(spark, large, tmp_pa
     assert [row[3] for row in again] == [row[3] for row in predicted]
 
 
+def test_a_few_training_rows_are_fitted_like_many(spark, small):
+    efforts = jobs.project_effort_model(spark, small).collect()
+    assert len({round(row.predicted_hours / row.planned_hours, 3) for row in efforts}) > 1
+    hires = [(n, f"C{n}", 1 + n % 2, "2022-05-01", None, "Hire", 9) for n in range(8)]
+    history = [*hires, (8, "C0", 1, "2023-01-01", None, "Attrition", 9)]
+    source = tables(spark, title_history=history, consultant=[])
+    risks = dict(rows_of(jobs.attrition_risk_model(spark, source), "consultant_id", "risk"))
+    assert risks["C2"] > risks["C1"]
+
+
+def test_a_word_that_one_client_used_still_counts(spark):
+    # The answers are made up for the test.
+    said = [("5", "splendid", "01"), ("1", "dreadful", "01"), ("3", "splendid", "08")]
+    answers = [
+        (2 * project + n, project, "1", question, value, f"2024-{month}-01")
+        for project, (score, text, month) in enumerate(said)
+        for n, (question, value) in enumerate({"Q1": score, "Q3": text}.items())
+    ]
+    predicted = jobs.feedback_score_model(spark, tables(spark, survey_answer=answers))
+    assert predicted.first().predicted_score > 3.5
+
+
 def test_without_training_rows_the_models_fall_back(spark, small):
     long_ago = date(2000, 1, 1)
     efforts = jobs.project_effort_model(spark, small, held_out_from=long_ago).collect()
