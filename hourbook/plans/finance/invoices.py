@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from hourbook import policy
 from hourbook.functions.columns import present
-from hourbook.functions.dates import month_of
+from hourbook.functions.dates import in_months, month_of
 from hourbook.functions.exact import MONEY, divide_half_up, hours, money, sum_hours
 from hourbook.operators.allocation import balance, prorate
-from hourbook.operators.joins import lookup, stack
+from hourbook.operators.joins import lookup, narrowing_to, stack
 from hourbook.plans.workforce.staff import with_title_on
 from hourbook.sources.firm import Firm, Source
 
@@ -52,7 +52,7 @@ def time_and_material_invoices(
     ``invoices`` or, if a ``month`` is given, only that month's part of it.
     """
     firm = Firm(spark, source, output)
-    invoices = time_billing(firm, month)
+    invoices = time_billing(firm, (month, month) if month else None)
     if month:
         return firm.write_partition("invoices", invoices, "month_start", month.replace(day=1))
     return firm.write("invoices", invoices, partition_by="month_start")
@@ -90,17 +90,18 @@ def fixed_billing(firm: Firm) -> DataFrame:
     )
 
 
-def time_billing(firm: Firm, month: date | None = None) -> DataFrame:
-    """The invoice of each time-and-material project for every month, or for the given one."""
-    lines, expenses = firm.read("timesheet"), firm.read("project_expense")
-    if month:
-        first, last = month_of(month), F.last_day(F.lit(month))
-        lines = lines.where(F.col("work_date").between(first, last))
-        expenses = expenses.where(F.col("expense_date").between(first, last))
+def time_billing(firm: Firm, months: tuple[date, date] | None = None) -> DataFrame:
+    """Each time-and-material project's invoice for every month, or from a first to a last."""
+    billed = firm.read("project").where(F.col("project_type") == policy.TIME_AND_MATERIAL)
+    theirs = lookup(firm.read("deliverable"), billed, "project_id", "left_semi")
+    lines = firm.read("timesheet").transform(narrowing_to(theirs, "deliverable_id"))
+    expenses = firm.read("project_expense")
+    if months:
+        lines = lines.where(in_months("work_date", *months))
+        expenses = expenses.where(in_months("expense_date", *months))
     billable = expenses.where(F.col("is_billable") & present("expense_date", "amount")).select(
         "project_id", month_of("expense_date").alias("month_start"), "amount"
     )
-    billed = firm.read("project").where(F.col("project_type") == policy.TIME_AND_MATERIAL)
     return (
         stack([rated_work(firm, lines), billable])
         .groupBy("project_id", "month_start")

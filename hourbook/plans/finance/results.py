@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hourbook import policy
 from hourbook.functions.columns import each_of
-from hourbook.functions.dates import month_of, months_spanning
+from hourbook.functions.dates import in_months, month_of, months_spanning
 from hourbook.functions.exact import MONEY, divide_half_up, hours, money
 from hourbook.operators.joins import lookup, stack
 from hourbook.plans.finance.invoices import fixed_billing, rated_work, time_billing
@@ -59,12 +59,14 @@ def unit_monthly_result(
 ) -> DataFrame:
     """Combine invoices, payroll and expenses into each unit's result per month and year to date."""
     firm = Firm(spark, source)
+    expenses = firm.read("project_expense").where(in_months("expense_date", since, as_of))
+    payroll = firm.read("payroll").where(in_months("effective_date", since, as_of))
     per_project = [
-        time_billing(firm).withColumnRenamed("invoice_total", "time_revenue"),
+        time_billing(firm, (since, as_of)).withColumnRenamed("invoice_total", "time_revenue"),
         fixed_billing(firm).withColumnRenamed("invoiced_amount", "fixed_revenue"),
-        _monthly_sum(firm.read("project_expense"), "project_id", "expense_date", "expense_cost"),
+        _monthly_sum(expenses, "project_id", "expense_date", "expense_cost"),
     ]
-    pay = _monthly_sum(firm.read("payroll"), "consultant_id", "effective_date", "payroll_cost")
+    pay = _monthly_sum(payroll, "consultant_id", "effective_date", "payroll_cost")
     calendar = (
         spark.range(1)
         .select(F.explode(months_spanning(since, as_of)).alias("month_start"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hourbook import policy
 from hourbook.functions.columns import at_least, at_most, holds, present
 from hourbook.functions.exact import divide_down, divide_half_even, divide_half_up, hours, sum_hours
+from hourbook.operators.joins import lookup, narrowing_to
 from hourbook.plans.timesheets.reports import with_hours_worked
 from hourbook.policy import AS_OF, CANCELLED, COMPLETED, IN_PROGRESS, NOT_STARTED
 from hourbook.sources.firm import Firm, Source
@@ -120,9 +121,12 @@ def project_progress_measures(spark: SparkSession, source: Source) -> DataFrame:
 
 def project_statuses(firm: Firm, as_of: date) -> DataFrame:
     """The new status, hours, progress and end of the projects that are running or due to start."""
-    lines = firm.read("timesheet").where(F.col("work_date") <= as_of)
+    is_open = (F.col("project_status") == IN_PROGRESS) | is_due_to_start(as_of)
+    projects = firm.read("project").where(is_open)
+    deliverables = lookup(firm.read("deliverable"), projects, "project_id", "left_semi")
+    lines = firm.read("timesheet").transform(narrowing_to(deliverables, "deliverable_id"))
     rolled_up = (
-        with_hours_worked(firm.read("deliverable"), lines)
+        with_hours_worked(deliverables, lines.where(F.col("work_date") <= as_of))
         .groupBy("project_id")
         .agg(
             F.sum("worked").alias("total"),
@@ -138,9 +142,7 @@ def project_statuses(firm: Firm, as_of: date) -> DataFrame:
         .otherwise(IN_PROGRESS)
     )
     return (
-        firm.read("project")
-        .where((F.col("project_status") == IN_PROGRESS) | is_due_to_start(as_of))
-        .join(rolled_up, "project_id", "left")
+        projects.join(rolled_up, "project_id", "left")
         .withColumn("new_status", new_status)
         .select(
             "project_id",
