@@ -46,7 +46,8 @@ def cost_plus_quote(
     """Quote each project from its costs rather than from rates, using the posted expenses.
 
     A fixed price adds a drawn margin to the firm's own costs and passes billable expenses through.
-    A budget adds a drawn buffer to everything.
+    A budget adds a drawn buffer to everything. Members without a salary in the starting year, as in
+    a year yet to come, cost what they last earned; ``uncosted_members`` have no salary to go by.
     """
     firm = Firm(spark, source)
     draws = Draws(seed, "project_id")
@@ -56,12 +57,15 @@ def cost_plus_quote(
     asked = F.when(is_fixed(), F.expr("own_cost * (1 + markup) + billable_expenses")).otherwise(
         F.expr("(own_cost + billable_expenses) * (1 + markup)")
     )
+    projects, team = firm.read("project"), firm.read("project_team")
     return (
-        labor_estimates(firm, firm.read("project"), firm.read("project_team"))
+        labor_estimates(firm, projects, team, use_latest_salary=True)
         .join(_expense_totals(firm.read("project_expense")), "project_id", "left")
         .select(
             "project_id",
             "project_type",
+            "member_count",
+            "uncosted_members",
             money(money("labor_cost") + money("expenses") - money("billable")).alias("own_cost"),
             money("billable").alias("billable_expenses"),
             markup.cast("decimal(4,3)").alias("markup"),
