@@ -1,12 +1,10 @@
 """Opening a month's new projects, all at once rather than one after another."""
 
-import math
 import random
 from collections.abc import Sequence
 from datetime import date
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourbook import policy
@@ -21,7 +19,7 @@ from hourbook.plans.finance.invoices import deliverable_prices
 from hourbook.plans.finance.quotes import booked_quote, labor_estimates, quote
 from hourbook.plans.finance.rates import rate_cards
 from hourbook.plans.projects import planning
-from hourbook.plans.projects.portfolio import STAFF_PER_NEW_PROJECT
+from hourbook.plans.projects.portfolio import month_target
 from hourbook.plans.staffing.managers import can_manage
 from hourbook.plans.staffing.seats import fill_seats, seats_by_title
 from hourbook.plans.staffing.teams import role_of_seat
@@ -53,16 +51,18 @@ def project_intake(
     as_of: date = AS_OF,
     seed: int = SEED,
 ) -> DataFrame:
-    """Open the projects of the month after ``as_of``, as many as demand and the managers allow.
+    """Open the projects of the month after ``as_of``, as its target and the managers allow.
 
-    Each gets a client, a unit, dates, a manager and a team, deliverables, planned expenses, a
-    quote, rates if it is billed by time, and a planning document. Projects already created in
-    that month count against its demand. Returns one row per new project.
+    Demand is drawn around the month's target in ``project_targets``; projects already created in
+    that month count against it. Each new one gets a client, a manager, a start after the last end
+    set for that manager's assignments, a team and a unit that suits it, deliverables, planned
+    expenses, a quote, rates if it is billed by time, and a planning document. Returns one row per
+    new project. The source may lack deliverables, rates and documents.
 
     The month is planned once, under ``intake``, and then appended to the working copies of the
     firm's tables. A second run only adds what a first one that was cut off left out.
     """
-    firm = Firm(spark, source, output)
+    firm = Firm(spark, source, output, optional=["deliverable", "billing_rate", "project_document"])
     month = first_of_next_month(as_of)
     path = firm.path(f"intake/{month}")
     if not Folder(spark, path).has("planned"):
@@ -83,7 +83,8 @@ def _plan_month(firm: Firm, month: date, as_of: date, seed: int) -> dict[str, Da
         .select("consultant_id", "title_level", "load", "spare", repaired_unit())
         .withColumn("ticket", Draws(seed, "consultant_id", F.lit(month)).ticket("queue"))
     )
-    projects = materialize(_open_projects(firm, staff, month, seed))
+    units = _unit_figures(staff, firm.read("project"), month)
+    projects = materialize(_open_projects(firm, staff, units, month, seed))
     team = materialize(_teams(firm, projects, staff))
     deliverables = materialize(_deliverables(firm, projects, seed))
     labor = materialize(labor_estimates(firm, projects, team, use_latest_salary=True))
@@ -92,7 +93,7 @@ def _plan_month(firm: Firm, month: date, as_of: date, seed: int) -> dict[str, Da
     expenses = materialize(plan_entries(budgets, seed))
     rates = materialize(rate_cards(firm, projects, seed))
 
-    quoted = projects.join(quote(labor, expenses), "project_id")
+    quoted = _with_units(projects, team, staff, units).join(quote(labor, expenses), "project_id")
     quoted = quoted.select(*quoted.drop("price", "estimated_budget").columns, *booked_quote())
     prices = deliverable_prices(quoted, deliverables).select("deliverable_id", "deliverable_price")
     rate_key = ["project_id", "title_level"]
@@ -104,12 +105,18 @@ def _plan_month(firm: Firm, month: date, as_of: date, seed: int) -> dict[str, Da
     }
 
 
-def _open_projects(firm: Firm, staff: DataFrame, month: date, seed: int) -> DataFrame:
+def _open_projects(
+    firm: Firm, staff: DataFrame, units: Sequence[Row], month: date, seed: int
+) -> DataFrame:
     """The new projects, each in a free slot of a manager: least loaded and most senior first."""
     existing = firm.read("project")
-    units = _unit_figures(staff, existing, month)
-    count = _projects_to_open(units, random.Random(f"{seed}:{month}"))
-    slots = free_slots(staff.where(can_manage())).selectExpr(
+    target = month_target(firm.read("consultant"), month, seed)
+    count = _projects_to_open(units, target, random.Random(f"{seed}:{month}"))
+    commitments = firm.read("project_team").groupBy("consultant_id")
+    free_days = commitments.agg(F.date_add(F.max("end_date"), 1).alias("free_from"))
+    managers = staff.where(can_manage()).join(free_days, "consultant_id", "left")
+    slots = free_slots(managers).selectExpr(
+        "free_from",
         "consultant_id as manager_id",
         "title_level as manager_title",
         "struct(at_load, -title_level) as merit",
@@ -121,18 +128,18 @@ def _open_projects(firm: Firm, staff: DataFrame, month: date, seed: int) -> Data
     draws = Draws(seed, "project_id")
     months = draws.weighted("length", policy.DURATION_SHARES)
     band = planning.team_size_band("months")
+    earliest = F.greatest("free_from", F.lit(month))
     last_id = max((unit.last_id for unit in units if unit.last_id is not None), default=0)
     drawn = (
         queue.where(F.col("number") <= count)
         .withColumn("project_id", F.col("number") + last_id)
         .withColumns(
             {
-                "unit_code": _unit_of(F.col("number"), units, count),
                 "project_name": F.format_string(f"Project {month.year}-%04d", "project_id"),
                 "project_type": draws.weighted("type", policy.PROJECT_TYPE_SHARES),
                 "project_status": F.lit(policy.NOT_STARTED),
                 "created_at": F.lit(month).cast("timestamp_ntz"),
-                "planned_start_date": F.date_add(F.lit(month), draws.integer("lead time", 0, 14)),
+                "planned_start_date": F.date_add(earliest, draws.integer("lead time", 0, 14)),
                 "months": draws.integer("months", months[0], months[1]),
             }
         )
@@ -145,7 +152,7 @@ def _open_projects(firm: Firm, staff: DataFrame, month: date, seed: int) -> Data
         )
         .withColumn("planned_hours", planning.team_hours("planned_end_date", "target_team_size"))
         .withColumn("target_hours", planning.likely_hours("planned_hours", draws))
-        .drop("ticket", "merit", "number", "months")
+        .drop("ticket", "merit", "number", "months", "free_from")
     )
     return stack([existing.limit(0), _with_clients(drawn, existing, draws)])
 
@@ -166,21 +173,34 @@ def _unit_figures(staff: DataFrame, projects: DataFrame, month: date) -> list[Ro
     )
 
 
-def _projects_to_open(units: Sequence[Row], dice: random.Random) -> int:
-    target = math.ceil(sum(unit.staff for unit in units) / STAFF_PER_NEW_PROJECT / 12)
-    demand = math.ceil(target * dice.gauss(1, _DEMAND_DEVIATION))
-    unmet = demand - sum(unit.this_month for unit in units)
-    return max(0, min(unmet, sum(unit.room for unit in units)))
+def _projects_to_open(units: Sequence[Row], target: int, dice: random.Random) -> int:
+    room = sum(unit.room for unit in units)
+    demand = round(min(target, room) * dice.gauss(1, _DEMAND_DEVIATION))
+    return max(0, min(demand - sum(unit.this_month for unit in units), room))
+
 
+def _with_units(
+    projects: DataFrame, team: DataFrame, staff: DataFrame, units: Sequence[Row]
+) -> DataFrame:
+    """Give a project to the unit whose share of its team most exceeds its share of the projects.
 
-def _unit_of(number: Column, units: Sequence[Row], count: int) -> Column:
-    """Share the projects out by how far each unit's projects this year lag its share of staff."""
-    projects = count + sum(unit.this_year for unit in units)
-    per_head = projects / max(1, sum(unit.staff for unit in units))
-    lags = [max(0, unit.staff * per_head - unit.this_year) for unit in units]
-    point = (number - 0.5) * (sum(lags) / max(count, 1))
-    stretches = (F.when(point < end, unit.unit_code) for unit, end in zip(units, accumulate(lags)))
-    return F.coalesce(*stretches, F.lit(policy.HOME_UNIT))
+    The projects are those of the year before this month's; ties go to the lowest unit.
+    """
+    counts = dict.fromkeys(policy.UNITS, 0) | {unit.unit_code: unit.this_year for unit in units}
+    gaps = (
+        F.struct(
+            F.lit(count / (sum(counts.values()) + 1)) - F.avg((F.col("home") == unit).cast("int")),
+            F.lit(unit).alias("unit"),
+        )
+        for unit, count in counts.items()
+    )
+    homes = staff.selectExpr("consultant_id", "unit_code as home")
+    chosen = (
+        lookup(team.select("project_id", "consultant_id"), homes, "consultant_id")
+        .groupBy("project_id")
+        .agg(F.least(*gaps)["unit"].alias("unit_code"))
+    )
+    return projects.drop("unit_code").join(chosen, "project_id")
 
 
 def _with_clients(projects: DataFrame, existing: DataFrame, draws: Draws) -> DataFrame:

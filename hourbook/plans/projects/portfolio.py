@@ -1,6 +1,7 @@
 """The projects of each business unit as a whole: how many run, and how many there should be."""
 
 from collections.abc import Mapping
+from datetime import date
 from decimal import Decimal
 from fractions import Fraction
 
@@ -73,8 +74,27 @@ def project_targets(
 
     Projects that do not divide evenly over the year each go to a drawn month of the busy season.
     """
-    founders = Firm(spark, source).read("consultant").where(F.col("hire_year") <= min(growth_rates))
-    units = spark.range(1).select(each_of(policy.UNITS).alias("unit_code"))
+    return monthly_targets(Firm(spark, source).read("consultant"), growth_rates, seed)
+
+
+def month_target(consultants: DataFrame, month: date, seed: int) -> int:
+    """The new projects that all units together should open in a month.
+
+    Years after the last stated growth rate grow by ``policy.LATER_PROJECT_GROWTH``.
+    """
+    years = range(policy.FOUNDING_YEAR, max(month.year, policy.FOUNDING_YEAR) + 1)
+    rates = {year: GROWTH_RATES.get(year, policy.LATER_PROJECT_GROWTH) for year in years}
+    targets = monthly_targets(consultants, rates, seed)
+    wanted = targets.where((F.col("plan_year") == month.year) & (F.col("month_no") == month.month))
+    return wanted.agg(F.zeroifnull(F.sum("month_target"))).first()[0]
+
+
+def monthly_targets(
+    consultants: DataFrame, growth_rates: Mapping[int, Decimal], seed: int
+) -> DataFrame:
+    """The rows of ``project_targets`` for the given staff."""
+    founders = consultants.where(F.col("hire_year") <= min(growth_rates))
+    units = consultants.sparkSession.range(1).select(each_of(policy.UNITS).alias("unit_code"))
     draws = Draws(seed, "unit_code", "plan_year")
     extras = F.filter(
         F.slice(literal(range(12)), 1, (F.col("year_target") % 12).cast("int")),

@@ -13,13 +13,14 @@ from hourbook.functions.columns import mapped
 from hourbook.functions.dates import new_year
 from hourbook.functions.draws import Draws
 from hourbook.operators.frames import fixed_rows
-from hourbook.operators.joins import stack
+from hourbook.operators.joins import lookup, stack
 from hourbook.operators.ordered import number_rows, repeat_rows, ticket_block, with_new_ids
 from hourbook.plans.workforce import careers
 from hourbook.plans.workforce.staff import is_exit, staff_with_role_start
 from hourbook.policy import AS_OF, PLANNED_GROWTH, SEED
 from hourbook.sources.firm import Firm, Source
-from hourbook.sources.storage import materialize, materialize_counted
+from hourbook.sources.storage import Folder, materialize, materialize_counted
+from hourbook.sources.tables import write_table
 
 GROWTH_PLAN = (PLANNED_GROWTH, Decimal("-0.06"))
 
@@ -40,22 +41,57 @@ def workforce_year_step(
     by promotion and then by hiring, and everyone else continues with a raise. Each year starts
     from the staff that the year before left.
 
-    Writes and returns ``planned_title_history``: the stored rows, closed where the plan supersedes
-    them, and the planned ones under unused ids. The new people go to ``planned_hires``.
+    The plan goes into the working copies, where payroll, staffing and the next run find it: the new
+    people into ``consultant``, and into ``title_history``, which is returned, the planned rows. All
+    stored rows that they supersede are closed. A year is planned once, under ``staff_plans``; a
+    later run leaves it as it is, and completes a run that was cut off.
     """
     if not growth_rates:
         raise ValueError("Give a growth rate for at least one year.")
-    firm = Firm(spark, source, output)
+    firm = Firm(spark, source, output, optional=["staff_event"])
+    planned_through = max(_apply_plans(firm), default=as_of.year)
+    years = enumerate(growth_rates, start=as_of.year + 1)
+    if pending := {year: growth for year, growth in years if year > planned_through}:
+        path = firm.path(f"staff_plans/{max(pending)}")
+        write_table(_plan_years(firm, pending, seed), path)
+        Folder(spark, path).mark("_planned")
+        _apply_plans(firm)
+    return firm.read("title_history")
+
+
+def _apply_plans(firm: Firm) -> list[int]:
+    """Bring the working copies up to date with every finished plan, and return their last years."""
+    last_years = []
+    for name in sorted(Folder(firm.spark, firm.path("staff_plans")).names()):
+        path = firm.path(f"staff_plans/{name}")
+        plan = Folder(firm.spark, path)
+        if not plan.has("_planned"):
+            continue
+        last_years.append(int(name))
+        if not plan.has("_applied"):
+            planned = firm.spark.read.parquet(path)
+            staff, history = firm.working_copy("consultant"), firm.working_copy("title_history")
+            hires = planned.where(F.col("event_type") == policy.HIRE)
+            staff.append(hires.join(staff.read(), "consultant_id", "left_anti"))
+            stored = history.read().join(planned, "history_id", "left_anti")
+            history.rewrite(_continue_history(stored, planned))
+            plan.mark("_applied")
+    return last_years
+
+
+def _plan_years(firm: Firm, growth_by_year: dict[int, Decimal], seed: int) -> DataFrame:
+    """The new history rows of some consecutive years, under unused ids."""
     history, consultants = firm.read("title_history"), firm.read("consultant")
-    today, size = materialize_counted(
-        staff_with_role_start(history, date(as_of.year, 12, 31))
+    staff, size = materialize_counted(
+        staff_with_role_start(history, date(min(growth_by_year) - 1, 12, 31))
         .join(consultants, "consultant_id", "left")
-        .select(*_PERSON, "history_id")
+        .select(*_PERSON)
     )
-    last_number = _highest_staff_number(consultants, history)
+    # Hires that wait in the feed have their staff numbers already.
+    last_number = _highest_staff_number(consultants, history, firm.read("staff_event"))
 
-    staff, years = today.select(*_PERSON), []
-    for year, growth in enumerate(growth_rates, start=as_of.year + 1):
+    years = []
+    for year, growth in growth_by_year.items():
         draws = Draws(seed, "consultant_id", F.lit(year))
         target = int(size * (1 + growth))
         decided = materialize(_decide_exits(staff, size, growth, draws))
@@ -64,16 +100,13 @@ def workforce_year_step(
         # The plan has one row per title.
         plan = careers.slot_plan(stayers, F.lit(target)).collect()
         vacancies = _vacancies(plan, target)
-        hires = _hire(spark, vacancies, last_number, year, draws)
+        hires = _hire(firm.spark, vacancies, last_number, year, draws)
         last_number += sum(vacancies.values())
         size = sum(row.headcount for row in plan) + sum(vacancies.values())
         staff = stack([stayers, hires]).select(*_PERSON)
         years += [moves, hires]
 
-    planned = with_new_ids(stack(years), "history_id", history, ["consultant_id"], ["start_date"])
-    newcomers = planned.where(F.col("event_type") == policy.HIRE)
-    firm.write("planned_hires", newcomers.select("consultant_id", "unit_code", "hire_year"))
-    return firm.write("planned_title_history", _continue_history(history, today, planned))
+    return with_new_ids(stack(years), "history_id", history, ["consultant_id"], ["start_date"])
 
 
 def _decide_exits(staff: DataFrame, size: int, growth: Decimal, draws: Draws) -> DataFrame:
@@ -164,14 +197,31 @@ def _hire(
     )
 
 
-def _continue_history(history: DataFrame, today: DataFrame, planned: DataFrame) -> DataFrame:
-    """Add the planned rows, and end each current or planned row before the person's next."""
-    current = history.join(today, "history_id", "left_semi")
-    past = history.join(today, "history_id", "left_anti")
-    career = Window.partitionBy("consultant_id").orderBy("start_date")
-    day_before_next = F.date_sub(F.lead("start_date").over(career), 1)
-    chained = current.unionByName(planned.select(*history.columns))
-    return past.unionByName(chained.withColumn("end_date", F.least("end_date", day_before_next)))
+def _continue_history(stored: DataFrame, planned: DataFrame) -> DataFrame:
+    """Add the planned rows so that none of them overlaps any other row.
+
+    A stored row ends before the person's next planned one, and a planned row before their next of
+    either kind. The window runs over a person's start days, so the calendar bounds it.
+    """
+    added = planned.select(*stored.columns, F.lit(True).alias("is_planned"))
+    rows = stack([stored, added])
+    backwards = Window.partitionBy("consultant_id").orderBy(F.desc("start_date"))
+    following = (
+        rows.groupBy("consultant_id", "start_date")
+        .agg(F.min(F.when(F.col("is_planned"), F.col("start_date"))).alias("planned_start"))
+        .select(
+            "consultant_id",
+            "start_date",
+            F.min("planned_start").over(backwards).alias("next_planned"),
+            F.lag("start_date").over(backwards).alias("next_start"),
+        )
+    )
+    last_day = F.date_sub(F.expr("if(is_planned, next_start, next_planned)"), 1)
+    return (
+        lookup(rows, following, ["consultant_id", "start_date"], "left")
+        .withColumn("end_date", F.least("end_date", last_day))
+        .select(*stored.columns)
+    )
 
 
 def _highest_staff_number(*tables: DataFrame) -> int:

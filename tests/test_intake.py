@@ -3,13 +3,14 @@
 import json
 from collections import Counter
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
 from hourbook import jobs, policy
 from hourbook.sources.schemas import primary_key
 from tests.brute_force import loads_and_teams, staff_titles
-from tests.support import crash_before_marking, records, rows_of, stored
+from tests.support import crash_before_marking, records, rows_of, stored, tables
 
 
 @pytest.fixture(scope="module")
@@ -22,10 +23,11 @@ def opened(spark, large, output):
     return jobs.project_intake(spark, large, output).collect()
 
 
-def test_projects_are_new_dated_and_priced(opened, large):
+def test_projects_are_new_dated_and_priced(spark, opened, large):
     existing = records(large, "project")
-    staff = staff_titles(records(large, "title_history"))
-    assert len(opened) == pytest.approx(len(staff) / 24, rel=0.6)
+    targets = jobs.project_targets(spark, large, policy.GROWTH_RATES | {2025: Decimal("0.05")})
+    january = targets.where("plan_year = 2025 and month_no = 1").collect()
+    assert len(opened) == pytest.approx(sum(unit.month_target for unit in january), rel=0.6)
     assert {p.client_id for p in opened} <= {p.client_id for p in existing} - {None}
     for p in opened:
         assert date(2025, 1, 1) <= p.planned_start_date <= p.actual_start_date < p.planned_end_date
@@ -35,18 +37,34 @@ def test_projects_are_new_dated_and_priced(opened, large):
         assert len(p.rates) == (0 if is_fixed else 6)
 
 
-def test_projects_go_to_the_units_that_lag_their_share_of_the_staff(opened, large):
-    def by_unit(rows):
-        return Counter(row.unit_code if row.unit_code in policy.UNITS else 1 for row in rows)
+def test_a_project_goes_to_the_unit_that_lags_its_share_of_the_team(opened, large):
+    def unit_of(row):
+        return row.unit_code if row.unit_code in policy.UNITS else 1
 
-    titles = staff_titles(records(large, "title_history"))
-    people = [p for p in records(large, "consultant") if p.consultant_id in titles and p.hire_year]
+    homes = {person.consultant_id: unit_of(person) for person in records(large, "consultant")}
     dated = [p for p in records(large, "project") if p.planned_start_date]
-    staff, before = by_unit(people), by_unit(p for p in dated if p.planned_start_date.year == 2025)
-    total = before.total() + len(opened)
-    lags = {unit: max(0, staff[unit] / len(people) * total - before[unit]) for unit in staff}
-    for unit, lag in lags.items():
-        assert abs(by_unit(opened)[unit] - len(opened) * lag / sum(lags.values())) <= 1
+    before = Counter(unit_of(p) for p in dated if p.planned_start_date.year == 2025)
+    for project in opened:
+        team = Counter(homes[member.consultant_id] for member in project.team)
+        gaps = {u: team[u] / team.total() - before[u] / (before.total() + 1) for u in policy.UNITS}
+        assert project.unit_code == max(gaps, key=gaps.get)
+
+
+def test_four_tables_are_enough_and_projects_wait_for_their_manager(spark):
+    people = [f"C{n:04d}" for n in range(40)]
+    source = tables(
+        spark,
+        consultant=[{"consultant_id": person, "hire_year": 2015} for person in people],
+        title_history=[
+            (n, person, 1 if n else 6, "2015-01-01", None, "Hire", 60_000)
+            for n, person in enumerate(people)
+        ],
+        project=[(1, 1)],
+        project_team=[(1, 1, people[0], None, "2024-01-01", "2025-03-31")],
+    )
+    opened = jobs.project_intake(spark, source).collect()
+    assert 1 <= len(opened) <= 5 and all(project.deliverables for project in opened)
+    assert all(date(2025, 4, 1) <= p.planned_start_date <= date(2025, 4, 15) for p in opened)
 
 
 def test_teams_have_a_senior_manager_and_overload_nobody(opened, large):

@@ -7,7 +7,7 @@ import pytest
 
 from hourbook import jobs, policy
 from tests.brute_force import EXITS, latest_rows, staff_titles
-from tests.support import records, rows_of, stored
+from tests.support import crash_before_marking, records, rows_of, stored
 
 
 @pytest.fixture(scope="module")
@@ -56,12 +56,41 @@ def test_each_person_moves_on_once_from_the_year_before(rolled, year):
 
 
 def test_hires_are_new_people_paid_within_their_band(spark, rolled, medium, output):
-    known = {
-        row.consultant_id for t in ("consultant", "title_history") for row in records(medium, t)
-    }
+    staff = {row.consultant_id for row in records(medium, "consultant")}
+    known = staff | {row.consultant_id for row in records(medium, "title_history")}
     hires = [r for r in rolled if r.event_type == "Hire" and r.consultant_id not in known]
-    listed = rows_of(stored(spark, output, "planned_hires"), "consultant_id")
-    assert sorted({(row.consultant_id,) for row in hires}) == listed != []
+    listed = [row.consultant_id for row in stored(spark, output, "consultant").collect()]
+    assert hires and sorted(listed) == sorted([*staff, *(row.consultant_id for row in hires)])
+    awaited = {event.consultant_id for event in records(medium, "staff_event")}
+    assert awaited.isdisjoint(row.consultant_id for row in hires)
     for row in hires:
         low, high = policy.SALARY_BANDS[row.title_level]
         assert low <= row.salary <= high
+
+
+def test_no_planned_row_overlaps_and_payroll_pays_the_hires(spark, rolled, medium, output):
+    last_stored = max(row.history_id for row in records(medium, "title_history"))
+    dated = [row for row in rolled if row.start_date]
+    for new in (row for row in dated if row.history_id > last_stored):
+        for other in dated:
+            if other.consultant_id == new.consultant_id and other is not new:
+                end = min(other.end_date or date.max, new.end_date or date.max)
+                assert end < max(other.start_date, new.start_date)
+    payments = jobs.payroll_run(spark, medium, output, date(2026, 12, 31))
+    hires = {r[:1] for r in rolled if r.event_type == "Hire" and r.history_id > last_stored}
+    assert hires and hires <= set(rows_of(payments, "history_id"))
+
+
+def test_a_later_run_continues_the_plan_even_after_a_crash(spark, small, tmp_path, monkeypatch):
+    def step(year):
+        eve, growth = date(year - 1, 12, 31), [Decimal("0.5")]
+        return jobs.workforce_year_step(spark, small, tmp_path, eve, growth).collect()
+
+    with crash_before_marking(monkeypatch, "_applied"):
+        step(2025)
+    first = step(2025)
+    assert len({row.history_id for row in first}) == len(first)
+    second = step(2026)
+    assert {row[:4] for row in first} < {row[:4] for row in second}
+    moved = [r for r in second if r.event_type != "Hire" and r.history_id > max(first).history_id]
+    assert sorted(r.consultant_id for r in moved) == sorted(staff_titles(first, date(2025, 12, 31)))
