@@ -121,20 +121,20 @@ def _with_copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def _targets(sources: DataFrame, budget: float, max_epochs: float) -> DataFrame:
-    """Raise the tokens per unit of weight until no further source reaches its ceiling."""
+    """Share out what the full sources leave, until no further source reaches its ceiling."""
     ceiling = F.col("source_size") * float(max_epochs)
-    level, known_full = 0.0, None
+    share, known_full = F.lit(0.0), -1
     while True:
-        is_full = F.col("weight") * level >= ceiling
+        is_full = share >= ceiling
         n_full, spent, open_weight = sources.agg(
             F.count_if(is_full),
             F.zeroifnull(F.sum(F.when(is_full, ceiling))),
             F.sum(F.when(~is_full, F.col("weight"))),
         ).first()
-        if n_full == known_full or not open_weight:
+        if n_full <= known_full or not open_weight:
             break
-        level, known_full = max(level, (budget - spent) / open_weight), n_full
-    target = F.least(F.col("weight") * level, ceiling).alias("target")
+        share, known_full = F.col("weight") * (budget - spent) / open_weight, n_full
+    target = F.least(share, ceiling).alias("target")
     return sources.select(F.lit(float(budget)).alias("budget"), "key", "source_size", target)
 
 

@@ -27,6 +27,7 @@ _CLAUSE = pa.struct(
 _STEM_LENGTHS = range(4, 9)
 _LEAST_PRECISION = 0.6
 _LEAST_LOG_LIKELIHOOD_RATIO = 9.0
+_MERIT_PER_LETTER = 0.02
 _VOTES_PER_EXAMPLE = 4
 _PRIOR_STRENGTH = 0.1
 
@@ -132,7 +133,10 @@ def _learn_insults(examples: DataFrame) -> dict[str, float]:
 
 
 def _suspect_terms(vocabulary: DataFrame) -> DataFrame:
-    """For each word of toxic examples, the strongest term, itself or a stem, that stands out."""
+    """For each word of toxic examples, the strongest term, itself or a stem, that stands out.
+
+    A shorter stem also matches more harmless words, so it wins only with clearly more evidence.
+    """
     stems = (
         F.expr(f"if(length(word) >= {length}, left(word, {length}) || '{STEM_MARK}', null)")
         for length in _STEM_LENGTHS
@@ -151,9 +155,11 @@ def _suspect_terms(vocabulary: DataFrame) -> DataFrame:
         .where(F.col("precision") >= max(_LEAST_PRECISION, chance))
         .where(F.col("evidence") >= _LEAST_LOG_LIKELIHOOD_RATIO)
     )
+    letters = F.length("term") - F.endswith("term", F.lit(STEM_MARK)).cast("int") * 1.5
+    merit = F.col("evidence") * (1 + _MERIT_PER_LETTER * letters)
     return (
         lookup(spelled.where("toxic > 0").select("word", "term"), suspects, "term")
         .groupBy("word")
-        .agg(F.max(F.struct("evidence", "term", "precision", "clean")).alias("best"))
+        .agg(F.max(F.struct(merit, "evidence", "term", "precision", "clean")).alias("best"))
         .select("word", "best.*")
     )
