@@ -110,7 +110,7 @@ def repeated_line_report(spark: SparkSession, source: str) -> DataFrame:
     return (
         bitmaps.withColumn("identity", F.struct("doc_id", "text_hash"))
         .join(digests.dropDuplicates(["identity"]), "identity")
-        .select("doc_id", "n_lines", "n_dropped", "kept_sha256", "keep_bitmap")
+        .select("doc_id", "n_lines", "n_dropped", "kept_sha256")
     )
 
 
