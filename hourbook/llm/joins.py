@@ -43,12 +43,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int)
     broadcast. Labels with a null id or value are ignored. A repeated id counts once, with its
     highest label and its greatest text.
     """
+    usable = labels.select("doc_id", F.col(label).cast("int").alias("label")).dropna()
+    ticket = F.xxhash64("doc_id")
+    # Only about twice the sample gets past this share, so the final sort is small at any size.
+    n_ids = usable.agg(F.approx_count_distinct("doc_id")).first()[0]
     chosen = (
-        labels.select("doc_id", F.col(label).cast("int").alias("label"))
-        .dropna()
+        usable.where(ticket / 2.0**64 + 0.5 <= (2 * limit + 100) / max(n_ids, 1))
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .orderBy(ticket, "doc_id")
         .limit(limit)
     )
     return (

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from hourbook.llm.arrays import text_slices, whole_groups
 from hourbook.llm.joins import BROADCAST_LIMIT, broadcast_if_small, labelled_sample
@@ -60,6 +61,12 @@ def test_a_sample_is_bounded_and_counts_each_id_once(spark):
     assert labelled_sample(docs, labels, "y", 1).count() == 1
 
 
+def test_a_sample_of_many_labels_has_the_smallest_hashes(spark):
+    rows = spark.range(20_000).selectExpr("id as doc_id", "'' as text", "1 as y")
+    smallest = rows.orderBy(F.xxhash64("doc_id")).limit(50)
+    assert rows_of(labelled_sample(rows, rows, "y", 50), "doc_id") == rows_of(smallest, "doc_id")
+
+
 def test_the_minimum_of_a_curved_valley_is_found():
     def valley(point):
         x, y = point
