@@ -12,7 +12,14 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def minimize(loss: Loss, start: np.ndarray, max_steps: int = 200, tolerance: float = 1e-7):
+def dot(one: np.ndarray, other: np.ndarray) -> float:
+    """An inner product whose rounding, unlike that of BLAS, is the same on any number of cores."""
+    return np.einsum("i,i", one, other)
+
+
+def minimize(
+    loss: Loss, start: np.ndarray, max_steps: int = 200, tolerance: float = 1e-7
+) -> np.ndarray:
     """The parameters with the least loss, by L-BFGS. ``loss`` also returns its gradient."""
     point, (value, gradient) = start, loss(start)
     history = deque(maxlen=8)
@@ -20,12 +27,12 @@ def minimize(loss: Loss, start: np.ndarray, max_steps: int = 200, tolerance: flo
         step = -_scaled_by_curvature(gradient, history)
         for _ in range(40):
             next_value, next_gradient = loss(point + step)
-            if next_value <= value + 1e-4 * (gradient @ step):
+            if next_value <= value + 1e-4 * dot(gradient, step):
                 break
             step = step / 2
         else:
             return point
-        if (change := next_gradient - gradient) @ step > 0:
+        if dot(change := next_gradient - gradient, step) > 0:
             history.append((step, change))
         gain = value - next_value
         point, value, gradient = point + step, next_value, next_gradient
@@ -37,13 +44,13 @@ def minimize(loss: Loss, start: np.ndarray, max_steps: int = 200, tolerance: flo
 def _scaled_by_curvature(gradient: np.ndarray, history: deque) -> np.ndarray:
     """The two-loop recursion, over recent steps and the changes of gradient that they brought."""
     if not history:
-        return gradient / max(1.0, np.linalg.norm(gradient))
+        return gradient / max(1.0, dot(gradient, gradient) ** 0.5)
     direction, factors = gradient.copy(), []
     for step, change in reversed(history):
-        factors.append((step @ direction) / (step @ change))
+        factors.append(dot(step, direction) / dot(step, change))
         direction -= factors[-1] * change
     step, change = history[-1]
-    direction *= (step @ change) / (change @ change)
+    direction *= dot(step, change) / dot(change, change)
     for step, change in history:
-        direction += (factors.pop() - (change @ direction) / (step @ change)) * step
+        direction += (factors.pop() - dot(change, direction) / dot(step, change)) * step
     return direction

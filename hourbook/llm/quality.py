@@ -27,7 +27,7 @@ from hourbook.llm.arrays import (
     text_slices,
 )
 from hourbook.llm.joins import as_one_column, labelled_sample
-from hourbook.llm.optimize import minimize, sigmoid
+from hourbook.llm.optimize import dot, minimize, sigmoid
 from hourbook.llm.words import readable, split_words
 from hourbook.sources.storage import materialize
 
@@ -188,7 +188,7 @@ def _fit(examples: pa.Table, grades: int, size: int, penalty: float) -> QualityM
         weights, cuts = parameters[:size], parameters[size:]
         thresholds = thresholds_of(cuts)
         total, _, by_threshold = ordinal_loss(np.zeros(grades), np.arange(grades), thresholds)
-        total, by_weight = total + penalty * (weights @ weights) / 2, penalty * weights
+        total, by_weight = total + penalty * dot(weights, weights) / 2, penalty * weights
         for block in blocks:
             (buckets, rows), values = flat_lists(block["buckets"]), block["values"].flatten()
             latent = np.bincount(rows, weights[buckets] * values.to_numpy(), len(block))
