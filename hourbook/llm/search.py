@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -21,6 +21,7 @@ from hourbook.sources.storage import materialize
 
 # A score array of this many cells stays in the processor's cache.
 _SCORE_CELLS = 1 << 16
+_MOST_TASKS = 50_000
 
 
 def sparse_rows(
@@ -71,13 +72,14 @@ def top_k(
     blocks = max(1, math.ceil(query_postings / block_postings))
     cores = corpus.sparkSession.sparkContext.defaultParallelism
     shards = max(math.ceil(cores / blocks), math.ceil(corpus_postings / block_postings))
+    grid = {"block": blocks, "shard": shards}
 
     def search_tile(asked: pa.Table, held: pa.Table) -> pa.Table:
         return _search(_by_id(asked), _by_id(held), k, skip_own_id)
 
     hits = (
-        _dealt(queries, "block", blocks, "shard", shards)
-        .cogroup(_dealt(corpus, "shard", shards, "block", blocks))
+        _dealt(queries, grid, "block", "shard")
+        .cogroup(_dealt(corpus, grid, "shard", "block"))
         .applyInArrow(search_tile, f"query_id bigint, id bigint, score {number}")
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
@@ -104,15 +106,22 @@ def _stored(rows: DataFrame, number: str) -> tuple[DataFrame, int]:
     return stored, seen.get.get("postings") or 0
 
 
-def _dealt(rows: DataFrame, own: str, own_parts: int, other: str, other_parts: int):
-    """Group the rows by tile: each is in one part of its own side, and meets all of the other."""
-    return rows.withColumns(
+def _dealt(rows: DataFrame, grid: dict[str, int], own: str, other: str) -> GroupedData:
+    """Group the rows by tile: each is in one part of its own side, and meets all of the other.
+
+    A tile is much work for its size, so tiles are dealt to tasks in turn rather than by hash.
+    """
+    tiled = rows.withColumns(
         {
             "content": F.xxhash64("terms", "weights"),
-            own: F.pmod(F.xxhash64("id"), F.lit(own_parts)).cast("int"),
-            other: F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1))),
+            own: F.pmod(F.xxhash64("id"), F.lit(grid[own])).cast("int"),
+            other: F.explode(F.sequence(F.lit(0), F.lit(grid[other] - 1))),
         }
-    ).groupBy("shard", "block")
+    )
+    tasks = min(grid["shard"] * grid["block"], _MOST_TASKS)
+    task = F.expr(f"int((bigint(shard) * {grid['block']} + block) % {tasks})")
+    dealt = tiled.withColumn("task", task).repartitionById(tasks, "task")
+    return dealt.groupBy("task", "shard", "block")
 
 
 def _by_id(rows: pa.Table) -> pa.Table:

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 
 import pytest
 
@@ -47,7 +48,7 @@ def test_results_are_those_of_brute_force(spark, number, unit, k, block_postings
         block_postings=block_postings,
     )
     assert rows_of(found) == list(by_brute_force(queries, corpus, k, skip_own_id))
-    assert "Broadcast" not in plan_of(found) and "Cartesian" not in plan_of(found)
+    assert not re.search(r"Broadcast|Cartesian|hashpartitioning\(task", plan_of(found))
 
 
 def test_unusable_rows_take_no_part_and_repeated_ones_count_once(spark):
