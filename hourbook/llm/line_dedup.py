@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from hourbook.llm.arrays import byte_strings, in_slices, list_column, offsets_of, run_starts
 from hourbook.llm.joins import as_one_column, broadcast_if_small, text_identity
+from hourbook.llm.words import WORD
 from hourbook.operators.joins import lookup
 from hourbook.sources.storage import materialize
 
@@ -65,11 +66,14 @@ def line_keep_bitmaps(
     )
 
 
-def apply_keep_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
+def apply_keep_bitmaps(
+    docs: DataFrame, bitmaps: DataFrame, *, drop_emptied: bool = False
+) -> DataFrame:
     """The rows of ``docs`` with only the kept lines in ``text``; other columns are unchanged.
 
     A text that has no bitmap, or has changed since, stays as it is, and so does a null text. A
-    text that loses all its lines becomes empty.
+    text that loses all its lines becomes empty. With ``drop_emptied``, a row goes if it loses lines
+    and is left without a word.
     """
     expand = F.arrow_udf(_expand, "array<boolean>")
     masks = (
@@ -81,7 +85,10 @@ def apply_keep_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     masked = lookup(as_one_column(docs, *text_identity()), masks, ["doc_id", "text_hash"], "left")
     kept = F.expr(r"filter(split(row.text, '\n'), (line, at) -> get(mask, at) is not false)")
     text = F.when(F.isnull("mask"), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
-    return masked.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    cleaned = masked.withColumn("row", F.col("row").withField("text", text))
+    if drop_emptied:
+        cleaned = cleaned.where(F.isnull("mask") | F.col("row.text").rlike(WORD))
+    return cleaned.select("row.*")
 
 
 def encode_bitmap(dropped: Iterable[int]) -> bytes:

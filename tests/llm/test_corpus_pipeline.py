@@ -23,7 +23,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     texts = [(n, f"{body}\n{NOTICE}") for n, body in bodies.items()]
     abuse = f"You are a stupid idiot. I will hurt you.\n{NOTICE}"
     long = " ".join(prose("long", 9000))
-    odd = [texts[1], (11, abuse), (12, None), (13, ""), (None, long)]
+    odd = [texts[1], (11, abuse), (12, None), (13, ""), (None, long), (-1, f"{NOTICE}\n ")]
     write_tables(spark, tmp_path, texts + odd)
 
     original = docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
@@ -35,7 +35,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
             assert_extras_kept(docs, original, after[name])
     ids = {name: Counter(row.doc_id for row in rows) for name, rows in after.items()}
 
-    assert ids["toxicity"] == ids["line_dedup"] == Counter([*range(11), 1, 12, 13, None])
+    assert ids["toxicity"] == Counter([*range(-1, 11), 1, 12, 13, None])
+    assert ids["line_dedup"] == Counter([*range(11), 1, 12, 13, None])
     assert [row.doc_id for row in after["line_dedup"] if NOTICE in (row.text or "")] == [10]
     assert all(row.n_chars == len(row.text or "") for row in after["line_dedup"])
     assert ids["near_dedup"] == Counter([*range(10), 12, 13, None])
