@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourbook.llm.fingerprints import document_fingerprints
 from hourbook.llm.joins import text_identity
 from hourbook.llm.line_dedup import apply_keep_bitmaps, line_keep_bitmaps
 from hourbook.llm.mixing import cycled_weights, mix_decisions, plan_mix
@@ -16,7 +17,7 @@ from hourbook.llm.toxicity import fit_toxicity, score_toxicity
 from hourbook.llm.web_archives import reader
 from hourbook.llm.web_archives.writer import write_archives
 from hourbook.llm.words import word_count
-from hourbook.sources.storage import materialize, scratch_folder
+from hourbook.sources.storage import Folder, materialize, scratch_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
@@ -69,10 +70,13 @@ def source_mix(spark: SparkSession, source: str) -> DataFrame:
 def archived_pages(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Archive all pages, and report the size and SHA-1 of each as it reads back from the archives.
 
-    Without an ``output`` folder, the archives go to a new one under ``spark.checkpoint.dir``.
+    Without an ``output`` folder, the archives go to a new one under ``spark.checkpoint.dir``, which
+    lasts as long as the application.
     """
     folder = output or scratch_folder(spark, "archives")
     write_archives(read_table(spark, source, "pages"), folder)
+    if not output:
+        Folder(spark, folder).remove_at_exit()
     index = reader.archive_index(reader.archive_members(reader.list_archives(spark, folder)))
     records = reader.read_records(index).selectExpr(
         "page_id",
@@ -139,6 +143,11 @@ def quality_grades(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def text_fingerprints(spark: SparkSession, source: str) -> DataFrame:
+    """The 128-byte similarity fingerprint of every document."""
+    return document_fingerprints(read_table(spark, source, "documents"))
+
+
 def section_token_counts(
     spark: SparkSession, source: str, tokenizer: str = "byte_bpe_50k.tiktoken"
 ) -> DataFrame:

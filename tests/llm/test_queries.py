@@ -5,7 +5,8 @@ from collections import Counter
 import pytest
 
 from hourbook.llm import queries
-from tests.support import assert_matches_sql, plan_of, records
+from hourbook.llm.__main__ import main
+from tests.support import assert_matches_sql, plan_of, records, rows_of, stored
 
 
 @pytest.mark.parametrize(
@@ -24,6 +25,15 @@ def test_query_agrees_with_its_sql(spark, medium, query):
     assert "CartesianProduct" not in plan_of(result) and "NestedLoop" not in plan_of(result)
 
 
+@pytest.mark.parametrize(
+    "name", ["length_bucket_batches", "section_token_counts", "text_fingerprints"]
+)
+def test_the_command_line_saves_a_result_for_every_document(spark, small, tmp_path, name):
+    main([name, small, "--save-to", f"{tmp_path}/result.parquet"])
+    covered = rows_of(stored(spark, tmp_path, "result").select("doc_id").distinct())
+    assert covered == rows_of(stored(spark, small, "documents"), "doc_id")
+
+
 def held_out_outcomes(result, source, predicted, actual) -> Counter:
     labels = {label.doc_id: label for label in records(source, "labels")}
     rows = [row for row in result.collect() if row.held_out and row.doc_id in labels]
