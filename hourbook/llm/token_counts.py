@@ -14,6 +14,7 @@ sections' intervals, and a token that overlaps several is allocated by a rule:
 
 from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from hourbook.llm.words import readable
 
 RULES = ("first", "last", "largest", "proportional")
 
+_OUTLINE = ("opening", "lead", "body")
 _SPAN_FIELDS = "name string, start int, end int"
 
 Spans = tuple[np.ndarray, np.ndarray]
@@ -81,18 +83,17 @@ def joined_fields(fields: Mapping[str, ColumnLike], separator: str = "\n") -> tu
 def outline(text: ColumnLike) -> Column:
     """Three sections that cover a text: its first sentence, the rest of that line, and all else."""
     whole = readable(text)
+    line = F.substring_index(whole, "\n", 1)
+    sentence = F.regexp_extract(line, r"(?s)\A.*?(?:[.!?](?= )|\z)", 0)
+    # The blank or line feed after each part belongs to it.
+    cuts = F.array(F.lit(0), F.length(sentence) + 1, F.length(line) + 1, F.length(whole))
 
-    def end_of_first(pattern: str, width: int) -> Column:
-        found = F.regexp_instr(whole, F.lit(pattern))
-        return F.when(found > 0, found - 1 + width).otherwise(F.length(whole))
+    def between(cuts: Column) -> Column:
+        bounds = pairwise(F.least(cuts[at], cuts[3]) for at in range(4))
+        return F.array(*(_span(F.lit(name), *pair) for name, pair in zip(_OUTLINE, bounds)))
 
-    line_end = end_of_first(r"\n", 1)
-    sentence_end = F.least(end_of_first(r"[.!?] ", 2), line_end)
-    return F.array(
-        _span(F.lit("opening"), F.lit(0), sentence_end),
-        _span(F.lit("lead"), sentence_end, line_end),
-        _span(F.lit("body"), line_end, F.length(whole)),
-    )
+    # As the element of an array, the cuts are worked out once however often they are used.
+    return F.transform(F.array(cuts), between)[0]
 
 
 def allocate(tokens: Spans, sections: Spans, rule: str) -> tuple[np.ndarray, ...]:

@@ -62,7 +62,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> D
 
     A clause has a ``start`` and an ``end`` in code points from 0, a ``kind`` and a ``weight``.
     Whole texts are read, however long. All texts without a match, null and empty ones too, get the
-    same lowest score. Repeated rows and rows without an id are scored like any other.
+    same base score. Repeated rows and rows without an id are scored like any other.
     """
     return _scored(docs.select("doc_id", "text"), model).select("doc_id", "score", "clauses")
 

@@ -62,7 +62,7 @@ def test_odd_rows_and_an_excess_that_is_shared_twice(spark):
     assert "Sort" not in plan_of(mixed) and "hashpartitioning" not in plan_of(mixed)
 
 
-def test_weights_go_round_by_code_point_with_null_last(spark):
+def test_weights_are_dealt_by_code_point_with_null_last(spark):
     sources = [None, "😀", "￿", "a", "Z", "a", "src10", "src2"]
     weights = cycled_weights(sized(spark, list(enumerate(sources))), [5, 2, 1])
     in_order = ["Z", "a", "src10", "src2", "￿", "😀", None]

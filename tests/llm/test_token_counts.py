@@ -85,6 +85,14 @@ def test_odd_sections_are_put_in_order_and_nothing_counts_twice(spark, tokenizer
     assert attribute_tokens(docs.limit(0), "parts", tokenizer).isEmpty()
 
 
+def test_an_outline_counts_code_points(spark):
+    docs = documents(spark, [(1, "😀😀 3.5! Go\nOn"), (2, "No end")])
+    assert rows_of(docs.select("doc_id", outline("text"))) == [
+        (1, (("opening", 0, 8), ("lead", 8, 11), ("body", 11, 13))),
+        (2, (("opening", 0, 6), ("lead", 6, 6), ("body", 6, 6))),
+    ]
+
+
 def test_outlines_cover_whole_texts_and_fields_leave_out_separators(spark, tokenizer):
     def counts(sections, **options):
         rows = rows_of(attribute_tokens(docs, sections, tokenizer, **options))
