@@ -13,7 +13,8 @@ from hourbook.policy import AS_OF, FOUNDING_YEAR
 from hourbook.sources.firm import Firm, Source
 from hourbook.sources.storage import materialize
 
-_FEATURES = ["title", "years_in_role", "tenure", "was_promoted", "had_raise", "raise_over_usual"]
+# Chosen by backward elimination, with each of the last three training years as validation.
+_FEATURES = ["title", "years_in_role", "was_promoted", "had_raise", "raise_over_usual"]
 
 
 def attrition_risk_model(
@@ -70,7 +71,6 @@ def _staff_years(firm: Firm, first_year: int, last_year: int) -> DataFrame:
         at_year_ends(described, first_year - 1, last_year - 1)
         .where(~is_exit())
         .withColumn("year", F.col("year") + 1)
-        .join(firm.read("consultant"), "consultant_id", "left")
         .join(resignations, ["consultant_id", "year"], "left")
         .select(
             "consultant_id",
@@ -78,7 +78,6 @@ def _staff_years(firm: Firm, first_year: int, last_year: int) -> DataFrame:
             holds(F.col("resigned")).alias("resigned"),
             clamp("title_level", min(policy.TITLES), max(policy.TITLES)).alias("title"),
             clamp(F.expr("year - year(role_start)"), 0, 6).alias("years_in_role"),
-            clamp(F.expr("bigint(year) - hire_year"), 0, 10).alias("tenure"),
             holds(F.col("event_type") == policy.PROMOTION).alias("was_promoted"),
             had_raise.alias("had_raise"),
             F.when(had_raise, F.round(points_over_usual, 1)).otherwise(0).alias("raise_over_usual"),

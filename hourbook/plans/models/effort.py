@@ -62,7 +62,7 @@ def _completed_projects(firm: Firm) -> DataFrame:
     work = (
         with_hours_worked(firm.read("deliverable"), firm.read("timesheet"))
         .groupBy("project_id")
-        .agg(F.count("*").alias("deliverables"), hours(F.sum("worked")).alias("actual_hours"))
+        .agg(hours(F.sum("worked")).alias("actual_hours"))
     )
     return (
         firm.read("project")
@@ -73,11 +73,11 @@ def _completed_projects(firm: Firm) -> DataFrame:
 
 
 def _features() -> Column:
+    """Chosen by backward elimination, with each of the last three training months as validation."""
     values = [
         *(holds(F.col("project_type") == kind) for kind in policy.PROJECT_TYPE_SHARES),
         *(holds(F.col("unit_code") == unit) for unit in policy.UNITS),
         clamp(planned_days(), 0, 400),
         F.log("planned_hours"),
-        F.log("deliverables"),
     ]
     return array_to_vector(F.array(*(value.cast("double") for value in values)))
