@@ -69,6 +69,11 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 
+    def usage(self) -> tuple[int, int]:
+        """The number of files, and their bytes."""
+        summary = self._files.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._path_of(self._path, name))
 

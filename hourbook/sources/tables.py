@@ -10,6 +10,7 @@ from hourbook.operators.frames import conform, no_rows, with_changes
 from hourbook.sources.storage import Folder
 
 _LAYERS_PER_MERGE = 16
+_FILE_BYTES = 128 << 20
 
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -226,6 +227,18 @@ class KeyedTable:
         Folder(self._spark, self._path).take_parts_from(Folder(self._spark, self._saved))
         self._finish(batch)
 
+    def compact(self, order: Sequence[str], spare_files: int = 1000) -> None:
+        """Rewrite a table that appends have scattered, into large files in the given order.
+
+        It happens only beyond four times the files that are needed, and some to spare, so the cost
+        is spread over as many appends as the table is large.
+        """
+        files, size = Folder(self._spark, self._path).usage()
+        needed = size // _FILE_BYTES + 1
+        if files > 4 * needed + spare_files:
+            in_order = self.read().repartitionByRange(needed, *order, *self._keys)
+            self.rewrite(in_order.sortWithinPartitions(*order))
+
     def rewrite(self, rows: DataFrame) -> None:
         """Replace the partitions into which ``rows`` fall. The rows may derive from the table."""
         rows, batch = conform(rows, self.schema), self._next_batch()

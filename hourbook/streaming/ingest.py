@@ -59,6 +59,7 @@ def stream_timesheet_ingest(
         month = year_month("work_date", "undated")
         receipts.add(stack(outcomes).withColumn("work_month", month), batch)
         table.append_staged()
+        table.compact(["WORK_DATE"])
         warehouse.refresh(target)
 
     stream = read_stream(spark, source, "timesheet", pace)

@@ -50,7 +50,7 @@ def stream_settled_hours(
             "day_settled": F.unix_date("work_date") <= feed.horizon,
         }
         judged = lines.withColumn("reject_reason", first_that_applies(reasons))
-        # A replay must not judge by a horizon that has moved on since.
+        # By the time of a replay, the horizon may have moved on.
         if not days.has_applied(batch):
             set_aside.write(judged.where(present("reject_reason")), batch)
             days.add(as_daily_totals(judged.where("reject_reason is null")), batch)

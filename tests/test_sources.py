@@ -73,6 +73,15 @@ def test_a_cut_off_append_brings_all_rows_or_none(spark, tmp_path, monkeypatch,
     assert opened().read().count() == count
 
 
+def test_a_table_is_compacted_only_once_it_is_scattered(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "t"), "id bigint", ["id"])
+    table.append(spark.range(12, numPartitions=12))
+    for spare_files, files in [(20, 12), (5, 1)]:
+        table.compact(["id"], spare_files)
+        assert len(table.read().inputFiles()) == files
+    assert rows_of(table.read()) == [(n,) for n in range(12)]
+
+
 def test_layers_are_merged_now_and_then_and_survive_a_crash(spark, tmp_path, monkeypatch):
     def add_one(batch):
         sums = [F.sum("n").alias("n")]
