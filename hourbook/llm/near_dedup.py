@@ -5,13 +5,14 @@ sketches agree in a band, that is, where they share a bucket. A bucket may hold
 corpus, so its pairs are never listed. Documents are dealt into tiles of bounded size instead; a
 task compares the full sets in a tile and returns one link per document at most.
 
-1. Each document is put in one tile, with the leader that it shares the most buckets with. This
-   joins a group of near copies of any size in linear work.
-2. Where a bucket still spans several groups, the documents outside its largest group meet all of
-   the bucket, block by block. So every two candidates end up connected or have been compared.
-
-The second step costs the number of such strays times the size of their buckets, divided by the
-size of a block. It is large only if very many texts are alike, yet not alike enough.
+1. Each document meets the leader that it shares the most buckets with. This joins a group of near
+   copies of any size in linear work.
+2. Where a bucket still spans several groups, the documents outside its largest group meet the rest
+   of it, block by block. Where they are many, as are pages of one template, counting the shingles
+   that each has to itself first rules out most meetings.
+
+So every two candidates end up connected, compared, or proven unlike. Only the strays that the count
+cannot rule out cost more than linear work: their number times their bucket's, over a block's size.
 """
 
 from collections.abc import Iterable, Iterator
@@ -22,12 +23,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.llm.arrays import in_slices, offsets_of, run_slices, run_starts, whole_groups
 from hourbook.llm.joins import as_one_column, broadcast_if_small, text_identity
 from hourbook.llm.sketches import similarity_sketches
+from hourbook.llm.tiles import BLOCK_WEIGHT, leader_tiles, stray_tiles
 from hourbook.llm.words import shingle_sets
 from hourbook.operators.components import connected_components
 from hourbook.operators.joins import lookup
@@ -60,6 +62,11 @@ class Likeness:
         if min(self.shingle_words, self.bands, self.band_size) < 1 or not 0 < self.threshold <= 1:
             raise ValueError("Sizes must be positive, and the threshold above 0 and at most 1.")
 
+    @property
+    def ratio(self) -> tuple[int, int]:
+        """The threshold as numerator and denominator, so that comparisons are exact."""
+        return Fraction(self.threshold).limit_denominator(1_000_000).as_integer_ratio()
+
 
 def near_duplicate_groups(
     docs: DataFrame, likeness: Likeness = Likeness(), *, block_shingles: int = BLOCK_SHINGLES
@@ -135,26 +142,24 @@ def _components(
         links = dealt.mapInArrow(partial(_link, likeness=likeness), "node bigint, root bigint")
         return connected_components(links, "node", "root")
 
-    led = connect(_leader_tiles(members)).selectExpr("node as doc_id", "root as component")
+    led = connect(leader_tiles(members)).selectExpr("node as doc_id", "root as component")
     labelled = members.join(led, "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id")
     )
-    merged = connect(_stray_tiles(labelled))
+    sort_out = partial(_by_own_shingles, texts=candidates, likeness=likeness)
+    merged = connect(stray_tiles(labelled, sort_out))
     followers = lookup(led, merged.withColumnRenamed("node", "component"), "component", "left")
     return followers.selectExpr("doc_id", "coalesce(root, component) as component").union(merged)
 
 
 def _shared_buckets(originals: DataFrame, likeness: Likeness, block_shingles: int) -> DataFrame:
-    """The members of the buckets that have several, with the smallest as ``anchor``.
-
-    A member's ``weight`` is the share of a block that it fills, in thousandths.
-    """
+    """The members of the buckets that have several, in the form that ``tiles`` takes."""
     size = likeness.band_size
     shingles = F.least(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)), F.lit(block_shingles))
     members = originals.withColumn("band", F.explode(F.lit(list(range(likeness.bands))))).select(
         F.expr(f"xxhash64(band, substring(sketch, band * {size} + 1, {size})) as bucket"),
         "doc_id",
-        F.ceil(shingles * 1000 / block_shingles).alias("weight"),
+        F.ceil(shingles * BLOCK_WEIGHT / block_shingles).alias("weight"),
     )
     shared = (
         members.groupBy("bucket")
@@ -164,60 +169,32 @@ def _shared_buckets(originals: DataFrame, likeness: Likeness, block_shingles: in
     return lookup(members, shared.drop("n_members"), "bucket")
 
 
-def _blocks(weight: Column) -> Column:
-    return F.ceil(F.sum(weight) / 1000)
-
-
-def _leader_tiles(members: DataFrame) -> DataFrame:
-    """Deal each leader's followers into blocks, and the leader into all of them."""
-    followers = (
-        members.where("doc_id != anchor")
-        .groupBy("doc_id", "weight")
-        .agg(F.mode("anchor", deterministic=True).alias("leader"))
-    )
-    leaders = followers.groupBy("leader").agg(_blocks(F.col("weight")).alias("blocks"))
-    following = lookup(followers, leaders, "leader").selectExpr(
-        "doc_id", "leader", "pmod(xxhash64(doc_id), blocks) as block"
-    )
-    leading = leaders.selectExpr("leader", "leader", "explode(sequence(0L, blocks - 1))")
-    return following.union(leading).selectExpr(
-        "xxhash64(leader, block) as tile", "doc_id", "doc_id as component"
-    )
+def _by_own_shingles(ids: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Rule out links among the given documents by the shingles that only one of them holds.
 
+    Such shingles are in no intersection. At a threshold t, a set with more than 1 - t of them has
+    no link, and two sets with more than (1 - t) / (1 + t) each have none with each other.
+    """
 
-def _stray_tiles(members: DataFrame) -> DataFrame:
-    """Pair every block of strays with every other block around the same core.
+    def list_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            shingles, rows = shingle_sets(batch["text"], likeness.shingle_words)
+            holders = {"doc_id": batch["doc_id"].take(rows), "size": np.bincount(rows)[rows]}
+            yield pa.record_batch({"shingle": shingles.view(np.int64), **holders})
 
-    A bucket's core is its largest component, and its other members are strays. Buckets with the
-    same core are taken together, so that documents meet once rather than once per band. The blocks
-    of strays are numbered first; blocks of the core never meet each other.
-    """
-    cores = (
-        members.groupBy("bucket", "component")
-        .count()
-        .groupBy("bucket")
-        .agg(F.expr("min_by(component, (-count, component)) as core"), F.count("*").alias("parts"))
-        .where("parts > 1")
-    )
-    around = materialize(
-        lookup(members, cores, "bucket").select("core", "doc_id", "component", "weight").distinct()
-    )
-    is_stray = F.col("component") != F.col("core")
-    sizes = around.groupBy("core").agg(
-        _blocks(F.when(is_stray, F.col("weight"))).alias("stray_blocks"),
-        _blocks(F.when(~is_stray, F.col("weight"))).alias("core_blocks"),
-    )
-    ticket, strays, inner = F.xxhash64("doc_id"), F.col("stray_blocks"), F.col("core_blocks")
-    block = F.when(is_stray, F.pmod(ticket, strays)).otherwise(strays + F.pmod(ticket, inner))
-    partners = F.sequence(F.lit(0), F.when(is_stray, strays + inner).otherwise(strays) - 1)
+    above, below = likeness.ratio
     return (
-        lookup(around, sizes, "core")
-        .withColumns({"block": block, "partner": F.explode(partners)})
-        .where("block != partner")
+        texts.join(ids, "doc_id", "left_semi")
+        .mapInArrow(list_shingles, "shingle bigint, doc_id bigint, size bigint")
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), *(F.min(c).alias(c) for c in ("doc_id", "size")))
+        .where("holders = 1")
+        .groupBy("doc_id", "size")
+        .count()
         .selectExpr(
-            "xxhash64(core, least(block, partner), greatest(block, partner)) as tile",
             "doc_id",
-            "component",
+            f"count * {below} > size * {below - above} as is_alone",
+            f"count * {below + above} > size * {below - above} as is_distinctive",
         )
     )
 
@@ -243,13 +220,12 @@ def _sketch(batches: Iterable[pa.RecordBatch], likeness: Likeness) -> Iterator[p
 
 def _link(batches: Iterable[pa.RecordBatch], likeness: Likeness) -> Iterator[pa.RecordBatch]:
     """Point each component in a tile at the smallest one that it is connected with there."""
-    least = Fraction(likeness.threshold).limit_denominator(1_000_000)
-    found = set()
+    (above, below), found = likeness.ratio, set()
     for tile in whole_groups(batches, "tile"):
         shingles, rows = shingle_sets(tile["text"], likeness.shingle_words)
         sizes = np.bincount(rows, minlength=len(tile))
         common = _intersection_sizes(shingles, rows, len(tile))
-        linked = common * least.denominator >= (sizes[:, None] + sizes - common) * least.numerator
+        linked = common * below >= (sizes[:, None] + sizes - common) * above
         components = tile["component"].to_numpy()
         roots = _smallest_reachable(linked | (components[:, None] == components), components)
         moved = roots != components

@@ -8,8 +8,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from hourbook.llm import near_dedup
 from hourbook.llm.near_dedup import Likeness, drop_near_duplicates, near_duplicate_groups
 from hourbook.llm.sketches import EMPTY_BIN, miss_probability, similarity_sketches
+from hourbook.llm.tiles import stray_tiles
 from tests.llm.corpus import assert_extras_kept, documents, edited, prose, shingles_of
 from tests.support import rows_of
 
@@ -57,6 +59,7 @@ def test_groups_are_those_of_brute_force_for_any_block_size(spark, many_tasks, b
     lists = [edited(base, n, n % 6) for n in range(150)]
     lists += [chain[start : start + 103] for start in range(0, 290, 10)]
     lists += [shared + prose(n, 9) for n in range(40)]
+    lists += [prose("form", 60) + prose(-n, 5 + n % 13) for n in range(1, 120)]
     lists += [prose("edge", 103), prose("edge", 83), prose("under", 103), prose("under", 82)]
     lists += [prose("long", 30_000), edited(prose("long", 30_000), 1, 9), prose("long", 15_000)]
     texts = [" ".join(words) for words in lists]
@@ -70,6 +73,23 @@ def test_groups_are_those_of_brute_force_for_any_block_size(spark, many_tasks, b
     assert rows_of(groups, "doc_id", "n_shingles", "component_id", "kept") == expected
 
 
+def test_pages_of_one_template_are_not_all_compared_with_each_other(spark, monkeypatch):
+    def noting_meetings(*arguments):
+        tiles = stray_tiles(*arguments)
+        meetings.append(tiles.count())
+        return tiles
+
+    meetings = []
+    monkeypatch.setattr(near_dedup, "stray_tiles", noting_meetings)
+    lists = [prose("template", 60) + prose(n, 9 + n % 3 * 4) for n in range(1200)]
+    lists += [lists[700][:-2], lists[701] + ["more"]]
+    texts = {n: " ".join(words) for n, words in enumerate(lists)}
+    docs = documents(spark, list(texts.items()))
+    groups = near_duplicate_groups(docs, Likeness(4), block_shingles=1 << 14)
+    assert rows_of(groups.drop("n_rows", "text_hash")) == by_brute_force(texts, 4)
+    assert len(texts) // 3 < meetings[0] < 20 * len(texts)
+
+
 def test_one_row_of_each_group_stays_unchanged(spark):
     words = prose("text", 200)
     text, near, other = (" ".join(w) for w in (words, edited(words, 1, 1), prose("other", 9)))
