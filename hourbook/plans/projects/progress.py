@@ -123,7 +123,8 @@ def project_statuses(firm: Firm, as_of: date) -> DataFrame:
     """The new status, hours, progress and end of the projects that are running or due to start."""
     is_open = (F.col("project_status") == IN_PROGRESS) | is_due_to_start(as_of)
     projects = firm.read("project").where(is_open)
-    deliverables = lookup(firm.read("deliverable"), projects, "project_id", "left_semi")
+    planned = firm.read("deliverable").select("deliverable_id", "project_id", "planned_hours")
+    deliverables = materialize(lookup(planned, projects, "project_id", "left_semi"))
     lines = firm.read("timesheet").transform(narrowing_to(deliverables, "deliverable_id"))
     rolled_up = (
         with_hours_worked(deliverables, lines.where(F.col("work_date") <= as_of))
