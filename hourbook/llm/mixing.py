@@ -18,8 +18,8 @@ from hourbook.operators.joins import lookup, stack
 from hourbook.operators.ordered import number_rows
 from hourbook.sources.storage import materialize
 
-_TICKET_BITS = 60
-_BUCKET_BITS = 12
+_TICKET_BITS = 56
+_BUCKET_BITS = 8
 
 
 def plan_mix(
@@ -141,7 +141,7 @@ def _targets(sources: DataFrame, budget: float, max_epochs: float) -> DataFrame:
 def _thresholds(tickets: DataFrame, goals: DataFrame) -> DataFrame:
     """For each goal, the ticket below which the source holds nearest to ``missing`` tokens.
 
-    Each pass splits the bucket that holds the threshold into 4,096, until one ticket is left in
+    Each pass splits the bucket that holds the threshold into 256, until one ticket is left in
     it. The window runs over those buckets, never over documents.
     """
     running = Window.partitionBy("budget", "key").orderBy("bucket")
