@@ -23,7 +23,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop boilerplate lines and update ``n_chars``. A document made of nothing else goes too."""
-    kept = apply_keep_bitmaps(docs, line_keep_bitmaps(docs), drop_emptied=True)
+    kept = apply_keep_bitmaps(docs, materialize(line_keep_bitmaps(docs)), drop_emptied=True)
     if "n_chars" not in docs.columns:
         return kept
     return kept.withColumn("n_chars", F.coalesce(F.length("text").cast("bigint"), "n_chars"))
