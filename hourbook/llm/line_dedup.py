@@ -135,10 +135,12 @@ def _repeats(lines: DataFrame, min_documents: int, keep_largest: bool) -> DataFr
 
     cut = scanned.where("is_cut")
     keepers = (
-        cut.groupBy(*_KEY)
+        cut.select(*_KEY, "doc_id")
+        .distinct()
+        .groupBy(*_KEY)
         .agg(
             (F.max if keep_largest else F.min)("doc_id").alias("keeper"),
-            F.count_distinct("doc_id").alias("holders"),
+            F.count("*").alias("holders"),
         )
         .where(F.col("holders") >= min_documents)
     )
