@@ -4,6 +4,9 @@ One weight vector over hashed text features gives a document its latent quality
 thresholds cut that scale into grades: ``P(grade >= g) = sigmoid(s - thresholds[g - 1])``. All
 grades share the weights, so these tail probabilities never cross, and their sum is the expected
 grade.
+
+Each weight is held back less the more its feature tells grades apart (Wang and Manning, 2012), so
+that a few telling words can outweigh the many ordinary ones around them.
 """
 
 from collections.abc import Iterable, Iterator
@@ -32,6 +35,10 @@ from hourbook.llm.words import readable, split_words
 from hourbook.sources.storage import materialize
 
 _PUNCTUATION = ".,;:!?\"'()"
+_STEM_LETTERS = 6
+
+# A feature counts as seen this often on both sides of a threshold, so that rare ones prove little.
+_PRIOR_SIGHTINGS = 10
 
 # A word's shape is what is left when each run of capitals, other letters or digits is one sign.
 _SHAPES = {r"[\p{Ll}\p{Lo}\p{M}]+": "a", r"\p{Lu}+": "A", r"\p{N}+": "0"}
@@ -58,9 +65,9 @@ def fit_quality(
     """Learn from ``ratings`` (``doc_id``, ``grade`` from 0 to ``grades - 1``) and their texts.
 
     Spark draws the sample and makes its features, from whole texts and all their words. The sample
-    is then collected to maximize the likelihood, less ``penalty`` times half the squared weights.
-    It has at most ``max_examples`` documents, and of those only as many, in hash order, as have
-    ``max_entries`` non-zero features in all.
+    is then collected to maximize the likelihood, less ``penalty`` times half the squared weights,
+    each in units of its feature's log-count ratio. It has at most ``max_examples`` documents, and
+    of those only as many, in hash order, as have ``max_entries`` non-zero features in all.
 
     Ratings that are null or out of range are ignored; see ``labelled_sample`` for repeats. One
     featureless example per grade keeps the thresholds finite and apart if a grade never occurs, so
@@ -107,8 +114,8 @@ def select_by_grade(
 def hashed_features(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, hash bucket and value of every feature of the texts.
 
-    Words and word shapes are each a unit vector of square-rooted counts. Two more features name the
-    text's class of length and its share of different words.
+    Words, word shapes and stems are each a unit vector of square-rooted counts. Two more features
+    name the text's class of length and its share of different words.
     """
     words, rows = split_words(texts)
     spellings, at = words.dictionary, words.indices.to_numpy()
@@ -117,10 +124,11 @@ def hashed_features(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray,
         shapes = pc.dictionary_encode(shapes)
         shapes = pc.replace_substring_regex(shapes.dictionary, pattern, sign).take(shapes.indices)
     plain = pc.utf8_lower(pc.utf8_trim(spellings, _PUNCTUATION))
+    stems = pc.utf8_slice_codeunits(plain, 0, _STEM_LETTERS)
     n_words = np.bincount(rows, minlength=len(texts))
 
     parts = []
-    for family, strings in enumerate((plain, shapes)):
+    for family, strings in enumerate((plain, shapes, stems)):
         cells = np.sort(rows * size + bin_of(scramble(hash_strings(strings), family), size)[at])
         firsts = np.flatnonzero(run_starts(cells))
         owners, buckets = np.divmod(cells[firsts], size)
@@ -128,7 +136,7 @@ def hashed_features(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray,
         parts.append((owners, buckets, np.sqrt(counts / n_words[owners])))
     length_class = np.log2(n_words + 1).astype(np.int64)
     variety = 10 * np.bincount(parts[0][0], minlength=len(texts)) // np.maximum(n_words, 1)
-    for family, codes in enumerate((length_class, length_class * 11 + variety), start=2):
+    for family, codes in enumerate((length_class, length_class * 11 + variety), start=len(parts)):
         buckets = bin_of(scramble(codes, family), size)
         parts.append((np.arange(len(texts)), buckets, np.ones(len(texts))))
     return tuple(map(np.concatenate, zip(*parts)))
@@ -177,18 +185,33 @@ def _featurize(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Reco
         )
 
 
+def _contrasts(blocks: Iterable[pa.RecordBatch], grades: int, size: int) -> np.ndarray:
+    """Each bucket's log-count ratio between the sides of the threshold at which it is largest."""
+    seen = np.zeros(grades * size)
+    for block in blocks:
+        buckets, rows = flat_lists(block["buckets"])
+        labels = block["label"].to_numpy().astype(np.int64)
+        seen += np.bincount(labels[rows] * size + buckets, minlength=len(seen))
+    up_to_grade = seen.reshape(grades, size).cumsum(axis=0)
+    below, total = up_to_grade[:-1], up_to_grade[-1]
+    share = (below.sum(axis=1, keepdims=True) + 1) / (total.sum() + 2)
+    ratios = (below / share + _PRIOR_SIGHTINGS) / ((total - below) / (1 - share) + _PRIOR_SIGHTINGS)
+    return np.abs(np.log(ratios)).max(axis=0)
+
+
 def _fit(examples: pa.Table, grades: int, size: int, penalty: float) -> QualityModel:
-    """The parameters are the weights, the first threshold, and the gaps before a softplus."""
+    """Fit the weights in units of their contrasts, the first threshold, and the gaps after it."""
     blocks = examples.to_batches(max_chunksize=1024)
+    contrasts = _contrasts(blocks, grades, size)
 
     def thresholds_of(cuts: np.ndarray) -> np.ndarray:
         return np.cumsum([cuts[0], *np.logaddexp(0, cuts[1:]) + 1e-9])
 
     def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, cuts = parameters[:size], parameters[size:]
-        thresholds = thresholds_of(cuts)
+        relative, cuts = parameters[:size], parameters[size:]
+        weights, thresholds = relative * contrasts, thresholds_of(cuts)
         total, _, by_threshold = ordinal_loss(np.zeros(grades), np.arange(grades), thresholds)
-        total, by_weight = total + penalty * dot(weights, weights) / 2, penalty * weights
+        total, by_weight = total + penalty * dot(relative, relative) / 2, np.zeros(size)
         for block in blocks:
             (buckets, rows), values = flat_lists(block["buckets"]), block["values"].flatten()
             latent = np.bincount(rows, weights[buckets] * values.to_numpy(), len(block))
@@ -196,7 +219,7 @@ def _fit(examples: pa.Table, grades: int, size: int, penalty: float) -> QualityM
             total, by_threshold = total + misfit, by_threshold + by_edge
             by_weight += np.bincount(buckets, by_latent[rows] * values.to_numpy(), size)
         by_cut = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, sigmoid(cuts[1:]))
-        return total, np.append(by_weight, by_cut)
+        return total, np.append(by_weight * contrasts + penalty * relative, by_cut)
 
     fitted = minimize(loss, np.zeros(size + grades - 1), tolerance=1e-6)
-    return QualityModel(fitted[:size], tuple(thresholds_of(fitted[size:]).tolist()))
+    return QualityModel(fitted[:size] * contrasts, tuple(thresholds_of(fitted[size:]).tolist()))

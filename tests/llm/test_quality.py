@@ -54,6 +54,19 @@ def test_unseen_texts_get_their_grades(spark, model):
     assert_extras_kept(selected, docs, kept)
 
 
+def test_a_few_unseen_forms_of_a_telling_stem_lower_the_grade(spark):
+    dice = random.Random(11)
+
+    def text(number):
+        ordinary = [f"w{dice.randrange(3000)}" for _ in range(400)]
+        return " ".join(ordinary + [f"spoilt{number}x{n}" for n in range(3) if number % 8 == 0])
+
+    docs = documents(spark, [(n, text(n)) for n in range(600)])
+    ratings = frame(spark, RATINGS, [(n, int(n % 8 > 0)) for n in range(400)])
+    kept = select_by_grade(docs.where("doc_id >= 400"), fit_quality(docs, ratings, 2), 1)
+    assert sorted(row.doc_id for row in kept.collect()) == [n for n in range(400, 600) if n % 8]
+
+
 def test_odd_rows_are_scored_by_their_whole_texts(spark, model):
     dice = random.Random(10)
     long = graded_text(dice, 0) + " " + " ".join(graded_text(dice, 3) for _ in range(6000))

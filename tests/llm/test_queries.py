@@ -53,3 +53,7 @@ def test_held_out_junk_is_rejected_and_sound_documents_kept(spark, large):
     seen = held_out_outcomes(result, large, "sound", lambda label: label.quality)
     assert seen[False, False] > 0.9 * (seen[False, False] + seen[True, False])
     assert seen[True, True] > 0.97 * (seen[True, True] + seen[False, True])
+
+    seen = held_out_outcomes(result, large, "kept", lambda label: label.quality and not label.toxic)
+    assert seen[False, False] > 0.85 * (seen[False, False] + seen[True, False])
+    assert seen[True, True] > 0.99 * (seen[True, True] + seen[False, True])
