@@ -51,6 +51,7 @@ def narrowing_to(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame
     It goes before an expensive step whose result is joined to ``wanted`` anyway. A few ranges
     around the keys always reach the scan, where they skip files; ids follow arrival, so recent ones
     lie close together. If the keys are counted to be few, they are also broadcast, which is exact.
+    So are up to 64 times as many, as one bit each, if their spans prove that the bitmap is small.
     """
     keys = wanted.select(key).where(present(key))
     # Four classes for each power of two make about 500 rows at most.
@@ -61,9 +62,20 @@ def narrowing_to(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame
     cuts = sorted({0, *by_gap[: _PUSHED_RANGES - 1], len(spans)})
     ranges = (F.col(key).between(spans[a][0], spans[b - 1][1]) for a, b in pairwise(cuts))
     is_near = reduce(or_, ranges, F.lit(False))
-    if sum(count for *_, count in spans) > _BROADCAST_KEYS:
-        return lambda rows: rows.where(is_near)
-    return lambda rows: rows.where(is_near).join(F.broadcast(keys), key, "left_semi")
+    if sum(count for *_, count in spans) <= _BROADCAST_KEYS:
+        return lambda rows: rows.where(is_near).join(F.broadcast(keys), key, "left_semi")
+    most_words = sum(min(count, high // 64 - low // 64 + 1) for low, high, count in spans)
+    if most_words <= _BROADCAST_KEYS:
+        return lambda rows: _within_bitmap(rows.where(is_near), keys, key)
+    return lambda rows: rows.where(is_near)
+
+
+def _within_bitmap(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows that have one of the keys, which are broadcast as 64-bit words of a bitmap."""
+    word, bit = F.shiftright(key, 6), F.expr(f"shiftleft(1L, int({key} & 63))")
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:

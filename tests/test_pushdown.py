@@ -35,6 +35,15 @@ def test_narrowing_keeps_every_wanted_key_and_shuffles_nothing(spark, monkeypatc
     assert joins.narrowing_to(wanted.limit(0), "id")(wanted).isEmpty()
 
 
+def test_too_many_keys_to_broadcast_still_filter_exactly_as_bits(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_BROADCAST_KEYS", 500)
+    keys = {-(2**63), *range(-5000, 10_000, 3), 2**63 - 1}
+    wanted = frame(spark, "id bigint", [(key,) for key in [*keys, None, 1]])
+    kept = joins.narrowing_to(wanted, "id")(spark.range(-6000, 11_000).union(wanted))
+    assert {key for (key,) in rows_of(kept)} == keys
+    assert "bit_or" in plan_of(kept) and "SortMergeJoin" not in plan_of(kept)
+
+
 def test_the_reported_months_reach_every_large_scan(spark, medium):
     result = jobs.unit_monthly_result(spark, medium, date(2024, 3, 9), date(2024, 4, 2))
     dated = {
