@@ -10,9 +10,10 @@ from hourbook.functions.columns import at_most, holds, present
 from hourbook.functions.draws import Draws
 from hourbook.functions.exact import divide_half_up, money
 from hourbook.operators.joins import lookup
+from hourbook.operators.temporal import as_of_join
 from hourbook.plans.finance.payroll import cost_per_hour
 from hourbook.plans.finance.rates import base_rate
-from hourbook.plans.workforce.staff import has_known_title, with_title_on
+from hourbook.plans.workforce.staff import BUSY_YEARS, has_known_title, title_timeline
 from hourbook.policy import SEED, YEARS_TO_TOP_RATE
 from hourbook.sources.firm import Firm, Source
 from hourbook.sources.planning_documents import parse_documents, planned_expenses
@@ -83,20 +84,17 @@ def labor_estimates(
     follows their mean salary of the starting year. Without one they cost nothing or, with
     ``use_latest_salary``, what they last earned, as a project in a year yet to come needs.
     """
-    history, consultants = firm.read("title_history"), firm.read("consultant")
     planned = projects.where(present("planned_hours", "planned_start_date")).select(
         "project_id", "project_type", "planned_hours", "planned_start_date"
     )
-    salaries = history.groupBy("consultant_id", F.year("start_date").alias("year")).agg(
-        F.avg("salary").alias("mean_salary")
-    )
     pairs = team.groupBy("project_id", "consultant_id").agg(F.min("assignment_id").alias("joined"))
     members = lookup(pairs, planned, "project_id").withColumn("year", F.year("planned_start_date"))
-    members = lookup(members, consultants.where(present("hire_year")), "consultant_id")
-    members = with_title_on(members, history, "planned_start_date", "title_level", "salary")
-    members = lookup(members.where(has_known_title()), salaries, ["consultant_id", "year"], "left")
+    members = as_of_join(
+        members, _careers(firm), "consultant_id", "planned_start_date", "start_date", BUSY_YEARS
+    ).where(has_known_title())
 
-    salary = F.coalesce("mean_salary", "salary") if use_latest_salary else F.col("mean_salary")
+    mean_salary = F.try_element_at("mean_salaries", F.col("year"))
+    salary = F.coalesce(mean_salary, "salary") if use_latest_salary else mean_salary
     experience = at_most(F.expr("min_by(bigint(year) - hire_year, joined)"), YEARS_TO_TOP_RATE)
     seniority = 1 + experience * (1 / Decimal(YEARS_TO_TOP_RATE))
     discount = F.when(is_fixed(), policy.FIXED_PRICE_DISCOUNT).otherwise(Decimal(0))
@@ -150,6 +148,26 @@ def is_fixed() -> Column:
     return holds(F.col("project_type") == policy.FIXED)
 
 
+def _careers(firm: Firm) -> DataFrame:
+    """The title timeline with each person's ``hire_year`` and ``mean_salaries`` by year.
+
+    The calendar bounds a person's rows, and the timeline is already laid out by person. Joining
+    here therefore spares the team members two shuffles.
+    """
+    history = firm.read("title_history").where(present("start_date"))
+    hired = firm.read("consultant").where(present("hire_year")).select("consultant_id", "hire_year")
+    salaries = (
+        history.groupBy("consultant_id", F.year("start_date").alias("year"))
+        .agg(F.avg("salary").alias("mean"))
+        .groupBy("consultant_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("year", "mean"))).alias("mean_salaries"))
+    )
+    titles = title_timeline(history).select(
+        "consultant_id", "start_date", "superseded_on", "title_level", "salary"
+    )
+    return titles.join(hired, "consultant_id").join(salaries, "consultant_id")
+
+
 def _to_price_unit(amount: Column, price_unit: int) -> Column:
     return money(divide_half_up(amount, price_unit, 0) * price_unit)
 
