@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -28,10 +28,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     the result, so that it broadcasts the result only if it really is small. The folder is a new
     one of this call's own, and goes when the application ends.
     """
-    path = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
-    Folder(rows.sparkSession, path).remove_at_exit()
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(rows)[0]
+
+
+def materialize_in_turn(
+    rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]
+) -> DataFrame:
+    """Apply each step to the stored result of the one before, and return the last result.
+
+    A result is removed as soon as the next is stored, so a long chain needs room for only two.
+    """
+    earlier = None
+    for step in steps:
+        rows, folder = _store(step(rows))
+        if earlier:
+            earlier.remove_own()
+        earlier = folder
+    return rows
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -52,6 +65,14 @@ def held(rows: DataFrame) -> Iterator[DataFrame]:
         Folder(rows.sparkSession, path).remove_own()
 
 
+def _store(rows: DataFrame) -> tuple[DataFrame, "Folder"]:
+    path = scratch_folder(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    folder = Folder(rows.sparkSession, path)
+    folder.remove_at_exit()
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), folder
+
+
 class Folder:
     """A folder on any file system that Spark can read."""
 
