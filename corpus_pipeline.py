@@ -5,6 +5,8 @@ All but the last return the columns that they were given. The operators' docstri
 becomes of nulls, empty and long texts and repeated rows; no documents give no rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from hourbook.llm.mixing import apply_mix
 from hourbook.llm.near_dedup import drop_near_duplicates
 from hourbook.llm.queries import batches_by_words, read_table, standard_mix, training_labels
 from hourbook.llm.toxicity import drop_toxic, fit_toxicity
-from hourbook.sources.storage import materialize
+from hourbook.sources.storage import materialize, materialize_in_turn
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +57,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table, storing each result in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the ``documents`` table.
+
+    Each result is stored in the shared folder until the next stage has stored its own.
+    """
+    steps = (partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES)
+    return materialize_in_turn(read_table(spark, sf_dir, "documents"), steps)
