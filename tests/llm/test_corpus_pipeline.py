@@ -5,7 +5,8 @@ from collections import Counter
 import corpus_pipeline
 from hourbook.sources.storage import materialize
 from tests.llm.corpus import assert_extras_kept, edited, prose, with_clashing, words_of
-from tests.support import frame
+from tests.support import frame, rows_of, stored
+from tests.test_task_failures import failing_once
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 NOTICE = "This notice stands at the end of every document."
@@ -45,6 +46,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert sum(row.n_tokens for row in after["packing"]) == words
 
 
+def test_batches_survive_retried_tasks_and_another_layout(spark, small):
+    docs = stored(spark, small, "documents")
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, failing_once(materialize(docs.repartition(3))), small)
+    assert rows_of(docs) == rows_of(corpus_pipeline.run(spark, small))
+
+
 def test_no_documents_give_no_batches(spark, tmp_path):
     write_tables(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
