@@ -57,7 +57,7 @@ def line_keep_bitmaps(
         .agg(F.sort_array(F.collect_set("position")).alias("dropped"))
         .withColumns({"n_dropped": F.size("dropped"), "keep_bitmap": compress("dropped")})
     )
-    return hashed.join(bitmaps, ["doc_id", "text_hash"], "left").select(
+    return lookup(hashed, bitmaps, ["doc_id", "text_hash"], "left").select(
         "doc_id",
         "text_hash",
         "n_lines",

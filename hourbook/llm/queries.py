@@ -17,6 +17,7 @@ from hourbook.llm.toxicity import fit_toxicity, score_toxicity
 from hourbook.llm.web_archives import reader
 from hourbook.llm.web_archives.writer import write_archives
 from hourbook.llm.words import word_count
+from hourbook.operators.joins import lookup
 from hourbook.sources.storage import Folder, materialize, scratch_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -111,11 +112,9 @@ def repeated_line_report(spark: SparkSession, source: str) -> DataFrame:
     bitmaps = materialize(line_keep_bitmaps(docs))
     kept = apply_keep_bitmaps(docs.withColumn("identity", F.struct(*text_identity())), bitmaps)
     digests = kept.selectExpr("identity", "sha2(coalesce(text, ''), 256) as kept_sha256")
-    return (
-        bitmaps.withColumn("identity", F.struct("doc_id", "text_hash"))
-        .join(digests.dropDuplicates(["identity"]), "identity")
-        .select("doc_id", "n_lines", "n_dropped", "kept_sha256")
-    )
+    counts = bitmaps.withColumn("identity", F.struct("doc_id", "text_hash"))
+    report = lookup(counts, digests.dropDuplicates(["identity"]), "identity")
+    return report.select("doc_id", "n_lines", "n_dropped", "kept_sha256")
 
 
 def near_duplicate_report(spark: SparkSession, source: str) -> DataFrame:

@@ -15,7 +15,7 @@ from hourbook.llm.line_dedup import (
     line_keep_bitmaps,
 )
 from tests.llm.corpus import ascii_lower, assert_extras_kept, documents
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 
 def by_brute_force(rows, min_chars, min_documents, pick):
@@ -70,6 +70,23 @@ def test_lines_go_as_by_brute_force_wherever_runs_are_cut(
     assert_extras_kept(cleaned, docs, kept)
 
 
+def test_a_row_that_repeats_very_often_gets_its_bitmap_in_several_tasks(spark, configured):
+    configured(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1000,
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1000,
+        }
+    )
+    docs = spark.range(0, 80_000, 1, 8).selectExpr(
+        "if(id < 9, id, 0) as doc_id", "repeat('x', 40) as text"
+    )
+    bitmaps = line_keep_bitmaps(docs)
+    assert Counter(row.n_dropped for row in bitmaps.collect()) == {0: 1, 1: 79_999}
+    assert "skew=true" in plan_of(bitmaps)
+
+
 def test_a_bitmap_leaves_a_changed_text_alone_and_no_rows_give_none(spark):
     bitmaps = line_keep_bitmaps(documents(spark, [(n, "x" * 40) for n in range(5)]))
     later = documents(spark, [(0, "x" * 40), (1, "rewritten"), (4, "x" * 40)])
