@@ -47,7 +47,7 @@ def number_rows(
         counted = total_before(rows, name, F.lit(1), order, by, block)
         return counted.withColumn(name, F.col(name) + 1)
     # Sorted slices already hold each row's position, so the rows need no second shuffle.
-    sliced = _sorted_slices(rows, order, by)
+    sliced = sorted_slices(rows, order, by)
     earlier = Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, 0)
     shifts = (
         sliced.groupBy(*by, "_block")
@@ -79,9 +79,7 @@ def totals_before(
     block: Column | None = None,
 ) -> DataFrame:
     """Like ``total_before`` for several values at once, each under its own name."""
-    scanned = _scan(rows, F.sum, values, order, by, block)
-    totals = (f"coalesce(_carried.{n}, 0) + coalesce(_within.{n}, 0) as {n}" for n in values)
-    return scanned.select(*rows.columns, *map(F.expr, totals))
+    return scan_before(rows, values, {}, order, by, block)
 
 
 def max_before(
@@ -93,9 +91,23 @@ def max_before(
     block: Column | None = None,
 ) -> DataFrame:
     """Add the largest ``value`` among the earlier rows of the group, null for the first."""
-    scanned = _scan(rows, F.max, {name: value}, order, by, block)
-    largest = F.greatest(f"_carried.{name}", f"_within.{name}")
-    return scanned.select(*rows.columns, largest.alias(name))
+    return scan_before(rows, {}, {name: value}, order, by, block)
+
+
+def scan_before(
+    rows: DataFrame,
+    sums: Mapping[str, ColumnLike],
+    maxima: Mapping[str, ColumnLike],
+    order: Sequence[ColumnLike],
+    by: Sequence[str] = (),
+    block: Column | None = None,
+) -> DataFrame:
+    """Any number of ``total_before`` and ``max_before`` in a single scan."""
+    measures = {name: (F.sum, value) for name, value in sums.items()}
+    measures |= {name: (F.max, value) for name, value in maxima.items()}
+    totals = [f"coalesce(_carried.{n}, 0) + coalesce(_within.{n}, 0) as {n}" for n in sums]
+    totals += [f"greatest(_carried.{n}, _within.{n}) as {n}" for n in maxima]
+    return _scan(rows, measures, order, by, block).select(*rows.columns, *map(F.expr, totals))
 
 
 def number_shuffled(
@@ -132,40 +144,44 @@ def repeat_rows(rows: DataFrame, name: str, count: ColumnLike) -> DataFrame:
     return chunks.repartition(tasks).select(*rows.columns, F.explode(numbers).alias(name))
 
 
+def sorted_slices(
+    rows: DataFrame, order: Sequence[ColumnLike], by: Sequence[str] = ()
+) -> DataFrame:
+    """Store the rows in order, with their ``_block`` of the range and their ``_position``."""
+    in_order = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    return materialize(
+        in_order.withColumns(
+            {"_block": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+        )
+    )
+
+
 def _scan(
     rows: DataFrame,
-    aggregate: Aggregate,
-    values: Mapping[str, ColumnLike],
+    measures: Mapping[str, tuple[Aggregate, ColumnLike]],
     order: Sequence[ColumnLike],
     by: Sequence[str],
     block: Column | None,
 ) -> DataFrame:
     """Add the aggregates ``_carried`` from earlier blocks and those ``_within`` the row's own."""
-    blocked = _sorted_slices(rows, order, by) if block is None else rows.withColumn("_block", block)
+    blocked = sorted_slices(rows, order, by) if block is None else rows.withColumn("_block", block)
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
     earlier_blocks = earlier.partitionBy(*by).orderBy("_block")
     earlier_rows = earlier.partitionBy("_cell").orderBy(*order)
-    carried = F.struct(*(aggregate(name).over(earlier_blocks).alias(name) for name in values))
-    within = F.struct(*(aggregate(v).over(earlier_rows).alias(name) for name, v in values.items()))
+    of_rows = {name: aggregate(value) for name, (aggregate, value) in measures.items()}
+    of_blocks = {name: aggregate(name) for name, (aggregate, _) in measures.items()}
+    carried = F.struct(*(of_blocks[name].over(earlier_blocks).alias(name) for name in measures))
+    within = F.struct(*(of_rows[name].over(earlier_rows).alias(name) for name in measures))
     # Most groups fit into one block, which has nothing carried into it.
     carries = (
         blocked.groupBy(*by, "_block")
-        .agg(*(aggregate(value).alias(name) for name, value in values.items()))
+        .agg(*(of_rows[name].alias(name) for name in measures))
         .withColumns({"_carried": carried, "_earlier": F.count("*").over(earlier_blocks)})
         .where("_earlier > 0")
     )
     return _join_blocks(blocked, carries, by).withColumn("_within", within)
 
 
-def _sorted_slices(rows: DataFrame, order: Sequence[ColumnLike], by: Sequence[str]) -> DataFrame:
-    in_order = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
-    return materialize(
-        in_order.withColumns(
-            {"_block": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
-        )
-    )
-
-
 def _join_blocks(rows: DataFrame, carried: DataFrame, by: Sequence[str]) -> DataFrame:
     """Join on a struct, in which nulls are equal, so that a null key is a group like any other."""
     cell = F.struct(*by, "_block").alias("_cell")

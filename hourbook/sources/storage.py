@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -49,9 +49,16 @@ def materialize_in_turn(
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like ``materialize``, and count the rows in the same pass."""
-    written = Observation()
-    stored = materialize(rows.observe(written, F.count("*").alias("rows")))
-    return stored, written.get.get("rows", 0)
+    stored, (count,) = materialize_observed(rows, F.count("*"))
+    return stored, count or 0
+
+
+def materialize_observed(rows: DataFrame, *totals: Column) -> tuple[DataFrame, list]:
+    """Like ``materialize``, and take aggregates in the same pass. Of no rows, any may be None."""
+    seen = Observation()
+    named = {f"total_{at}": total for at, total in enumerate(totals)}
+    stored = materialize(rows.observe(seen, *(total.alias(name) for name, total in named.items())))
+    return stored, list(map(seen.get.get, named))
 
 
 @contextmanager
@@ -95,6 +102,15 @@ class Folder:
         summary = self._files.getContentSummary(self._path)
         return summary.getFileCount(), summary.getLength()
 
+    def part_sizes(self) -> dict[str, int]:
+        """The bytes of each data file."""
+        sizes = {e.getPath().getName(): e.getLen() for e in self._files.listStatus(self._path)}
+        return {name: size for name, size in sizes.items() if name.startswith("part-")}
+
+    def qualified(self) -> str:
+        """The path with the file system, and the working directory, that Spark would assume."""
+        return self._files.makeQualified(self._path).toString()
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._path_of(self._path, name))
 
