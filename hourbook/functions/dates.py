@@ -1,5 +1,6 @@
 """Calendar arithmetic in closed form. Working days are Monday to Friday, without holidays."""
 
+import calendar
 from datetime import date
 
 from pyspark.sql import Column
@@ -17,6 +18,12 @@ def first_of_next_month(day: date) -> date:
     return date(day.year + day.month // 12, day.month % 12 + 1, 1)
 
 
+def weekdays_of_month(first_day: date) -> list[date]:
+    """The Mondays to Fridays of the month of a plain date."""
+    days = calendar.Calendar().itermonthdates(first_day.year, first_day.month)
+    return [day for day in days if day.month == first_day.month and day.weekday() < 5]
+
+
 def month_of(day: Day) -> Column:
     """The first day of the month."""
     return F.trunc(as_column(day), "month")

@@ -1,6 +1,5 @@
 """Setting hours against the plan: those already worked, and those of next month."""
 
-import calendar
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -8,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hourbook import policy
 from hourbook.functions.columns import at_least, clamp, present
-from hourbook.functions.dates import first_of_next_month
+from hourbook.functions.dates import first_of_next_month, weekdays_of_month
 from hourbook.functions.exact import divide_down, from_tenths, hours, sum_hours, tenths
 from hourbook.operators.allocation import pour
 from hourbook.operators.joins import lookup, stack, with_group_totals
@@ -21,7 +20,7 @@ from hourbook.sources.firm import Firm, Source
 from hourbook.sources.storage import materialize
 
 # Offers and needs meet in cells of 32 hours, counted in tenths: four times the longest day.
-_CELL_SIZE = 320
+CELL_SIZE = 320
 
 
 def planned_hours_waterfall(spark: SparkSession, source: Source) -> DataFrame:
@@ -81,7 +80,7 @@ def timesheet_plan(
     """
     firm = Firm(spark, source, output)
     first_day = first_of_next_month(as_of)
-    days = _weekdays_of_month(first_day)
+    days = weekdays_of_month(first_day)
     running = firm.read("project").where(F.col("project_status") == policy.IN_PROGRESS)
     members = lookup(
         members_on(firm.read("project_team"), as_of), running.select("project_id"), "project_id"
@@ -91,7 +90,7 @@ def timesheet_plan(
     begun = firm.read("deliverable").where(F.col("planned_start_date") <= first_day)
     offers = _offers(shares, supply, days)
     needs = _needs(with_hours_worked(begun, firm.read("timesheet")), supply, len(days))
-    plan = pour(offers, needs, ["project_id"], _CELL_SIZE).select(
+    plan = pour(offers, needs, ["project_id"], CELL_SIZE).select(
         "consultant_id",
         "deliverable_id",
         "work_date",
@@ -152,8 +151,3 @@ def _needs(deliverables: DataFrame, supply: DataFrame, day_count: int) -> DataFr
     )
     need_to = F.expr(f"least(need_from + need, daily_total * {day_count})")
     return queued.select("project_id", "deliverable_id", "need_from", need_to.alias("need_to"))
-
-
-def _weekdays_of_month(first_day: date) -> list[date]:
-    days = calendar.Calendar().itermonthdates(first_day.year, first_day.month)
-    return [day for day in days if day.month == first_day.month and day.weekday() < 5]
