@@ -6,6 +6,7 @@ and prices. A hash gives the same value on every run and for every layout of the
 
 import math
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 from itertools import accumulate
 
 from pyspark.sql import Column
@@ -38,6 +39,14 @@ class Draws:
         low, high = as_column(low), as_column(high)
         return (low + F.pmod(self.ticket(purpose), high - low + 1)).cast("int")
 
+    def below(self, purpose: str, limit: int | Decimal) -> Column:
+        """A whole decimal from 0 to below ``limit``, which may be far beyond 64 bits."""
+        high, low = (
+            F.shiftrightunsigned(self.ticket(f"{purpose} {half}"), 1).cast("decimal(19,0)")
+            for half in ("high", "low")
+        )
+        return (high * Decimal(2**63) + low) % Decimal(limit)
+
     def chance(self, purpose: str, probability: object) -> Column:
         """True with the given probability."""
         return self.uniform(purpose) < as_column(probability)

@@ -1,4 +1,4 @@
-"""The latest row per key, and the row that was the latest on a given day."""
+"""The latest row per key, and the row that was the latest at a given time."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourbook.functions.columns import ColumnLike, clamp, present
-from hourbook.operators.joins import lookup
+from hourbook.operators.joins import lookup, stack
+from hourbook.operators.ordered import scan_before
 
 
 def first_per_key(
@@ -50,6 +51,56 @@ def as_of_join(
     return period_join(rows, ended, [key], day, start, "_until", busy_years).drop("_until")
 
 
+def as_of_scan(
+    rows: DataFrame,
+    history: DataFrame,
+    keys: Sequence[str],
+    moment: str,
+    order: Sequence[str],
+    latest: Sequence[str] = (),
+    totals: Sequence[str] = (),
+    inclusive: bool = True,
+) -> DataFrame:
+    """An as-of join for histories of any size, on timestamps or any other ordered type.
+
+    ``order`` names the history's time, followed by what breaks its ties. Each row gets the
+    ``latest`` columns, nulls included, of the last entry of its key up to its ``moment``, and the
+    sum of each of the ``totals`` columns over all those entries. Unless ``inclusive``, entries
+    right at the moment do not count. Without entries, as for a null key or moment, these are null
+    and 0.
+
+    Nothing is paired. Both sides are sorted together into balanced ranges, and what is known is
+    carried forward within and between them, so a hot key is split over tasks on either side.
+    """
+    stamp = order[0]
+    entries = history.where(present(*keys, stamp)).select(
+        *keys,
+        F.col(stamp).alias("_at"),
+        F.lit(not inclusive).alias("_goes_last"),
+        F.xxhash64(*order).alias("_spread"),
+        F.struct(*dict.fromkeys([*order, *latest])).alias("_entry"),
+        *(F.col(name).alias(f"_own_{name}") for name in totals),
+    )
+    # A hash of the row splits even the rows that ask about one key at one moment.
+    plain = [field.name for field in rows.schema if "map<" not in field.dataType.simpleString()]
+    questions = rows.select(
+        *keys,
+        F.col(moment).alias("_at"),
+        F.lit(inclusive).alias("_goes_last"),
+        F.xxhash64(*plain).alias("_spread"),
+        F.struct("*").alias("_row"),
+    )
+    scanned = scan_before(
+        stack([entries, questions]),
+        sums={name: f"_own_{name}" for name in totals},
+        maxima={"_latest": "_entry"},
+        order=["_at", "_goes_last", "_spread"],
+        by=keys,
+    )
+    found = (f"_latest.{name}" for name in latest)
+    return scanned.where("_row is not null").select("_row.*", *found, *totals)
+
+
 def period_join(
     rows: DataFrame,
     periods: DataFrame,
