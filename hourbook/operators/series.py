@@ -1,25 +1,45 @@
-"""Recurrences along short series that have one row per key and period."""
+"""Recurrences along calendar series, which have one row per key and period.
 
-import math
-import sys
+Such a series is short enough for a window. See ``recurrences`` for those that are not.
+"""
 
-from pyspark.sql import Column, Window, WindowSpec
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hourbook.functions.columns import ColumnLike
+_CHUNK_ROWS = 512
 
 
-def carry_over(value: ColumnLike, factor: float, series: WindowSpec) -> Column:
-    """Each period's value plus ``factor`` times the previous result.
+def carry_over(
+    rows: DataFrame, columns: Sequence[str], factor: float, key: str, period: str
+) -> DataFrame:
+    """Replace each column by its value plus ``factor`` times the result of the period before.
 
-    With a factor below 1, periods so far back that their weight underflows a double cannot affect
-    the result. Leaving them out keeps the work linear when a stray date makes a series very long.
+    Every earlier period counts. A stray date can make a series very long, so a row folds only its
+    own chunk of periods, starting from a fold of one subtotal per earlier chunk.
     """
-    reach = Window.unboundedPreceding
-    if 0 < abs(factor) < 1:
-        reach = -math.ceil(math.log(sys.float_info.min, abs(factor)))
-    so_far = F.collect_list(value).over(series.rowsBetween(reach, 0))
-    return F.aggregate(so_far, F.lit(0.0), lambda carried, own: own + factor * carried)
+
+    def fold(values: Column, start: Column, weight: Column | float) -> Column:
+        return F.aggregate(values, start, lambda carried, own: own + weight * carried)
+
+    series = Window.partitionBy(key).orderBy(period)
+    earlier = series.rowsBetween(Window.unboundedPreceding, -1)
+    chunk = Window.partitionBy(key, F.expr(f"(_place - 1) div {_CHUNK_ROWS}")).orderBy(period)
+    ends_chunk = F.col("_place") % _CHUNK_ROWS == 0
+    chunk_factor, nothing = F.pow(F.lit(factor), _CHUNK_ROWS), F.lit(0.0)
+
+    def result(name: str) -> Column:
+        subtotal = F.when(ends_chunk, fold(F.col(name), nothing, factor))
+        brought = fold(F.collect_list(subtotal).over(earlier), nothing, chunk_factor)
+        return fold(F.col(name), brought, factor)
+
+    return (
+        rows.withColumn("_place", F.row_number().over(series))
+        .withColumns({name: F.collect_list(name).over(chunk) for name in columns})
+        .withColumns({name: result(name) for name in columns})
+        .drop("_place")
+    )
 
 
 def z_score(value: Column, series: WindowSpec) -> Column:

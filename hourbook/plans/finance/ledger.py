@@ -166,14 +166,15 @@ def expense_trend_outliers(
     )
     so_far = unit.orderBy("month_start")
     warm_up = F.when(F.row_number().over(so_far) == 1, 1 / (1 - carried_share)).otherwise(1.0)
+    impulses = months.withColumn("carried_amount", warm_up * F.col("month_amount"))
     return (
-        months.withColumn("impulse", warm_up * F.col("month_amount"))
+        carry_over(impulses, ["carried_amount"], carried_share, "unit_code", "month_start")
         .select(
             "unit_code",
             "month_start",
             "month_amount",
             money(F.sum("month_amount").over(so_far)).alias("running_amount"),
-            carry_over("impulse", carried_share, so_far).alias("carried_amount"),
+            "carried_amount",
             z_score(F.col("month_amount"), unit).alias("z_score"),
         )
         # Rounding keeps floating-point noise from pushing a month on the limit over it.

@@ -55,10 +55,9 @@ def indirect_cost_report(
         own[f"drawn_{kind}"] = _own_cost(model, mean, F.col("drift"), draws.normal(kind, deviation))
     is_outlier = draws.chance("outlier", model.outlier_chance)
     surge = F.when(is_outlier, draws.uniform("surge", *model.outlier_factors)).otherwise(1.0)
+    months = _open_months(firm.read("project"), model, seed).withColumns(own)
     report = (
-        _open_months(firm.read("project"), model, seed)
-        .withColumns(own)
-        .withColumns({name: carry_over(name, model.carried_share, _so_far()) for name in own})
+        carry_over(months, list(own), model.carried_share, "unit_code", "month_start")
         .select(
             "unit_code",
             "month_start",

@@ -7,7 +7,6 @@ from decimal import Decimal
 from itertools import accumulate
 
 import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hourbook.operators import allocation, checks, components, intervals, ordered, series, temporal
@@ -210,11 +209,12 @@ def test_balanced_shares_add_up_to_the_cent(spark):
     ]
 
 
-def test_carry_over_equals_the_recurrence_on_a_long_series(spark):
+@pytest.mark.parametrize("factor", [0.5, 0.999, 1.0])
+def test_carry_over_equals_the_recurrence_on_a_long_series(spark, factor):
     values = [float(n % 17) for n in range(1500)]
     rows = frame(spark, "g int, n int, v double", [(1, n, v) for n, v in enumerate(values)])
-    carried = rows.select("n", series.carry_over("v", 0.5, Window.partitionBy("g").orderBy("n")))
-    expected = list(accumulate(values, lambda before, own: own + 0.5 * before))
+    carried = series.carry_over(rows, ["v"], factor, "g", "n").select("n", "v")
+    expected = list(accumulate(values, lambda before, own: own + factor * before))
     assert [value for _, value in rows_of(carried)] == pytest.approx(expected, rel=1e-14)
 
 
