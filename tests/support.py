@@ -100,6 +100,21 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Compute the rows, and count those that all shuffles of their plan wrote."""
+
+    def written(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own = node.metrics().get("shuffleRecordsWritten")
+        children = (node.children().apply(at) for at in range(node.children().size()))
+        return (own.get().value() if own.isDefined() else 0) + sum(map(written, children))
+
+    rows.collect()
+    plan = rows._jdf.queryExecution().executedPlan()
+    return written(plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)
+
+
 def records(source: str, table: str) -> list[SimpleNamespace]:
     """A source table as plain objects, for working out by brute force what a job should give."""
     return [
