@@ -3,14 +3,20 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hourbook.functions.dates import in_months, month_of
+from hourbook.functions.columns import ColumnLike, as_column
+from hourbook.functions.dates import month_of
 from hourbook.functions.exact import sum_hours
+from hourbook.operators.frames import conform
+from hourbook.operators.joins import lookup, stack
 from hourbook.plans.timesheets.reports import complete_lines
+from hourbook.sources.file_ledger import FileLedger, FileStep, has_file_key
 from hourbook.sources.firm import Firm, Source
-from hourbook.sources.storage import materialize
+from hourbook.sources.schemas import SCHEMAS
+from hourbook.sources.storage import Folder, held
+from hourbook.sources.tables import KeyedTable
 
 BATCH_STARTS = (date(2024, 11, 1), date(2024, 12, 1), date(2025, 1, 1))
 
@@ -19,6 +25,8 @@ _SUMMARY = """
     consultant_id string, month_start date, total_hours decimal(18,1), line_count bigint,
     late_hours decimal(18,1), last_batch int
 """
+# The merge that replaces whole months. It goes before those that add a batch.
+_RESTATEMENT = -1
 
 
 def monthly_hours_incremental(
@@ -32,57 +40,109 @@ def monthly_hours_incremental(
     Batch 0 holds what was recorded before the first of ``batch_starts``, and each of those days
     opens the next batch. Late lines restate their month; other months are not rewritten.
 
-    What a run has to do follows from counting the source's lines against the table's, month by
-    month. A month that only lacks later batches gets those merged in. One whose merged batches have
-    grown, as by a line delivered with an old stamp, is summed anew. So no line is lost or doubled.
+    A ledger of the source's files, ``summarized_files``, lets a run read only the new ones,
+    whatever stamps their lines carry. Only if a file was replaced or withdrawn, or the source has
+    no files, are all lines summed and compared with the table. A run that was stopped is finished
+    by the next.
     """
     firm = Firm(spark, source, output)
-    table = firm.keyed_table("monthly_hours", _SUMMARY, _KEY, partition_by="month_start")
-    arrived = F.to_date("recorded_at")
-    batch = sum(((arrived >= start).cast("int") for start in batch_starts), F.lit(0))
-    lines = complete_lines(firm.read("timesheet")).withColumns(
-        {"month_start": month_of("work_date"), "last_batch": batch}
-    )
-    behind = materialize(_months_behind(lines, table.read()))
-    first, last = behind.agg(F.min("month_start"), F.max("month_start")).first()
-    if first is None:
+    path, is_void = firm.path("monthly_hours.parquet"), F.col("line_count") == 0
+    table = KeyedTable(spark, path, _SUMMARY, _KEY, "month_start", is_void=is_void)
+    merges = _Merges(firm, table)
+    folder = firm.folder_of("timesheet")
+    if folder is None:
+        merges.plan_repair(_summarize(firm.read("timesheet"), batch_starts))
+        merges.apply()
         return table.read()
 
-    # One row per month is broadcast, and one pass summarizes all that is pending.
-    pending = lines.where(in_months("work_date", first, last)).join(F.broadcast(behind), _KEY[1])
-    summaries = materialize(_summarize(pending.where("is_stale or last_batch > merged_through")))
-    totals = [F.sum(name).alias(name) for name in ("total_hours", "line_count", "late_hours")]
-    totals.append(F.max("last_batch").alias("last_batch"))
-    restated, later = summaries.where("is_stale"), summaries.where("not is_stale")
-    if not restated.isEmpty():
-        table.rewrite(restated.groupBy(*_KEY).agg(*totals))
-    for (number,) in sorted(later.select("last_batch").distinct().collect()):
-        table.accumulate(later.where(F.col("last_batch") == number), totals)
+    ledger = FileLedger(spark, folder, firm.path("summarized_files"))
+    progress = Folder(spark, firm.path("summarized_files.log"))
+
+    def plan(step: FileStep) -> None:
+        # A table that is older than its ledger may hold any of the files.
+        if not step.removed and (step.number > 0 or table.last_batch is None):
+            merges.plan(_summarize(ledger.read(SCHEMAS["timesheet"], step.added), batch_starts))
+            return
+        by_file = _summarize(ledger.read(SCHEMAS["timesheet"]), batch_starts, "file_key")
+        known = lookup(by_file, ledger.files(), "file_key", "left")
+        is_current = F.col("step").isNotNull() & ~has_file_key(step.removed)
+        merges.plan_repair(known.where(is_current | has_file_key(step.added)))
+
+    def finish(step: FileStep | None) -> None:
+        if step and not progress.has(f"merged-{step.number}"):
+            merges.apply()
+            progress.mark(f"merged-{step.number}")
+
+    finish(ledger.last_step())
+    for step in ledger.advance(plan):
+        finish(step)
     return table.read()
 
 
-def _months_behind(lines: DataFrame, stored: DataFrame) -> DataFrame:
-    """The months that lack lines, their last merged batch, and whether those batches have grown."""
-    merged = stored.groupBy("month_start").agg(
-        F.sum("line_count").alias("merged_lines"), F.max("last_batch").alias("merged_through")
-    )
-    due_by_then = F.expr("sum(if(last_batch <= merged_through, count, 0))")
-    return (
-        lines.groupBy("month_start", "last_batch")
-        .count()
-        .join(merged, "month_start", "left")
-        .fillna({"merged_lines": 0, "merged_through": -1})
-        .groupBy("month_start", "merged_lines", "merged_through")
-        .agg(F.sum("count").alias("due"), (due_by_then != F.col("merged_lines")).alias("is_stale"))
-        .where("due != merged_lines or is_stale")
-    )
+class _Merges:
+    """Summaries that wait to go into the table, saved with the table batch that each is to be."""
+
+    def __init__(self, firm: Firm, table: KeyedTable):
+        self._firm = firm
+        self._table = table
 
+    def plan(self, summaries: DataFrame, merge: ColumnLike = "last_batch") -> None:
+        """Plan to add the summaries, one batch after another."""
+        with held(summaries.withColumn("merge", as_column(merge))) as pending:
+            place = F.row_number().over(Window.orderBy("merge"))
+            numbers = pending.select("merge").distinct()
+            numbers = numbers.withColumn("table_batch", place + self._table.next_batch - 1)
+            # One row per batch is broadcast.
+            self._firm.write("pending_hours", pending.join(F.broadcast(numbers), "merge"))
 
-def _summarize(lines: DataFrame) -> DataFrame:
+    def plan_repair(self, summaries: DataFrame) -> None:
+        """Plan what makes the table equal the summaries of all lines.
+
+        A month that only lacks later batches gets those merged in. Any other that differs is summed
+        anew; a void row makes sure of that even if it has no lines left.
+        """
+        stored = self._table.read()
+        # These broadcasts have one row per month.
+        months = stored.groupBy("month_start")
+        merged = F.broadcast(months.agg(F.max("last_batch").alias("through")))
+        with held(conform(summaries, stored.schema).join(merged, "month_start", "left")) as whole:
+            is_merged = F.expr("coalesce(last_batch <= through, false)")
+            due = conform(whole.where(is_merged).groupBy(*_KEY).agg(*_totals()), stored.schema)
+            differing = due.union(stored).groupBy(*stored.columns).count().where("count = 1")
+            with held(differing.selectExpr("month_start", "true as is_stale").distinct()) as stale:
+                judged = whole.join(F.broadcast(stale), "month_start", "left")
+                voids = stale.withColumn("line_count", F.lit(0))
+                merge = F.when(F.col("is_stale"), _RESTATEMENT).otherwise(F.col("last_batch"))
+                self.plan(stack([judged.where(F.col("is_stale") | ~is_merged), voids]), merge)
+
+    def apply(self) -> None:
+        """Carry out what is left of the plan."""
+        pending = self._firm.spark.read.parquet(self._firm.path("pending_hours.parquet"))
+        for batch, merge in sorted(pending.select("table_batch", "merge").distinct().collect()):
+            summaries = pending.where(F.col("merge") == merge)
+            if merge != _RESTATEMENT:
+                self._table.accumulate(summaries, _totals(), batch)
+            elif not self._table.has_applied(batch):
+                self._table.rewrite(summaries.groupBy(*_KEY).agg(*_totals()))
+
+
+def _totals() -> list[Column]:
+    sums = [F.sum(name).alias(name) for name in ("total_hours", "line_count", "late_hours")]
+    return [*sums, F.max("last_batch").alias("last_batch")]
+
+
+def _summarize(timesheet: DataFrame, batch_starts: Sequence[date], *apart: str) -> DataFrame:
     """Sum lines per person, month and batch. A line is late if it arrived after its month."""
-    late_hours = F.when(F.to_date("recorded_at") > F.last_day("work_date"), F.col("hours_worked"))
-    return lines.groupBy(*_KEY, "last_batch", "is_stale").agg(
-        sum_hours("hours_worked").alias("total_hours"),
-        F.count("*").alias("line_count"),
-        sum_hours(late_hours).alias("late_hours"),
+    arrived = F.to_date("recorded_at")
+    batch = sum(((arrived >= start).cast("int") for start in batch_starts), F.lit(0))
+    late_hours = F.when(arrived > F.last_day("work_date"), F.col("hours_worked"))
+    return (
+        complete_lines(timesheet)
+        .withColumns({"month_start": month_of("work_date"), "last_batch": batch})
+        .groupBy(*_KEY, "last_batch", *apart)
+        .agg(
+            sum_hours("hours_worked").alias("total_hours"),
+            F.count("*").alias("line_count"),
+            sum_hours(late_hours).alias("late_hours"),
+        )
     )

@@ -45,6 +45,13 @@ class Firm:
         self._optional = optional
         self._copies: dict[str, KeyedTable] = {}
 
+    @classmethod
+    def of_output(cls, spark: SparkSession, output: str) -> "Firm":
+        """For reading what a job wrote, which takes no source."""
+        if not Folder(spark, str(output)).exists():
+            raise FileNotFoundError(f"The output folder {output} does not exist.")
+        return cls(spark, {}, output)
+
     @cached_property
     def output(self) -> str:
         return output_folder(self.spark, self._output)
@@ -65,6 +72,12 @@ class Firm:
             return self.working_copy(name).read().select(*ALL_SCHEMAS[name].names)
         return self.original(name)
 
+    def folder_of(self, name: str) -> str | None:
+        """Where the files behind ``read`` are, or None if the table was given as a DataFrame."""
+        if self.working_copy(name).last_batch is not None:
+            return self.path(f"{name}.parquet")
+        return None if isinstance(self._source, Mapping) else f"{self._source}/{name}.parquet"
+
     def check_schema(self, name: str) -> None:
         """Fail if a source table lacks a declared column, or stores one as another type."""
         if isinstance(self._source, Mapping):

@@ -1,6 +1,6 @@
 """Parquet tables that can be replaced, or updated by key exactly once per batch."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from hourbook.sources.storage import Folder
 
 _LAYERS_PER_MERGE = 16
 _FILE_BYTES = 128 << 20
+_SMALL_FILE_BYTES = 32 << 20
 
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -89,28 +90,28 @@ class LayeredTable:
         self._keys = list(keys)
         self._totals = totals
         self._log = Folder(spark, f"{path}.log")
-        self._batches = sum(name.startswith("done-") for name in self._log.names())
+        self.batches = sum(name.startswith("done-") for name in self._log.names())
 
     def has_applied(self, batch: int) -> bool:
-        return batch < self._batches
+        return batch < self.batches
 
     def add(self, changes: DataFrame, batch: int) -> None:
         """Add a batch unless it is in the table. Batches count from 0, without gaps."""
         if self.has_applied(batch):
             return
-        if batch > self._batches:
-            raise ValueError(f"{self._path} lacks batch {self._batches}; its checkpoint is ahead.")
+        if batch > self.batches:
+            raise ValueError(f"{self._path} lacks batch {self.batches}; its checkpoint is ahead.")
         live = _live_layers(batch + 1)
         absorbed = self._rows([layer for layer in _live_layers(batch) if layer not in live])
         merged = self._combine(conform(changes, self.schema).unionByName(absorbed))
         # Sorted files let a reader skip the keys that it does not want.
         write_table(merged.sortWithinPartitions(*self._keys), f"{self._path}/{live[-1]}")
         self._log.mark(f"done-{batch}")
-        self._batches += 1
+        self.batches += 1
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows. ``narrow`` may leave out keys before the layers are combined."""
-        layers = _live_layers(self._batches)
+        layers = _live_layers(self.batches)
         rows = narrow(self._rows(layers)) if narrow else self._rows(layers)
         return self._combine(rows) if len(layers) > 1 else rows
 
@@ -141,7 +142,8 @@ class KeyedTable:
     is skipped, and one that was cut off halfway is finished from the saved result.
 
     Until its first batch the table reads as ``initial``, or as empty. If it is ``shared`` with
-    loads that append to its folder by themselves, it always reads as what the folder holds.
+    loads that append to its folder by themselves, it always reads as what the folder holds. A
+    partitioned table stores no rows for which ``is_void`` holds, so a batch can empty a partition.
     """
 
     def __init__(
@@ -153,6 +155,7 @@ class KeyedTable:
         partition_by: str | None = None,
         initial: DataFrame | None = None,
         shared: bool = False,
+        is_void: Column | None = None,
     ):
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._spark = spark
@@ -162,17 +165,28 @@ class KeyedTable:
         self._initial = initial
         self._log = Folder(spark, f"{path}.log")
         self._saved = f"{path}.log/saved"
+        self._merged = f"{path}.log/merged"
+        self._is_void = is_void
+        self._own_small_files: dict[str, int] = {}
         markers = [name.split("-") for name in self._log.names() if "-" in name]
         self.last_batch = max((int(n) for kind, n in markers if kind == "done"), default=None)
         if shared and self.last_batch is None:
             Folder(spark, path).create()
             self.last_batch = -1
         # The table may be half changed until a batch that was cut off is finished.
-        begun = self._next_batch()
+        begun = self.next_batch
         if ["saved", str(begun)] in markers:
             self._publish(read_table(spark, self._saved, self.schema), begun)
         elif ["staged", str(begun)] in markers:
             self.append_staged()
+        elif ["merged", str(begun)] in markers:
+            self._move_in(self._merged, "merged")
+        elif ["merging", str(begun)] in markers:
+            self._restore_merged()
+
+    @property
+    def next_batch(self) -> int:
+        return 0 if self.last_batch is None else self.last_batch + 1
 
     def has_applied(self, batch: int) -> bool:
         """Whether the batch is in the table. Batches count from 0, without gaps."""
@@ -222,10 +236,27 @@ class KeyedTable:
 
     def append_staged(self) -> None:
         """The second half: move their files in. If cut off, the next opening completes it."""
-        batch = self._next_batch()
-        self._log.mark(f"staged-{batch}")
-        Folder(self._spark, self._path).take_parts_from(Folder(self._spark, self._saved))
-        self._finish(batch)
+        self._move_in(self._saved, "staged")
+
+    def merge_small_files(self, order: Sequence[str], at_least: int) -> None:
+        """Once this writer has appended so many small files, put their rows into large ones.
+
+        Nothing is listed, and no other file is read or touched, so the cost does not grow with the
+        table. Files of earlier runs are left to ``compact``.
+        """
+        if len(self._own_small_files) < at_least:
+            return
+        small, self._own_small_files = self._own_small_files, {}
+        needed = sum(small.values()) // _FILE_BYTES + 1
+        in_order = self._read_files(small).repartitionByRange(needed, *order, *self._keys)
+        write_table(in_order.sortWithinPartitions(*order), self._merged)
+        merged = Folder(self._spark, self._merged)
+        for name in small:
+            merged.mark(f"_{name}")
+        self._log.mark(f"merging-{self.next_batch}")
+        for name in small:
+            Folder(self._spark, f"{self._path}/{name}").remove_own()
+        self._move_in(self._merged, "merged")
 
     def compact(self, order: Sequence[str], spare_files: int = 1000) -> None:
         """Rewrite a table that appends have scattered, into large files in the given order.
@@ -241,16 +272,40 @@ class KeyedTable:
 
     def rewrite(self, rows: DataFrame) -> None:
         """Replace the partitions into which ``rows`` fall. The rows may derive from the table."""
-        rows, batch = conform(rows, self.schema), self._next_batch()
+        rows, batch = conform(rows, self.schema), self.next_batch
         if Folder(self._spark, self._path).exists():
             rows = write_table(rows, self._saved)
             self._log.mark(f"saved-{batch}")
         self._publish(rows, batch)
 
-    def _next_batch(self) -> int:
-        return 0 if self.last_batch is None else self.last_batch + 1
+    def _move_in(self, path: str, marker: str) -> None:
+        staging, batch = Folder(self._spark, path), self.next_batch
+        is_own = not self._log.has(f"{marker}-{batch}")
+        sizes = staging.part_sizes() if is_own else {}
+        self._log.mark(f"{marker}-{batch}")
+        Folder(self._spark, self._path).take_parts_from(staging)
+        self._finish(batch)
+        self._own_small_files |= {n: size for n, size in sizes.items() if size < _SMALL_FILE_BYTES}
+
+    def _restore_merged(self) -> None:
+        """After a merge that was cut off, append the rows of the small files that it removed."""
+        table = Folder(self._spark, self._path)
+        named = (n[1:] for n in Folder(self._spark, self._merged).names() if n.startswith("_part-"))
+        merged = read_table(self._spark, self._merged, self.schema)
+        self.append(merged.exceptAll(self._read_files(filter(table.has, named))))
+
+    def _read_files(self, names: Iterable[str]) -> DataFrame:
+        paths = [f"{self._path}/{name}" for name in names]
+        reader = self._spark.read.schema(self.schema)
+        return reader.parquet(*paths) if paths else no_rows(self._spark, self.schema)
 
     def _publish(self, rows: DataFrame, batch: int) -> None:
+        if self._is_void is not None and self.last_batch is not None:
+            voids = rows.groupBy(self._partition_by).agg(F.bool_and(self._is_void).alias("void"))
+            nothing = no_rows(self._spark, self.schema).drop(self._partition_by)
+            for value, _ in voids.where("void").collect():
+                write_table(nothing, f"{self._path}/{self._partition_by}={value}")
+            rows = rows.where(~self._is_void)
         _overwrite(rows, self._path, self._partition_by, keep_others=self.last_batch is not None)
         self._finish(batch)
 

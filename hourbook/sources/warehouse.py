@@ -2,8 +2,10 @@
 
 import hashlib
 from collections.abc import Iterable
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructType
 
 from hourbook.operators.frames import conform
@@ -17,6 +19,7 @@ _RENAMED = {
     "billing_rate": "PROJECT_BILLING_RATE",
     "timesheet": "CONSULTANT_DELIVERABLE",
 }
+_PARTITIONS_PER_STATEMENT = 500
 
 
 def warehouse_name(table: str) -> str:
@@ -60,15 +63,43 @@ class Warehouse:
         return warehouse
 
     def create_database(self) -> None:
-        location = self._location.replace("\\", "\\\\").replace("'", "\\'")
-        self._spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{location}'")
+        location = _quoted(self._location)
+        self._spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {location}")
+
+    def path(self, name: str) -> str:
+        """Where a table's files are."""
+        return f"{self._location}/{name}"
 
     def create_table(self, name: str, schema: StructType) -> None:
         """Create the table unless it exists."""
         if not self._spark.catalog.tableExists(self._full_name(name)):
-            path = f"{self._location}/{name}"
+            path = self.path(name)
             self._spark.catalog.createTable(self._full_name(name), path, "parquet", schema)
 
+    def create_partitioned_table(self, name: str, schema: StructType) -> None:
+        """Like ``create_table``, partitioned by the last column. Only attached partitions show."""
+        self._spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self._full_name(name)} ({schema.toDDL()}) USING parquet"
+            f" PARTITIONED BY ({schema.names[-1]}) LOCATION {_quoted(self.path(name))}"
+        )
+
+    def attach_all(self, name: str) -> None:
+        """Attach every partition that has a folder."""
+        self._spark.catalog.recoverPartitions(self._full_name(name))
+
+    def attach_only(self, name: str, wanted: DataFrame) -> None:
+        """Attach the partitions of the wanted integers, and detach all others. Their files stay."""
+        table, (column,) = self._full_name(name), wanted.columns
+        value = F.substring_index("partition", "=", -1).cast("bigint")
+        attached = self._spark.sql(f"SHOW PARTITIONS {table}").select(value)
+        for action, separator, values in (
+            ("DROP IF EXISTS", ", ", attached.subtract(wanted)),
+            ("ADD IF NOT EXISTS", " ", wanted.subtract(attached)),
+        ):
+            partitions = (f"PARTITION ({column} = '{row[0]}')" for row in values.toLocalIterator())
+            while some := list(islice(partitions, _PARTITIONS_PER_STATEMENT)):
+                self._spark.sql(f"ALTER TABLE {table} {action} {separator.join(some)}")
+
     def seed(self, name: str, rows: DataFrame) -> None:
         """Create a lookup unless it exists, and add the rows whose first column it lacks."""
         self.create_table(name, rows.schema)
@@ -84,8 +115,8 @@ class Warehouse:
 
     def keyed_table(self, name: str) -> KeyedTable:
         """A table's files, for changes by its first column that a crash cannot leave half done."""
-        schema, path = self.read(name).schema, f"{self._location}/{name}"
-        return KeyedTable(self._spark, path, schema, schema.names[:1], shared=True)
+        schema = self.read(name).schema
+        return KeyedTable(self._spark, self.path(name), schema, schema.names[:1], shared=True)
 
     def upsert(self, name: str, rows: DataFrame, within: Column | None = None) -> None:
         """Make a table hold exactly the given row for each of their keys, and keep its others.
@@ -107,3 +138,7 @@ class Warehouse:
 
     def _full_name(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

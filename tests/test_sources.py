@@ -2,7 +2,7 @@
 
 import shutil
 import sqlite3
-from contextlib import closing
+from contextlib import closing, nullcontext
 from types import SimpleNamespace
 
 import pytest
@@ -82,6 +82,32 @@ def test_a_table_is_compacted_only_once_it_is_scattered(spark, tmp_path):
     assert rows_of(table.read()) == [(n,) for n in range(12)]
 
 
+@pytest.mark.parametrize("crash", [None, "merging-4", "removing", "merged-4", "done-4"])
+def test_merging_small_files_spares_large_ones_and_survives_a_crash(
+    spark, tmp_path, monkeypatch, crash
+):
+    def opened():
+        return KeyedTable(spark, str(tmp_path / "t"), "id bigint", ["id"], shared=True)
+
+    def remove_and_go_on(folder):
+        remove(folder)
+        folder.mark("removing")
+
+    monkeypatch.setattr("hourbook.sources.tables._SMALL_FILE_BYTES", 10_000)
+    table, remove = opened(), storage.Folder.remove_own
+    table.append(spark.range(5000, numPartitions=1))
+    large = set((tmp_path / "t").glob("part-*"))
+    for _ in range(3):
+        table.append(spark.range(2, numPartitions=1))
+    if crash == "removing":
+        monkeypatch.setattr(storage.Folder, "remove_own", remove_and_go_on)
+    with crash_before_marking(monkeypatch, crash) if crash else nullcontext():
+        table.merge_small_files(["id"], at_least=3)
+    assert rows_of(opened().read()) == sorted((n,) for n in [*range(5000), *[0, 1] * 3])
+    files = set((tmp_path / "t").glob("part-*"))
+    assert large < files and (crash or len(files) == 2)
+
+
 def test_layers_are_merged_now_and_then_and_survive_a_crash(spark, tmp_path, monkeypatch):
     def add_one(batch):
         sums = [F.sum("n").alias("n")]
