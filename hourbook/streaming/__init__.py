@@ -1,7 +1,26 @@
 """Structured Streaming jobs that keep tables current as new files arrive in a source folder.
 
 Each job picks up from its checkpoint in the output folder. A result does not depend on how the
-rows were cut into batches. That rules out Spark's watermarks, which drop rows by order of arrival.
-Sums that grow with the data therefore live in layered output tables, to which a batch adds only
-its own rows, and not in a state store that could never be trimmed.
+rows were cut into batches, so no watermark is ever allowed to drop a row. Sums that grow with the
+data live in layered output tables, to which a batch adds only its own rows. Spark's state store
+holds only what needs timers.
+
+The functions below read those tables, also while their stream runs and from another session. Each
+call gives the rows as of the last finished batch; call it again for every new look.
 """
+
+from hourbook.streaming.hours import read_burn_up, read_daily_hours, read_monthly_non_billable
+from hourbook.streaming.idle import read_idle_projects
+from hourbook.streaming.ingest import read_ingest_receipts
+from hourbook.streaming.satisfaction import read_survey_scores
+from hourbook.streaming.staff import read_current_staff
+
+__all__ = [
+    "read_burn_up",
+    "read_current_staff",
+    "read_daily_hours",
+    "read_idle_projects",
+    "read_ingest_receipts",
+    "read_monthly_non_billable",
+    "read_survey_scores",
+]

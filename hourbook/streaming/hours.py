@@ -17,6 +17,7 @@ from hourbook.sources.storage import held
 from hourbook.sources.tables import LayeredTable
 from hourbook.streaming.runner import CATCH_UP, Pace, finish, latest, read_stream, start
 
+_MONTH = ["consultant_id", "month_start"]
 _DAILY_HOURS = """
     consultant_id string, work_date date, total_hours decimal(18,1), line_count bigint,
     last_recorded_at timestamp_ntz
@@ -72,15 +73,10 @@ def stream_monthly_non_billable(
     is reported once its month has a payment.
     """
     firm = Firm(spark, source, output)
-    key = ["consultant_id", "month_start"]
-    sums = [
-        F.zeroifnull(F.sum("payment_count")).alias("payment_count"),
-        sum_hours("project_hours").alias("project_hours"),
-    ]
-    report = firm.layered_table("monthly_non_billable", _MONTHLY_REPORT, key, sums)
+    report = _monthly_report(firm)
 
     def process(entries: DataFrame, batch: int) -> None:
-        months = entries.groupBy(*key).agg(*sums)
+        months = entries.groupBy(*_MONTH).agg(*_monthly_sums())
         known = months.join(firm.read("consultant").select("consultant_id"), "consultant_id")
         report.add(known, batch)
 
@@ -93,8 +89,7 @@ def stream_monthly_non_billable(
     dated = stack([payments, lines]).where(present("day"))
     stream = dated.withColumn("month_start", month_of("day"))
     finish(start(stream, process, firm.path("checkpoints/monthly_non_billable"), pace))
-    idle = non_billable_hours("project_hours", hours_per_month)
-    return report.read().where("payment_count > 0").withColumn("non_billable_hours", idle)
+    return read_monthly_non_billable(spark, firm.output, hours_per_month)
 
 
 def stream_burn_up(
@@ -110,8 +105,7 @@ def stream_burn_up(
     key = ["deliverable_id"]
     day_hours = [sum_hours("day_hours").alias("day_hours")]
     days = firm.layered_table("deliverable_days", _DELIVERABLE_DAYS, [*key, "work_date"], day_hours)
-    state = latest("actual_hours", "deliverable_status", "actual_start_date", "reached_date")
-    states = firm.layered_table("burn_up", _DELIVERABLE_STATE, key, state)
+    states = _burn_up(firm)
     announcements = firm.batch_log("status_changes", _STATUS_CHANGES)
 
     def process(lines: DataFrame, batch: int) -> None:
@@ -131,7 +125,26 @@ def stream_burn_up(
 
     stream = read_stream(spark, source, "timesheet", pace).select(*key, "work_date", "hours_worked")
     finish(start(stream, process, firm.path("checkpoints/burn_up"), pace))
-    return states.read().drop("batch_id")
+    return read_burn_up(spark, firm.output)
+
+
+def read_daily_hours(spark: SparkSession, output: str) -> DataFrame:
+    """The days that ``stream_daily_hours`` has summed so far."""
+    return daily_totals(Firm.of_output(spark, output), "daily_hours").read()
+
+
+def read_monthly_non_billable(
+    spark: SparkSession, output: str, hours_per_month: int = HOURS_PER_MONTH
+) -> DataFrame:
+    """The paid months that ``stream_monthly_non_billable`` has seen so far."""
+    paid = _monthly_report(Firm.of_output(spark, output)).read().where("payment_count > 0")
+    idle = non_billable_hours("project_hours", hours_per_month)
+    return paid.withColumn("non_billable_hours", idle)
+
+
+def read_burn_up(spark: SparkSession, output: str) -> DataFrame:
+    """Each deliverable as ``stream_burn_up`` last judged it."""
+    return _burn_up(Firm.of_output(spark, output)).read().drop("batch_id")
 
 
 def daily_totals(firm: Firm, name: str) -> LayeredTable:
@@ -153,3 +166,17 @@ def as_daily_totals(lines: DataFrame) -> DataFrame:
 def is_too_late(grace_days: int) -> Column:
     """Whether a line was recorded more than so many days after its work date."""
     return F.datediff(F.to_date("recorded_at"), "work_date") > grace_days
+
+
+def _monthly_report(firm: Firm) -> LayeredTable:
+    return firm.layered_table("monthly_non_billable", _MONTHLY_REPORT, _MONTH, _monthly_sums())
+
+
+def _monthly_sums() -> list[Column]:
+    payments = F.zeroifnull(F.sum("payment_count")).alias("payment_count")
+    return [payments, sum_hours("project_hours").alias("project_hours")]
+
+
+def _burn_up(firm: Firm) -> LayeredTable:
+    state = latest("actual_hours", "deliverable_status", "actual_start_date", "reached_date")
+    return firm.layered_table("burn_up", _DELIVERABLE_STATE, ["deliverable_id"], state)

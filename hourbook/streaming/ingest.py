@@ -11,6 +11,7 @@ from hourbook.plans.quality.validation import LINE_CONTENT, unknown_parties, wit
 from hourbook.sources.firm import Firm
 from hourbook.sources.schemas import SCHEMAS
 from hourbook.sources.storage import held
+from hourbook.sources.tables import LayeredTable
 from hourbook.sources.warehouse import Warehouse, to_warehouse_form, warehouse_name
 from hourbook.streaming.runner import CATCH_UP, Pace, finish, read_stream, start
 
@@ -26,22 +27,22 @@ def stream_timesheet_ingest(
     output: str | None = None,
     pace: Pace = CATCH_UP,
     database: str | None = None,
+    files_per_merge: int = 64,
 ) -> DataFrame:
     """Append good lines to the warehouse's timesheet, once each, and bad ones to a quarantine.
 
     A good line is dropped if the table holds an equal one, whichever load brought it and however
     long ago. Bad lines go to ``quarantined_timesheet`` with a reason. Returns what became of each
     work month's lines, the stored ones counted in the very files that went into the table.
+
+    Whenever the run has appended ``files_per_merge`` small files, it merges those, and no others.
     """
     firm = Firm(spark, source, output)
     line, target = SCHEMAS["timesheet"], warehouse_name("timesheet")
     warehouse = Warehouse.of(firm, database, ["timesheet"])
     table = warehouse.keyed_table(target)
     quarantine = firm.batch_log("quarantined_timesheet", f"{line.toDDL()}, reject_reason string")
-    counts = ("received_lines", "stored_lines", "quarantined_lines")
-    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in counts]
-    sums.append(sum_hours("stored_hours").alias("stored_hours"))
-    receipts = firm.layered_table("ingest_receipts", _RECEIPTS, ["work_month"], sums)
+    receipts = _receipts(firm)
 
     def process(lines: DataFrame, batch: int) -> None:
         with held(unknown_parties(firm, lines)) as unknown:
@@ -59,13 +60,43 @@ def stream_timesheet_ingest(
         month = year_month("work_date", "undated")
         receipts.add(stack(outcomes).withColumn("work_month", month), batch)
         table.append_staged()
-        table.compact(["WORK_DATE"])
+        table.merge_small_files(["WORK_DATE"], files_per_merge)
         warehouse.refresh(target)
 
     stream = read_stream(spark, source, "timesheet", pace)
     finish(start(stream, process, firm.path("checkpoints/timesheet_ingest"), pace))
+    return read_ingest_receipts(spark, firm.output)
+
+
+def read_ingest_receipts(spark: SparkSession, output: str) -> DataFrame:
+    """What has become of the lines that ``stream_timesheet_ingest`` took in so far."""
+    receipts = _receipts(Firm.of_output(spark, output)).read()
     dropped = F.expr("received_lines - stored_lines - quarantined_lines")
-    return receipts.read().withColumn("dropped_lines", dropped).drop("received_lines")
+    return receipts.withColumn("dropped_lines", dropped).drop("received_lines")
+
+
+def compact_timesheet(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    database: str | None = None,
+    spare_files: int = 1000,
+) -> DataFrame:
+    """Rewrite the warehouse's timesheet by day, if many short ingest runs have scattered it.
+
+    Run it while nothing else uses the table. Returns the number of its files afterwards.
+    """
+    warehouse = Warehouse.of(Firm(spark, source, output), database, ["timesheet"])
+    target = warehouse_name("timesheet")
+    warehouse.keyed_table(target).compact(["WORK_DATE"], spare_files)
+    return warehouse.read(target).agg(F.count_distinct("_metadata.file_path").alias("files"))
+
+
+def _receipts(firm: Firm) -> LayeredTable:
+    counts = ("received_lines", "stored_lines", "quarantined_lines")
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in counts]
+    sums.append(sum_hours("stored_hours").alias("stored_hours"))
+    return firm.layered_table("ingest_receipts", _RECEIPTS, ["work_month"], sums)
 
 
 def _first_entries(lines: DataFrame) -> DataFrame:

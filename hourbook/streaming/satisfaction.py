@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hourbook.operators.joins import narrowing_to
 from hourbook.plans.clients.feedback import SURVEY, survey_score, surveys
 from hourbook.sources.firm import Firm
+from hourbook.sources.tables import LayeredTable
 from hourbook.streaming.runner import CATCH_UP, Pace, finish, latest, read_stream, start
 
 _SCALES = ("Q1", "Q2")
@@ -34,7 +35,7 @@ def stream_survey_scores(
         "lowest_score": F.min("score"),
     }
     key = ["project_id"]
-    by_project = firm.layered_table("project_scores", _PROJECT_SCORES, key, latest(*figures))
+    by_project = _project_scores(firm)
 
     def process(answers: DataFrame, batch: int) -> None:
         by_survey.add(surveys(answers, *_SCALES), batch)
@@ -49,4 +50,15 @@ def stream_survey_scores(
         by_project.add(projects.withColumn("batch_id", F.lit(batch)), batch)
 
     finish(start(stream, process, firm.path("checkpoints/survey_scores"), pace))
-    return by_project.read().where("survey_count > 0").drop("batch_id")
+    return read_survey_scores(spark, firm.output)
+
+
+def read_survey_scores(spark: SparkSession, output: str) -> DataFrame:
+    """The projects that ``stream_survey_scores`` has a scored survey of so far."""
+    scores = _project_scores(Firm.of_output(spark, output)).read()
+    return scores.where("survey_count > 0").drop("batch_id")
+
+
+def _project_scores(firm: Firm) -> LayeredTable:
+    newest = latest("survey_count", "mean_score", "lowest_score")
+    return firm.layered_table("project_scores", _PROJECT_SCORES, ["project_id"], newest)

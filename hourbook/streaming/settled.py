@@ -1,5 +1,7 @@
 """Daily hours as an append-only feed, for consumers that cannot take corrections."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,13 +28,15 @@ def stream_settled_hours(
     output: str | None = None,
     grace_days: int = 30,
     pace: Pace = CATCH_UP,
+    today: date | None = None,
 ) -> DataFrame:
     """Append each person's day to ``settled_hours`` once, when it can no longer change.
 
     A day is settled when a counted line was recorded more than ``grace_days`` after it. That is
     judged only when the stream has caught up, so a backlog settles the same days however it is cut
     into batches. Lines that are incomplete, recorded too late, or delivered after their day was
-    settled go to ``set_aside_lines`` with a reason.
+    settled go to ``set_aside_lines`` with a reason. So do lines stamped over a day after ``today``,
+    which is the real date unless given: one wrong stamp would otherwise settle all days for good.
 
     Returns the hours per person, day and ``day_status``: settled, open or set_aside. Its line
     counts add up to the input.
@@ -46,6 +50,7 @@ def stream_settled_hours(
     def count(lines: DataFrame, batch: int) -> None:
         reasons = {
             "missing_value": any_null([*_DAY, "hours_worked"]),
+            "future_stamp": F.datediff("recorded_at", F.lit(today or date.today())) > 1,
             "too_late": is_too_late(grace_days),
             "day_settled": F.unix_date("work_date") <= feed.horizon,
         }

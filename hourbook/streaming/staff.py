@@ -10,9 +10,15 @@ from hourbook.plans.workforce.history_merge import event_problem
 from hourbook.plans.workforce.staff import is_exit
 from hourbook.sources.firm import Firm
 from hourbook.sources.storage import held
+from hourbook.sources.tables import LayeredTable
 from hourbook.streaming.runner import CATCH_UP, Pace, finish, latest, read_stream, start
 
 _APPLIED = "event_id bigint, batch_id bigint"
+_PLACE = "effective_date date, recorded_at timestamp_ntz, event_id bigint"
+_CURRENT_STAFF = f"""
+    consultant_id string, event struct<{_PLACE}, value string>, title struct<{_PLACE}, value int>,
+    pay struct<{_PLACE}, value int>, event_count bigint
+"""
 
 
 def stream_staff_changes(
@@ -36,9 +42,7 @@ def stream_staff_changes(
             "cast(null as bigint) as event_id",
         )
     )
-    totals = [F.max(name).alias(name) for name in ("event", "title", "pay")]
-    totals.append(F.sum("event_count").alias("event_count"))
-    table = firm.layered_table("current_staff", beginning.schema, ["consultant_id"], totals)
+    table = _current_staff(firm)
     table.add(beginning, batch=0)
     applied = firm.layered_table("applied_staff_events", _APPLIED, ["event_id"], latest())
     stream = read_stream(spark, source, "staff_event", pace)
@@ -55,7 +59,13 @@ def stream_staff_changes(
             applied.add(new.withColumn("batch_id", F.lit(batch)), batch)
 
     finish(start(stream, process, firm.path("checkpoints/staff_changes"), pace))
-    return table.read().select(
+    return read_current_staff(spark, firm.output)
+
+
+def read_current_staff(spark: SparkSession, output: str) -> DataFrame:
+    """Each person after the events that ``stream_staff_changes`` has applied so far."""
+    people = _current_staff(Firm.of_output(spark, output)).read()
+    return people.select(
         "consultant_id",
         F.col("event.value").alias("last_event_type"),
         F.col("event.effective_date").alias("last_date"),
@@ -66,6 +76,12 @@ def stream_staff_changes(
     )
 
 
+def _current_staff(firm: Firm) -> LayeredTable:
+    totals = [F.max(name).alias(name) for name in ("event", "title", "pay")]
+    totals.append(F.sum("event_count").alias("event_count"))
+    return firm.layered_table("current_staff", _CURRENT_STAFF, ["consultant_id"], totals)
+
+
 def _latest_values(events: DataFrame) -> DataFrame:
     """Per person, the last ``event`` and the last stated ``title`` and ``pay``."""
 

@@ -1,6 +1,7 @@
 -- What becomes of the lines when all of them are waiting at the start.
 WITH judged AS (
     SELECT *, consultant_id IS NOT NULL AND hours_worked IS NOT NULL
+              AND recorded_at::DATE <= current_date + 1
               AND coalesce(recorded_at::DATE - work_date <= 30, false) AS is_counted
     FROM timesheet
 ), placed AS (

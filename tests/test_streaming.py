@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from hourbook import jobs
+from hourbook import jobs, streaming
 from hourbook.sources.schemas import SCHEMAS
 from hourbook.sources.storage import scratch_folder
 from hourbook.streaming.runner import Pace
@@ -24,6 +24,14 @@ REVISING = [
     jobs.stream_survey_scores,
     jobs.stream_timesheet_ingest,
 ]
+READERS = {
+    jobs.stream_burn_up: streaming.read_burn_up,
+    jobs.stream_daily_hours: streaming.read_daily_hours,
+    jobs.stream_monthly_non_billable: streaming.read_monthly_non_billable,
+    jobs.stream_staff_changes: streaming.read_current_staff,
+    jobs.stream_survey_scores: streaming.read_survey_scores,
+    jobs.stream_timesheet_ingest: streaming.read_ingest_receipts,
+}
 
 
 def deliver_third(firm: str, source: Path, third: int) -> None:
@@ -37,15 +45,16 @@ def deliver_third(firm: str, source: Path, third: int) -> None:
             deliver(source, name, table)
 
 
-@pytest.mark.parametrize("job", REVISING)
+@pytest.mark.parametrize("job", [*REVISING, jobs.stream_idle_projects])
 def test_a_replayed_batch_and_later_files_give_the_batch_result(spark, awkward, tmp_path, job):
     source, output = tmp_path / "source", tmp_path / "output"
     deliver_third(awkward, source, 0)
     deliver_third(awkward, source, 1)
     job(spark, source, output, pace=FILE_BY_FILE)
-    # Without its commit, Spark takes the second batch for unfinished and runs it again.
-    commits = list(output.glob("checkpoints/*/commits/*1*"))
-    assert commits
+    # Without its commit, Spark takes the last batch for unfinished and runs it again.
+    last = max(int(commit.name) for commit in output.glob("checkpoints/*/commits/[0-9]*"))
+    commits = list(output.glob(f"checkpoints/*/commits/*{last}*"))
+    assert last > 0
     for commit in commits:
         commit.unlink()
     deliver_third(awkward, source, 2)
@@ -181,3 +190,48 @@ def test_a_stream_with_an_interval_keeps_taking_files_until_it_is_stopped(spark,
             for query in spark.streams.active:
                 query.stop()
     assert rows_of(run.result(), "total_hours", "line_count") == [(8, 2)]
+
+
+@pytest.mark.parametrize("job", READERS)
+def test_a_table_can_be_read_while_its_stream_runs(spark, awkward, tmp_path, job):
+    with ThreadPoolExecutor(1) as pool:
+        run = pool.submit(job, spark, awkward, tmp_path, pace=Pace(every="1 second"))
+        try:
+            deadline = time.monotonic() + 180
+            while not list(tmp_path.glob("checkpoints/*/commits/0")):
+                assert time.monotonic() < deadline and not run.done()
+                time.sleep(0.1)
+            assert_matches_sql(READERS[job](spark, tmp_path), job, awkward)
+            assert not run.done()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
+def test_a_stamp_far_in_the_future_settles_nothing(spark, tmp_path):
+    def arrive(key, on):
+        deliver(tmp_path / "in", "timesheet", [(key, "A", 1, on, 4, on)])
+        days = jobs.stream_settled_hours(spark, tmp_path / "in", tmp_path, today=day("2024-03-01"))
+        return rows_of(days, "work_date", "day_status")
+
+    arrive(1, "2042-03-01")
+    days = arrive(2, "2024-03-02")
+    assert days == [(day("2024-03-02"), "open"), (day("2042-03-01"), "set_aside")]
+    assert stored(spark, tmp_path, "set_aside_lines").first().reject_reason == "future_stamp"
+
+
+def test_ingest_merges_its_own_small_files_and_touches_no_other(spark, tmp_path):
+    def ingest(days):
+        for n in days:
+            deliver(source, "timesheet", [(n, "A", 1, f"2024-03-{n:02d}", 8, "2024-04-01")])
+        jobs.stream_timesheet_ingest(spark, source, tmp_path, FILE_BY_FILE, files_per_merge=3)
+        return set(table.glob("part-*"))
+
+    source, table = tmp_path / "in", tmp_path / "warehouse/CONSULTANT_DELIVERABLE"
+    deliver(source, "consultant", [("A",)])
+    deliver(source, "deliverable", [(1,)])
+    earlier = ingest([1])
+    files = ingest([2, 3, 4])
+    assert earlier < files and len(files - earlier) == 1
+    assert rows_of(spark.read.parquet(str(table)), "TIMESHEET_ID") == [(1,), (2,), (3,), (4,)]
+    assert jobs.compact_timesheet(spark, source, tmp_path).first().files == len(files)
