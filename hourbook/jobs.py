@@ -4,6 +4,7 @@ from hourbook.plans.clients.accounts import client_directory, client_scorecard
 from hourbook.plans.clients.answer_writing import feedback_text_generation
 from hourbook.plans.clients.feedback import feedback_documents, feedback_flatten
 from hourbook.plans.finance.budgets import expense_budget, expense_instalments, expense_plan
+from hourbook.plans.finance.expense_review import expense_audit_sample, expense_work_context
 from hourbook.plans.finance.invoices import (
     deliverable_price_split,
     fixed_price_invoices,
@@ -29,6 +30,7 @@ from hourbook.plans.finance.results import project_profitability, unit_monthly_r
 from hourbook.plans.models.attrition import attrition_risk_model
 from hourbook.plans.models.effort import project_effort_model
 from hourbook.plans.models.sentiment import feedback_score_model
+from hourbook.plans.projects.archive import project_archive
 from hourbook.plans.projects.documents import (
     project_document_build,
     project_document_drift,
@@ -36,6 +38,7 @@ from hourbook.plans.projects.documents import (
 )
 from hourbook.plans.projects.intake import project_intake
 from hourbook.plans.projects.lifecycle import project_closeout, project_kickoff
+from hourbook.plans.projects.pace import project_work_pace
 from hourbook.plans.projects.planning import (
     deliverable_breakdown,
     deliverable_schedule,
@@ -52,6 +55,7 @@ from hourbook.plans.projects.progress import (
     project_progress_measures,
     project_status_refresh,
 )
+from hourbook.plans.projects.unit_assignment import project_unit_assignment
 from hourbook.plans.quality.audits import (
     audit_duplicate_keys,
     audit_foreign_keys,
@@ -60,6 +64,7 @@ from hourbook.plans.quality.audits import (
 from hourbook.plans.quality.validation import project_conform, timesheet_validation
 from hourbook.plans.routines import full_refresh, month_end_close
 from hourbook.plans.staffing.managers import manager_capacity, manager_shortlist
+from hourbook.plans.staffing.rolling import rolling_staffing
 from hourbook.plans.staffing.seats import project_staffing
 from hourbook.plans.staffing.teams import (
     staffing_groups,
@@ -82,8 +87,10 @@ from hourbook.plans.timesheets.reports import (
     short_project_days,
     unassigned_time,
 )
+from hourbook.plans.timesheets.shared_capacity import shared_capacity_plan
 from hourbook.plans.warehouse.clients import client_dimension_load
 from hourbook.plans.warehouse.feeds import load_feeds, warehouse_load_resume
+from hourbook.plans.warehouse.file_sync import sync_timesheet_files
 from hourbook.plans.warehouse.load import source_inventory, warehouse_load, warehouse_setup
 from hourbook.plans.workforce.careers import (
     layoff_selection,
@@ -109,7 +116,8 @@ from hourbook.plans.workforce.history_merge import history_merge_events
 from hourbook.plans.workforce.onboarding import consultant_onboarding
 from hourbook.plans.workforce.year_step import workforce_year_step
 from hourbook.streaming.hours import stream_burn_up, stream_daily_hours, stream_monthly_non_billable
-from hourbook.streaming.ingest import stream_timesheet_ingest
+from hourbook.streaming.idle import stream_idle_projects
+from hourbook.streaming.ingest import compact_timesheet, stream_timesheet_ingest
 from hourbook.streaming.satisfaction import stream_survey_scores
 from hourbook.streaming.settled import stream_settled_hours
 from hourbook.streaming.staff import stream_staff_changes
@@ -127,6 +135,7 @@ __all__ = [
     "client_dimension_load",
     "client_directory",
     "client_scorecard",
+    "compact_timesheet",
     "concurrent_load",
     "consultant_availability",
     "consultant_onboarding",
@@ -137,6 +146,7 @@ __all__ = [
     "deliverable_price_split",
     "deliverable_schedule",
     "deliverable_status_refresh",
+    "expense_audit_sample",
     "expense_budget",
     "expense_csv_round_trip",
     "expense_instalments",
@@ -145,6 +155,7 @@ __all__ = [
     "expense_posting",
     "expense_trend_outliers",
     "expense_window_check",
+    "expense_work_context",
     "feedback_documents",
     "feedback_flatten",
     "feedback_score_model",
@@ -170,6 +181,7 @@ __all__ = [
     "payroll_reconciliation",
     "payroll_run",
     "planned_hours_waterfall",
+    "project_archive",
     "project_calendar_plan",
     "project_closeout",
     "project_conform",
@@ -185,20 +197,26 @@ __all__ = [
     "project_staffing",
     "project_status_refresh",
     "project_targets",
+    "project_unit_assignment",
+    "project_work_pace",
     "promotion_round",
     "promotion_scores",
+    "rolling_staffing",
     "salary_continuation",
+    "shared_capacity_plan",
     "short_project_days",
     "source_inventory",
     "staff_sample",
     "staffing_groups",
     "stream_burn_up",
     "stream_daily_hours",
+    "stream_idle_projects",
     "stream_monthly_non_billable",
     "stream_settled_hours",
     "stream_staff_changes",
     "stream_survey_scores",
     "stream_timesheet_ingest",
+    "sync_timesheet_files",
     "team_composition",
     "team_ready_date",
     "team_roles",
