@@ -12,19 +12,21 @@ _SLICE_BYTES = 2 << 20
 _SLICE_ROWS = 2048
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch into ranges of about 2 MB, which bounds the arrays made from each.
+def text_slices(texts: pa.Array, slice_bytes: int = _SLICE_BYTES) -> Iterator[slice]:
+    """Cut a batch into ranges of about so many bytes, which bounds the arrays made from each.
 
     A longer text is never cut.
     """
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     costs = np.maximum(sizes, _SLICE_BYTES // _SLICE_ROWS)
-    return run_slices(offsets_of(costs)[:-1] // _SLICE_BYTES)
+    return run_slices(offsets_of(costs)[:-1] // slice_bytes)
 
 
-def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about 2 MB of ``text``."""
-    return (batch[rows] for batch in batches for rows in text_slices(batch["text"]))
+def in_slices(
+    batches: Iterable[pa.RecordBatch], slice_bytes: int = _SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about so many bytes of ``text``."""
+    return (batch[rows] for batch in batches for rows in text_slices(batch["text"], slice_bytes))
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
@@ -63,6 +65,11 @@ def list_column(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListAr
     return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), values)
 
 
+def dense_ids(values: np.ndarray | pa.Array) -> np.ndarray:
+    """Number the distinct values from 0, in the order in which they first occur."""
+    return pc.dictionary_encode(values).indices.to_numpy().astype(np.int64)
+
+
 def byte_strings(strings: pa.Array) -> np.ndarray:
     """The UTF-8 bytes of each string."""
     return strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)

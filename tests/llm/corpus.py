@@ -14,7 +14,7 @@ _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 # Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING = (
     "row key ticket count copy copies rank bucket block weight label score clauses kept mask"
-    " text_hash fingerprint latent payload content original spans a.b"
+    " text_hash fingerprint latent payload content original spans phrase word found n_words a.b"
 ).split()
 
 
