@@ -1,5 +1,7 @@
 """Words and word shingles. A word is a run of anything but ASCII white space."""
 
+import string
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,6 +22,12 @@ def word_count(text: ColumnLike) -> Column:
     return F.zeroifnull(F.regexp_count(text, F.lit(WORD))).cast("bigint")
 
 
+def ascii_lower(text: ColumnLike) -> Column:
+    """The text with A-Z as a-z. Spark's own ``lower`` is much quicker, and right for pure ASCII."""
+    letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(letter_by_letter)
+
+
 def readable(text: ColumnLike) -> Column:
     """The text as Python can take it: null is empty, and broken UTF-8 becomes U+FFFD."""
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
