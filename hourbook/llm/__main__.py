@@ -12,10 +12,13 @@ QUERIES = (
     queries.length_bucket_batches,
     queries.near_duplicate_report,
     queries.nearest_vectors,
+    queries.phrase_collocations,
     queries.quality_grades,
+    queries.quality_rule_report,
     queries.repeated_line_report,
     queries.section_token_counts,
     queries.source_mix,
+    queries.spelling_variant_report,
     queries.text_fingerprints,
     queries.toxicity_scores,
 )

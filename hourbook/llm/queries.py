@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourbook.llm.collocations import frequent_phrases, rank_collocations
 from hourbook.llm.fingerprints import document_fingerprints
 from hourbook.llm.joins import text_identity
 from hourbook.llm.line_dedup import apply_keep_bitmaps, line_keep_bitmaps
@@ -10,7 +11,9 @@ from hourbook.llm.mixing import cycled_weights, mix_decisions, plan_mix
 from hourbook.llm.near_dedup import Likeness, near_duplicate_groups
 from hourbook.llm.packing import pack_batches
 from hourbook.llm.quality import fit_quality, score_quality
+from hourbook.llm.quality_rules import fit_line_labeller, judge_documents
 from hourbook.llm.search import sparse_rows, top_k
+from hourbook.llm.spelling import count_words, letter_runs, spelling_variants
 from hourbook.llm.token_counts import attribute_tokens, outline
 from hourbook.llm.tokenizer_files import TokenizerFile
 from hourbook.llm.toxicity import fit_toxicity, score_toxicity
@@ -23,6 +26,8 @@ from hourbook.sources.storage import Folder, materialize, scratch_folder
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
 MAX_EPOCHS = 2
+COLLOCATIONS_PER_LANGUAGE = 2000
+MIN_WORD_LENGTH = 7
 
 # The grades of a labelled document, from worst to best.
 GRADES = ("junk", "sound but abusive", "fit for training")
@@ -54,6 +59,11 @@ def batches_by_words(docs: DataFrame) -> DataFrame:
     return pack_batches(docs.select("doc_id", word_count("text").alias("n_tokens")))
 
 
+def standard_variants(words: DataFrame) -> DataFrame:
+    """The spelling variants among the words that are long enough to tell and occur twice."""
+    return spelling_variants(count_words(words, MIN_WORD_LENGTH, min_count=2))
+
+
 def length_bucket_batches(spark: SparkSession, source: str) -> DataFrame:
     """The bucket, batch and slot of every sequence of every document."""
     return batches_by_words(read_table(spark, source, "documents"))
@@ -158,3 +168,24 @@ def section_token_counts(
     )
     names = {"name": "section", "start": "char_start", "end": "char_end"}
     return sections.withColumnsRenamed(names)
+
+
+def phrase_collocations(spark: SparkSession, source: str) -> DataFrame:
+    """Each language's 2,000 firmest phrases of two to five words that occur at least 100 times.
+
+    ``a`` counts the phrase, ``l`` and ``r`` the parts of its weakest cut, and ``n`` all words.
+    """
+    ranked = rank_collocations(frequent_phrases(read_table(spark, source, "documents")))
+    names = {"count": "a", "left_count": "l", "right_count": "r", "total": "n"}
+    return ranked.where(F.col("rank") <= COLLOCATIONS_PER_LANGUAGE).withColumnsRenamed(names)
+
+
+def spelling_variant_report(spark: SparkSession, source: str) -> DataFrame:
+    """Each longer word, with the spelling one edit away that is at least ten times as frequent."""
+    return standard_variants(letter_runs(read_table(spark, source, "documents"), MIN_WORD_LENGTH))
+
+
+def quality_rule_report(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's length, repetition and share of content lines, and whether it is kept."""
+    docs = read_table(spark, source, "documents")
+    return judge_documents(docs, fit_line_labeller(docs, training_labels(spark, source)))

@@ -53,10 +53,13 @@ ROWS_EXPECTED = {
     queries.length_bucket_batches: 6 + math.ceil(30_000 / 4096),
     queries.near_duplicate_report: 5,
     queries.nearest_vectors: 3,
+    queries.phrase_collocations: 0,
     queries.quality_grades: 7,
+    queries.quality_rule_report: 7,
     queries.repeated_line_report: 7,
     queries.section_token_counts: 7 * 3,
     queries.source_mix: 7,
+    queries.spelling_variant_report: 0,
     queries.text_fingerprints: 7,
     queries.toxicity_scores: 7,
 }

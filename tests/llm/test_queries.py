@@ -15,6 +15,8 @@ from tests.support import assert_matches_sql, plan_of, records, rows_of, stored
         queries.archived_pages,
         queries.near_duplicate_report,
         queries.nearest_vectors,
+        queries.phrase_collocations,
+        queries.quality_rule_report,
         queries.repeated_line_report,
         queries.source_mix,
     ],
@@ -57,3 +59,11 @@ def test_held_out_junk_is_rejected_and_sound_documents_kept(spark, large):
     seen = held_out_outcomes(result, large, "kept", lambda label: label.quality and not label.toxic)
     assert seen[False, False] > 0.85 * (seen[False, False] + seen[True, False])
     assert seen[True, True] > 0.99 * (seen[True, True] + seen[False, True])
+
+
+def test_the_quality_rules_reject_held_out_junk_and_keep_the_rest(spark, large):
+    judged = queries.quality_rule_report(spark, large).where("not base_failed")
+    result = judged.withColumn("held_out", queries.is_held_out())
+    seen = held_out_outcomes(result, large, "kept", lambda label: label.quality)
+    assert seen[False, False] > 0.9 * (seen[False, False] + seen[True, False])
+    assert seen[True, True] > 0.99 * (seen[True, True] + seen[False, True])
