@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from hourbook.llm.arrays import run_slices
 from hourbook.llm.web_archives.records import RECORD_FIELDS, parse_record
 from hourbook.llm.web_archives.stores import open_ranges
-from hourbook.llm.web_archives.writer import MANIFEST, MANIFEST_FIELDS
+from hourbook.llm.web_archives.writer import MANIFEST, read_manifest
 from hourbook.llm.web_archives.zip_directory import DEFLATED, STORED, read_range, zip_members
 from hourbook.operators.joins import lookup
 from hourbook.sources.storage import Folder, materialize
@@ -48,9 +48,9 @@ _GAP_BYTES = 64 << 10
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` of each archive in the folder's manifest, or else of each .wacz or .zip file."""
-    if Folder(spark, folder).has(MANIFEST):
-        manifest = spark.read.schema(MANIFEST_FIELDS).parquet(f"{folder}/{MANIFEST}")
-        return manifest.select(F.concat(F.lit(f"{folder}/"), "name").alias("path"))
+    place = Folder(spark, folder)
+    if place.has(MANIFEST):
+        return read_manifest(spark, place.qualified())
     files = spark.read.load(
         folder, "binaryFile", pathGlobFilter="*.{wacz,zip}", recursiveFileLookup=True
     )
@@ -80,17 +80,18 @@ def archive_members(archives: DataFrame) -> DataFrame:
 
 
 def archive_index(members: DataFrame) -> DataFrame:
-    """One row per line of the CDXJ indexes, which may be stored, deflated or gzipped.
+    """One row per record line of the CDXJ indexes, which may be stored, deflated or gzipped.
 
     Returns ``path``, ``url``, ``mime``, ``digest``, and the record's ``offset`` and ``length`` in
     the ZIP file. ``error`` tells why a line leads to no bytes: it is malformed, or its WARC member
     is missing, too short, or compressed by ZIP, which rules out range reads.
     """
     indexes = _spread(members.where(F.col("name").rlike(_INDEX_NAME)), "path", "name")
-    entry = F.from_json(F.regexp_extract("line", r"(?s)^\S+ \d+ (\{.*)", 1), _ENTRY_FIELDS)
+    entry = F.from_json(F.regexp_extract("line", r"(?s)^[^ ]+ \d+ (\{.*)", 1), _ENTRY_FIELDS)
     entries = (
         indexes.mapInArrow(_index_lines, "path string, line binary")
-        .select("path", entry.alias("entry"))
+        .withColumn("entry", entry)
+        .where("entry.offset is not null or not startswith(string(line), '!')")
         .select("path", "entry.*")
         .withColumns({name: F.col(name).try_cast("bigint") for name in ("offset", "length")})
     )
@@ -137,6 +138,13 @@ def read_records(index: DataFrame, *, strict: bool = True) -> DataFrame:
     return wanted.sortWithinPartitions("path", "offset").mapInArrow(read, schema)
 
 
+def require_all_records(records: DataFrame, archives: DataFrame) -> None:
+    """Raise ValueError unless the stored records are as many as each archive's ``n_records``."""
+    counted = archives.join(records.groupBy("path").count(), "path", "left").fillna({"count": 0})
+    if odd := counted.where("count != n_records").first():
+        raise ValueError(f"{odd.path}: {odd['count']} records were read of {odd.n_records}.")
+
+
 def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     """Give each revisit the named columns of its response, whose ``page_id`` is ``refers_to``.
 
@@ -199,7 +207,7 @@ def _index_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             stream = io.BufferedReader(_MemberStream(file, member), _RANGE_BYTES)
             if member["name"].endswith(".gz"):
                 stream = gzip.GzipFile(fileobj=stream)
-            lines = (line for line in stream if line.strip() and not line.startswith(b"!meta "))
+            lines = filter(bytes.strip, stream)
             while some := list(islice(lines, _LINES_AT_ONCE)):
                 yield pa.record_batch({"path": [member["path"]] * len(some), "line": some})
 

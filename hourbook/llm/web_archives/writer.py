@@ -9,9 +9,10 @@ from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbook.llm.joins import broadcast_if_small
@@ -19,15 +20,18 @@ from hourbook.llm.web_archives.records import format_record, labelled_digest
 from hourbook.llm.web_archives.stores import create_file
 from hourbook.llm.words import readable
 from hourbook.operators.joins import lookup
+from hourbook.sources.storage import Folder
 
 MANIFEST = "manifest.parquet"
-MANIFEST_FIELDS = "name string, n_records bigint"
 
+_WRITTEN = "name string, n_records bigint"
 _WARC_NAME = "data.warc.gz"
 _COMPRESSION_LEVEL = 3
 # A task holds the index of one archive in memory, to sort it.
 _RECORDS_PER_ARCHIVE = 100_000
 _ROWS_AT_ONCE = 256
+# The signs that an index key keeps. White space would end the key, and "!" would mark metadata.
+_KEY_SIGNS = "#$%&'()*+,/:;=?@[]"
 
 
 def write_archives(
@@ -37,12 +41,13 @@ def write_archives(
     revisit_min_bytes: int = 1000,
     archive_bytes: int = 1 << 30,
     captured_at: datetime | None = None,
-) -> None:
+) -> DataFrame:
     """Add one WARC record per row of ``page_id``, ``url`` and ``html`` to a shared folder.
 
     The payload is the HTML in UTF-8. Of equal payloads of at least ``revisit_min_bytes``, that of
     the largest id is a response and the others are revisits of it; all else are responses. A task
-    starts another archive after about ``archive_bytes``. ``folder`` is an absolute path or a URI.
+    starts another archive after about ``archive_bytes``. ``folder`` is resolved as Spark resolves
+    paths. Returns the rows of ``read_manifest`` that this call added.
 
     Every attempt of a task writes under new names, and Spark commits the names of the attempts that
     count to the folder's manifest. So a lost executor leaves no record missing or doubled.
@@ -51,6 +56,7 @@ def write_archives(
     ``urn:page:<id>``; blanks and line breaks in others are escaped. Repeated rows each get a
     record, as responses if theirs is the largest id. A page without an id is always a response.
     """
+    folder, run = Folder(pages.sparkSession, folder).qualified(), uuid.uuid4().hex
     captures = pages.select(
         F.col("page_id").cast("bigint"),
         _target_uri().alias("url"),
@@ -72,7 +78,15 @@ def write_archives(
     )
     moment = (captured_at or datetime.now(UTC)).astimezone(UTC)
     write = partial(_write_partition, folder=folder, archive_bytes=archive_bytes, moment=moment)
-    planned.mapInArrow(write, MANIFEST_FIELDS).write.mode("append").parquet(f"{folder}/{MANIFEST}")
+    written = planned.mapInArrow(write, _WRITTEN).withColumn("run", F.lit(run))
+    written.write.mode("append").parquet(f"{folder}/{MANIFEST}")
+    return read_manifest(pages.sparkSession, folder).where(F.col("run") == run)
+
+
+def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` and ``n_records`` of each committed archive, and the ``run`` that wrote it."""
+    manifest = spark.read.schema(f"{_WRITTEN}, run string").parquet(f"{folder}/{MANIFEST}")
+    return manifest.select(F.concat(F.lit(f"{folder}/"), "name").alias("path"), "n_records", "run")
 
 
 def _target_uri() -> Column:
@@ -117,7 +131,8 @@ def _fill(package: zipfile.ZipFile, pages: Iterator[dict], limit: int, moment: d
             place = {"offset": size, "length": len(record), "filename": _WARC_NAME}
             mime = "warc/revisit" if page["original"] else "text/html"
             entry = {"url": page["url"], "mime": mime, "status": 200, "digest": digest, **place}
-            lines.append(f"{page['index_key']} {stamp} {json.dumps(entry)}\n".encode())
+            key = quote(page["index_key"], _KEY_SIGNS)
+            lines.append(f"{key} {stamp} {json.dumps(entry)}\n".encode())
             size += warc.write(record)
             checksum.update(record)
             if size >= limit or len(lines) == _RECORDS_PER_ARCHIVE:

@@ -2,12 +2,14 @@
 
 import gzip
 import json
+import os
 import zipfile
 from collections import Counter
 
 import pytest
 from pyspark import TaskContext
 
+from hourbook.llm.queries import archived_pages
 from hourbook.llm.web_archives import reader
 from hourbook.llm.web_archives.records import parse_record
 from hourbook.llm.web_archives.stores import open_ranges
@@ -126,3 +128,33 @@ def test_a_task_that_dies_while_writing_doubles_no_record(spark, tmp_path, confi
 def test_no_pages_give_no_records(spark, tmp_path):
     write_archives(pages(spark, []), str(tmp_path))
     assert reader.read_records(index_of(spark, tmp_path)).isEmpty()
+
+
+def test_every_url_gives_one_row_also_on_a_second_run(spark, tmp_path):
+    signs = [*map(chr, range(256)), " ", "　", "😀"]
+    urls = [*signs, *(f"http://a{sign}b/{sign}" for sign in signs), "!meta", "!meta 0 {}", "!META"]
+    rows = [(n, url, "x" * n) for n, url in enumerate(urls)]
+    pages(spark, rows).write.parquet(f"{tmp_path}/pages.parquet")
+    output = os.path.relpath(tmp_path / "archives")
+    for _ in range(2):
+        report = archived_pages(spark, str(tmp_path), output)
+        assert rows_of(report, "page_id", "payload_bytes") == [(n, n) for n in range(len(urls))]
+    assert index_of(spark, output).where("error is null").count() == 2 * len(urls)
+
+
+def test_a_foreign_key_that_looks_like_metadata_still_leads_to_its_record(spark, tmp_path):
+    entry = json.dumps({"filename": "a.warc", "offset": 0, "length": len(RECORD)})
+    lines = ['!meta 0 {"format": "cdxj"}', f"!meta 2024 {entry}", f"a\fb 2024 {entry}"]
+    with zipfile.ZipFile(tmp_path / "a.wacz", "w") as package:
+        package.writestr("archive/a.warc", RECORD)
+        package.writestr("indexes/index.cdxj", "\n".join(lines))
+    records = reader.read_records(index_of(spark, tmp_path)).collect()
+    assert [bytes(record.payload) for record in records] == [b"hello"] * 2
+
+
+def test_a_record_that_was_written_but_not_read_is_noticed(spark, tmp_path):
+    archives = write_archives(pages(spark, [(1, "a", ""), (2, "b", "")]).coalesce(1), str(tmp_path))
+    records = reader.read_records(index_of(spark, tmp_path))
+    reader.require_all_records(records, archives)
+    with pytest.raises(ValueError, match="1 records were read of 2"):
+        reader.require_all_records(records.where("page_id = 1"), archives)
