@@ -7,6 +7,7 @@ its shard into postings, scatters them into a dense score array, and keeps the b
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,11 @@ from hourbook.sources.storage import materialize
 _SCORE_CELLS = 1 << 16
 _MOST_TASKS = 50_000
 
+_INT64 = np.iinfo(np.int64)
+# Half the range, which leaves ample room for the rounding of the norms.
+_SAFE_SCORE = 2.0**62
+_TOO_LARGE = "A result is too large for 64-bit scores; scale the weights down."
+
 
 def sparse_rows(
     rows: DataFrame, row_id: ColumnLike, vector: ColumnLike, scale: float | None = None
@@ -56,8 +62,9 @@ def top_k(
 
     Returns ``query_id``, ``rank`` (from 1), ``id`` and ``score``. Every row is a candidate, at a
     score of 0 if it shares no term with the query; ties go to the smaller id. Scores are integers
-    if all weights are, and the job fails rather than let one pass 64 bits. ``block_postings``
-    bounds what a task holds of each side and never changes the result.
+    if all weights are, and exact however large those are; the job fails only if a score that it
+    has to return does not fit into 64 bits. ``block_postings`` bounds what a task holds of each
+    side and never changes the result.
 
     Rows with a null id, a null array, a null or non-finite entry, or arrays of unequal length take
     no part. Empty rows do. A term that a row repeats counts with the sum of its weights. Of rows
@@ -83,7 +90,8 @@ def top_k(
         .applyInArrow(search_tile, f"query_id bigint, id bigint, score {number}")
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    return hits.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)
+    best = hits.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)
+    return best.withColumn("score", F.coalesce("score", F.raise_error(_TOO_LARGE)))
 
 
 def _all_finite(numbers: str) -> Column:
@@ -140,7 +148,8 @@ class _Postings:
         firsts = np.flatnonzero(run_starts(terms[order], rows[order]))
         self.terms, self.rows = terms[order][firsts], rows[order][firsts]
         self.weights = np.add.reduceat(weights[order], firsts)
-        self.longest = np.sqrt(np.bincount(self.rows, self.weights**2.0).max(initial=0))
+        magnitudes = np.add.reduceat(np.abs(weights[order].astype(float)), firsts)
+        self.norm_bounds = np.sqrt(np.bincount(self.rows, magnitudes**2, len(vectors)))
         self._n_rows, self._spread = len(vectors), {}
 
     def __iter__(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -162,24 +171,52 @@ class _Postings:
 
 
 def _search(queries: pa.Table, shard: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
+    """The best rows of a shard. A score below the 64-bit range is null, and so ranks last."""
     index, ids = _Postings(shard), shard["id"].to_numpy()
     number = index.weights.dtype
-    lowest = np.iinfo(number).min if number.kind == "i" else -np.inf
     step = max(1, _SCORE_CELLS // max(1, len(ids)))
-    found = [(ids[:0], ids[:0], index.weights[:0])]
+    found = [_hits(ids[:0], ids[:0], index.weights[:0])]
     for start in range(0, len(queries) if len(ids) else 0, step):
         some = queries.slice(start, step)
         asked, query_ids = _Postings(some), some["id"].to_numpy()
-        if number.kind == "i" and asked.longest * index.longest >= 2.0**63:
-            raise OverflowError("The weights are too large for 64-bit scores; scale them down.")
         scores = np.zeros((len(some), len(ids)), number)
         for term, asking, factors in asked:
             index.scatter(term, asking, factors, scores)
         is_skipped = (query_ids[:, None] == ids) & skip_own_id
-        scores[is_skipped] = lowest
+        if number.kind == "i":
+            may_wrap = np.outer(asked.norm_bounds, index.norm_bounds) >= _SAFE_SCORE
+            scores = _recomputed(scores, may_wrap & ~is_skipped, some, shard)
+        scores[is_skipped] = _INT64.min if scores.dtype.kind == "i" else -np.inf
         rows, columns = np.nonzero(_among_best(scores, k) & ~is_skipped)
-        found.append((query_ids[rows], ids[columns], scores[rows, columns]))
-    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "id", "score"])
+        found.append(_hits(query_ids[rows], ids[columns], scores[rows, columns]))
+    return pa.concat_tables(found).combine_chunks()
+
+
+def _recomputed(
+    scores: np.ndarray, is_doubtful: np.ndarray, queries: pa.Table, shard: pa.Table
+) -> np.ndarray:
+    """The scores, with the doubtful ones summed again in integers of unlimited size."""
+
+    def entries(rows: pa.Table, at: int) -> Iterator[tuple[int, int]]:
+        return zip(rows["terms"][at].as_py(), rows["weights"][at].as_py())
+
+    exact = scores.astype(object) if is_doubtful.any() else scores
+    for row in np.flatnonzero(is_doubtful.any(axis=1)):
+        query = Counter()
+        for term, weight in entries(queries, row):
+            query[term] += weight
+        for at in np.flatnonzero(is_doubtful[row]):
+            exact[row, at] = sum(query[term] * weight for term, weight in entries(shard, at))
+    return exact
+
+
+def _hits(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> pa.Table:
+    if scores.dtype == object:
+        # No other shard can push such a score out of the result, except with a still larger one.
+        if (scores > _INT64.max).any():
+            raise OverflowError(_TOO_LARGE)
+        scores = pa.array([score if score >= _INT64.min else None for score in scores], pa.int64())
+    return pa.table({"query_id": query_ids, "id": ids, "score": scores})
 
 
 def _among_best(scores: np.ndarray, k: int) -> np.ndarray:

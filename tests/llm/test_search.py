@@ -71,3 +71,21 @@ def test_large_scores_are_exact_or_refused(spark):
     too_large = sparse(spark, [(1, [0], [2**32])])
     with pytest.raises(Exception, match="too large for 64-bit"):
         top_k(too_large, too_large, 1).collect()
+
+
+def test_a_huge_vector_is_answered_where_its_scores_fit(spark):
+    vectors = [(0, [2e7, 0.0]), (1, [0.5, 0.5]), (2, [0.25, 1.0])]
+    rows = sparse_rows(frame(spark, "n bigint, v array<float>", vectors), "n", "v", scale=256)
+    found = top_k(rows.where("id = 0"), rows, 5, skip_own_id=True)
+    assert rows_of(found) == [(0, 1, 1, 5_120_000_000 * 128), (0, 2, 2, 5_120_000_000 * 64)]
+
+
+def test_only_a_returned_score_has_to_fit(spark):
+    huge = 2**62
+    queries = [(0, [1, 2, 3], [huge, huge, 1]), (1, [1, 1, 1, 2, 2, 2], [huge] * 6)]
+    corpus = [(n, [1, 2, 3], [huge, -huge, n]) for n in range(20, 40)]
+    corpus += [(n, [1], [-huge + n]) for n in range(20)]
+    sides = sparse(spark, queries), sparse(spark, corpus)
+    assert rows_of(top_k(*sides, 20)) == list(by_brute_force(queries, corpus, 20, False))
+    with pytest.raises(Exception, match="too large for 64-bit"):
+        top_k(*sides, 21).collect()
