@@ -8,11 +8,11 @@ task compares the full sets in a tile and returns one link per document at most.
 1. Each document meets the leader that it shares the most buckets with. This joins a group of near
    copies of any size in linear work.
 2. Where a bucket still spans several groups, the documents outside its largest group meet the rest
-   of it, block by block. Where they are many, as are pages of one template, counting the shingles
-   that each has to itself first rules out most meetings.
+   of it, block by block. Where they are many, as are pages of one template, ``crowds`` first splits
+   the bucket by its rare shingles, which rules out most meetings.
 
-So every two candidates end up connected, compared, or proven unlike. Only the strays that the count
-cannot rule out cost more than linear work: their number times their bucket's, over a block's size.
+So every two candidates end up connected, compared, or proven unlike. Only a crowd that no shingles
+tell apart costs quadratic work: its strays times its members, over a block's size.
 """
 
 from collections.abc import Iterable, Iterator
@@ -27,9 +27,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.llm.arrays import in_slices, offsets_of, run_slices, run_starts, whole_groups
+from hourbook.llm.crowds import split_crowds
 from hourbook.llm.joins import as_one_column, broadcast_if_small, text_identity
 from hourbook.llm.sketches import similarity_sketches
-from hourbook.llm.tiles import BLOCK_WEIGHT, leader_tiles, stray_tiles
+from hourbook.llm.tiles import BLOCK_WEIGHT, around_cores, leader_tiles, stray_tiles
 from hourbook.llm.words import shingle_sets
 from hourbook.operators.components import connected_components
 from hourbook.operators.joins import lookup
@@ -76,7 +77,7 @@ def near_duplicate_groups(
     Returns one row per id: ``doc_id``, ``n_shingles``, ``component_id``, ``kept`` (it is that
     smallest id), and the ``n_rows`` and ``text_hash`` of the id. Shingles are those of
     ``words.shingle_hashes``, over whole texts, and are compared by their 64-bit hashes.
-    ``block_shingles`` bounds the work of a task and never changes the result.
+    ``block_shingles`` bounds the work of a task, and no link is lost by any choice of it.
 
     A null text or one without words has no shingles and is linked with nothing. Rows that share an
     id are one document, for which the text with the most shingles stands. Rows without an id take
@@ -146,8 +147,8 @@ def _components(
     labelled = members.join(led, "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id")
     )
-    sort_out = partial(_by_own_shingles, texts=candidates, likeness=likeness)
-    merged = connect(stray_tiles(labelled, sort_out))
+    shingles_of = partial(_shingle_rows, texts=candidates, likeness=likeness)
+    merged = connect(stray_tiles(split_crowds(around_cores(labelled), shingles_of, likeness.ratio)))
     followers = lookup(led, merged.withColumnRenamed("node", "component"), "component", "left")
     return followers.selectExpr("doc_id", "coalesce(root, component) as component").union(merged)
 
@@ -169,12 +170,8 @@ def _shared_buckets(originals: DataFrame, likeness: Likeness, block_shingles: in
     return lookup(members, shared.drop("n_members"), "bucket")
 
 
-def _by_own_shingles(ids: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Rule out links among the given documents by the shingles that only one of them holds.
-
-    Such shingles are in no intersection. At a threshold t, a set with more than 1 - t of them has
-    no link, and two sets with more than (1 - t) / (1 + t) each have none with each other.
-    """
+def _shingle_rows(ids: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each ``shingle`` of the given documents, with its ``doc_id`` and that set's ``size``."""
 
     def list_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
@@ -182,21 +179,8 @@ def _by_own_shingles(ids: DataFrame, texts: DataFrame, likeness: Likeness) -> Da
             holders = {"doc_id": batch["doc_id"].take(rows), "size": np.bincount(rows)[rows]}
             yield pa.record_batch({"shingle": shingles.view(np.int64), **holders})
 
-    above, below = likeness.ratio
-    return (
-        texts.join(ids, "doc_id", "left_semi")
-        .mapInArrow(list_shingles, "shingle bigint, doc_id bigint, size bigint")
-        .groupBy("shingle")
-        .agg(F.count("*").alias("holders"), *(F.min(c).alias(c) for c in ("doc_id", "size")))
-        .where("holders = 1")
-        .groupBy("doc_id", "size")
-        .count()
-        .selectExpr(
-            "doc_id",
-            f"count * {below} > size * {below - above} as is_alone",
-            f"count * {below + above} > size * {below - above} as is_distinctive",
-        )
-    )
+    wanted = texts.join(ids, "doc_id", "left_semi")
+    return wanted.mapInArrow(list_shingles, "shingle bigint, doc_id bigint, size bigint")
 
 
 def _sketch(batches: Iterable[pa.RecordBatch], likeness: Likeness) -> Iterator[pa.RecordBatch]:

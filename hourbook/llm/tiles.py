@@ -5,21 +5,15 @@ the thousandths of a block that it fills. A tile is one or two blocks, and its r
 ``doc_id`` and the ``component`` in which the document is known to be.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.functions.dates import whole_range
 from hourbook.operators.joins import lookup
-from hourbook.sources.storage import materialize
 
 BLOCK_WEIGHT = 1000
 
-# With more blocks of strays than this, sorting them out costs less than letting them all meet.
-_CROWDED_BLOCKS = 2
-
-# The blocks around a core are numbered in this order.
+# The blocks of a bucket are numbered in this order.
 _KINDS = ("stray", "distinctive", "core")
 
 
@@ -43,66 +37,72 @@ def leader_tiles(members: DataFrame) -> DataFrame:
     )
 
 
-def stray_tiles(members: DataFrame, sort_out: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Let all members of a bucket meet who are in different components and might be linked.
-
-    A bucket's core is its largest ``component``, and its other members are strays. Buckets with the
-    same core are taken together, so that documents meet once rather than once per band. Every block
-    meets every other, except that two of the core need not, nor two of distinctive strays.
+def with_cores(members: DataFrame) -> DataFrame:
+    """Add each bucket's ``core``, its largest ``component``. Its other members are strays.
 
-    Where strays are many, ``sort_out`` gets the ids around those cores. It says of each whether it
-    ``is_alone``, linked with none of them, or ``is_distinctive``, linked with none that is so too.
+    Two members that are both marked ``is_distinctive`` need not meet. So a bucket is left out if
+    all its members are, and also if they are all of one component.
     """
     cores = (
         members.groupBy("bucket", "component")
-        .count()
+        .agg(F.count("*").alias("count"), F.every("is_distinctive").alias("apart"))
         .groupBy("bucket")
-        .agg(F.expr("min_by(component, (-count, component)) as core"), F.count("*").alias("parts"))
-        .where("parts > 1")
+        .agg(
+            F.expr("min_by(component, (-count, component)) as core"),
+            F.expr("count(*) > 1 and not every(apart) as is_open"),
+        )
     )
-    around = materialize(
-        lookup(members, cores, "bucket")
-        .select("core", "doc_id", "component", "weight")
-        .distinct()
-        .withColumn("kind", F.expr("if(component = core, 'core', 'stray')"))
-    )
-    around = _sorted_out(around, sort_out)
+    return lookup(members, cores.where("is_open").drop("is_open"), "bucket")
+
+
+def around_cores(members: DataFrame) -> DataFrame:
+    """Merge the buckets that have the same core, so that documents meet once and not per band."""
+    cored = with_cores(members.withColumn("is_distinctive", F.lit(False)))
+    columns = ["core", "doc_id", "component", "weight", "is_distinctive"]
+    return cored.select(*columns).distinct().withColumn("bucket", F.col("core"))
+
 
-    counts = (_blocks(f"kind = '{kind}'").alias(f"n_{kind}") for kind in _KINDS)
-    sizes = around.groupBy("core").agg(*counts)
-    placed = lookup(around, sizes, "core").selectExpr(
+def with_layout(members: DataFrame) -> DataFrame:
+    """Cut buckets with a core into blocks of one kind, and add each member's ``layout``.
+
+    Of its fields, ``n_tiles`` is how often the member's text would be shuffled, and ``n_outside``
+    the number of the bucket's blocks outside its core.
+    """
+    kind = F.expr("if(component = core, 'core', if(is_distinctive, 'distinctive', 'stray'))")
+    kinded = members.withColumn("kind", kind)
+    counts = (_blocks(f"kind = '{name}'").alias(f"n_{name}") for name in _KINDS)
+    sizes = kinded.groupBy("bucket").agg(*counts, (_blocks("true") <= 2).alias("is_one_tile"))
+    placed = lookup(kinded, sizes, "bucket").selectExpr(
         "*",
-        "decode(kind, 'stray', 0, 'distinctive', n_stray, n_stray + n_distinctive) as first_block",
-        "decode(kind, 'stray', n_stray, 'distinctive', n_distinctive, n_core) as blocks",
-        "first_block + pmod(xxhash64(doc_id), blocks) as block",
-    )
-    before = whole_range(0, F.expr("if(kind = 'stray', block, first_block) - 1"))
-    after = whole_range(
-        F.expr("if(kind = 'stray', block + 1, first_block + blocks)"),
-        F.expr("n_stray + n_distinctive + n_core - 1"),
-    )
-    partners = F.flatten(F.array_compact(F.array(before, after)))
-    return placed.withColumn("partner", F.explode(partners)).selectExpr(
-        "xxhash64(core, least(block, partner), greatest(block, partner)) as tile",
-        "doc_id",
-        "component",
+        "kind = 'stray' as is_stray",
+        "n_stray + n_distinctive as n_outside",
+        "n_outside + n_core as n_blocks",
+        "decode(kind, 'stray', 0, 'distinctive', n_stray, n_outside) as first_of_kind",
+        "decode(kind, 'stray', n_stray, 'distinctive', n_distinctive, n_core) as n_of_kind",
+        "first_of_kind + pmod(xxhash64(doc_id), n_of_kind) as block",
+        "if(is_stray, block, first_of_kind) as first_spared",
+        "if(is_stray, 1, n_of_kind) as n_spared",
+        "if(is_one_tile, 1, n_blocks - n_spared) as n_tiles",
     )
+    fields = "is_one_tile block first_spared n_spared n_blocks n_outside n_tiles".split()
+    return placed.select(*members.columns, F.struct(*fields).alias("layout"))
 
 
-def _sorted_out(around: DataFrame, sort_out: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    crowded = around.groupBy("core").agg(_blocks("kind = 'stray'").alias("crowd"))
-    crowded = crowded.where(F.col("crowd") > _CROWDED_BLOCKS)
-    if crowded.isEmpty():
-        return around
-    marked = lookup(around, crowded, "core", "left")
-    findings = sort_out(marked.where("crowd is not null").select("doc_id").distinct())
-    applies = F.expr("crowd is not null and kind = 'stray'")
-    return materialize(
-        lookup(marked, findings, "doc_id", "left", applies)
-        .where("is_alone is not true")
-        .withColumn("kind", F.expr("if(is_distinctive, 'distinctive', kind)"))
-        .select(*around.columns)
+def stray_tiles(members: DataFrame) -> DataFrame:
+    """Let all members of a bucket meet who are in different components and might be linked.
+
+    By the ``layout``, a small bucket is one tile. In a larger one, every block meets every other,
+    except that two of the core need not, nor two of distinctive strays.
+    """
+    before = whole_range(0, F.expr("first_spared - 1"))
+    after = whole_range(F.expr("first_spared + n_spared"), F.expr("n_blocks - 1"))
+    meetings = F.transform(
+        F.flatten(F.array_compact(F.array(before, after))),
+        lambda other: F.xxhash64("bucket", F.least("block", other), F.greatest("block", other)),
     )
+    tiles = F.when(F.col("is_one_tile"), F.array(F.xxhash64("bucket"))).otherwise(meetings)
+    laid_out = members.select("bucket", "doc_id", "component", "layout.*")
+    return laid_out.select(F.explode(tiles).alias("tile"), "doc_id", "component")
 
 
 def _blocks(condition: str) -> Column:

@@ -3,8 +3,12 @@
 import random
 import re
 import string
+from collections import Counter, defaultdict
+from collections.abc import Iterable
+from functools import reduce
+from operator import add
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tests.support import frame
@@ -42,6 +46,14 @@ def edited(words: list[str], seed: object, changes: int) -> list[str]:
     return [f"edit{seed}-{at}" if at in places else word for at, word in enumerate(words)]
 
 
+def filled_form(seed: object, n_values: int = 50) -> list[str]:
+    """A page of 300 words: one template with 16 fields, each holding one of so many values."""
+    dice, words = random.Random(str(seed)), prose("form", 300)
+    for field in range(16):
+        words[9 + 18 * field] = f"field{field}-{dice.randrange(n_values)}"
+    return words
+
+
 def ascii_lower(text: str) -> str:
     return text.translate(_ASCII_LOWER)
 
@@ -58,3 +70,12 @@ def shingles_of(text: str | None, width: int) -> set[tuple[str, ...]]:
 
 def jaccard(one: set, other: set) -> float:
     return len(one & other) / len(one | other)
+
+
+def rejoined(sequences: Iterable[Row]) -> Counter:
+    """The id and the whole content of every packed copy of a document."""
+    copies = defaultdict(list)
+    for row in sorted(sequences, key=lambda row: row.token_start):
+        content = tuple(row.content) if isinstance(row.content, list) else row.content
+        copies[row.doc_id, row["copy"]].append(content)
+    return Counter((doc_id, reduce(add, pieces)) for (doc_id, _), pieces in copies.items())

@@ -2,18 +2,19 @@
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
 import pytest
 
 from hourbook.llm import near_dedup
+from hourbook.llm.crowds import split_crowds
 from hourbook.llm.near_dedup import Likeness, drop_near_duplicates, near_duplicate_groups
 from hourbook.llm.sketches import EMPTY_BIN, miss_probability, similarity_sketches
 from hourbook.llm.tiles import stray_tiles
-from tests.llm.corpus import assert_extras_kept, documents, edited, prose, shingles_of
-from tests.support import rows_of
+from tests.llm.corpus import assert_extras_kept, documents, edited, filled_form, prose, shingles_of
+from tests.support import frame, rows_of
 
 
 def by_brute_force(texts: dict, width: int) -> list[tuple]:
@@ -73,14 +74,21 @@ def test_groups_are_those_of_brute_force_for_any_block_size(spark, many_tasks, b
     assert rows_of(groups, "doc_id", "n_shingles", "component_id", "kept") == expected
 
 
-def test_pages_of_one_template_are_not_all_compared_with_each_other(spark, monkeypatch):
+@pytest.fixture
+def meetings(monkeypatch) -> list[int]:
+    """For each search, how many texts were shuffled to compare strays."""
+
     def noting_meetings(*arguments):
         tiles = stray_tiles(*arguments)
-        meetings.append(tiles.count())
+        counts.append(tiles.count())
         return tiles
 
-    meetings = []
+    counts = []
     monkeypatch.setattr(near_dedup, "stray_tiles", noting_meetings)
+    return counts
+
+
+def test_pages_of_one_template_are_not_all_compared_with_each_other(spark, meetings):
     lists = [prose("template", 60) + prose(n, 9 + n % 3 * 4) for n in range(1200)]
     lists += [lists[700][:-2], lists[701] + ["more"]]
     texts = {n: " ".join(words) for n, words in enumerate(lists)}
@@ -90,6 +98,41 @@ def test_pages_of_one_template_are_not_all_compared_with_each_other(spark, monke
     assert len(texts) // 3 < meetings[0] < 20 * len(texts)
 
 
+def test_the_work_per_page_stays_flat_where_field_values_recur(spark, meetings):
+    sizes = (600, 2400)
+    for size in sizes:
+        forms = [filled_form(n) for n in range(size)]
+        # Half the fields of one page and half of another make a page that just links the two.
+        forms += [forms[n][:150] + forms[n + 1][150:] for n in range(0, 200, 2)]
+        texts = {n: " ".join(words) for n, words in enumerate(forms)}
+        docs = documents(spark, list(texts.items()))
+        groups = near_duplicate_groups(docs, Likeness(4), block_shingles=1 << 15)
+        found = rows_of(groups.drop("n_rows", "text_hash"))
+        assert sum(kept for *_, kept in found) == size - 100
+        assert size > min(sizes) or found == by_brute_force(texts, 4)
+    assert all(count < 20 * size for count, size in zip(meetings, sizes))
+
+
+def test_a_crowd_is_split_again_and_again_and_all_linked_members_still_meet(spark):
+    dice = random.Random(3)
+    n_fields = dice.choices([0, 3, 4], [1, 1, 30], k=900)
+    values = [[100 * field + 2 * dice.randrange(12) for field in range(n)] for n in n_fields]
+    sets = [{*range(-15, 0), *own, *(value + 1 for value in own)} for own in values]
+    listed = [(shingle, n, len(held)) for n, held in enumerate(sets) for shingle in held]
+    shingles = frame(spark, "shingle bigint, doc_id bigint, size bigint", listed)
+    crowd = spark.range(len(sets)).selectExpr(
+        "0L bucket", "0L core", "id doc_id", "id component", "250L weight", "false is_distinctive"
+    )
+    tiles = defaultdict(set)
+    for tile, doc_id, _ in stray_tiles(split_crowds(crowd, lambda _: shingles, (4, 5))).collect():
+        tiles[doc_id].add(tile)
+    pairs = combinations(range(len(sets)), 2)
+    linked = [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    assert len(linked) > 500 and all(tiles[a] & tiles[b] for a, b in linked)
+    # The whole crowd would take 225 tiles for each member, and a single split about 25.
+    assert sum(map(len, tiles.values())) < 8 * len(sets)
+
+
 def test_one_row_of_each_group_stays_unchanged(spark):
     words = prose("text", 200)
     text, near, other = (" ".join(w) for w in (words, edited(words, 1, 1), prose("other", 9)))
