@@ -1,46 +1,54 @@
 """Scoring documents for toxicity by the clauses that a weighted grammar matches in them.
 
-Labels teach the grammar two things: further insults, in any language, and how the weight of a
-document's clauses turns into a probability. A score depends on the text alone.
+Labels teach the grammar further insults, in any language. They also fit the weight of every term
+and every construction, and how the weight of a document's clauses turns into a probability. A score
+depends on the text alone.
 """
 
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, field, replace
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.llm.joins import as_one_column, labelled_sample
-from hourbook.llm.optimize import minimize, sigmoid
-from hourbook.llm.toxicity_grammar import STEM_MARK, TOKEN, ClauseMatcher
+from hourbook.llm.optimize import dot, minimize, sigmoid
+from hourbook.llm.toxicity_grammar import CONSTRUCTIONS, ClauseMatcher
+from hourbook.llm.toxicity_lexicon import find_insults, with_shares
 from hourbook.llm.words import readable
-from hourbook.operators.joins import lookup
 from hourbook.sources.storage import materialize
 
 _CLAUSES = "array<struct<start int, end int, kind string, weight double>>"
 _CLAUSE = pa.struct(
     [("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string()), ("weight", pa.float64())]
 )
+_TALLIES = "array<struct<term string, constructions array<string>, count int>>"
+_TALLY = pa.struct(
+    [("term", pa.string()), ("constructions", pa.list_(pa.string())), ("count", pa.int32())]
+)
+
+# So many characters are added to a text's length, so that a very short one is not overly dense.
+_PADDING = 200
 
-_STEM_LENGTHS = range(4, 9)
-_LEAST_PRECISION = 0.6
-_LEAST_LOG_LIKELIHOOD_RATIO = 9.0
-_MERIT_PER_LETTER = 0.02
-_VOTES_PER_EXAMPLE = 4
-_PRIOR_STRENGTH = 0.1
+# The precisions of the normal priors: on the coefficients, and on the logarithms of the weights.
+_COEFFICIENT_PRIOR = 0.1
+_WEIGHT_PRIOR = 2.0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weighted insults beside the built-in ones, and a logistic calibration.
+    """The weights of a ``ClauseMatcher``, and a logistic calibration.
 
     The coefficients belong to a constant, the weight of all matched clauses, and that weight per
     thousand characters, both as log(1 + x). The default model needs no labels and knows English.
     """
 
-    insults: Mapping[str, float] = field(default_factory=dict)
+    terms: Mapping[str, float] = field(default_factory=dict)
+    constructions: Mapping[str, float] = field(default_factory=CONSTRUCTIONS.copy)
     coefficients: tuple[float, float, float] = (-3.0, 2.0, 0.6)
 
 
@@ -50,11 +58,14 @@ def fit_toxicity(
     """Learn from ``labels`` (``doc_id``, ``toxic`` 0 or 1) and the texts of their documents.
 
     At most ``max_examples`` labelled documents are used, with their whole texts; see
-    ``labelled_sample`` for nulls and repeats. Without labels, the result is the default model.
+    ``labelled_sample`` for nulls and repeats. Near copies count as one example. Spark finds the
+    insults and tallies each example's matches, and only those tallies are collected to fit the
+    weights. What no example shows keeps its default, so without labels that is the whole model.
     """
-    examples = materialize(labelled_sample(docs, labels, "toxic", max_examples))
-    model = ToxicityModel(_learn_insults(examples))
-    return replace(model, coefficients=_calibrate(examples, model))
+    examples = with_shares(materialize(labelled_sample(docs, labels, "toxic", max_examples)))
+    prior = ToxicityModel(find_insults(examples))
+    posterior = _Posterior(_tallies(examples, prior).toArrow().sort_by("doc_id"), prior)
+    return posterior.model(minimize(posterior.loss, posterior.start, 1000, tolerance=1e-10))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
@@ -68,13 +79,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> D
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, unchanged, that score below the threshold."""
+    """The rows of ``docs``, with all their columns, that score below the threshold.
+
+    Each row is judged by its own whole text, so repeated rows stay or go together, and an id is not
+    needed. Null and empty texts have the base score. A score right at the threshold is dropped.
+    """
     scored = _scored(as_one_column(docs, "text"), model)
     return scored.where(F.col("score") < threshold).select("row.*")
 
 
 def _scored(rows: DataFrame, model: ToxicityModel) -> DataFrame:
-    matcher = ClauseMatcher(model.insults)
+    matcher = ClauseMatcher(model.terms, model.constructions)
 
     def match(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
@@ -82,84 +97,96 @@ def _scored(rows: DataFrame, model: ToxicityModel) -> DataFrame:
 
     # Marked so that the optimizer matches each text once, however often the clauses are used.
     clauses = F.arrow_udf(match, _CLAUSES).asNondeterministic()(readable("text"))
-    logit = sum(feature * factor for feature, factor in zip(_features(), model.coefficients))
+    weight = F.aggregate("clauses", F.lit(0.0), lambda total, clause: total + clause["weight"])
+    density = 1000 * weight / (F.zeroifnull(F.length("text")) + _PADDING)
+    constant, by_weight, by_density = model.coefficients
+    logit = constant + by_weight * F.log1p(weight) + by_density * F.log1p(density)
     return rows.withColumn("clauses", clauses).withColumn("score", 1 / (1 + F.exp(-logit)))
 
 
-def _features() -> list[Column]:
-    weight = F.aggregate("clauses", F.lit(0.0), lambda total, clause: total + clause["weight"])
-    per_thousand = 1000 * weight / (F.zeroifnull(F.length("text")) + 200)
-    return [F.lit(1.0), F.log1p(weight), F.log1p(per_thousand)]
-
+def _tallies(examples: DataFrame, model: ToxicityModel) -> DataFrame:
+    """How often each example has each term in each combination of constructions."""
+    matcher = ClauseMatcher(model.terms)
 
-def _calibrate(examples: DataFrame, model: ToxicityModel) -> tuple[float, ...]:
-    """Logistic regression, drawn towards the model's own coefficients where labels are few."""
-    table = _scored(examples, model).select(F.expr("double(label > 0)"), *_features()).toArrow()
-    is_toxic, *columns = (column.to_numpy() for column in table.columns)
-    features, prior = np.column_stack(columns), np.array(model.coefficients)
+    def tally(text: str) -> list[tuple]:
+        counts = Counter(match for *_, matches in matcher.matches(text) for match in matches)
+        return [(match.term, match.constructions, count) for match, count in counts.items()]
 
-    def loss(coefficients: np.ndarray) -> tuple[float, np.ndarray]:
-        logits, shift = features @ coefficients, coefficients - prior
-        misfit = np.sum(np.logaddexp(0, logits) - is_toxic * logits)
-        gradient = (sigmoid(logits) - is_toxic) @ features + _PRIOR_STRENGTH * shift
-        return misfit + _PRIOR_STRENGTH * (shift @ shift) / 2, gradient
+    def tally_all(texts: pa.Array) -> pa.Array:
+        return pa.array([tally(text.as_py()) for text in texts], pa.list_(_TALLY))
 
-    return tuple(minimize(loss, prior, tolerance=1e-12).round(3).tolist())
+    return examples.select(
+        "doc_id",
+        F.expr("double(label > 0) as is_toxic"),
+        F.col("share").cast("double"),
+        F.zeroifnull(F.length("text")).alias("n_chars"),
+        F.arrow_udf(tally_all, _TALLIES)(readable("text")).alias("tallies"),
+    )
 
 
-def _learn_insults(examples: DataFrame) -> dict[str, float]:
-    """The words and stems that mark toxic examples, weighted by their share of toxic uses.
+class _Posterior:
+    """How well the parameters explain the labels and agree with a prior model.
 
-    Harmless words look toxic too if a toxic text has many copies. So each toxic example votes for
-    just its few strongest terms, and a term needs votes that outnumber half of its clean uses.
+    The parameters are the coefficients, then the logarithms of the weights of the constructions,
+    then those of the terms. The prior's own terms were all found in the same way, so they may move
+    together at little cost: a rare one follows what the frequent ones turn out to be worth.
     """
-    tokens = F.regexp_extract_all(F.lower("text"), F.lit(TOKEN), 0)
-    uses = examples.select("doc_id", "label", F.explode(F.array_distinct(tokens)).alias("word"))
-    vocabulary = materialize(
-        uses.groupBy("word").agg(
-            F.expr("count_if(label > 0) as toxic"), F.expr("count_if(label <= 0) as clean")
-        )
-    )
-    strongest_first = Window.partitionBy("doc_id").orderBy(F.desc("evidence"), "word")
-    elected = (
-        lookup(uses.where("label > 0"), materialize(_suspect_terms(vocabulary)), "word")
-        .withColumn("place", F.row_number().over(strongest_first))
-        .where(F.col("place") <= _VOTES_PER_EXAMPLE)
-        .groupBy("term", "precision", "clean")
-        .count()
-        .where("count >= 2 and 2 * count > clean")
-    )
-    return dict(sorted(elected.select("term", "precision").collect()))
-
 
-def _suspect_terms(vocabulary: DataFrame) -> DataFrame:
-    """For each word of toxic examples, the strongest term, itself or a stem, that stands out.
+    def __init__(self, examples: pa.Table, prior: ToxicityModel):
+        self._is_toxic, self._shares = (examples[name].to_numpy() for name in ("is_toxic", "share"))
+        self._per_thousand = 1000 / (examples["n_chars"].to_numpy() + _PADDING)
+        tallies = examples["tallies"].combine_chunks()
+        terms, constructions, counts = tallies.flatten().flatten()
+        self._terms = sorted({*prior.terms, *terms.unique().to_pylist()})
+        self._counts, self._example_of = counts.to_numpy(), _parents(tallies)
+        self._term_of = _positions(terms, self._terms)
+        # A tally may have any number of constructions, so those are listed with their tallies.
+        self._uses = _positions(constructions.flatten(), CONSTRUCTIONS)
+        self._user_of = _parents(constructions)
+
+        weights = [prior.constructions[name] for name in CONSTRUCTIONS]
+        weights += [prior.terms.get(term, 1.0) for term in self._terms]
+        sizes = [len(prior.coefficients), len(CONSTRUCTIONS), len(self._terms)]
+        self.start = np.concatenate([prior.coefficients, np.log(weights)])
+        self._precisions = np.repeat([_COEFFICIENT_PRIOR, _WEIGHT_PRIOR, _WEIGHT_PRIOR], sizes)
+        self._cuts = np.cumsum(sizes[:-1])
+        self._found = self._cuts[-1] + np.flatnonzero([term in prior.terms for term in self._terms])
+
+    def model(self, parameters: np.ndarray) -> ToxicityModel:
+        coefficients, constructions, terms = np.split(parameters, self._cuts)
+        return ToxicityModel(
+            dict(zip(self._terms, np.exp(terms).round(6).tolist())),
+            dict(zip(CONSTRUCTIONS, np.exp(constructions).round(6).tolist())),
+            tuple(coefficients.round(4).tolist()),
+        )
 
-    A shorter stem also matches more harmless words, so it wins only with clearly more evidence.
-    """
-    stems = (
-        F.expr(f"if(length(word) >= {length}, left(word, {length}) || '{STEM_MARK}', null)")
-        for length in _STEM_LENGTHS
-    )
-    spelled = vocabulary.withColumn("term", F.explode(F.array("word", *stems))).dropna()
-    chance = vocabulary.agg(F.expr("(sum(toxic) + 1) / (sum(toxic + clean) + 2)")).first()[0] or 0.5
-    toxic, clean = F.col("toxic"), F.col("clean")
-    evidence = sum(
-        F.when(seen > 0, seen * F.log(seen / ((toxic + clean) * share))).otherwise(0.0)
-        for seen, share in ((toxic, chance), (clean, 1 - chance))
-    )
-    suspects = (
-        spelled.groupBy("term")
-        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-        .withColumns({"precision": toxic / (toxic + clean + 1), "evidence": evidence})
-        .where(F.col("precision") >= max(_LEAST_PRECISION, chance))
-        .where(F.col("evidence") >= _LEAST_LOG_LIKELIHOOD_RATIO)
-    )
-    letters = F.length("term") - F.endswith("term", F.lit(STEM_MARK)).cast("int") * 1.5
-    merit = F.col("evidence") * (1 + _MERIT_PER_LETTER * letters)
-    return (
-        lookup(spelled.where("toxic > 0").select("word", "term"), suspects, "term")
-        .groupBy("word")
-        .agg(F.max(F.struct(merit, "evidence", "term", "precision", "clean")).alias("best"))
-        .select("word", "best.*")
-    )
+    def loss(self, parameters: np.ndarray) -> tuple[float, np.ndarray]:
+        """The negative logarithm of the posterior, and its gradient."""
+        (constant, by_weight, by_density), constructions, terms = np.split(parameters, self._cuts)
+        factors = np.bincount(self._user_of, constructions[self._uses], len(self._counts))
+        tallied = self._counts * np.exp(terms[self._term_of] + factors)
+        weights = np.bincount(self._example_of, tallied, len(self._shares))
+        densities = weights * self._per_thousand
+        logits = constant + by_weight * np.log1p(weights) + by_density * np.log1p(densities)
+        misfit = dot(self._shares, np.logaddexp(0, logits) - self._is_toxic * logits)
+
+        errors = self._shares * (sigmoid(logits) - self._is_toxic)
+        slopes = by_weight / (1 + weights) + by_density * self._per_thousand / (1 + densities)
+        pulls = (errors * slopes)[self._example_of] * tallied
+        gradient = [
+            [errors.sum(), dot(errors, np.log1p(weights)), dot(errors, np.log1p(densities))],
+            np.bincount(self._uses, pulls[self._user_of], len(constructions)),
+            np.bincount(self._term_of, pulls, len(terms)),
+        ]
+        shift = parameters - self.start
+        penalty = self._precisions * shift
+        penalty[self._found] -= penalty[self._found].sum() / (len(self._found) + 1)
+        return misfit + dot(penalty, shift) / 2, np.concatenate(gradient) + penalty
+
+
+def _parents(lists: pa.Array) -> np.ndarray:
+    return pc.list_parent_indices(lists).to_numpy()
+
+
+def _positions(strings: pa.Array, names: Iterable[str]) -> np.ndarray:
+    return pc.index_in(strings, pa.array(list(names), strings.type)).to_numpy()

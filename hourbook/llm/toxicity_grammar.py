@@ -1,14 +1,16 @@
 """A weighted finite-state grammar of abusive clauses.
 
 Words are mapped to symbols, which pass through five small transducers: insult, threat, target,
-negation and reported speech. Each reads a symbol, moves to a state, writes a symbol and weighs it.
-They are composed into one machine, whose arcs carry the product of their weights. The score of a
-clause is the sum over the matches that the machine writes in it. So "you idiot" outweighs "idiot",
-while "you are no idiot" and "he called me an idiot" weigh little.
+negation and reported speech. Each reads a symbol, moves to a state, writes a symbol, and may name a
+construction that it is part of. They are composed into one machine. A match that the machine writes
+weighs the product of its word's weight and those of its constructions, and a clause weighs the sum
+of its matches. So "you idiot" outweighs "idiot", while "you are no idiot" and "he called me an
+idiot" weigh little. Arcs carry names rather than numbers so that all weights can be fitted.
 """
 
+import math
 from collections.abc import Callable, Hashable, Iterator, Mapping
-from functools import reduce
+from functools import cache, reduce
 from typing import NamedTuple
 
 import ahocorasick
@@ -27,8 +29,12 @@ WORDS = {
     ),
     "harm": "behead, butcher, choke, hurt, kill, murder, punch, shoot, stab, strangle, torture",
     "threat": "drop dead, go die, hope you die, kill yourself, watch your back, you will die",
-    "intent": "deserve, deserves, going to, gonna, i'll, shall, should, want to, we'll, will",
-    "booster": "absolute, bloody, complete, damn, fucking, really, such, total, totally, utter",
+    "intent": "deserve, deserves, going to, gonna, shall, should, want to, will",
+    "own intent": "i'll, we'll",
+    "booster": (
+        "absolute, bloody, complete, damn, fucking, really, such, total, totally, utter, no doubt,"
+        " no question, no wonder, not just, not only"
+    ),
     "target": "he, her, him, she, them, they, they're, you, you're, your, yourself, yourselves",
     "speaker": "i, i'm, i've, me, myself, us, we, we're",
     "negation": (
@@ -46,13 +52,35 @@ SYMBOLS = sorted({"word", "menace", *WORDS, *MARKS})
 MATCHES = ("insult", "threat")
 STEM_MARK = "*"
 
-Step = Callable[[Hashable, str], tuple[Hashable, str, float]]
+# The factor by which each construction changes a match, until labels say otherwise.
+CONSTRUCTIONS = {
+    "boosted": 1.25,
+    "set threat": 3.0,
+    "aimed threat": 3.0,
+    "intent of others": 0.1,
+    "aimed insult": 2.0,
+    "unaimed insult": 1.0,
+    "self-insult": 0.5,
+    "negated": 0.05,
+    "reported": 0.1,
+    "quoted": 0.5,
+}
+
+Step = Callable[[Hashable, str], tuple[Hashable, str, tuple[str, ...]]]
+
+
+class Match(NamedTuple):
+    """An insult or a threat: the word, phrase or stem that makes it, and its constructions."""
+
+    kind: str
+    term: str
+    constructions: tuple[str, ...]
 
 
 class Transducer(NamedTuple):
-    """``arcs[state][symbol]`` is the next state, the symbol written and its weight; 0 starts."""
+    """``arcs[state][symbol]``: the next state, the symbol written, its constructions. 0 starts."""
 
-    arcs: list[dict[str, tuple[int, str, float]]]
+    arcs: list[dict[str, tuple[int, str, tuple[str, ...]]]]
 
     @classmethod
     def unfold(cls, start: Hashable, step: Step) -> "Transducer":
@@ -61,56 +89,66 @@ class Transducer(NamedTuple):
         for state in states:
             arcs.append({})
             for symbol in SYMBOLS:
-                following, written, weight = step(state, symbol)
+                following, written, constructions = step(state, symbol)
                 if following not in numbers:
                     numbers[following] = len(states)
                     states.append(following)
-                arcs[-1][symbol] = numbers[following], written, weight
+                arcs[-1][symbol] = numbers[following], written, constructions
         return cls(arcs)
 
     def then(self, other: "Transducer") -> "Transducer":
         """The composition, in which ``other`` reads what this one writes."""
 
         def step(states: tuple[int, int], symbol: str):
-            first, between, first_weight = self.arcs[states[0]][symbol]
-            second, written, second_weight = other.arcs[states[1]][between]
-            return (first, second), written, first_weight * second_weight
+            first, between, named_first = self.arcs[states[0]][symbol]
+            second, written, named_second = other.arcs[states[1]][between]
+            return (first, second), written, named_first + named_second
 
         return self.unfold((0, 0), step)
 
 
 def _insult(is_boosted: bool, symbol: str):
     """An insult weighs more right after a booster or another insult."""
-    weight = 1.25 if is_boosted and symbol == "insult" else 1.0
-    return symbol in ("booster", "insult"), symbol, weight
+    named = ("boosted",) if is_boosted and symbol == "insult" else ()
+    return symbol in ("booster", "insult"), symbol, named
 
 
 def _threat(reach: int, symbol: str):
     """A verb of harm is a menace only within three words after a stated intent."""
     if symbol == "harm":
-        return 0, "menace" if reach else "word", 1.0
-    return _countdown(reach, symbol, "intent", 3), symbol, 3.0 if symbol == "threat" else 1.0
+        return 0, "menace" if reach else "word", ()
+    named = ("set threat",) if symbol == "threat" else ()
+    return _countdown(reach, symbol, ("intent", "own intent"), 3), symbol, named
 
 
 def _target(state: tuple[str, int], symbol: str):
-    """A menace becomes a threat when a person follows; an insult weighs by whom it is said of."""
+    """A menace becomes a threat when a person follows; an insult weighs by whom it is said of.
+
+    An intent right after somebody else is theirs, as in "she will shoot her first film".
+    """
     last, reach = state
-    if last == "menace" and symbol == "target":
-        return ("target", 5), "threat", 3.0
-    if symbol in ("menace", "target", "speaker"):
-        return (symbol, 3 if symbol == "menace" else 5), symbol, 1.0
-    weight = {"target": 2.0, "speaker": 0.5}.get(last, 1.0) if symbol == "insult" else 1.0
-    return (last, reach - 1) if reach > 1 and symbol != "stop" else ("", 0), symbol, weight
+    if symbol == "target" and last in ("menace", "their menace"):
+        theirs = ("intent of others",) if last == "their menace" else ()
+        return ("target", 5), "threat", ("aimed threat", *theirs)
+    if symbol == "intent" and state == ("target", 5):
+        return ("their intent", 4), symbol, ()
+    if symbol == "menace":
+        return ("their menace" if last == "their intent" else "menace", 3), symbol, ()
+    if symbol in ("target", "speaker"):
+        return (symbol, 5), symbol, ()
+    aims = {"target": "aimed insult", "their intent": "aimed insult", "speaker": "self-insult"}
+    named = (aims.get(last, "unaimed insult"),) if symbol == "insult" else ()
+    return (last, reach - 1) if reach > 1 and symbol != "stop" else ("", 0), symbol, named
 
 
 def _negation(reach: int, symbol: str):
     """A match within five words after a negation, in the same phrase, hardly counts."""
-    return _countdown(reach, symbol, "negation", 5), symbol, 0.05 if reach else 1.0
+    return _countdown(reach, symbol, ("negation",), 5), symbol, ("negated",) if reach else ()
 
 
 def _reported(state: str, symbol: str):
     """What others are said to have said counts little, and so do quotations."""
-    weight = {"reporting": 0.1, "cited": 0.1, "quoted": 0.5}.get(state, 1.0)
+    named = {"reporting": ("reported",), "cited": ("reported",), "quoted": ("quoted",)}
     if state in ("cited", "quoted"):
         following = "plain" if symbol == "quote" else state
     elif symbol == "quote":
@@ -121,11 +159,11 @@ def _reported(state: str, symbol: str):
         following = "plain" if state == "own" else "reporting"
     else:
         following = "own" if symbol == "speaker" else "plain"
-    return following, symbol, weight
+    return following, symbol, named.get(state, ())
 
 
-def _countdown(reach: int, symbol: str, opener: str, span: int) -> int:
-    if symbol == opener:
+def _countdown(reach: int, symbol: str, openers: tuple[str, ...], span: int) -> int:
+    if symbol in openers:
         return span
     return 0 if symbol in ("stop", "pause") else max(0, reach - 1)
 
@@ -136,6 +174,12 @@ def grammar_parts() -> list[Transducer]:
     return [Transducer.unfold(start, step) for step, start in starts.items()]
 
 
+@cache
+def grammar() -> Transducer:
+    """The composition of all five."""
+    return reduce(Transducer.then, grammar_parts())
+
+
 def grammar_words() -> dict[str, str]:
     """The symbol of every built-in word, phrase and punctuation mark."""
     words = {word: symbol for symbol, listed in WORDS.items() for word in listed.split(", ")}
@@ -143,25 +187,36 @@ def grammar_words() -> dict[str, str]:
 
 
 class ClauseMatcher:
-    """Finds abusive clauses. ``insults`` adds weighted words, and stems that end in ``*``."""
-
-    def __init__(self, insults: Mapping[str, float]):
-        self._arcs = reduce(Transducer.then, grammar_parts()).arcs
-        self._entries = {term: ("insult", weight) for term, weight in insults.items()}
-        self._entries |= {word: (symbol, 1.0) for word, symbol in grammar_words().items()}
-        stem_lengths = {len(term) - 1 for term in insults if term.endswith(STEM_MARK)}
+    """Finds abusive clauses.
+
+    ``terms`` weighs words, phrases, and stems that end in ``*``. A built-in term keeps its symbol,
+    and weighs 1 unless it is listed. Any other is a further insult.
+    """
+
+    def __init__(
+        self, terms: Mapping[str, float], constructions: Mapping[str, float] = CONSTRUCTIONS
+    ):
+        self._arcs, self._terms, self._constructions = grammar().arcs, terms, constructions
+        self._symbols = dict.fromkeys(terms, "insult") | grammar_words()
+        stem_lengths = {len(term) - 1 for term in terms if term.endswith(STEM_MARK)}
         self._stem_lengths = sorted(stem_lengths, reverse=True)
-        phrases = "|".join(regex.escape(term) for term in self._entries if " " in term)
+        phrases = "|".join(regex.escape(term) for term in self._symbols if " " in term)
         marks = regex.escape("".join(MARKS.values()))
         self._tokens = regex.compile(rf"(?i)(?:{phrases})\b|{TOKEN}|[{marks}]|$")
         self._triggers = ahocorasick.Automaton()
-        for term, (symbol, _) in self._entries.items():
+        for term, symbol in self._symbols.items():
             if symbol in (*MATCHES, "harm"):
                 self._triggers.add_word(term.removesuffix(STEM_MARK).split("'")[0], None)
         self._triggers.make_automaton()
 
     def clauses(self, text: str) -> Iterator[tuple[int, int, str, float]]:
-        """The start, end, gravest kind of match and weight of each matched clause.
+        """The start, end, gravest kind of match and weight of each matched clause."""
+        for start, end, matches in self.matches(text):
+            kind = max((match.kind for match in matches), key=MATCHES.index)
+            yield start, end, kind, sum(map(self._weight, matches))
+
+    def matches(self, text: str) -> Iterator[tuple[int, int, list[Match]]]:
+        """The start, end and matches of each clause that has any.
 
         No construction reaches past a line, so a line without any word that could make a match
         need not pass through the machine.
@@ -172,23 +227,29 @@ class ClauseMatcher:
                 yield from self._run(line, offset)
             offset += len(line) + 1
 
-    def _run(self, line: str, offset: int) -> Iterator[tuple[int, int, str, float]]:
-        state, start, kind, total = 0, None, "insult", 0.0
+    def _run(self, line: str, offset: int) -> Iterator[tuple[int, int, list[Match]]]:
+        state, start, verb, matches = 0, None, "", []
         for token in self._tokens.finditer(line):
-            symbol, strength = self._symbol(token[0].lower().replace("’", "'"))
-            state, written, weight = self._arcs[state][symbol]
+            term, symbol = self._entry(token[0].lower().replace("’", "'"))
+            state, written, constructions = self._arcs[state][symbol]
             start = token.start() if start is None else start
-            if written in MATCHES:
-                kind, total = max(kind, written, key=MATCHES.index), total + strength * weight
+            if written == "menace":
+                verb = term
+            elif written in MATCHES:
+                matches.append(Match(written, verb if symbol == "target" else term, constructions))
             elif written == "stop":
-                if total:
-                    yield offset + start, offset + token.end(), kind, total
-                start, kind, total = None, "insult", 0.0
+                if matches:
+                    yield offset + start, offset + token.end(), matches
+                start, matches = None, []
 
-    def _symbol(self, word: str) -> tuple[str, float]:
-        if word in self._entries:
-            return self._entries[word]
+    def _entry(self, word: str) -> tuple[str, str]:
+        if symbol := self._symbols.get(word):
+            return word, symbol
         for length in self._stem_lengths:
-            if entry := self._entries.get(word[:length] + STEM_MARK):
-                return entry
-        return "word" if word else "stop", 1.0
+            if symbol := self._symbols.get(stem := word[:length] + STEM_MARK):
+                return stem, symbol
+        return word, "word" if word else "stop"
+
+    def _weight(self, match: Match) -> float:
+        factors = map(self._constructions.get, match.constructions)
+        return math.prod(factors, start=self._terms.get(match.term, 1.0))

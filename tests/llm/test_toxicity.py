@@ -1,35 +1,83 @@
 """The clause grammar and its scores. All abuse here is made up for the tests."""
 
+import math
 import random
+import re
 from collections import Counter
-from functools import reduce
+from dataclasses import replace
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hourbook.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
-from hourbook.llm.toxicity_grammar import SYMBOLS, ClauseMatcher, Transducer, grammar_parts
-from tests.llm.corpus import assert_extras_kept, documents
+from hourbook.llm.toxicity_grammar import (
+    CONSTRUCTIONS,
+    SYMBOLS,
+    WORDS,
+    ClauseMatcher,
+    grammar,
+    grammar_parts,
+    grammar_words,
+)
+from tests.llm.corpus import assert_extras_kept, documents, edited, prose
 from tests.support import frame, plan_of, rows_of
 
 PARTS = grammar_parts()
-COMPOSED = reduce(Transducer.then, PARTS)
+COMPOSED = grammar()
 MATCHER = ClauseMatcher({"blorg*": 0.5, "zonk": 0.8})
 LABELS = "doc_id bigint, toxic int"
 
 
-def run(transducer, weighted_symbols):
+def run(transducer, marked_symbols):
     state = 0
-    for symbol, weight in weighted_symbols:
-        state, written, factor = transducer.arcs[state][symbol]
-        yield written, weight * factor
+    for symbol, constructions in marked_symbols:
+        state, written, named = transducer.arcs[state][symbol]
+        yield written, constructions + named
+
+
+def plain_weight(line: str, model: ToxicityModel) -> float:
+    """The weight of a line's matches: word by word, and one transducer after the other."""
+    known = dict.fromkeys(model.terms, "insult") | grammar_words()
+    words, terms = re.findall(r"[\w']+|[.,!\"]", line.lower()), []
+    while words:
+        size = max(n for n in (1, 2, 3) if n == 1 or " ".join(words[:n]) in known)
+        term, words = " ".join(words[:size]), words[size:]
+        stems = [stem for stem in known if stem.endswith("*") and term.startswith(stem[:-1])]
+        terms.append(term if term in known or not stems else max(stems, key=len))
+    cascade = [(known.get(term, "word"), ()) for term in terms]
+    for part in PARTS:
+        cascade = list(run(part, cascade))
+    total, verb = 0.0, None
+    for term, (written, constructions) in zip(terms, cascade):
+        verb = term if written == "menace" else verb
+        if written in ("insult", "threat"):
+            own = model.terms.get(verb if known[term] == "target" else term, 1.0)
+            total += own * math.prod(model.constructions[name] for name in constructions)
+    return total
+
+
+def plain_score(text: str, model: ToxicityModel) -> float:
+    weight = sum(plain_weight(line, model) for line in text.split("\n"))
+    features = 1, math.log1p(weight), math.log1p(1000 * weight / (len(text) + 200))
+    return 1 / (1 + math.exp(-sum(x * y for x, y in zip(features, model.coefficients))))
+
+
+def fitted(spark, toxic: list[str], clean: list[str]) -> ToxicityModel:
+    marks = [(n, int(n < len(toxic))) for n in range(len(toxic + clean))]
+    docs = documents(spark, list(enumerate(toxic + clean)))
+    return fit_toxicity(docs, frame(spark, LABELS, marks))
+
+
+def scores_of(spark, texts: list[str], model: ToxicityModel) -> list[float]:
+    scored = score_toxicity(documents(spark, list(enumerate(texts))), model)
+    return [score for _, score in rows_of(scored, "doc_id", "score")]
 
 
 @settings(max_examples=300)
 @given(st.lists(st.sampled_from(SYMBOLS), max_size=25))
 def test_the_composition_does_what_its_parts_do_in_turn(symbols):
-    cascade = start = [(symbol, 1.0) for symbol in symbols]
+    cascade = start = [(symbol, ()) for symbol in symbols]
     for part in PARTS:
         cascade = list(run(part, cascade))
     assert list(run(COMPOSED, start)) == cascade
@@ -54,6 +102,9 @@ def test_the_composition_does_what_its_parts_do_in_turn(symbols):
         ("Smoking can hurt you", 0),
         ("I will never hurt you", 0.15),
         ("Drop dead", 3),
+        ("She will shoot her first film", 0.3),
+        ("If I see you I'll stab you", 3),
+        ("No doubt you are an idiot", 2),
         ("A skilled scumbler from Scunthorpe", 0),
         ("not\nidiot", 1),
         ("blorgish zonk zonked", 0.5 + 0.8 * 1.25),
@@ -97,13 +148,59 @@ def test_new_insults_are_learnt_but_not_the_words_of_a_much_copied_text(spark):
     texts = toxic + [text() for _ in range(400)] + [None]
     marks = [(n, int(n < len(toxic))) for n in range(len(texts))] + [(None, 1), (0, None), (0, 1)]
     model = fit_toxicity(documents(spark, list(enumerate(texts))), frame(spark, LABELS, marks))
-    assert list(model.insults) == ["blorg*"]
+    assert list(model.terms) == ["blorg*"]
 
     unseen = [text("Blorgz", "blorgy", "blorgx"), text(), text(*bystanders), ""]
     scores = rows_of(score_toxicity(documents(spark, list(enumerate(unseen))), model))
     assert [row[1] >= 0.5 for row in scores] == [True, False, False, False]
 
 
+def test_scores_are_those_of_a_plain_version(spark):
+    dice = random.Random(2)
+    groups = [listed.split(", ") for listed in WORDS.values()]
+    groups += [["the", "Cat", "blorgs", "BLORGIEST", "zonk"]] * 3 + [[*'.,!"\n']]
+    texts = [" ".join(dice.choice(dice.choice(groups)) for _ in range(n % 40)) for n in range(400)]
+    terms = {"blorg*": 0.5, "blorgi*": 0.2, "zonk": 0.8, "trash": 0.1, "shoot": 0.3, "go die": 2.0}
+    model = ToxicityModel(terms, {name: dice.uniform(0.1, 2) for name in CONSTRUCTIONS})
+    assert scores_of(spark, texts, model) == pytest.approx([plain_score(t, model) for t in texts])
+
+
+def test_labelled_clauses_reweigh_built_in_words_and_constructions(spark):
+    def said(clauses: list[str]) -> list[str]:
+        return [f"{' '.join(prose(f'{n}{c}', 12))}. {c}" for c in clauses for n in range(25)]
+
+    harmless = ["Take out the trash.", "What a stupid mistake.", "I will shoot your portrait."]
+    abusive = ["You are stupid.", "Kim said you are an idiot.", "I will hurt you."]
+    friendly = ["Kim said you are an ace.", "Kim, you are an ace.", "Are we in an inn, Kim?"]
+    toxic, clean = said(abusive), said(harmless + friendly)
+    model = fitted(spark, toxic, clean)
+    unseen = [*harmless, *abusive, "You moron."]
+    untaught = fitted(spark, toxic, said(friendly))
+    assert min(scores_of(spark, unseen, untaught)) >= 0.5
+    assert [score >= 0.5 for score in scores_of(spark, unseen, model)] == [False] * 3 + [True] * 4
+    assert set(model.terms) <= set(grammar_words()) and model.terms["trash"] < 1
+    assert model.constructions["reported"] > CONSTRUCTIONS["reported"]
+    assert model.constructions["negated"] == CONSTRUCTIONS["negated"]
+
+    def plain_loss(terms: dict[str, float]) -> float:
+        other = replace(model, terms=terms)
+        chances = [plain_score(text, other) for text in toxic]
+        chances += [1 - plain_score(text, other) for text in clean]
+        return sum(math.log(w) ** 2 for w in terms.values()) - sum(map(math.log, chances))
+
+    moved = [{**model.terms, t: w * step} for t, w in model.terms.items() for step in (0.9, 1.1)]
+    assert plain_loss(model.terms) < min(map(plain_loss, moved))
+
+
+def test_an_insult_is_learnt_beside_stronger_ones_and_near_copies_count_once(spark):
+    strong = [f"{letter}rzl" for letter in "abcdefgh"]
+    toxic = [prose(n, 30) + strong + ["meek"] * (n % 3 == 0) for n in range(60)]
+    toxic += [edited(prose("copied", 200), n, 2) + strong for n in range(100)]
+    clean = [prose(-n, 200) for n in range(1, 300)]
+    model = fitted(spark, *([" ".join(words) for words in texts] for texts in (toxic, clean)))
+    assert set(model.terms) == {*strong, "meek"}
+
+
 def test_without_labels_the_default_model_is_left(spark):
     nothing = documents(spark, [])
     assert fit_toxicity(nothing, frame(spark, LABELS, [])) == ToxicityModel()
