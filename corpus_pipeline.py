@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from hourbook.llm.line_dedup import apply_keep_bitmaps, line_keep_bitmaps
 from hourbook.llm.mixing import apply_mix
 from hourbook.llm.near_dedup import drop_near_duplicates
-from hourbook.llm.queries import batches_by_words, read_table, standard_mix, training_labels
+from hourbook.llm.queries import read_table, standard_mix, training_labels
+from hourbook.llm.sequences import pack_texts
+from hourbook.llm.tokenizer_files import TokenizerFile
 from hourbook.llm.toxicity import drop_toxic, fit_toxicity
 from hourbook.sources.storage import materialize, materialize_in_turn
 
@@ -42,9 +44,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return apply_mix(docs, plan, budget)
 
 
-def pack_into_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every word of every copy of a document in a padded batch."""
-    return batches_by_words(docs)
+def pack_into_batches(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, tokenizer: str | None = None
+) -> DataFrame:
+    """Place every copy of a document in padded batches, one row per sequence with its content.
+
+    With the path of a ``tokenizer`` file, the content is token ids; otherwise it is text, and words
+    count as tokens.
+    """
+    return pack_texts(docs, TokenizerFile.read(tokenizer) if tokenizer else None)
 
 
 STAGES = [
@@ -56,10 +64,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Apply all stages to the ``documents`` table.
 
-    Each result is stored in the shared folder until the next stage has stored its own.
+    Each result is stored in the shared folder until the next stage has stored its own. The last one
+    carries the cleaned content; ``sequences.assemble_batches`` gathers it by batch.
     """
-    steps = (partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES)
+    *preparing, packing = (partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES)
+    steps = [*preparing, partial(packing, tokenizer=tokenizer)]
     return materialize_in_turn(read_table(spark, sf_dir, "documents"), steps)

@@ -54,19 +54,15 @@ def standard_mix(docs: DataFrame) -> tuple[DataFrame, DataFrame, float]:
     return sizes, plan_mix(sizes, weights, [budget], max_epochs=MAX_EPOCHS), budget
 
 
-def batches_by_words(docs: DataFrame) -> DataFrame:
-    """Padded batches in which a word counts as a token."""
-    return pack_batches(docs.select("doc_id", word_count("text").alias("n_tokens")))
-
-
 def standard_variants(words: DataFrame) -> DataFrame:
     """The spelling variants among the words that are long enough to tell and occur twice."""
     return spelling_variants(count_words(words, MIN_WORD_LENGTH, min_count=2))
 
 
 def length_bucket_batches(spark: SparkSession, source: str) -> DataFrame:
-    """The bucket, batch and slot of every sequence of every document."""
-    return batches_by_words(read_table(spark, source, "documents"))
+    """The bucket, batch and slot of every sequence of every document, with words as tokens."""
+    docs = read_table(spark, source, "documents")
+    return pack_batches(docs.select("doc_id", word_count("text").alias("n_tokens")))
 
 
 def source_mix(spark: SparkSession, source: str) -> DataFrame:
@@ -82,14 +78,15 @@ def archived_pages(spark: SparkSession, source: str, output: str | None = None)
     """Archive all pages, and report the size and SHA-1 of each as it reads back from the archives.
 
     Without an ``output`` folder, the archives go to a new one under ``spark.checkpoint.dir``, which
-    lasts as long as the application.
+    lasts as long as the application. Archives that earlier runs left there stay, and are not read.
     """
     folder = output or scratch_folder(spark, "archives")
-    write_archives(read_table(spark, source, "pages"), folder)
+    archives = write_archives(read_table(spark, source, "pages"), folder)
     if not output:
         Folder(spark, folder).remove_at_exit()
-    index = reader.archive_index(reader.archive_members(reader.list_archives(spark, folder)))
+    index = reader.archive_index(reader.archive_members(archives))
     records = reader.read_records(index).selectExpr(
+        "path",
         "page_id",
         "bigint(length(payload)) as payload_bytes",
         "sha1(payload) as payload_digest",
@@ -97,7 +94,9 @@ def archived_pages(spark: SparkSession, source: str, output: str | None = None)
         "record_id",
         "refers_to_record",
     )
-    resolved = reader.resolve_revisits(materialize(records), "payload_bytes", "payload_digest")
+    records = materialize(records)
+    reader.require_all_records(records, archives)
+    resolved = reader.resolve_revisits(records.drop("path"), "payload_bytes", "payload_digest")
     return resolved.drop("record_id", "refers_to_record")
 
 

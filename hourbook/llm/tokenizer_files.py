@@ -1,11 +1,12 @@
-"""Ready-made tokenizers behind one interface: a text in, the character span of each token out."""
+"""Ready-made tokenizers behind one interface: a text in, its tokens' ids or spans out."""
 
 import base64
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import regex
@@ -18,9 +19,15 @@ from hourbook.llm.arrays import offsets_of
 # How byte-level vocabularies in the rank format cut a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+IdEncoder = Callable[[str], Sequence[int]]
 SpanEncoder = Callable[[str], tuple[np.ndarray, np.ndarray]]
 
 
+class _Encoders(NamedTuple):
+    ids: IdEncoder
+    spans: SpanEncoder
+
+
 @dataclass(frozen=True)
 class TokenizerFile:
     """The content of a ``.tiktoken``, tokenizers ``.json`` or SentencePiece ``.model`` file.
@@ -45,10 +52,14 @@ class TokenizerFile:
         A token that holds part of a character covers the whole of it. No special tokens are added,
         and their spellings in a text are ordinary text.
         """
-        return _ENCODERS[self.suffix](self.content)
+        return _ENCODERS[self.suffix](self.content).spans
+
+    def id_encoder(self) -> IdEncoder:
+        """A function from a text to the ids of the same tokens."""
+        return _ENCODERS[self.suffix](self.content).ids
 
 
-def _rank_encoder(content: bytes) -> SpanEncoder:
+def _rank_encoder(content: bytes) -> _Encoders:
     entries = map(bytes.split, content.strip().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
     with_pattern = partial(tiktoken.Encoding, "ranks", mergeable_ranks=ranks, special_tokens={})
@@ -71,22 +82,26 @@ def _rank_encoder(content: bytes) -> SpanEncoder:
         characters = np.cumsum(np.frombuffer(text.encode(), np.uint8) & 0xC0 != 0x80)
         return characters[edges[:-1]] - 1, characters[edges[1:] - 1]
 
-    return spans
+    return _Encoders(token_ids, spans)
 
 
-def _json_encoder(content: bytes) -> SpanEncoder:
+def _json_encoder(content: bytes) -> _Encoders:
     tokenizer = tokenizers.Tokenizer.from_buffer(content)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
     # A post-processor may trim blanks off the offsets, but they are part of the token.
     tokenizer.post_processor = None
-    return lambda text: _as_spans(tokenizer.encode(text, add_special_tokens=False).offsets, text)
+    encode = partial(tokenizer.encode, add_special_tokens=False)
+    return _Encoders(
+        lambda text: encode(text).ids, lambda text: _as_spans(encode(text).offsets, text)
+    )
 
 
-def _sentencepiece_encoder(content: bytes) -> SpanEncoder:
+def _sentencepiece_encoder(content: bytes) -> _Encoders:
     model = sentencepiece.SentencePieceProcessor(model_proto=content)
-    return lambda text: _as_spans(model.encode(text, out_type="offset_mapping")["offsets"], text)
+    mapped = partial(model.encode, out_type="offset_mapping")
+    return _Encoders(model.encode, lambda text: _as_spans(mapped(text)["offsets"], text))
 
 
 def _as_spans(offsets: list[tuple[int, int]], text: str) -> tuple[np.ndarray, np.ndarray]:

@@ -3,12 +3,14 @@
 from collections import Counter
 
 import corpus_pipeline
+from hourbook.llm.tokenizer_files import TokenizerFile
 from hourbook.sources.storage import materialize
-from tests.llm.corpus import assert_extras_kept, edited, prose, with_clashing, words_of
+from tests.llm.corpus import assert_extras_kept, edited, prose, rejoined, with_clashing, words_of
 from tests.support import frame, rows_of, stored
 from tests.test_task_failures import failing_once
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+TOKENIZER = "byte_bpe_50k.tiktoken"
 NOTICE = "This notice stands at the end of every document."
 
 
@@ -44,6 +46,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert set(ids["mixing"]) <= set(ids["near_dedup"]) and max(ids["mixing"].values()) == 2
     words = sum(len(words_of(row.text)) for row in after["mixing"])
     assert sum(row.n_tokens for row in after["packing"]) == words
+    assert rejoined(after["packing"]) == Counter(row[:2] for row in after["mixing"])
+
+    # A whole run has freed the mixed corpus by the time that its result is read.
+    batches = corpus_pipeline.run(spark, str(tmp_path), TOKENIZER).collect()
+    encode = TokenizerFile.read(TOKENIZER).id_encoder()
+    mixed = Counter((row.doc_id, tuple(encode(row.text or ""))) for row in after["mixing"])
+    assert rejoined(batches) == mixed
 
 
 def test_batches_survive_retried_tasks_and_another_layout(spark, small):
