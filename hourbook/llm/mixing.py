@@ -80,7 +80,11 @@ def plan_mix(
 
 
 def mix_decisions(sizes: DataFrame, plan: DataFrame) -> DataFrame:
-    """The ``copies`` and the tokens ``taken`` of each row of ``sizes``, for each budget."""
+    """The ``copies`` and the tokens ``taken`` of each row of ``sizes``, for each budget.
+
+    A null or negative size is 0, and null is a source like any other. Repeated rows each get a row,
+    with the same copies; so do a source's rows without an id.
+    """
     size = F.greatest(F.col("size").cast("bigint"), F.lit(0)).alias("size")
     decided = _with_copies(sizes.select("doc_id", size, _source_key()), plan)
     taken = (F.col("size") * F.col("copies")).alias("taken")
@@ -90,7 +94,11 @@ def mix_decisions(sizes: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame, budget: float) -> DataFrame:
-    """Every row of ``docs``, unchanged, as often as the plan for one of its budgets takes it."""
+    """Every row of ``docs``, unchanged, as often as the plan for one of its budgets takes it.
+
+    Only id and source decide, so null, empty and long texts are taken like any other. A source's
+    rows that share an id, or have none, are all taken equally often. Null is a source too.
+    """
     rows = as_one_column(docs, "doc_id", _source_key())
     decided = _with_copies(rows, plan.where(F.col("budget") == budget)).where("copies > 0")
     return decided.select("row", F.expr("explode(sequence(1, copies))")).select("row.*")

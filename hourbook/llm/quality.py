@@ -104,7 +104,11 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 def select_by_grade(
     docs: DataFrame, model: QualityModel, min_grade: int, min_probability: float = 0.5
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, that reach a grade with at least the given probability."""
+    """The rows of ``docs``, unchanged, that reach a grade with at least the given probability.
+
+    Each row is judged by its own whole text, so repeated rows stay or go together, and an id is not
+    needed. A null text counts as empty, and a probability right at the limit is kept.
+    """
     if not 0 <= min_grade <= len(model.thresholds):
         raise ValueError(f"The model has no grade {min_grade}.")
     scored = _with_tails(as_one_column(docs, "text"), model)

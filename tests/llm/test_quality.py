@@ -1,12 +1,16 @@
 """Ordinal regression on hashed text."""
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
+import regex
+import xxhash
 
 from hourbook.llm.quality import fit_quality, ordinal_loss, score_quality, select_by_grade
-from tests.llm.corpus import assert_extras_kept, documents
+from tests.llm.corpus import assert_extras_kept, documents, words_of
 from tests.support import frame, rows_of
 
 RATINGS = "doc_id bigint, grade int"
@@ -18,6 +22,34 @@ def graded_text(dice, grade):
     return " ".join(kind + dice.choice("abcdefghij") for kind in kinds)
 
 
+def plain_features(text: str | None, size: int) -> list[tuple[int, float]]:
+    """The bucket and value of each feature, word by word."""
+
+    def bucket(key: str | int, family: int) -> int:
+        mixed = xxhash.xxh3_64_intdigest(key.encode()) if isinstance(key, str) else key
+        mixed = (mixed + (family + 1) * 0x9E3779B97F4A7C15) % 2**64
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            mixed = (mixed ^ mixed >> shift) * factor % 2**64
+        return (mixed >> 32) * size >> 32
+
+    def shape(word: str) -> str:
+        small = regex.sub(r"[\p{Ll}\p{Lo}\p{M}]+", "a", word)
+        return regex.sub(r"\p{N}+", "0", regex.sub(r"\p{Lu}+", "A", small))
+
+    words = words_of(text)
+    plain = [word.strip(".,;:!?\"'()").lower() for word in words]
+    families = plain, map(shape, words), (word[:6] for word in plain)
+    counts = [Counter(bucket(key, at) for key in keys) for at, keys in enumerate(families)]
+    features = [(at, math.sqrt(n / len(words))) for each in counts for at, n in each.items()]
+    length, variety = (len(words) + 1).bit_length() - 1, 10 * len(counts[0]) // max(len(words), 1)
+    return [*features, (bucket(length, 3), 1.0), (bucket(11 * length + variety, 4), 1.0)]
+
+
+def plain_tails(text: str | None, weights, thresholds) -> list[float]:
+    latent = sum(weights[at] * value for at, value in plain_features(text, len(weights)))
+    return [1.0, *(1 / (1 + math.exp(threshold - latent)) for threshold in thresholds)]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     dice = random.Random(8)
@@ -38,6 +70,44 @@ def test_the_loss_is_the_likelihood_and_its_gradients_are_right():
         assert (moved - loss) / 1e-6 == pytest.approx([*by_latent, *by_threshold][at], abs=1e-4)
 
 
+def test_scores_are_those_of_a_plain_version(spark, model):
+    dice = random.Random(3)
+    texts = [None, "", " ", "(Gooda), POORB! 12.5% naïve 日本語 x9y", "..."]
+    texts += [graded_text(dice, n % 4)[: 7 * n] for n in range(60)]
+    scored = rows_of(score_quality(documents(spark, list(enumerate(texts))), model))
+    for text, (_, expected_grade, at_least) in zip(texts, scored, strict=True):
+        tails = plain_tails(text, model.weights, model.thresholds)
+        assert (*at_least, expected_grade) == pytest.approx((*tails, sum(tails) - 1))
+
+
+def test_the_fit_minimizes_a_plain_version_of_its_loss(spark):
+    dice, size = random.Random(4), 32
+    examples = [(graded_text(dice, dice.choice([n % 3, 3]))[:90], n % 3) for n in range(30)]
+    docs = documents(spark, [(n, text) for n, (text, _) in enumerate(examples)])
+    ratings = frame(spark, RATINGS, [(n, grade) for n, (_, grade) in enumerate(examples)])
+    fitted = fit_quality(docs, ratings, 3, hash_bits=5, penalty=0.1)
+
+    seen = [(at, grade) for text, grade in examples for at, _ in plain_features(text, size)]
+
+    def contrast(at: int, cut: int) -> float:
+        share = (sum(grade <= cut for _, grade in seen) + 1) / (len(seen) + 2)
+        sides = Counter(grade <= cut for other, grade in seen if other == at)
+        return abs(math.log((sides[True] / share + 10) / (sides[False] / (1 - share) + 10)))
+
+    units = np.array([max(contrast(at, 0), contrast(at, 1)) for at in range(size)] + [1, 1])
+
+    def plain_loss(point: np.ndarray) -> float:
+        weights, thresholds = np.split(point * units, [size])
+        rated = [(plain_tails(text, weights, thresholds), grade) for text, grade in examples]
+        rated += [(plain_tails("", [0] * size, thresholds), grade) for grade in range(3)]
+        chances = [tails[grade] - [*tails, 0][grade + 1] for tails, grade in rated]
+        return 0.1 * sum(point[:size] ** 2) / 2 - sum(map(math.log, chances))
+
+    best = np.array([*fitted.weights, *fitted.thresholds]) / np.where(units > 0, units, 1)
+    steps = np.vstack([np.eye(size + 2), -np.eye(size + 2)]) * 0.2
+    assert plain_loss(best) < min(plain_loss(best + step) for step in steps)
+
+
 def test_unseen_texts_get_their_grades(spark, model):
     dice = random.Random(9)
     docs = documents(spark, [(n, graded_text(dice, n % 4)) for n in range(200)])
