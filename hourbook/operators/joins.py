@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from hourbook.functions.columns import present
+from hourbook.operators.bloom import BloomFilter
 
 _BROADCAST_KEYS = 2_000_000
+_BYTES_PER_KEY = 32
 _PUSHED_RANGES = 8
 
 
@@ -46,14 +48,17 @@ def lookup(
 
 
 def narrowing_to(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
-    """A filter that keeps all rows with a wanted integer key and few others, without a shuffle.
+    """A filter that keeps all rows with a wanted key and few others, without shuffling them.
 
     It goes before an expensive step whose result is joined to ``wanted`` anyway. A few ranges
-    around the keys always reach the scan, where they skip files; ids follow arrival, so recent ones
-    lie close together. If the keys are counted to be few, they are also broadcast, which is exact.
+    around integer keys always reach the scan, where they skip files; ids follow arrival, so recent
+    ones lie close together. If they are counted to be few, they are also broadcast, which is exact.
     So are up to 64 times as many, as one bit each, if their spans prove that the bitmap is small.
+    Scattered integers, and keys of any other type, are broadcast as a Bloom filter of bounded size.
     """
     keys = wanted.select(key).where(present(key))
+    if not isinstance(keys.schema[0].dataType, IntegralType):
+        return _screening(keys, keys.count())
     # Four classes for each power of two make about 500 rows at most.
     magnitude = F.floor(4 * F.log2(F.abs(F.col(key).cast("double")) + 1)) * F.signum(key)
     classes = keys.groupBy(magnitude).agg(F.min(key), F.max(key), F.count("*")).collect()
@@ -62,12 +67,21 @@ def narrowing_to(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame
     cuts = sorted({0, *by_gap[: _PUSHED_RANGES - 1], len(spans)})
     ranges = (F.col(key).between(spans[a][0], spans[b - 1][1]) for a, b in pairwise(cuts))
     is_near = reduce(or_, ranges, F.lit(False))
-    if sum(count for *_, count in spans) <= _BROADCAST_KEYS:
+    n_keys = sum(count for *_, count in spans)
+    if n_keys <= _BROADCAST_KEYS:
         return lambda rows: rows.where(is_near).join(F.broadcast(keys), key, "left_semi")
     most_words = sum(min(count, high // 64 - low // 64 + 1) for low, high, count in spans)
     if most_words <= _BROADCAST_KEYS:
         return lambda rows: _within_bitmap(rows.where(is_near), keys, key)
-    return lambda rows: rows.where(is_near)
+    screen = _screening(keys, n_keys)
+    return lambda rows: screen(rows.where(is_near))
+
+
+def _screening(keys: DataFrame, count: int) -> Callable[[DataFrame], DataFrame]:
+    """A Bloom filter as large as a broadcast of keys may be. With far more keys, all rows pass."""
+    if screen := BloomFilter.of(keys, count, _BROADCAST_KEYS * _BYTES_PER_KEY):
+        return screen.admitted
+    return lambda rows: rows if count else rows.limit(0)
 
 
 def _within_bitmap(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:

@@ -1,28 +1,19 @@
 """Exact semi and anti joins that shuffle only the rows which may match.
 
-A few keys are broadcast as they are. Many are broadcast as a split-block Bloom filter (Putze,
-Sanders and Singler, 2007), which holds some fifty times as many in the same room. Rows that it
-rejects are certain to have no match and stay where they are; the others are joined to the keys.
+A few keys are broadcast as they are, and many as a Bloom filter. Rows that it rejects are certain
+to have no match and stay where they are; the others are joined to the keys.
 """
 
-import math
-from functools import cached_property
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.functions.columns import holds, present
+from hourbook.operators.bloom import BloomFilter
 from hourbook.operators.joins import lookup
-from hourbook.sources.storage import materialize, materialize_observed
+from hourbook.sources.storage import materialize_observed
 
 BROADCAST_BYTES = 64 << 20
 
-# A block is eight 64-bit words, and a key sets one bit in each. With 40 keys to a block, about one
-# row in 250 gets through without a match. Beyond 200, most do, and the filter is not worth using.
-_WORDS = [f"_word_{number}" for number in range(8)]
-_KEYS_PER_BLOCK = 40
-_MOST_KEYS_PER_BLOCK = 200
-_BLOCK_BYTES = 96
 _BYTES_PER_KEY = 48
 
 
@@ -38,17 +29,15 @@ class KeySet:
         distinct = rows.select(key).where(present(key)).distinct()
         self._keys, (count, total) = materialize_observed(distinct, F.count("*"), F.sum(size))
         self._key = key
-        self._blocks = 0
+        self._filter = None
         if (total or 0) <= broadcast_bytes:
             self._keys = F.broadcast(self._keys)
-        elif count <= broadcast_bytes // _BLOCK_BYTES * _MOST_KEYS_PER_BLOCK:
-            self._blocks = min(math.ceil(count / _KEYS_PER_BLOCK), broadcast_bytes // _BLOCK_BYTES)
+        elif screen := BloomFilter.of(self._keys, count, broadcast_bytes):
+            self._filter = screen.stored()
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the set."""
-        if self._blocks:
-            rows = self._screened(rows, may_match=True)
-        return lookup(rows, self._keys, self._key, "left_semi")
+        return lookup(self._candidates(rows), self._keys, self._key, "left_semi")
 
     def others(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is null or not in the set."""
@@ -56,30 +45,12 @@ class KeySet:
 
     def mark(self, rows: DataFrame, name: str) -> DataFrame:
         """All rows, with a column that tells whether their key is in the set."""
-        candidates = self._screened(rows, may_match=True) if self._blocks else rows
-        joined = lookup(candidates, self._keys.withColumn(name, F.lit(True)), self._key, "left")
+        members = self._keys.withColumn(name, F.lit(True))
+        joined = lookup(self._candidates(rows), members, self._key, "left")
         marked = joined.withColumn(name, holds(F.col(name)))
-        if not self._blocks:
+        if not self._filter:
             return marked
-        return marked.union(self._screened(rows, may_match=False).withColumn(name, F.lit(False)))
-
-    @cached_property
-    def _filter(self) -> DataFrame:
-        block, bits = self._position()
-        words = (F.bit_or(bit).alias(word) for word, bit in zip(_WORDS, bits))
-        return materialize(self._keys.groupBy(block.alias("_block")).agg(*words))
-
-    def _screened(self, rows: DataFrame, may_match: bool) -> DataFrame:
-        block, bits = self._position()
-        is_set = [F.col(word).bitwiseAND(bit) != 0 for word, bit in zip(_WORDS, bits)]
-        test = [present(self._key), block == F.col("_block"), *is_set]
-        return rows.join(F.broadcast(self._filter), test, "left_semi" if may_match else "left_anti")
+        return marked.union(self._filter.rejected(rows).withColumn(name, F.lit(False)))
 
-    def _position(self) -> tuple[Column, list[Column]]:
-        """A key's block, and its bit in each word. Every key is hashed as the set's own type."""
-        key = F.col(self._key).try_cast(self._keys.schema[0].dataType)
-        pattern = F.xxhash64(key, F.lit(1))
-        one = F.lit(1).cast("bigint")
-        shifts = (F.shiftright(pattern, 6 * at).bitwiseAND(63).cast("int") for at in range(8))
-        bits = [F.call_function("shiftleft", one, shift) for shift in shifts]
-        return F.pmod(F.xxhash64(key), F.lit(self._blocks)), bits
+    def _candidates(self, rows: DataFrame) -> DataFrame:
+        return self._filter.admitted(rows) if self._filter else rows

@@ -11,7 +11,7 @@ from hourbook.plans.finance.invoices import time_billing
 from hourbook.plans.projects.progress import project_statuses
 from hourbook.policy import AS_OF
 from hourbook.sources.firm import Firm
-from tests.support import frame, plan_of, rows_of
+from tests.support import frame, plan_of, rows_of, shuffled_rows
 
 
 @pytest.fixture(autouse=True)
@@ -44,6 +44,17 @@ def test_too_many_keys_to_broadcast_still_filter_exactly_as_bits(spark, monkeypa
     assert "bit_or" in plan_of(kept) and "SortMergeJoin" not in plan_of(kept)
 
 
+@pytest.mark.parametrize("key", ["xxhash64(id)", "'Zoë ' || id", "date_from_unix_date(int(id))"])
+def test_scattered_keys_of_any_type_pass_a_bloom_filter_nearly_alone(spark, monkeypatch, key):
+    monkeypatch.setattr(joins, "_BROADCAST_KEYS", 500)
+    rows = spark.range(50_000).selectExpr("id", f"if(id % 100 = 1, null, {key}) as key")
+    kept = joins.narrowing_to(rows.where("id % 25 = 0 or key is null"), "key")(rows)
+    found = {n for (n,) in rows_of(kept, "id")}
+    assert set(range(0, 50_000, 25)) <= found and len(found) < 2_000 + 500
+    assert shuffled_rows(kept) < 1_000
+    assert joins.narrowing_to(rows.limit(0), "key")(rows).isEmpty()
+
+
 def test_the_reported_months_reach_every_large_scan(spark, medium):
     result = jobs.unit_monthly_result(spark, medium, date(2024, 3, 9), date(2024, 4, 2))
     dated = {
