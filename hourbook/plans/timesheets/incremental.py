@@ -21,6 +21,8 @@ from hourbook.sources.tables import KeyedTable
 BATCH_STARTS = (date(2024, 11, 1), date(2024, 12, 1), date(2025, 1, 1))
 
 _KEY = ["consultant_id", "month_start"]
+# A file that was withdrawn and put back has been summed twice, in different steps.
+_VERSION = ["file_key", "batch_id"]
 _SUMMARY = """
     consultant_id string, month_start date, total_hours decimal(18,1), line_count bigint,
     late_hours decimal(18,1), last_batch int
@@ -41,9 +43,9 @@ def monthly_hours_incremental(
     opens the next batch. Late lines restate their month; other months are not rewritten.
 
     A ledger of the source's files, ``summarized_files``, lets a run read only the new ones,
-    whatever stamps their lines carry. Only if a file was replaced or withdrawn, or the source has
-    no files, are all lines summed and compared with the table. A run that was stopped is finished
-    by the next.
+    whatever stamps their lines carry. Each file's sums are kept in ``hours_by_file``, from which
+    the months of a replaced or withdrawn file are restated. Only a source without files is summed
+    whole and compared with the table. A run that was stopped is finished by the next.
     """
     firm = Firm(spark, source, output)
     path, is_void = firm.path("monthly_hours.parquet"), F.col("line_count") == 0
@@ -57,16 +59,24 @@ def monthly_hours_incremental(
 
     ledger = FileLedger(spark, folder, firm.path("summarized_files"))
     progress = Folder(spark, firm.path("summarized_files.log"))
+    by_file = firm.batch_log("hours_by_file", f"file_key bigint, {_SUMMARY}")
 
     def plan(step: FileStep) -> None:
-        # A table that is older than its ledger may hold any of the files.
-        if not step.removed and (step.number > 0 or table.last_batch is None):
-            merges.plan(_summarize(ledger.read(SCHEMAS["timesheet"], step.added), batch_starts))
-            return
-        by_file = _summarize(ledger.read(SCHEMAS["timesheet"]), batch_starts, "file_key")
-        known = lookup(by_file, ledger.files(), "file_key", "left")
-        is_current = F.col("step").isNotNull() & ~has_file_key(step.removed)
-        merges.plan_repair(known.where(is_current | has_file_key(step.added)))
+        lines = ledger.read(SCHEMAS["timesheet"], step.added)
+        sums = _summarize(lines, batch_starts, "file_key").sortWithinPartitions("month_start")
+        added = by_file.write(sums, step.number)
+        if step.removed:
+            earlier = by_file.read().where(F.col("batch_id") < step.number)
+            changed = stack([added, earlier.where(has_file_key(step.removed))])
+            months = changed.agg(F.collect_set("month_start")).first()[0]
+            standing = ledger.files().where(~has_file_key(step.removed))
+            kept = lookup(earlier, standing.selectExpr("file_key", "step as batch_id"), _VERSION)
+            merges.plan_repair(stack([added, kept]), months)
+        elif step.number == 0 and table.last_batch is not None:
+            # A table that is older than its ledger may hold any of the files.
+            merges.plan_repair(added)
+        else:
+            merges.plan(added)
 
     def finish(step: FileStep | None) -> None:
         if step and not progress.has(f"merged-{step.number}"):
@@ -95,13 +105,14 @@ class _Merges:
             # One row per batch is broadcast.
             self._firm.write("pending_hours", pending.join(F.broadcast(numbers), "merge"))
 
-    def plan_repair(self, summaries: DataFrame) -> None:
-        """Plan what makes the table equal the summaries of all lines.
+    def plan_repair(self, summaries: DataFrame, only_months: Sequence[date] | None = None) -> None:
+        """Plan what makes the table, or some of its months, equal the summaries of all lines.
 
         A month that only lacks later batches gets those merged in. Any other that differs is summed
         anew; a void row makes sure of that even if it has no lines left.
         """
-        stored = self._table.read()
+        in_scope = F.lit(True) if only_months is None else F.col("month_start").isin(only_months)
+        stored, summaries = self._table.read().where(in_scope), summaries.where(in_scope)
         # These broadcasts have one row per month.
         months = stored.groupBy("month_start")
         merged = F.broadcast(months.agg(F.max("last_batch").alias("through")))

@@ -140,6 +140,25 @@ def test_the_monthly_summary_follows_replaced_and_withdrawn_files(inbox, summari
     assert set(march.iterdir()) == untouched
 
 
+def test_a_month_is_restated_without_reading_its_other_files(inbox, summarize):
+    inbox.put("a", (1, "A", MARCH, 8), (2, "B", APRIL, 4))
+    inbox.put("b", (3, "A", MARCH, 1))
+    inbox.put("c", (4, None, MAY, 1))
+    path = inbox.folder / "timesheet.parquet/b.parquet"
+    first_version = path.stat()
+    summarize()
+    inbox.make_unreadable("a")
+    for name in "cb":
+        inbox.withdraw(name)
+        summarize()
+    inbox.put("b", (3, "A", MARCH, 1))
+    os.utime(path, ns=(first_version.st_atime_ns, first_version.st_mtime_ns))
+    inbox.put("d", (5, "A", MARCH, 2))
+    summarize()
+    inbox.put("d", (5, "A", MARCH, 3), (6, "B", APRIL, 1))
+    summarize()
+
+
 @pytest.mark.parametrize("step", [("done-1", 1), ("done-1", 2), ("merged-1", 1)])
 def test_a_stopped_summary_counts_each_file_once(inbox, summarize, monkeypatch, step):
     inbox.put("a", (1, "A", MARCH, 8))
