@@ -30,9 +30,9 @@ def id_block(unique_id: ColumnLike) -> Column:
     return F.shiftright(unique_id, 14)
 
 
-def ticket_block(ticket: ColumnLike) -> Column:
-    """4,096 equal blocks, for an order by a 64-bit hash."""
-    return F.shiftright(ticket, 52)
+def ticket_block(ticket: ColumnLike, bits: int = 12) -> Column:
+    """Equal blocks, 4,096 of them with the usual ``bits``, for an order by a 64-bit hash."""
+    return F.shiftright(ticket, 64 - bits)
 
 
 def number_rows(

@@ -98,7 +98,8 @@ def _lines(given: DataFrame, needs: DataFrame, days: list[date]) -> DataFrame:
         "amount",
         order=["period", ticket, "consultant_id"],
         by=["project_id"],
-        block=F.struct("period", ticket_block(ticket)),
+        # A project's subtotals meet in one task, so its days have about 3,000 blocks together.
+        block=F.struct("period", ticket_block(ticket, bits=7)),
     ).select(
         "project_id",
         "consultant_id",
