@@ -131,7 +131,7 @@ def test_no_pages_give_no_records(spark, tmp_path):
 
 
 def test_every_url_gives_one_row_also_on_a_second_run(spark, tmp_path):
-    signs = [*map(chr, range(256)), " ", "　", "😀"]
+    signs = [*map(chr, range(256)), "\u2028", "\u3000", "😀"]
     urls = [*signs, *(f"http://a{sign}b/{sign}" for sign in signs), "!meta", "!meta 0 {}", "!META"]
     rows = [(n, url, "x" * n) for n, url in enumerate(urls)]
     pages(spark, rows).write.parquet(f"{tmp_path}/pages.parquet")
