@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 # The bits of a key that choose its four bits in a word. The word is chosen by the bits above them.
 _BIT_FIELDS = (0, 6, 12, 18)
 _WORD_FIELD = 24
+# The bits that any two neighbouring fields choose.
+_BIT_PAIRS = np.array([1 << (both & 63) | 1 << (both >> 6) for both in range(4096)], np.uint64)
 
 
 class HashFilter(NamedTuple):
@@ -32,8 +34,6 @@ class HashFilter(NamedTuple):
         return cls(words.view(np.uint64))
 
     def holds(self, keys: np.ndarray) -> np.ndarray:
-        words = self.words[(keys >> _WORD_FIELD & len(self.words) - 1).view(np.int64)]
-        found = np.ones(len(keys), np.uint64)
-        for at in _BIT_FIELDS:
-            found &= words >> (keys >> at & 63)
-        return found.astype(bool)
+        signed = keys.view(np.int64)
+        bits = _BIT_PAIRS[signed & 4095] | _BIT_PAIRS[signed >> 12 & 4095]
+        return self.words[signed >> _WORD_FIELD & len(self.words) - 1] & bits == bits

@@ -1,0 +1,120 @@
+"""Finding the frequent ones among very many hashed keys, without shuffling a row for each.
+
+Nearly all keys are rare, so a plain aggregate spends its time on rows that it then throws away.
+Here a task sums its counts, deals them into shards by key, and sends each shard as one row of
+lists. The task that receives a shard adds its rows up and returns only the frequent keys. All sums
+are exact, and a hot key is a single entry in each row of its shard.
+"""
+
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import groupby
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from hourbook.llm.arrays import bin_of, list_column, run_slices, run_starts, scramble
+
+Batches = Iterable[pa.RecordBatch]
+
+BUFFER_BYTES = 16 << 20
+
+_FIELDS = {"key": pa.int64(), "count": pa.int64(), "lang": pa.string(), "phrase": pa.string()}
+_COUNTS = "key bigint, count bigint, lang string, phrase string"
+_SHARDS = """
+    key array<bigint>, count array<bigint>, lang array<string>, phrase array<string>, shard bigint
+"""
+
+
+def frequent_keys(
+    rows: DataFrame,
+    count: Callable[[Batches], Batches],
+    min_count: int,
+    shards: int,
+    buffer_bytes: int = BUFFER_BYTES,
+) -> DataFrame:
+    """The ``key``, ``count``, ``lang`` and ``phrase`` of all that adds up to ``min_count`` or more.
+
+    ``count`` turns a task's rows into batches of ``key`` and ``count``. Batches that also have
+    ``lang`` and ``phrase`` are told apart by those; for the others, both come back as null. A task
+    holds about ``buffer_bytes`` of each kind before the shuffle, and one shard's keys after it.
+    Neither that nor the number of ``shards`` changes the result.
+    """
+
+    def send(batches: Batches) -> Iterator[pa.RecordBatch]:
+        return (_packed(sums, shards) for sums in _combined(count(batches), buffer_bytes))
+
+    received = rows.mapInArrow(send, _SHARDS).repartition("shard").sortWithinPartitions("shard")
+    add_up = partial(_frequent, min_count=min_count, buffer_bytes=buffer_bytes)
+    return received.mapInArrow(add_up, _COUNTS)
+
+
+class _Sums:
+    """Counts of one kind, which are added up whenever so many new bytes of them have gathered."""
+
+    def __init__(self, buffer_bytes: int):
+        self._buffer_bytes, self._batches = buffer_bytes, []
+        self.summed_bytes = self._new_bytes = 0
+
+    def add(self, counts: pa.RecordBatch) -> None:
+        self._batches.append(counts)
+        self._new_bytes += counts.nbytes
+        if self._new_bytes >= max(self._buffer_bytes, self.summed_bytes):
+            self._batches = [self.total()]
+            self.summed_bytes, self._new_bytes = self._batches[0].nbytes, 0
+
+    def total(self) -> pa.RecordBatch:
+        counts = pa.Table.from_batches(self._batches)
+        return _by_spelling(counts) if "phrase" in counts.column_names else _by_key(counts)
+
+
+def _by_spelling(counts: pa.Table) -> pa.RecordBatch:
+    groups = counts.group_by(["key", "lang", "phrase"], use_threads=False)
+    sums = groups.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
+    return pa.concat_batches(sums.select(counts.column_names).to_batches())
+
+
+def _by_key(counts: pa.Table) -> pa.RecordBatch:
+    """Keys mostly come in sorted runs, and merging those is quicker than hashing them."""
+    keys = counts["key"].to_numpy()
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    firsts = np.flatnonzero(run_starts(keys))
+    sums = np.add.reduceat(counts["count"].to_numpy()[order], firsts)
+    return pa.record_batch({"key": keys[firsts], "count": sums})
+
+
+def _combined(counts: Batches, buffer_bytes: int) -> Iterator[pa.RecordBatch]:
+    """A task's sums. They are held back for as long as adding up keeps them small."""
+    kinds = defaultdict(partial(_Sums, buffer_bytes))
+    for batch in filter(len, counts):
+        is_spelled = "phrase" in batch.column_names
+        kinds[is_spelled].add(batch)
+        if kinds[is_spelled].summed_bytes > 0.75 * buffer_bytes:
+            yield kinds.pop(is_spelled).total()
+    yield from (sums.total() for sums in kinds.values())
+
+
+def _packed(sums: pa.RecordBatch, shards: int) -> pa.RecordBatch:
+    """One row per shard. Spelled counts get the odd shards, so that none holds both kinds."""
+    shard = 2 * bin_of(scramble(sums["key"].to_numpy()), shards) + ("phrase" in sums.column_names)
+    in_order = sums.take(np.argsort(shard.astype(np.min_scalar_type(2 * shards)), kind="stable"))
+    numbers, lengths = np.unique_counts(shard)
+    columns = {name: pa.nulls(len(numbers), pa.list_(kind)) for name, kind in _FIELDS.items()}
+    columns |= {name: list_column(in_order[name], lengths) for name in sums.column_names}
+    return pa.record_batch({**columns, "shard": numbers})
+
+
+def _frequent(batches: Batches, min_count: int, buffer_bytes: int) -> Iterator[pa.RecordBatch]:
+    parts = (batch[rows] for batch in batches for rows in run_slices(batch["shard"].to_numpy()))
+    for shard, group in groupby(parts, key=lambda part: part["shard"][0].as_py()):
+        names, sums = list(_FIELDS) if shard % 2 else ["key", "count"], _Sums(buffer_bytes)
+        for part in group:
+            sums.add(pa.record_batch({name: part[name].flatten() for name in names}))
+        totals = sums.total()
+        if found := totals.filter(pc.greater_equal(totals["count"], min_count)):
+            columns = {name: pa.nulls(len(found), kind) for name, kind in _FIELDS.items()}
+            yield pa.record_batch(columns | {name: found[name] for name in names})

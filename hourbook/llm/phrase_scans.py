@@ -1,7 +1,7 @@
 """What each pass of the phrase miner counts inside a task.
 
 A phrase is known by a ``key``: its number of words, above a hash of its language and words. Every
-scan takes some megabytes of texts and yields batches of ``COUNTS``, which Spark then sums. Phrases
+scan takes some megabytes of texts and yields batches of counts for ``frequent_keys``. Phrases
 that may end up in the result are also spelled out, and told apart by their words. So two phrases
 with one key can cause a needless recount, but never a wrong count.
 """
@@ -17,7 +17,6 @@ from hourbook.llm.arrays import byte_strings, dense_ids, hash_strings, scramble
 from hourbook.llm.hash_filter import HashFilter
 from hourbook.llm.words import split_words
 
-COUNTS = "key bigint, lang string, phrase string, count bigint"
 SIZE_FIELD = 60
 
 # The characters that end a piece of text. No phrase reaches across one.
@@ -60,17 +59,26 @@ class Tokens:
 
     def spelled_counts(self, starts: np.ndarray, keys: np.ndarray, size: int) -> pa.RecordBatch:
         """The counts of the given phrases, each with its language and its words."""
-        ids = self.lang_ids[starts].astype(np.int64)
-        for step in range(size):
-            ids = dense_ids(ids * len(self._hashes) + self.word_ids[starts + step])
+        ids = self._phrase_ids(starts, size)
         counts = np.bincount(ids)
         examples = np.empty(len(counts), np.int64)
         examples[ids] = np.arange(len(ids))
+        examples, counts = examples[counts > 0], counts[counts > 0]
         at = starts[examples]
         words = [self.words.take(at + step).cast(pa.string()) for step in range(size)]
         phrases = pc.binary_join_element_wise(*words, " ")
         return _counts(keys[examples], counts, self.langs.take(at).cast(pa.string()), phrases)
 
+    def _phrase_ids(self, starts: np.ndarray, size: int) -> np.ndarray:
+        """Small numbers that are equal exactly for equal phrases: their words, read as digits."""
+        base = len(self._hashes)
+        ids, limit = self.lang_ids[starts].astype(np.int64), len(self.langs.dictionary)
+        for step in range(size):
+            if limit * base >= 2**63:
+                ids, limit = dense_ids(ids), len(ids)
+            ids, limit = ids * base + self.word_ids[starts + step], limit * base
+        return ids if limit <= 2 * len(ids) else dense_ids(ids)
+
     def _chained(self, keys: np.ndarray, positions: np.ndarray, size: int) -> np.ndarray:
         hashes = scramble(keys * _PLACE_VALUE + self._hashes[self.word_ids[positions]])
         return hashes >> 64 - SIZE_FIELD | size << SIZE_FIELD
@@ -107,15 +115,24 @@ def scan_with_border(
         starts, keys = starts[grows], tokens.grown_keys(starts[grows], keys[grows], size)
 
 
-def scan_around(tokens: Tokens, sizes: range, failed: HashFilter) -> Iterator[pa.RecordBatch]:
-    """All phrases of the given sizes that are, or contain, a failed one, spelled out."""
+def scan_around(
+    tokens: Tokens, sizes: range, failed: HashFilter, known: HashFilter
+) -> Iterator[pa.RecordBatch]:
+    """The phrases of the given sizes that are, or contain, a failed one, spelled out.
+
+    ``known`` holds all that was found frequent so far, failures included. A phrase outside it that
+    contains no failure is rare, so nothing that contains such a phrase is counted.
+    """
     starts, keys = tokens.single_words()
     holds_failure = np.zeros(len(starts), bool)
     for size in range(1, sizes.stop):
-        holds_failure |= failed.holds(keys)
+        possible = np.flatnonzero(holds_failure | known.holds(keys))
+        starts, keys = starts[possible], keys[possible]
+        holds_failure = holds_failure[possible] | failed.holds(keys)
         if size in sizes:
             yield tokens.spelled_counts(starts[holds_failure], keys[holds_failure], size)
-        grows = tokens.can_grow(starts, size) & (size + 1 < sizes.stop)
+        next_is_possible = np.diff(starts, append=-1) == 1
+        grows = tokens.can_grow(starts, size) & next_is_possible & (size + 1 < sizes.stop)
         holds_failure = (holds_failure | np.roll(holds_failure, -1))[grows]
         starts, keys = starts[grows], tokens.grown_keys(starts[grows], keys[grows], size)
 
@@ -126,7 +143,5 @@ def _counts(
     langs: pa.Array | None = None,
     phrases: pa.Array | None = None,
 ) -> pa.RecordBatch:
-    if phrases is None:
-        langs = phrases = pa.nulls(len(keys), pa.string())
-    columns = {"key": keys.view(np.int64), "lang": langs, "phrase": phrases, "count": counts}
-    return pa.record_batch(columns)
+    spelling = {} if phrases is None else {"lang": langs, "phrase": phrases}
+    return pa.record_batch({"key": keys.view(np.int64), "count": counts, **spelling})
