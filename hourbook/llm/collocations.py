@@ -16,14 +16,20 @@ from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.functions.draws import Draws
 from hourbook.llm.arrays import in_slices
 from hourbook.llm.hash_filter import HashFilter
-from hourbook.llm.packed_counts import frequent_keys
-from hourbook.llm.phrase_scans import SIZE_FIELD, Tokens, scan_around, scan_sample, scan_with_border
+from hourbook.llm.phrase_scans import (
+    COUNTS,
+    SIZE_FIELD,
+    Tokens,
+    scan_around,
+    scan_sample,
+    scan_with_border,
+)
 from hourbook.llm.words import readable
 from hourbook.operators.joins import lookup
 from hourbook.operators.ordered import number_rows
@@ -34,9 +40,6 @@ logger = logging.getLogger(__name__)
 UNKNOWN_LANGUAGE = "und"
 
 _SLICE_BYTES = 4 << 20
-# Counts are summed in one shard for so many bytes of text, which bounds the keys of a shard.
-_BYTES_PER_SHARD = 2 << 20
-_LEAST_SHARDS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -78,24 +81,20 @@ def frequent_phrases(
         raise ValueError("The count must be positive, and phrases from 1 to 15 words long.")
     lang = readable(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE))).alias("lang")
     is_sampled = Draws(sampling.seed, "doc_id").chance("sample", sampling.share)
-    n_bytes = F.octet_length("text")
-    all_bytes, sample_bytes = docs.agg(F.sum(n_bytes), F.sum(F.when(is_sampled, n_bytes))).first()
 
-    def frequent_in(rows: DataFrame, size: int | None, at_least: int, scan: Callable) -> DataFrame:
+    def frequent(rows: DataFrame, scan: Callable, at_least: int = min_count) -> DataFrame:
         texts = rows.select(lang, readable("text").alias("text"))
-        count = partial(_scan_batches, scan=scan)
-        totals = frequent_keys(texts, count, at_least, _shards(rows.sparkSession, size or 0))
+        counts = texts.mapInArrow(partial(_scan_batches, scan=scan), COUNTS)
+        totals = counts.groupBy("key", "lang", "phrase").agg(F.sum("count").alias("count"))
         n_words = F.shiftrightunsigned("key", SIZE_FIELD).cast("int")
-        return materialize(totals.withColumn("n_words", n_words))
+        return materialize(totals.where(F.col("count") >= at_least).withColumn("n_words", n_words))
 
     def as_filter(phrases: DataFrame) -> HashFilter:
         return HashFilter.of(phrases, sampling.filter_bytes)
 
     sample, lowered = docs.where(is_sampled), sampling.threshold(min_count)
-    propose = partial(scan_sample, max_words=max_words)
-    proposed = as_filter(frequent_in(sample, sample_bytes, lowered, propose))
-    frequent = partial(frequent_in, docs, all_bytes, min_count)
-    counted = frequent(partial(scan_with_border, max_words=max_words, proposed=proposed))
+    proposed = as_filter(frequent(sample, partial(scan_sample, max_words=max_words), lowered))
+    counted = frequent(docs, partial(scan_with_border, max_words=max_words, proposed=proposed))
     found, failures = counted.where("phrase is not null"), counted.where("phrase is null")
     closed_through = 0
     while shortest := failures.agg(F.min("n_words")).first()[0]:
@@ -103,8 +102,7 @@ def frequent_phrases(
         closed_through = min(first + sampling.sizes_per_pass - 1, max_words)
         logger.info("Expanding the border to phrases of %d to %d words.", first, closed_through)
         sizes = range(first, closed_through + 1)
-        failed, known = as_filter(failures), as_filter(found.union(failures))
-        expanded = frequent(partial(scan_around, sizes=sizes, failed=failed, known=known))
+        expanded = frequent(docs, partial(scan_around, sizes=sizes, failed=as_filter(failures)))
         found = found.union(expanded)
         if closed_through == max_words:
             break
@@ -166,11 +164,6 @@ def rank_collocations(phrases: DataFrame, nested_percent: int = 100) -> DataFram
     return ranked.select("lang", "rank", "phrase", *counts, "score")
 
 
-def _shards(spark: SparkSession, text_bytes: int) -> int:
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(_LEAST_SHARDS_PER_TASK * tasks, text_bytes // _BYTES_PER_SHARD)
-
-
 def _scan_batches(batches: Iterable[pa.RecordBatch], scan: Callable) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches, _SLICE_BYTES):
         yield from scan(Tokens(batch))

@@ -6,13 +6,10 @@ import re
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from hourbook.llm.collocations import Sampling, frequent_phrases, rank_collocations
 from hourbook.llm.hash_filter import HashFilter
-from hourbook.llm.packed_counts import frequent_keys
-from hourbook.llm.phrase_scans import Tokens
 from tests.llm.corpus import ascii_lower, with_clashing
 from tests.support import frame, rows_of
 
@@ -102,44 +99,6 @@ def test_ranks_equal_those_of_trying_every_cut_and_every_longer_phrase(spark, ro
     assert rows_of(ranked) == rank_all(counts, percent)
 
 
-@pytest.mark.parametrize(("shards", "buffer_bytes"), [(1, 64), (7, 2_000), (5_000, 1 << 20)])
-def test_packed_counts_equal_plain_sums_with_any_shards_and_buffers(
-    spark, configured, shards, buffer_bytes
-):
-    configured({"spark.sql.execution.arrow.maxRecordsPerBatch": 40})
-    dice = random.Random(5)
-    keys = [0] * 300 + [dice.randrange(-(2**63), 2**63) for _ in range(600)]
-    # Every key comes bare and in three spellings, as if all their hashes collided.
-    spellings = [(None, None), ("en", "a b"), ("en", ""), ("de", "a b")]
-    entries = [(dice.choice(keys), dice.randint(1, 4), *dice.choice(spellings)) for _ in keys * 5]
-    entries += [(1, 2**40, None, None)] * 2
-    sums = Counter()
-    for key, count, *spelling in entries:
-        sums[key, *spelling] += count
-
-    def split(batches):
-        for batch in batches:
-            yield batch.filter(batch["phrase"].is_valid())
-            yield batch.filter(batch["phrase"].is_null()).select(["key", "count"])
-
-    rows = frame(spark, "key bigint, count bigint, lang string, phrase string", entries)
-    found = frequent_keys(rows.repartition(3), split, MIN_COUNT, shards, buffer_bytes).collect()
-    expected = [(key, n, *spelling) for (key, *spelling), n in sums.items() if n >= MIN_COUNT]
-    assert Counter(map(tuple, found)) == Counter(expected)
-
-
-@pytest.mark.parametrize("size", [1, 2, 15])
-def test_phrases_with_one_key_are_told_apart_by_their_words(size):
-    dice = random.Random(8)
-    words = [f"w{dice.randrange(256)}" for _ in range(3_000)]
-    words += [word for first in "aab" for word in (first, *words[:14])]
-    tokens = Tokens(pa.record_batch({"lang": ["en"], "text": [" ".join(words)]}))
-    starts = np.arange(len(words) - size + 1)
-    found = tokens.spelled_counts(starts, np.zeros(len(starts), np.uint64), size).to_pydict()
-    expected = Counter(" ".join(words[at : at + size]) for at in starts)
-    assert sorted(zip(found["phrase"], found["count"])) == sorted(expected.items())
-
-
 def test_the_filter_holds_all_its_keys_and_few_others(spark):
     keys = np.random.default_rng(1).integers(-(2**63), 2**63, 60_000)
     table = frame(spark, "key bigint", [(key,) for key in keys[:10_000].tolist()])
