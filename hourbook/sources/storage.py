@@ -8,6 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder name under ``spark.checkpoint.dir``, which every executor can reach."""
@@ -31,6 +33,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows)[0]
 
 
+def materialize_freeing_shuffles(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, and have Spark drop the shuffle files behind the result at once.
+
+    Otherwise they stay until the driver next collects garbage, so a series of heavy passes needs
+    room on the executors for all of them instead of for the largest.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
+
+
 def materialize_in_turn(
     rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]
 ) -> DataFrame:

@@ -1,6 +1,8 @@
 """Intermediate results in the shared folder."""
 
-from hourbook.sources.storage import materialize, materialize_in_turn
+import time
+
+from hourbook.sources.storage import materialize, materialize_freeing_shuffles, materialize_in_turn
 from tests.support import rows_of
 
 
@@ -17,3 +19,18 @@ def test_a_chain_keeps_its_input_and_only_its_latest_result(spark, tmp_path, mon
     assert rows_of(materialize_in_turn(start, [doubled] * 4)) == [(0,), (16,), (32,)]
     assert seen == [["0"], ["0", "1"], ["0", "2"], ["0", "3"]]
     assert rows_of(materialize_in_turn(start, [])) == [(0,), (1,), (2,)]
+
+
+def test_a_stored_result_outlives_its_freed_shuffle_files(spark):
+    def shuffle_files() -> set[str]:
+        disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {path for path in disks.getAllFiles().mkString("|").split("|") if "shuffle_" in path}
+
+    earlier, deadline = shuffle_files(), time.monotonic() + 30
+    counts = spark.range(1000, numPartitions=4).selectExpr("id % 2 as id").groupBy("id").count()
+    stored = materialize_freeing_shuffles(counts)
+    while shuffle_files() - earlier:
+        assert time.monotonic() < deadline
+        time.sleep(0.05)
+    assert rows_of(stored) == rows_of(counts) == [(0, 500), (1, 500)]
+    assert shuffle_files() - earlier
