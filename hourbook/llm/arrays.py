@@ -12,21 +12,19 @@ _SLICE_BYTES = 2 << 20
 _SLICE_ROWS = 2048
 
 
-def text_slices(texts: pa.Array, slice_bytes: int = _SLICE_BYTES) -> Iterator[slice]:
-    """Cut a batch into ranges of about so many bytes, which bounds the arrays made from each.
+def text_slices(texts: pa.Array) -> Iterator[slice]:
+    """Cut a batch into ranges of about two megabytes, which bounds the arrays made from each.
 
     A longer text is never cut.
     """
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     costs = np.maximum(sizes, _SLICE_BYTES // _SLICE_ROWS)
-    return run_slices(offsets_of(costs)[:-1] // slice_bytes)
+    return run_slices(offsets_of(costs)[:-1] // _SLICE_BYTES)
 
 
-def in_slices(
-    batches: Iterable[pa.RecordBatch], slice_bytes: int = _SLICE_BYTES
-) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about so many bytes of ``text``."""
-    return (batch[rows] for batch in batches for rows in text_slices(batch["text"], slice_bytes))
+def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about two megabytes of ``text``."""
+    return (batch[rows] for batch in batches for rows in text_slices(batch["text"]))
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

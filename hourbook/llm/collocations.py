@@ -33,14 +33,12 @@ from hourbook.llm.phrase_scans import (
 from hourbook.llm.words import readable
 from hourbook.operators.joins import lookup
 from hourbook.operators.ordered import number_rows
-from hourbook.sources.storage import materialize
+from hourbook.sources.storage import materialize, materialize_freeing_shuffles
 
 logger = logging.getLogger(__name__)
 
 UNKNOWN_LANGUAGE = "und"
 
-_SLICE_BYTES = 4 << 20
-
 
 @dataclass(frozen=True)
 class Sampling:
@@ -87,7 +85,8 @@ def frequent_phrases(
         counts = texts.mapInArrow(partial(_scan_batches, scan=scan), COUNTS)
         totals = counts.groupBy("key", "lang", "phrase").agg(F.sum("count").alias("count"))
         n_words = F.shiftrightunsigned("key", SIZE_FIELD).cast("int")
-        return materialize(totals.where(F.col("count") >= at_least).withColumn("n_words", n_words))
+        enough = totals.where(F.col("count") >= at_least)
+        return materialize_freeing_shuffles(enough.withColumn("n_words", n_words))
 
     def as_filter(phrases: DataFrame) -> HashFilter:
         return HashFilter.of(phrases, sampling.filter_bytes)
@@ -102,7 +101,8 @@ def frequent_phrases(
         closed_through = min(first + sampling.sizes_per_pass - 1, max_words)
         logger.info("Expanding the border to phrases of %d to %d words.", first, closed_through)
         sizes = range(first, closed_through + 1)
-        expanded = frequent(docs, partial(scan_around, sizes=sizes, failed=as_filter(failures)))
+        failed, known = as_filter(failures), as_filter(found.union(failures))
+        expanded = frequent(docs, partial(scan_around, sizes=sizes, failed=failed, known=known))
         found = found.union(expanded)
         if closed_through == max_words:
             break
@@ -165,5 +165,5 @@ def rank_collocations(phrases: DataFrame, nested_percent: int = 100) -> DataFram
 
 
 def _scan_batches(batches: Iterable[pa.RecordBatch], scan: Callable) -> Iterator[pa.RecordBatch]:
-    for batch in in_slices(batches, _SLICE_BYTES):
+    for batch in in_slices(batches):
         yield from scan(Tokens(batch))

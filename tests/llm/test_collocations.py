@@ -6,10 +6,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from hourbook.llm.collocations import Sampling, frequent_phrases, rank_collocations
 from hourbook.llm.hash_filter import HashFilter
+from hourbook.llm.phrase_scans import Tokens, scan_around, scan_sample
 from tests.llm.corpus import ascii_lower, with_clashing
 from tests.support import frame, rows_of
 
@@ -99,6 +101,34 @@ def test_ranks_equal_those_of_trying_every_cut_and_every_longer_phrase(spark, ro
     assert rows_of(ranked) == rank_all(counts, percent)
 
 
+def tokens_of(text: str) -> Tokens:
+    return Tokens(pa.record_batch({"lang": ["en"], "text": [text]}))
+
+
+def test_an_expansion_skips_phrases_with_a_part_that_is_known_to_be_rare(spark):
+    def filter_of(*phrases: str) -> HashFilter:
+        scans = (list(scan_sample(tokens_of(text), len(text.split()))) for text in phrases)
+        keys = [(scan[-1]["key"][0].as_py(),) for scan in scans]
+        return HashFilter.of(frame(spark, "key bigint", keys), max_bytes=1 << 20)
+
+    failed, known = filter_of("b c"), filter_of("a", "b", "c", "d", "a b", "b c")
+    counts = scan_around(tokens_of("a b c d. rare b c. a b"), range(2, 5), failed, known)
+    found = {row["phrase"]: row["count"] for batch in counts for row in batch.to_pylist()}
+    assert found == {"b c": 2, "a b c": 1}
+
+
+@pytest.mark.parametrize("size", [1, 2, 15])
+def test_phrases_with_one_key_are_told_apart_by_their_words(size):
+    dice = random.Random(8)
+    words = [f"w{dice.randrange(256)}" for _ in range(3_000)]
+    words += [word for first in "aab" for word in (first, *words[:14])]
+    starts = np.arange(len(words) - size + 1)
+    same_key = np.zeros(len(starts), np.uint64)
+    found = tokens_of(" ".join(words)).spelled_counts(starts, same_key, size).to_pydict()
+    expected = Counter(" ".join(words[at : at + size]) for at in starts)
+    assert sorted(zip(found["phrase"], found["count"])) == sorted(expected.items())
+
+
 def test_the_filter_holds_all_its_keys_and_few_others(spark):
     keys = np.random.default_rng(1).integers(-(2**63), 2**63, 60_000)
     table = frame(spark, "key bigint", [(key,) for key in keys[:10_000].tolist()])
