@@ -13,6 +13,7 @@ from hourbook.streaming.hours import read_burn_up, read_daily_hours, read_monthl
 from hourbook.streaming.idle import read_idle_projects
 from hourbook.streaming.ingest import read_ingest_receipts
 from hourbook.streaming.satisfaction import read_survey_scores
+from hourbook.streaming.settled import read_settled_hours
 from hourbook.streaming.staff import read_current_staff
 
 __all__ = [
@@ -22,5 +23,6 @@ __all__ = [
     "read_idle_projects",
     "read_ingest_receipts",
     "read_monthly_non_billable",
+    "read_settled_hours",
     "read_survey_scores",
 ]

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourbook.functions.columns import any_null, first_that_applies, present
@@ -11,7 +11,7 @@ from hourbook.operators.joins import stack
 from hourbook.sources.firm import Firm
 from hourbook.sources.schemas import SCHEMAS
 from hourbook.sources.storage import Folder
-from hourbook.sources.tables import LayeredTable
+from hourbook.sources.tables import BatchLog
 from hourbook.streaming.hours import as_daily_totals, daily_totals, is_too_late
 from hourbook.streaming.runner import CATCH_UP, Pace, finish, read_stream, start
 
@@ -29,6 +29,7 @@ def stream_settled_hours(
     grace_days: int = 30,
     pace: Pace = CATCH_UP,
     today: date | None = None,
+    witnesses: int = 2,
 ) -> DataFrame:
     """Append each person's day to ``settled_hours`` once, when it can no longer change.
 
@@ -36,16 +37,18 @@ def stream_settled_hours(
     judged only when the stream has caught up, so a backlog settles the same days however it is cut
     into batches. Lines that are incomplete, recorded too late, or delivered after their day was
     settled go to ``set_aside_lines`` with a reason. So do lines stamped over a day after ``today``,
-    which is the real date unless given: one wrong stamp would otherwise settle all days for good.
+    which is the real date unless given.
+
+    A wrong stamp before that date could still settle all days for good. So a stamp is believed only
+    once the days last recorded in the ``grace_days`` up to it hold at least ``witnesses`` lines.
+    Until then its line counts, but settles nothing.
 
     Returns the hours per person, day and ``day_status``: settled, open or set_aside. Its line
     counts add up to the input.
     """
     firm = Firm(spark, source, output)
-    days = daily_totals(firm, "counted_hours")
-    feed = _SettledFeed(firm, days, grace_days)
-    line = f"{SCHEMAS['timesheet'].toDDL()}, reject_reason string"
-    set_aside = firm.batch_log("set_aside_lines", line)
+    feed, set_aside = _SettledFeed(firm), _set_aside_lines(firm)
+    feed.publish()
 
     def count(lines: DataFrame, batch: int) -> None:
         reasons = {
@@ -56,28 +59,36 @@ def stream_settled_hours(
         }
         judged = lines.withColumn("reject_reason", first_that_applies(reasons))
         # By the time of a replay, the horizon may have moved on.
-        if not days.has_applied(batch):
+        if not feed.days.has_applied(batch):
             set_aside.write(judged.where(present("reject_reason")), batch)
-            days.add(as_daily_totals(judged.where("reject_reason is null")), batch)
+            feed.days.add(as_daily_totals(judged.where("reject_reason is null")), batch)
 
     def count_and_settle(lines: DataFrame, batch: int) -> None:
         count(lines, batch)
-        feed.advance()
+        feed.advance(grace_days, witnesses)
 
     def follow(process, pace: Pace) -> None:
         stream = read_stream(spark, source, "timesheet", pace)
         finish(start(stream, process, firm.path("checkpoints/settled_hours"), pace))
 
     follow(count, Pace(pace.files_per_batch))
-    feed.advance()
+    feed.advance(grace_days, witnesses)
     if pace.every:
         follow(count_and_settle, Pace(files_per_batch=None, every=pace.every))
+    return read_settled_hours(spark, firm.output)
 
+
+def read_settled_hours(spark: SparkSession, output: str) -> DataFrame:
+    """The days that ``stream_settled_hours`` has published, keeps open or has set aside so far."""
+    firm = Firm.of_output(spark, output)
+    feed = _SettledFeed(firm)
+    set_aside = _set_aside_lines(firm).read().where(F.col("batch_id") < feed.days.batches)
+    settled, still_open = feed.published_and_open()
     left_out = [sum_hours("hours_worked").alias("total_hours"), F.count("*").alias("line_count")]
     parts = {
-        "settled": feed.log.read(),
-        "open": feed.days_after(feed.horizon),
-        "set_aside": set_aside.read().groupBy(*_DAY).agg(*left_out),
+        "settled": settled,
+        "open": still_open,
+        "set_aside": set_aside.groupBy(*_DAY).agg(*left_out),
     }
     return stack(
         rows.select(*_DAY, F.lit(status).alias("day_status"), "total_hours", "line_count")
@@ -85,43 +96,66 @@ def stream_settled_hours(
     )
 
 
+def _set_aside_lines(firm: Firm) -> BatchLog:
+    line = f"{SCHEMAS['timesheet'].toDDL()}, reject_reason string"
+    return firm.batch_log("set_aside_lines", line)
+
+
 class _SettledFeed:
-    """The published days, and the ``horizon`` through which they are settled.
+    """The counted ``days``, and the ``horizon`` through which they are settled.
 
     A horizon is recorded before its days are published. They cannot change from then on, so
     publishing them again after a crash writes the same rows.
     """
 
-    def __init__(self, firm: Firm, days: LayeredTable, grace_days: int):
-        self.log = firm.batch_log("settled_hours", _SETTLED)
-        self._days = days
-        self._grace_days = grace_days
+    def __init__(self, firm: Firm):
+        self._log = firm.batch_log("settled_hours", _SETTLED)
         self._marks = Folder(firm.spark, firm.path("settled_hours.log"))
         recorded = (name.removeprefix("through_") for name in self._marks.names())
         self._horizons = sorted([_BEFORE_ALL_DAYS, *(int(n) for n in recorded if "_" not in n)])
-        self._publish()
+        self.days = daily_totals(firm, "counted_hours")
 
     @property
     def horizon(self) -> int:
         return self._horizons[-1]
 
-    def days_after(self, horizon: int) -> DataFrame:
-        if horizon == _BEFORE_ALL_DAYS:
-            return self._days.read()
-        is_later = F.col("work_date") > F.date_from_unix_date(F.lit(horizon))
-        return self._days.read(lambda rows: rows.where(is_later))
-
-    def advance(self) -> None:
-        recorded = F.unix_date(F.to_date(F.max("last_recorded_at")))
-        due = self.days_after(self.horizon).agg(recorded - self._grace_days - 1).first()[0]
+    def advance(self, grace_days: int, witnesses: int) -> None:
+        """Move the horizon up to the latest believed stamp. The window sees one row per date."""
+        recorded = F.unix_date(F.to_date("last_recorded_at")).alias("recorded")
+        nearby = Window.orderBy("recorded").rangeBetween(-grace_days, 0)
+        believed = (
+            self._days_after(self.horizon)
+            .groupBy(recorded)
+            .agg(F.sum("line_count").alias("lines"))
+            .withColumn("lines", F.sum("lines").over(nearby))
+            .where(F.col("lines") >= witnesses)
+        )
+        due = believed.agg(F.max("recorded") - grace_days - 1).first()[0]
         if due is not None and due > self.horizon:
             self._marks.mark(f"through_{due}")
             self._horizons.append(due)
-            self._publish()
-
-    def _publish(self) -> None:
-        issue = len(self._horizons) - 2
-        if issue >= 0 and not self._marks.has(f"published_{issue}"):
-            newly = self.days_after(self._horizons[-2])
-            self.log.write(newly.where(F.unix_date("work_date") <= self.horizon), issue)
+            self.publish()
+
+    def publish(self) -> None:
+        """Append the days that the latest horizon has settled, unless that is done."""
+        issue = self._issues_done()
+        if issue < len(self._horizons) - 1:
+            newly = self._days_after(self._horizons[issue])
+            self._log.write(newly.where(F.unix_date("work_date") <= self.horizon), issue)
             self._marks.mark(f"published_{issue}")
+
+    def published_and_open(self) -> tuple[DataFrame, DataFrame]:
+        """The days of an issue that is still being written count as open."""
+        issues = self._issues_done()
+        published = self._log.read().where(F.col("batch_id") < issues)
+        return published, self._days_after(self._horizons[issues])
+
+    def _issues_done(self) -> int:
+        begun = len(self._horizons) - 1
+        return begun if not begun or self._marks.has(f"published_{begun - 1}") else begun - 1
+
+    def _days_after(self, horizon: int) -> DataFrame:
+        if horizon == _BEFORE_ALL_DAYS:
+            return self.days.read()
+        is_later = F.col("work_date") > F.date_from_unix_date(F.lit(horizon))
+        return self.days.read(lambda rows: rows.where(is_later))

@@ -153,6 +153,8 @@ def test_a_day_is_settled_once_and_later_lines_for_it_are_set_aside(spark, tmp_p
     assert arrive((1, first, first), (2, first, "2024-01-31")) == [(day(first), "open", 2)]
     with crash_before_marking(monkeypatch, "published_1"):
         arrive((3, later, later))
+    meanwhile = rows_of(streaming.read_settled_hours(spark, tmp_path), "work_date", "day_status")
+    assert meanwhile == [(day(first), "open"), (day(later), "open")]
     assert arrive((4, first, first), (5, later, "2024-06-01"), (6, None, later)) == [
         (None, "set_aside", 1),
         (day(first), "set_aside", 1),
@@ -220,6 +222,19 @@ def test_a_stamp_far_in_the_future_settles_nothing(spark, tmp_path):
     assert stored(spark, tmp_path, "set_aside_lines").first().reject_reason == "future_stamp"
 
 
+def test_a_lone_stamp_settles_nothing_until_another_line_bears_it_out(spark, tmp_path):
+    def arrive(*days):
+        deliver(tmp_path / "in", "timesheet", [(0, "A", 1, on, 4, on) for on in days])
+        result = jobs.stream_settled_hours(spark, tmp_path / "in", tmp_path)
+        return [status for _, status in rows_of(result, "work_date", "day_status")]
+
+    assert arrive("2022-03-01", "2023-03-01", "2024-03-01") == ["open"] * 3
+    assert arrive("2022-03-02") == ["open"] * 4
+    assert arrive("2023-03-31") == ["settled"] * 2 + ["open"] * 3
+    result = streaming.read_settled_hours(spark, tmp_path)
+    assert_matches_sql(result, jobs.stream_settled_hours, tmp_path / "in")
+
+
 def test_ingest_merges_its_own_small_files_and_touches_no_other(spark, tmp_path):
     def ingest(days):
         for n in days:
