@@ -49,7 +49,8 @@ def linear_recurrences(
 
     The time elapsed between two rows is the difference of their integer ``clock``, or 1 without
     one. The first row of a group has only its own value. A null value counts as 0, and a null key
-    is a group like any other. Factors and clocks must not be null.
+    is a group like any other. Factors and clocks must not be null. A result that overflows or is
+    not a number affects only its own group, and only up to the next factor of 0.
     """
     steps, kinds = {}, {}
     for name, (value, factor, _) in recurrences.items():
@@ -67,8 +68,8 @@ def linear_recurrences(
 
     # One row per shuffle partition is broadcast.
     carried = scanned.join(F.broadcast(_carries(scanned, by, periods, kinds)), "_block")
-    results = (F.expr(f"{name} + _scale_{name} * _carried_{name} as {name}") for name in periods)
-    return carried.select(*rows.columns, *results)
+    result = "{0} + if(_scale_{0} = 0 or _carried_{0} = 0, 0, _scale_{0} * _carried_{0}) as {0}"
+    return carried.select(*rows.columns, *(F.expr(result.format(name)) for name in periods))
 
 
 def _scan_block(
@@ -105,12 +106,18 @@ def _compose(scales: np.ndarray, shifts: np.ndarray) -> tuple[np.ndarray, np.nda
     """All prefixes of a sequence of affine maps, by doubling the reach of each."""
     reach = 1
     while reach < len(scales):
-        shifts[reach:] += scales[reach:] * shifts[:-reach]
-        scales[reach:] = scales[reach:] * scales[:-reach]
+        shifts[reach:] += _times(scales[reach:], shifts[:-reach])
+        scales[reach:] = _times(scales[reach:], scales[:-reach])
         reach *= 2
     return scales, shifts
 
 
+def _times(one: np.ndarray | float, other: np.ndarray | float) -> np.ndarray:
+    """A product in which 0 also cancels what is infinite or not a number."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        return np.where((one == 0) | (other == 0), 0, one * other)
+
+
 def _equals_previous(keys: pa.Array) -> np.ndarray:
     both_null = pc.and_(keys[1:].is_null(), keys[:-1].is_null())
     return pc.coalesce(pc.equal(keys[1:], keys[:-1]), both_null).to_numpy(zero_copy_only=False)
@@ -140,8 +147,9 @@ def _carries(
             elapsed = first["_clock"] - before["_clock"] if has_clock else 1
             for name, period in periods.items():
                 factor = first[f"_scale_{name}"]
-                carried[name] = results[name] * (1 if factor == 1 else factor ** (elapsed / period))
-        results = {name: last[name] + last[f"_scale_{name}"] * carried[name] for name in periods}
+                scale = 1 if factor == 1 else factor ** (elapsed / period)
+                carried[name] = _times(scale, results[name]).item()
+        results = {n: last[n] + _times(last[f"_scale_{n}"], carried[n]).item() for n in periods}
         carries.append((block, *carried.values()))
         before = last
     fields = ["_block int", *(f"_carried_{name} {kind}" for name, kind in kinds.items())]

@@ -121,3 +121,15 @@ def test_hours_fade_by_half_in_thirty_days(spark):
         (4, 20, 7, 7),
         (5, 10, 4, 13),
     ]
+
+
+def test_a_series_that_overflows_leaves_the_others_alone(spark, many_tasks):
+    series = {0: [1.0] * 90, 1: [2.0] * 3, 2: [float("nan"), 1.0], 3: [0.0] * 90 + [5.0]}
+    steps = [(key, at, value) for key, values in series.items() for at, value in enumerate(values)]
+    rows = frame(spark, "key int, at int, value double", steps)
+    grown = linear_recurrences(rows, {"total": Recurrence("value", 1e100)}, ["at"], ["key"])
+    found = [total for *_, total in rows_of(grown, "key", "at", "total")]
+    expected = []
+    for _, at, value in steps:
+        expected.append(value + 1e100 * expected[-1] if at else value)
+    assert found == pytest.approx(expected, nan_ok=True)
