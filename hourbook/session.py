@@ -1,7 +1,8 @@
 """A Spark session with the settings that suit these jobs."""
 
 import os
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -40,3 +41,14 @@ def build_session(
         if master.startswith("local"):
             builder = builder.config(map=LOCAL_SETTINGS)
     return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+@contextmanager
+def changed_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give one of the session's settings another value, only for the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

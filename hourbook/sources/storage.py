@@ -8,6 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from hourbook.session import changed_setting
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -39,13 +41,8 @@ def materialize_freeing_shuffles(rows: DataFrame) -> DataFrame:
     Otherwise they stay until the driver next collects garbage, so a series of heavy passes needs
     room on the executors for all of them instead of for the largest.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with changed_setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
         return materialize(rows)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def materialize_in_turn(
