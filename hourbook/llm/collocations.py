@@ -33,12 +33,16 @@ from hourbook.llm.phrase_scans import (
 from hourbook.llm.words import readable
 from hourbook.operators.joins import lookup
 from hourbook.operators.ordered import number_rows
+from hourbook.session import changed_setting
 from hourbook.sources.storage import materialize, materialize_freeing_shuffles
 
 logger = logging.getLogger(__name__)
 
 UNKNOWN_LANGUAGE = "und"
 
+# A scan reads little at a time, so larger batches of text would only take up executor memory.
+_SMALL_BATCHES = ("spark.sql.execution.arrow.maxBytesPerBatch", "3m")
+
 
 @dataclass(frozen=True)
 class Sampling:
@@ -86,7 +90,8 @@ def frequent_phrases(
         totals = counts.groupBy("key", "lang", "phrase").agg(F.sum("count").alias("count"))
         n_words = F.shiftrightunsigned("key", SIZE_FIELD).cast("int")
         enough = totals.where(F.col("count") >= at_least)
-        return materialize_freeing_shuffles(enough.withColumn("n_words", n_words))
+        with changed_setting(rows.sparkSession, *_SMALL_BATCHES):
+            return materialize_freeing_shuffles(enough.withColumn("n_words", n_words))
 
     def as_filter(phrases: DataFrame) -> HashFilter:
         return HashFilter.of(phrases, sampling.filter_bytes)
