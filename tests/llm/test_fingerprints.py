@@ -1,10 +1,15 @@
 """One-permutation fingerprints and their similarity."""
 
+from itertools import count
 from statistics import mean
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from hourbook.llm.arrays import scramble
 from hourbook.llm.fingerprints import Fingerprinter, document_fingerprints, fingerprint_hex
+from hourbook.llm.words import shingle_hashes
 from tests.llm.corpus import documents, jaccard, prose, shingles_of
 from tests.support import frame, plan_of, rows_of
 
@@ -17,6 +22,43 @@ def estimates(spark, printer, pairs):
     return [value for _, value in rows_of(printed.select("at", printer.similarity("a", "b")))]
 
 
+def plain_fields(text: str, bins: int, bits: int) -> list[int]:
+    """The low bits of each bin, filling the bins one shingle and one probe at a time."""
+
+    def mixed(value: int, seed: int = 0) -> int:
+        return int(scramble(np.array([value], np.uint64), seed)[0])
+
+    def home(value: int) -> int:
+        return (value >> 32) * bins >> 32
+
+    shingles = shingle_hashes(pa.array([text]), 5)[0].tolist() or [0]
+    minima, fields = {}, []
+    for value in sorted(map(mixed, shingles)):
+        minima.setdefault(home(value), value >> 1)
+    for own in range(bins):
+        probes = (home(mixed(attempt * bins + own, 1)) for attempt in count())
+        lender = own if own in minima else next(probe for probe in probes if probe in minima)
+        fields.append(mixed(minima[lender] ^ mixed(own)) % 2**bits)
+    return fields
+
+
+@pytest.mark.parametrize("bits", [1, 4, 16])
+def test_fingerprints_and_similarities_are_those_of_a_plain_version(spark, bits):
+    printer = Fingerprinter(bins=64, bits=bits)
+    texts = [" ".join(prose("growing", n_words)) for n_words in (0, 1, 6, 9, 40, 70, 2000)]
+    expected = [plain_fields(text, 64, bits) for text in texts]
+    printed = document_fingerprints(documents(spark, list(enumerate(texts))), printer)
+    unpacked = [
+        [(word >> shift) % 2**bits for word in words for shift in range(0, 64, bits)]
+        for _, words in rows_of(printed)
+    ]
+    assert unpacked == expected
+
+    agreements = [mean(a == b for a, b in zip(*pair)) for pair in zip(expected, expected[1:])]
+    corrected = [max(0, (share - 2**-bits) / (1 - 2**-bits)) for share in agreements]
+    assert estimates(spark, printer, zip(texts, texts[1:])) == pytest.approx(corrected)
+
+
 @pytest.mark.parametrize("bits", [1, 4, 16])
 def test_estimates_are_unbiased_for_short_and_long_texts(spark, bits):
     def pair(seed, n_words):
