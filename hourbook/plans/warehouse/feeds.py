@@ -6,14 +6,14 @@ from contextlib import suppress
 from datetime import date
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hourbook.operators.frames import fixed_rows
 from hourbook.operators.joins import stack
 from hourbook.sources.firm import Firm, Source, output_folder
 from hourbook.sources.schemas import REDELIVERED
-from hourbook.sources.storage import Folder
+from hourbook.sources.storage import Folder, held
 from hourbook.sources.warehouse import Warehouse, to_warehouse_form, warehouse_name
 
 FEEDS = ("timesheet", "staff_event", "survey_answer")
@@ -80,23 +80,18 @@ def _load_feed(
 ) -> DataFrame:
     rows, target = to_warehouse_form(firm.read(feed), feed), warehouse_name(feed)
     key, log = rows.columns[0], Folder(firm.spark, firm.path(f"finished_batches/{feed}"))
-    # A feed's batches share no id, so only what was stored before this run can be met again.
-    highest_before = warehouse.keyed_table(target).read().agg(F.max(key)).first()[0]
 
     # One row per quarter.
     batches = sorted(_batch_figures(rows, key).collect())
     finished = set(log.names())
-    for start, count, lowest, highest in batches:
-        if f"{start}.{count}" in finished:
-            continue
+    pending = [batch for batch in batches if f"{batch.start}.{batch.size}" not in finished]
+    places = _places_of_known_ids(rows, pending, warehouse.keyed_table(target).read())
+    for start, count, lowest, highest in pending:
         # Ids roughly follow arrival, so their range lets the scan skip most of the other batches.
         in_range = F.col(key).between(lowest, highest)
         batch = rows.where(in_range & (_batch_start() == start))
         batch = batch.distinct() if feed in REDELIVERED else batch
-        if highest_before is None or lowest > highest_before:
-            warehouse.keyed_table(target).append(batch)
-        else:
-            warehouse.upsert(target, batch, in_range)
+        warehouse.upsert(target, batch, in_range & places.get(start, F.lit(False)))
         if after_write:
             after_write(feed, start)
         log.mark(f"{start}.{count}")
@@ -111,9 +106,55 @@ def _load_feed(
     return received.join(stored, "batch_start", "left").select(*received.columns, *figures)
 
 
+def _places_of_known_ids(
+    rows: DataFrame, pending: list[Row], stored: DataFrame
+) -> dict[date, Column]:
+    """For each pending batch that will find ids of its own stored, a condition on their quarters.
+
+    One pass over the ids answers for all batches. Their ranges alone would not do: where ids do not
+    follow arrival, each batch's range spans the table, and each would be compared with all of it.
+    """
+    key = rows.columns[0]
+    # A feed's batches share no id, so a batch above all that was stored before this run is new.
+    highest = stored.agg(F.max(key)).first()[0]
+    in_doubt = [batch for batch in pending if highest is not None and batch.lowest <= highest]
+    if not in_doubt:
+        return {}
+
+    starts, _, lows, highs = zip(*in_doubt)
+    in_range = F.col(key).between(min(lows), max(highs))
+    arriving = rows.where(_batch_start().isin([batch.start for batch in pending]))
+    sides = (
+        _id_bitmap(side.where(in_range), key).withColumn("is_stored", F.lit(side is stored))
+        for side in (stored, arriving)
+    )
+    with held(stack(sides)) as bitmap:
+        own = bitmap.where(~F.col("is_stored") & F.col("start").isin(*starts)).alias("own")
+        meets = F.expr(
+            "own.word = other.word and (own.bits & other.bits) != 0"
+            " and (other.is_stored or other.start < own.start)"
+        )
+        met = own.join(bitmap.alias("other"), meets).select("own.start", "other.start")
+        # At most one row per pair of quarters.
+        pairs = met.distinct().collect()
+
+    places = {}
+    for start, quarter in pairs:
+        places[start] = places.get(start, F.lit(False)) | _batch_start().eqNullSafe(quarter)
+    return places
+
+
+def _id_bitmap(rows: DataFrame, key: str) -> DataFrame:
+    """Each quarter's ids as 64-bit words, so that neighbouring ids are shuffled as one row."""
+    word, bit = F.shiftright(key, 6), F.expr(f"shiftleft(1L, int({key} & 63))")
+    words = rows.groupBy(_batch_start().alias("start"), word.alias("word"))
+    return words.agg(F.bit_or(bit).alias("bits"))
+
+
 def _batch_start() -> Column:
     return F.trunc(F.to_date("RECORDED_AT"), "quarter")
 
 
 def _batch_figures(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy(_batch_start()).agg(F.count("*"), F.min(key), F.max(key))
+    figures = rows.groupBy(_batch_start()).agg(F.count("*"), F.min(key), F.max(key))
+    return figures.toDF("start", "size", "lowest", "highest")

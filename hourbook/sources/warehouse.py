@@ -4,13 +4,16 @@ import hashlib
 from collections.abc import Iterable
 from itertools import islice
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructType
 
+from hourbook.functions.columns import present
 from hourbook.operators.frames import conform
+from hourbook.operators.joins import narrowing_to
 from hourbook.sources.firm import Firm
 from hourbook.sources.schemas import ALL_SCHEMAS
+from hourbook.sources.storage import held
 from hourbook.sources.tables import KeyedTable
 
 # Tables whose warehouse name is not simply their own in upper case.
@@ -20,6 +23,7 @@ _RENAMED = {
     "timesheet": "CONSULTANT_DELIVERABLE",
 }
 _PARTITIONS_PER_STATEMENT = 500
+_COMPARED_ROWS_PER_TASK = 500_000
 
 
 def warehouse_name(table: str) -> str:
@@ -122,14 +126,18 @@ class Warehouse:
         """Make a table hold exactly the given row for each of their keys, and keep its others.
 
         New rows are appended; the table is rewritten only if a stored row has to change. ``within``
-        is a condition that all the keys meet, by which the comparison can skip most files.
+        is a condition that all stored rows with those keys meet; no others are compared.
         """
-        table, key = self.keyed_table(name), rows.columns[0]
+        table = self.keyed_table(name)
         stored = table.read() if within is None else table.read().where(within)
-        if stored.join(rows, key, "left_semi").exceptAll(rows).isEmpty():
-            table.append(rows.join(stored, key, "left_anti"))
+        if stored.isEmpty():
+            table.append(rows)
         else:
-            table.upsert(rows)
+            with held(_differences(stored, conform(rows, table.schema))) as differing:
+                if differing.where("_is_stored").isEmpty():
+                    table.append(differing)
+                else:
+                    table.upsert(rows)
         self.refresh(name)
 
     def insert(self, name: str, rows: DataFrame, replace: bool = False) -> None:
@@ -140,5 +148,27 @@ class Warehouse:
         return f"`{self.database}`.`{name}`"
 
 
+def _differences(stored: DataFrame, given: DataFrame) -> DataFrame:
+    """The given rows with a new or null key and, marked ``_is_stored``, the rows that they outdate.
+
+    A stored row is outdated if its key is given, but the row itself less often than it is stored.
+    Each row is shuffled once, and more rows get more tasks, so that each sort stays small.
+    """
+    key, n_stored, n_given = given.columns[0], stored.count(), given.count()
+    if n_stored > n_given:
+        stored = narrowing_to(given, key)(stored)
+    both = stored.where(present(key)).withColumn("_is_stored", F.lit(True))
+    both = both.unionByName(given.withColumn("_is_stored", F.lit(False)))
+    both = both.repartition((n_stored + n_given) // _COMPARED_ROWS_PER_TASK + 1, key)
+
+    in_order, is_stored = Window.partitionBy(key).orderBy(*given.columns), F.col("_is_stored")
+    same_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    same_row = in_order.rangeBetween(Window.currentRow, Window.currentRow)
+    surplus = F.sum(F.when(is_stored, 1).otherwise(-1)).over(same_row)
+    is_outdated = is_stored & F.bool_or(~is_stored).over(same_key) & (surplus > 0)
+    is_new = ~F.bool_or(is_stored).over(same_key)
+    return both.withColumn("_differs", is_new | is_outdated).where("_differs").drop("_differs")
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

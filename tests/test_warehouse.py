@@ -5,7 +5,7 @@ import pytest
 from hourbook import jobs, policy
 from hourbook.plans.warehouse.feeds import LoadStopped
 from hourbook.sources.warehouse import Warehouse
-from tests.support import deliver, rows_of, run_sql, sql_file, stored, tables
+from tests.support import deliver, frame, rows_of, run_sql, sql_file, stored, tables
 
 EXPENSES = [{"expense_id": 1, "is_billable": True}, {"expense_id": 2, "description": ""}]
 
@@ -74,6 +74,66 @@ def test_a_restart_redoes_only_unfinished_or_grown_batches(spark, tmp_path):
     assert load([*events, event(5, 9)]) == ([7], [*batches[:2], (2, 2, 4, 5)])
 
 
+@pytest.mark.parametrize("spacing", [1, 10**16])
+def test_a_restart_compares_only_the_stopped_batch_in_any_order_of_ids(
+    spark, tmp_path, monkeypatch, spacing
+):
+    upsert, compared = Warehouse.upsert, []
+
+    def count_and_upsert(warehouse, name, rows, within):
+        compared.append(warehouse.read(name).where(within).count())
+        upsert(warehouse, name, rows, within)
+
+    monkeypatch.setattr(Warehouse, "upsert", count_and_upsert)
+    lines = [
+        {"timesheet_id": n * spacing, "recorded_at": f"2024-{n % 4 * 3 + 1:02d}-15"}
+        for n in range(-100, 100)
+    ]
+    source = tables(spark, timesheet=lines, staff_event=[], survey_answer=[])
+    result = jobs.warehouse_load_resume(spark, source, tmp_path, stop_after=2)
+    assert rows_of(result, "rows_received", "rows_stored") == [(50, 50)] * 4
+    loaded = Warehouse(spark, f"{tmp_path}/warehouse").read("CONSULTANT_DELIVERABLE")
+    assert rows_of(loaded) == rows_of(source["timesheet"])
+    assert sum(compared) == 50
+
+
+def test_a_feed_replaces_its_ids_in_whichever_quarter_they_are_stored(spark, tmp_path):
+    def source(*stamps):
+        lines = [{"timesheet_id": key, "recorded_at": stamp} for key, stamp in stamps]
+        return tables(spark, timesheet=lines, staff_event=[], survey_answer=[])
+
+    kept = (62, "2024-01-15")
+    jobs.warehouse_load(spark, source(kept, (63, "2024-01-15"), (-1, None)), tmp_path)
+    moved = [(63, "2024-04-15"), (64, "2024-04-15"), (-1, "2024-07-15")]
+    jobs.load_feeds(spark, source(*moved), tmp_path)
+    loaded = Warehouse(spark, f"{tmp_path}/warehouse").read("CONSULTANT_DELIVERABLE")
+    assert rows_of(loaded) == rows_of(source(kept, *moved)["timesheet"])
+
+
+@pytest.mark.parametrize(
+    ("before", "given", "after", "is_rewritten"),
+    [
+        ([(1, None), (2, "b")], [(1, None), (3, "c")], [(1, None), (2, "b"), (3, "c")], False),
+        ([(1, "a"), (2, "b")], [(1, None)], [(1, None), (2, "b")], True),
+        ([(1, "a")] * 2, [(1, "a")], [(1, "a")], True),
+        ([(1, "a"), (1, "b")], [(1, "b"), (1, "a")], [(1, "a"), (1, "b")], False),
+        ([(1, "a")], [(1, "a"), (2, "b")] * 2, [(1, "a"), (2, "b"), (2, "b")], False),
+        ([(None, "a")], [(None, "b")], [(None, "a"), (None, "b")], False),
+        ([(1, "a")], [], [(1, "a")], False),
+    ],
+)
+def test_an_upsert_rewrites_the_table_only_if_a_stored_row_has_to_change(
+    spark, tmp_path, before, given, after, is_rewritten
+):
+    warehouse, schema = Warehouse(spark, str(tmp_path)), "ID bigint, NAME string"
+    warehouse.create_database()
+    warehouse.seed("THING", frame(spark, schema, before))
+    files = set(warehouse.read("THING").inputFiles())
+    warehouse.upsert("THING", frame(spark, schema, given))
+    assert rows_of(warehouse.read("THING")) == after
+    assert files.isdisjoint(warehouse.read("THING").inputFiles()) == is_rewritten
+
+
 def test_setup_refuses_a_source_that_is_not_as_declared(spark, tmp_path):
     spark.range(1).selectExpr("id as payroll_id", "1.5d as amount").write.parquet(
         f"{tmp_path}/payroll.parquet"
