Bound what each task of stream_timesheet_ingest holds

Symptom: Large batches spilled to disk, and a task's share grew with the batch.
Evidence: On 0.12 GB, the aggregate that drops double entries kept 9,690,308 of 9,770,520 lines on both sides of its shuffle (84 and 117 MB in a task, on a fixed number of partitions), and a second pass sorted them by day (101 MB). Merging small files sorted a whole large file per task.
Fix: Sort only a bounded number of lines at a time. One sort, over partitions that grow with the batch, finds double entries and orders the days; floods of one line are merged before the shuffle, and large file merges no longer shuffle or sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1313 -> 1291 s, shuffle 5.46 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 8.28 -> 7.22 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 776 -> 158 MB; at 6 GB of input CPU 8065 -> 7546 s, shuffle 47.69 -> 31.75 GB, spill 2.41 -> 0.00 GB, read 55.78 -> 50.49 GB, longest task 30 -> 13 s, peak JVM execution memory of a task 906 -> 772 MB; with hot keys, at 1 GB of input CPU 1486 -> 1404 s, shuffle 5.35 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 8.02 -> 8.20 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 776 -> 158 MB.

@@ -12,6 +12,8 @@ from hourbook.sources.storage import Folder
 _LAYERS_PER_MERGE = 16
 _FILE_BYTES = 128 << 20
 _SMALL_FILE_BYTES = 32 << 20
+# Being sorted, rows take five to ten times the room that they take in a file.
+_SORTED_FILE_BYTES = 8 << 20
 
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -243,13 +245,18 @@ class KeyedTable:
 
         Nothing is listed, and no other file is read or touched, so the cost does not grow with the
         table. Files of earlier runs are left to ``compact``.
+
+        Few rows are sorted by ``order``. A large file's would overfill a task, so the small files
+        are then laid end to end, and readers skip pages by the order that each of them had.
         """
         if len(self._own_small_files) < at_least:
             return
         small, self._own_small_files = self._own_small_files, {}
-        needed = sum(small.values()) // _FILE_BYTES + 1
-        in_order = self._read_files(small).repartitionByRange(needed, *order, *self._keys)
-        write_table(in_order.sortWithinPartitions(*order), self._merged)
+        size = sum(small.values())
+        rows = self._read_files(small).coalesce(size // _FILE_BYTES + 1)
+        if size <= _SORTED_FILE_BYTES:
+            rows = rows.sortWithinPartitions(*order)
+        write_table(rows, self._merged)
         merged = Folder(self._spark, self._merged)
         for name in small:
             merged.mark(f"_{name}")

@@ -1,13 +1,17 @@
 """Taking arriving timesheet files into the warehouse, exactly once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from contextlib import AbstractContextManager
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourbook.functions.columns import present
 from hourbook.functions.dates import year_month
 from hourbook.functions.exact import sum_hours
+from hourbook.operators.frames import fixed_rows
 from hourbook.operators.joins import lookup, stack
 from hourbook.plans.quality.validation import LINE_CONTENT, unknown_parties, with_reasons
+from hourbook.session import changed_setting
 from hourbook.sources.firm import Firm
 from hourbook.sources.schemas import SCHEMAS
 from hourbook.sources.storage import held
@@ -19,6 +23,10 @@ _RECEIPTS = """
     work_month string, received_lines bigint, stored_lines bigint, stored_hours decimal(18,1),
     quarantined_lines bigint
 """
+_LINES_PER_TASK = 500_000
+_PAIR = ["consultant_id", "deliverable_id"]
+# With the day first, the sort that finds double entries also lets later batches skip most days.
+_CONTENT_BY_DAY = ["work_date", *(name for name in LINE_CONTENT if name != "work_date")]
 
 
 def stream_timesheet_ingest(
@@ -45,14 +53,23 @@ def stream_timesheet_ingest(
     receipts = _receipts(firm)
 
     def process(lines: DataFrame, batch: int) -> None:
-        with held(unknown_parties(firm, lines)) as unknown:
+        per_day = _lines_per_day(lines)
+        n_lines = sum(per_day.values())
+        with (
+            _enough_partitions(lines.sparkSession, n_lines),
+            held(lines.groupBy(*_PAIR).count()) as pairs,
+            held(unknown_parties(firm, pairs)) as unknown,
+        ):
             checked = with_reasons(lines, unknown)
             rejected = quarantine.write(checked.where(present("reject_reason")), batch)
-            with held(_first_entries(checked.where("reject_reason is null"))) as good:
-                fresh = _not_yet_stored(good, table.read().toDF(*line.names))
-                staged = table.stage(to_warehouse_form(fresh, "timesheet")).toDF(*line.names)
+            good = _thinned(checked.where("reject_reason is null").select(*line.names), pairs)
+            same_days = table.read().toDF(*line.names).where(F.col("work_date").isin(*per_day))
+            stored, tasks = _stored_to_compare(same_days, lines, n_lines)
+            fresh = _not_yet_stored(_first_entries(good, tasks), stored)
+            staged = table.stage(to_warehouse_form(fresh, "timesheet")).toDF(*line.names)
+        received = fixed_rows(spark, per_day.items(), "day string, received_lines bigint")
         outcomes = [
-            lines.selectExpr("work_date", "1 as received_lines"),
+            received.selectExpr("date(day) as work_date", "received_lines"),
             staged.selectExpr("work_date", "1 as stored_lines", "hours_worked as stored_hours"),
             rejected.selectExpr("work_date", "1 as quarantined_lines"),
         ]
@@ -99,20 +116,69 @@ def _receipts(firm: Firm) -> LayeredTable:
     return firm.layered_table("ingest_receipts", _RECEIPTS, ["work_month"], sums)
 
 
-def _first_entries(lines: DataFrame) -> DataFrame:
-    return lines.groupBy(*LINE_CONTENT).agg(
+def _lines_per_day(lines: DataFrame) -> dict[str | None, int]:
+    """The days come as text, because a bad line may have one that Python's dates cannot hold."""
+    counts = lines.groupBy("work_date").count()
+    return dict(counts.select(F.col("work_date").cast("string"), "count").collect())
+
+
+def _tasks_for(n_lines: int) -> int:
+    return n_lines // _LINES_PER_TASK + 1
+
+
+def _enough_partitions(spark: SparkSession, n_lines: int) -> AbstractContextManager:
+    """Let the shuffles that Spark plans grow with the batch. A stream has a session of its own."""
+    setting = "spark.sql.shuffle.partitions"
+    partitions = max(int(spark.conf.get(setting)), _tasks_for(n_lines))
+    return changed_setting(spark, setting, str(partitions))
+
+
+def _thinned(lines: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Merge the double entries of each pair of person and deliverable that overfills a task.
+
+    All copies of a line are sorted by one task, and only such a pair can have too many for it.
+    There are fewer of these pairs than tasks, and mostly none.
+    """
+    crowded = F.broadcast(pairs.where(F.col("count") > _LINES_PER_TASK).select(*_PAIR))
+    if crowded.isEmpty():
+        return lines
+    entries = lines.join(crowded, _PAIR, "left_semi").groupBy(*LINE_CONTENT)
+    merged = entries.agg(
         F.min("timesheet_id").alias("timesheet_id"),
         F.min_by("recorded_at", "timesheet_id").alias("recorded_at"),
     )
+    return stack([lines.join(crowded, _PAIR, "left_anti"), merged])
+
+
+def _stored_to_compare(stored: DataFrame, lines: DataFrame, n_lines: int) -> tuple[DataFrame, int]:
+    """The stored lines that a batch may repeat, and the tasks needed to sort those and the batch.
+
+    A small batch picks them out first. Spark broadcasts it, so the stored side is not shuffled.
+    """
+    stored, content = stored.select(*LINE_CONTENT), lines.select(*LINE_CONTENT)
+    if n_lines < _LINES_PER_TASK:
+        return lookup(stored, content, LINE_CONTENT, "left_semi"), 1
+    return stored, _tasks_for(n_lines + stored.count())
+
+
+def _first_entries(lines: DataFrame, tasks: int) -> DataFrame:
+    """Of equal lines, the one with the lowest id. Without any id, there is no stamp to keep.
+
+    Few lines repeat, so an aggregate would hold nearly all of them, before its shuffle and after.
+    """
+    by_id = Window.partitionBy(*_CONTENT_BY_DAY).orderBy(F.asc_nulls_last("timesheet_id"))
+    return (
+        lines.repartition(tasks, *_CONTENT_BY_DAY)
+        .withColumn("place", F.row_number().over(by_id))
+        .where("place = 1")
+        .drop("place")
+        .withColumn("recorded_at", F.when(present("timesheet_id"), F.col("recorded_at")))
+    )
 
 
 def _not_yet_stored(good: DataFrame, stored: DataFrame) -> DataFrame:
     """The lines that the table lacks, sorted by day so that later batches can skip most of them.
 
-    Only the batch's own days are read. Their lines are matched against the batch first, which Spark
-    broadcasts if it is small, so that the stored side is not shuffled.
+    Both the join and the sort find the lines as they need them after ``_first_entries``.
     """
-    days = good.agg(F.collect_set("work_date")).first()[0]
-    same_days = stored.where(F.col("work_date").isin(days)).select(*LINE_CONTENT)
-    repeated = lookup(same_days, good.select(*LINE_CONTENT), LINE_CONTENT, "left_semi")
-    return good.join(repeated, LINE_CONTENT, "left_anti").sortWithinPartitions("work_date")
+    return good.join(stored, _CONTENT_BY_DAY, "left_anti").sortWithinPartitions("work_date")
