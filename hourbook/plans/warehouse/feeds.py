Open only a batch's own files in warehouse_load_resume

Symptom: Every quarterly batch opened every file of its feed, and read nearly all rows unless ids followed arrival.
Evidence: Spark pushes no test of a zoneless timestamp into Parquet, so only the id range could skip anything. On 0.12 GB each timesheet batch ran 20 tasks over all 40 files, though at most 7 tasks are needed for its own.
Fix: Limit each scan to what the pending batches can touch. The pass that counts the batches also notes their files, in a list of bounded size; later scans open only those, and the search for stored ids starts at the lowest pending one.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1085 -> 884 s, shuffle 0.51 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 16.66 -> 5.50 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 126 -> 126 MB; at 6 GB of input CPU 4472 -> 2999 s, shuffle 3.40 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 105.66 -> 33.84 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1157 -> 805 s, shuffle 0.52 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 16.48 -> 5.48 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 126 -> 126 MB.

@@ -20,6 +20,11 @@ FEEDS = ("timesheet", "staff_event", "survey_answer")
 
 BatchHook = Callable[[str, date], None]
 
+# Files are told apart by one of a fixed number of slots, so that a batch's list of them is bounded.
+# A file that shares its slot with one of the batch's is merely read in vain. Spark works the slot
+# out for every row, which a hash of the path would make dear.
+_FILE_SLOT = "pmod(hash(_metadata.file_size, _metadata.file_modification_time), 32768)"
+
 
 class LoadStopped(Exception):
     """Raised by a hook to stop a load."""
@@ -80,18 +85,25 @@ def _load_feed(
 ) -> DataFrame:
     rows, target = to_warehouse_form(firm.read(feed), feed), warehouse_name(feed)
     key, log = rows.columns[0], Folder(firm.spark, firm.path(f"finished_batches/{feed}"))
+    slot = _FILE_SLOT if firm.folder_of(feed) else "0"
+
+    def in_files_of(some: list[Row]) -> DataFrame:
+        """Other files stay shut. Spark would skip nothing by a test of the zoneless stamps."""
+        slots = ", ".join(map(str, {number for batch in some for number in batch.slots}))
+        return rows.where(f"{slot} in ({slots})")
 
-    # One row per quarter.
-    batches = sorted(_batch_figures(rows, key).collect())
+    batches = _batches(rows.withColumn("slot", F.expr(slot)), key)
     finished = set(log.names())
     pending = [batch for batch in batches if f"{batch.start}.{batch.size}" not in finished]
-    places = _places_of_known_ids(rows, pending, warehouse.keyed_table(target).read())
-    for start, count, lowest, highest in pending:
-        # Ids roughly follow arrival, so their range lets the scan skip most of the other batches.
+    table = warehouse.keyed_table(target)
+    places = _places_of_known_ids(in_files_of(pending), pending, table.read()) if pending else {}
+    for batch in pending:
+        start, count, lowest, highest, _ = batch
+        # Where ids follow arrival, their range skips the other batches' parts of those files too.
         in_range = F.col(key).between(lowest, highest)
-        batch = rows.where(in_range & (_batch_start() == start))
-        batch = batch.distinct() if feed in REDELIVERED else batch
-        warehouse.upsert(target, batch, in_range & places.get(start, F.lit(False)))
+        arrived = in_files_of([batch]).where(in_range & _arrived_in(start))
+        arrived = arrived.distinct() if feed in REDELIVERED else arrived
+        warehouse.upsert(target, arrived, in_range & places.get(start, F.lit(False)))
         if after_write:
             after_write(feed, start)
         log.mark(f"{start}.{count}")
@@ -116,12 +128,13 @@ def _places_of_known_ids(
     """
     key = rows.columns[0]
     # A feed's batches share no id, so a batch above all that was stored before this run is new.
-    highest = stored.agg(F.max(key)).first()[0]
+    lowest = min((batch.lowest for batch in pending if batch.lowest is not None), default=None)
+    highest = stored.where(F.col(key) >= lowest).agg(F.max(key)).first()[0]
     in_doubt = [batch for batch in pending if highest is not None and batch.lowest <= highest]
     if not in_doubt:
         return {}
 
-    starts, _, lows, highs = zip(*in_doubt)
+    starts, _, lows, highs, _ = zip(*in_doubt)
     in_range = F.col(key).between(min(lows), max(highs))
     arriving = rows.where(_batch_start().isin([batch.start for batch in pending]))
     sides = (
@@ -155,6 +168,21 @@ def _batch_start() -> Column:
     return F.trunc(F.to_date("RECORDED_AT"), "quarter")
 
 
-def _batch_figures(rows: DataFrame, key: str) -> DataFrame:
-    figures = rows.groupBy(_batch_start()).agg(F.count("*"), F.min(key), F.max(key))
-    return figures.toDF("start", "size", "lowest", "highest")
+def _arrived_in(start: date) -> Column:
+    """Whether ``_batch_start`` is the given day, without calendar arithmetic for every row."""
+    first, end = (F.add_months(F.lit(start), months).cast("timestamp_ntz") for months in (0, 3))
+    return (F.col("RECORDED_AT") >= first) & (F.col("RECORDED_AT") < end)
+
+
+def _batches(rows: DataFrame, key: str) -> list[Row]:
+    """Each quarter's figures and the ``slots`` of the files that hold its rows, oldest first."""
+    # At most one row per quarter and slot, which is not worth another shuffle.
+    by_file = _batch_figures(rows, key, "slot").coalesce(1)
+    totals = F.sum("size"), F.min("lowest"), F.max("highest"), F.collect_list("slot")
+    quarters = by_file.groupBy("start").agg(*totals)
+    return sorted(quarters.toDF("start", "size", "lowest", "highest", "slots").collect())
+
+
+def _batch_figures(rows: DataFrame, key: str, *apart: str) -> DataFrame:
+    figures = rows.groupBy(_batch_start(), *apart).agg(F.count("*"), F.min(key), F.max(key))
+    return figures.toDF("start", *apart, "size", "lowest", "highest")

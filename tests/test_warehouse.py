@@ -3,7 +3,8 @@
 import pytest
 
 from hourbook import jobs, policy
-from hourbook.plans.warehouse.feeds import LoadStopped
+from hourbook.plans.warehouse.feeds import FEEDS, LoadStopped
+from hourbook.sources.firm import Firm
 from hourbook.sources.warehouse import Warehouse
 from tests.support import deliver, frame, rows_of, run_sql, sql_file, stored, tables
 
@@ -97,6 +98,56 @@ def test_a_restart_compares_only_the_stopped_batch_in_any_order_of_ids(
     assert sum(compared) == 50
 
 
+@pytest.fixture
+def feeds(tmp_path):
+    """A source folder whose feeds have no rows yet."""
+    for feed in FEEDS:
+        deliver(tmp_path / "source", feed, [])
+    return tmp_path / "source"
+
+
+def deliver_stamps(source, *stamps):
+    deliver(source, "timesheet", [{"timesheet_id": key, "recorded_at": at} for key, at in stamps])
+
+
+def test_a_batch_opens_only_its_own_files_in_any_order_of_ids(spark, feeds, tmp_path):
+    def spoil_first_file(*_):
+        # Made-up corruption, so that any later read of the file fails.
+        first_file.write_bytes(b"?" * first_file.stat().st_size)
+
+    first_file = feeds / "timesheet.parquet/part-1.parquet"
+    deliver_stamps(feeds, (1, "2024-01-15"), (9, "2024-01-15"))
+    deliver_stamps(feeds, (2, "2024-04-15"), (5, "2024-03-31 23:59"))
+    deliver_stamps(feeds, (8, "2024-04-01"), (3, "2024-07-15"))
+    result = jobs.load_feeds(spark, feeds, tmp_path, spoil_first_file)
+    assert [row[2:] for row in rows_of(result)] == [(3, 3, 1, 9), (2, 2, 2, 8), (1, 1, 3, 3)]
+
+
+def test_a_restart_copes_with_null_and_repeated_ids_across_files(spark, feeds, tmp_path):
+    assert rows_of(jobs.warehouse_load_resume(spark, feeds, tmp_path)) == []
+    deliver_stamps(feeds, (None, "2024-01-15"))
+    deliver_stamps(feeds, (1, "2024-01-15"), (2, "2024-04-15"), (None, "2024-04-15"))
+    deliver_stamps(feeds, (2, "2024-04-15"), (3, "2024-04-15"), (1, "2024-07-15"))
+    for _ in range(2):
+        deliver(feeds, "staff_event", [{"event_id": 7, "recorded_at": "2024-01-01"}])
+    for _ in range(2):
+        result = jobs.warehouse_load_resume(spark, feeds, tmp_path, stop_after=2)
+        assert [row[2:] for row in rows_of(result)] == [
+            (2, 1, 7, 7),
+            (2, None, None, None),
+            (4, 3, 2, 3),
+            (1, 1, 1, 1),
+        ]
+
+
+def test_a_feed_is_loaded_from_its_working_copy(spark, feeds, tmp_path):
+    deliver_stamps(feeds, (1, "2024-01-15"))
+    added = tables(spark, timesheet=[{"timesheet_id": 2, "recorded_at": "2024-04-15"}])
+    Firm(spark, feeds, tmp_path).working_copy("timesheet").upsert(added["timesheet"])
+    result = jobs.load_feeds(spark, feeds, tmp_path)
+    assert [row[2:] for row in rows_of(result)] == [(1, 1, 1, 1), (1, 1, 2, 2)]
+
+
 def test_a_feed_replaces_its_ids_in_whichever_quarter_they_are_stored(spark, tmp_path):
     def source(*stamps):
         lines = [{"timesheet_id": key, "recorded_at": stamp} for key, stamp in stamps]
