@@ -1,9 +1,10 @@
 """Keeping the warehouse in step with a folder whose timesheet files come, change and go."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hourbook.functions.columns import present
 from hourbook.functions.dates import month_of
 from hourbook.functions.exact import sum_hours
 from hourbook.operators.frames import fixed_rows
@@ -68,13 +69,18 @@ def sync_timesheet_files(
         changed = copies.where(has_file_key(step.added + step.removed)).withColumn("sign", sign)
         sums = [sum_hours("TOTAL_HOURS").alias("TOTAL_HOURS")]
         sums.append(F.sum("LINE_COUNT").alias("LINE_COUNT"))
-        with held(_signed_lines(changed).groupBy(*_KEY).agg(*sums)) as differences:
+        # Observed after the shuffle, where a task that runs again is not counted again.
+        seen = Observation()
+        counts = F.sum("LINE_COUNT").alias("net"), F.sum("removed").alias("removed")
+        with held(_net_lines(changed).observe(seen, *counts)) as net_lines:
+            names = {"work_date": "MONTH_START", "hours_worked": "TOTAL_HOURS"}
+            differences = complete_lines(net_lines).withColumnsRenamed(names)
             totals.accumulate(differences, sums, step.number)
-        rows = dict(changed.groupBy("sign").count().collect())
-        return len(step.added), len(step.removed), rows.get(1, 0), rows.get(-1, 0)
+        net, removed = (seen.get.get(name) or 0 for name in ("net", "removed"))
+        return len(step.added), len(step.removed), net + removed, removed
 
-    receipts, last = [(0, 0, 0, 0)], ledger.last_step()
-    if last and not totals.has_applied(last.number):
+    receipts = [(0, 0, 0, 0)]
+    if last := ledger.last_step(at_least=totals.next_batch):
         receipts.append(restate(last))
     receipts += map(restate, ledger.advance(copy_lines, files_per_step))
     warehouse.attach_only(LINES, ledger.files().select(F.col("file_key").alias("FILE_KEY")))
@@ -82,10 +88,24 @@ def sync_timesheet_files(
     return fixed_rows(spark, [tuple(map(sum, zip(*receipts)))], _RECEIPT)
 
 
+def _net_lines(lines: DataFrame) -> DataFrame:
+    """One line per person and month: its net hours and lines, and how many were ``removed``."""
+    return (
+        _signed_lines(lines)
+        .groupBy("CONSULTANT_ID", "work_date")
+        .agg(
+            sum_hours("hours_worked").alias("hours_worked"),
+            F.sum("sign").alias("LINE_COUNT"),
+            F.count_if(F.col("sign") < 0).alias("removed"),
+        )
+    )
+
+
 def _signed_lines(lines: DataFrame) -> DataFrame:
-    return complete_lines(lines).select(
+    """Date lines by their month. One without hours gets no date, so its sum stays incomplete."""
+    return lines.select(
         "CONSULTANT_ID",
-        month_of("work_date").alias("MONTH_START"),
-        (F.col("hours_worked") * F.col("sign")).alias("TOTAL_HOURS"),
-        F.col("sign").alias("LINE_COUNT"),
+        F.when(present("hours_worked"), month_of("work_date")).alias("work_date"),
+        (F.col("hours_worked") * F.col("sign")).alias("hours_worked"),
+        "sign",
     )

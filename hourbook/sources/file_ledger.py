@@ -45,10 +45,13 @@ class FileLedger:
         """The files that have been taken in, and not been replaced or withdrawn since."""
         return self._entries.read().where("is_live").drop("is_live")
 
-    def last_step(self) -> FileStep | None:
-        """The latest recorded step, which a job that was stopped may still have to finish."""
+    def last_step(self, at_least: int = 0) -> FileStep | None:
+        """The latest recorded step, which a job that was stopped may still have to finish.
+
+        Unless its number is ``at_least`` so high, there is none and the ledger is not read.
+        """
         number = self._entries.batches - 1
-        if number < 0:
+        if number < at_least:
             return None
         return _step(number, self._entries.read(lambda rows: rows.where(F.col("step") == number)))
 

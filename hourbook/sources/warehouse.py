@@ -10,7 +10,7 @@ from pyspark.sql.types import BooleanType, IntegerType, StructType
 
 from hourbook.functions.columns import present
 from hourbook.operators.frames import conform
-from hourbook.operators.joins import narrowing_to
+from hourbook.operators.joins import narrowing_to, stack
 from hourbook.sources.firm import Firm
 from hourbook.sources.schemas import ALL_SCHEMAS
 from hourbook.sources.storage import held
@@ -95,14 +95,23 @@ class Warehouse:
         """Attach the partitions of the wanted integers, and detach all others. Their files stay."""
         table, (column,) = self._full_name(name), wanted.columns
         value = F.substring_index("partition", "=", -1).cast("bigint")
-        attached = self._spark.sql(f"SHOW PARTITIONS {table}").select(value)
-        for action, separator, values in (
-            ("DROP IF EXISTS", ", ", attached.subtract(wanted)),
-            ("ADD IF NOT EXISTS", " ", wanted.subtract(attached)),
-        ):
-            partitions = (f"PARTITION ({column} = '{row[0]}')" for row in values.toLocalIterator())
-            while some := list(islice(partitions, _PARTITIONS_PER_STATEMENT)):
-                self._spark.sql(f"ALTER TABLE {table} {action} {separator.join(some)}")
+        attached = self._spark.sql(f"SHOW PARTITIONS {table}").select(value.alias(column))
+        sides = [wanted.withColumn("_add", F.lit(True)), attached.withColumn("_add", F.lit(False))]
+        on_one_side = (
+            stack(sides)
+            .groupBy(column)
+            .agg(F.bool_and("_add").alias("_add"), F.bool_and(~F.col("_add")).alias("_drop"))
+            .where("_add or _drop")
+            .toLocalIterator()
+        )
+        while some := list(islice(on_one_side, _PARTITIONS_PER_STATEMENT)):
+            for action, separator, flag in (
+                ("DROP IF EXISTS", ", ", "_drop"),
+                ("ADD IF NOT EXISTS", " ", "_add"),
+            ):
+                partitions = [f"PARTITION ({column} = '{row[0]}')" for row in some if row[flag]]
+                if partitions:
+                    self._spark.sql(f"ALTER TABLE {table} {action} {separator.join(partitions)}")
 
     def seed(self, name: str, rows: DataFrame) -> None:
         """Create a lookup unless it exists, and add the rows whose first column it lacks."""

@@ -6,10 +6,13 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hourbook import jobs
 from hourbook.plans.warehouse.file_sync import LINES, MONTHLY_HOURS
 from hourbook.sources.schemas import SCHEMAS
+from hourbook.sources.tables import KeyedTable, LayeredTable
 from hourbook.sources.warehouse import Warehouse
 from tests.support import arrow_table, crash_before_marking, day, rows_of, tables
 
@@ -119,6 +122,68 @@ def test_a_stopped_sync_is_finished_even_if_the_folder_changes_again(
     sync()
 
 
+def test_changed_lines_are_summed_and_counted_in_one_pass(spark, inbox, tmp_path, monkeypatch):
+    accumulate = KeyedTable.accumulate
+
+    def spoil_copy_and_accumulate(*arguments):
+        # Made-up corruption, so that any later read of the copied lines fails.
+        (copy,) = (tmp_path / "out/warehouse" / LINES).glob("*/part-*")
+        copy.write_bytes(b"?" * copy.stat().st_size)
+        accumulate(*arguments)
+
+    monkeypatch.setattr(KeyedTable, "accumulate", spoil_copy_and_accumulate)
+    inbox.put("a", (1, "A", MARCH, 8), (2, None, MARCH, 1))
+    receipt = jobs.sync_timesheet_files(spark, inbox.folder, tmp_path / "out")
+    assert rows_of(receipt) == [(1, 0, 2, 0)]
+
+
+def test_incomplete_and_repeated_lines_all_count_as_rows(spark, inbox, sync):
+    inbox.put("empty")
+    assert sync() == (1, 0, 0, 0)
+    incomplete = [(2, "A", MARCH, None), (3, "B", MAY, None), (4, "A", None, 1), (5, None, MAY, 1)]
+    inbox.put("a", *incomplete, (None, None, None, None))
+    assert sync() == (1, 0, 5, 0)
+    inbox.put("a", *incomplete, (1, "A", MARCH, 8), (1, "A", MARCH, 8), (6, "", APRIL, 0))
+    assert sync() == (1, 1, 7, 5)
+    totals = spark.table(f"{sync.database}.{MONTHLY_HOURS}")
+    assert rows_of(totals, "CONSULTANT_ID", "LINE_COUNT") == [("", 1), ("A", 2)]
+
+
+def test_a_finished_step_is_not_read_again(inbox, sync, monkeypatch):
+    inbox.put("a", (1, "A", MARCH, 8))
+    sync()
+    read, reads = LayeredTable.read, []
+
+    def note_and_read(*arguments):
+        reads.append(arguments)
+        return read(*arguments)
+
+    monkeypatch.setattr(LayeredTable, "read", note_and_read)
+    assert sync() == (0, 0, 0, 0)
+    # The ledger is compared with the folder, and with the attached partitions.
+    assert len(reads) == 2
+
+
+def test_wanted_partitions_are_computed_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("hourbook.sources.warehouse._PARTITIONS_PER_STATEMENT", 2)
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.create_database()
+    warehouse.create_partitioned_table("T", StructType.fromDDL("n int, part bigint"))
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def halve(number):
+        computed.add(1)
+        return number // 2
+
+    for start in (0, 4):
+        wanted = spark.range(start, start + 6).select(halve("id").alias("part"))
+        warehouse.attach_only("T", wanted)
+    attached = spark.sql(f"SHOW PARTITIONS {warehouse.database}.T")
+    assert rows_of(attached) == [("part=2",), ("part=3",), ("part=4",)]
+    assert computed.value == 12
+
+
 def test_the_monthly_summary_reads_only_new_files(inbox, summarize):
     inbox.put("a", (1, "A", MARCH, 8))
     summarize()
